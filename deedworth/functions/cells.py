@@ -30,10 +30,11 @@ def unmarked_number(number: Column) -> Column:
     return F.when((number != 0) & ~F.isnan(number), number)
 
 
-def to_number(text: Column) -> Column:
-    """Decimal or scientific text as a finite double; null for anything else."""
+def to_number(text: Column, markers: Sequence[str] = ()) -> Column:
+    """Decimal or scientific text as a finite double; null for anything else, and for ``markers``."""
     number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_PATTERN) & is_finite(number), number)
+    is_number = text.rlike(NUMBER_PATTERN) & is_finite(number)
+    return F.when(~text.isin(*markers) & is_number if markers else is_number, number)
 
 
 def to_integer(text: Column) -> Column:
@@ -43,7 +44,7 @@ def to_integer(text: Column) -> Column:
 
 def is_malformed(text: Column) -> Column:
     """True for text that is neither null, a marker nor a number."""
-    return unmarked_text(text).isNotNull() & to_number(text).isNull()
+    return text.isNotNull() & ~text.isin(*MARKERS) & to_number(text).isNull()
 
 
 def to_day(text: Column) -> Column:

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -20,13 +21,13 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(pending)
 
 
-def stack_columns(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """Numeric columns as a matrix with one row per *column*. Nulls become NaN."""
-    return np.array([batch[name].to_numpy(zero_copy_only=False) for name in names], dtype=np.float64)
+def as_array(columns: Sequence[Column | str]) -> Column:
+    """Numeric columns as one array of doubles. Spark's Arrow transfer has a cost per row and field, so one is fastest."""
+    return F.array(*columns).cast("array<double>")
 
 
 def to_matrix(lists: pa.ListArray) -> np.ndarray:
-    """Equally long lists as a matrix with one row per list."""
+    """Equally long lists as a matrix with one row per list. Nulls become NaN."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
@@ -34,9 +35,3 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as one list per row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def on_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a table with fewer partitions than the cluster has cores, ahead of work that is costly per row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)

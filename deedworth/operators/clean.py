@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from deedworth.functions.cells import MARKERS, is_malformed, to_number, unmarked_number, unmarked_text
-from deedworth.operators.tables import require_columns, split_by_type
+from deedworth.operators.tables import require_columns
 
 LABEL = "label"
 
@@ -15,11 +16,17 @@ def known_cells(
     df: DataFrame, ids: Sequence[str], number_text: Sequence[str], markers: Sequence[str] = MARKERS
 ) -> dict[str, Column]:
     """For each numeric or text column but ``ids``, an expression for its value that is null where it is missing."""
-    numeric, text = split_by_type(df, exclude=ids)
-    cells = {name: unmarked_number(F.col(name)) for name in numeric}
-    for name in text:
-        cell = unmarked_text(F.col(name), markers)
-        cells[name] = to_number(cell) if name in number_text else cell
+    cells = {}
+    for field in df.schema.fields:
+        name = field.name
+        if name in ids:
+            continue
+        if isinstance(field.dataType, IntegralType):
+            cells[name] = F.nullifzero(name)
+        elif isinstance(field.dataType, NumericType):
+            cells[name] = unmarked_number(F.col(name))
+        elif isinstance(field.dataType, StringType):
+            cells[name] = (to_number if name in number_text else unmarked_text)(F.col(name), markers)
     return cells
 
 

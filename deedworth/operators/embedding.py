@@ -1,0 +1,213 @@
+"""t-SNE: placing points on a plane so that neighbours stay together (van der Maaten and Hinton, 2008).
+
+Each point is pulled towards its nearest neighbours and pushed away from all points. Three things make that a Spark job:
+
+* The pull follows the edges of a neighbour graph, all equally strong. Fifteen such neighbours give nearly the layout
+  of a perplexity of 30 (Böhm, Berens and Kobak, 2022) with a sixth of the edges.
+* The push is read from a grid of point counts, which Spark aggregates and broadcasts (Linderman et al., 2019).
+* The overall arrangement comes from a fixed number of landmarks (Kobak and Berens, 2019). After that, blocks of
+  similar points descend in parallel, and exchange their positions between stages.
+
+Positions are complex numbers here: the real part is x, and the imaginary part y.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deedworth.operators.batches import to_matrix
+from deedworth.operators.lookup import Lookup
+from deedworth.operators.neighbours import POINT, VECTOR, Points, nearest_rows, squared_distances
+from deedworth.operators.tables import dealt_by
+from deedworth.sources.scratch import checkpoint
+
+_MOMENTUM = 0.8
+_EARLY_EXAGGERATION = 4.0
+_LANDMARK_STEPS = 150
+_GRID_NODES = range(32, 1025, 32)
+_STATE = {POINT: "bigint", "digest": "string", "partners": "array<bigint>", "x": "double", "y": "double"}
+
+Repulsion = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class EmbeddingSettings:
+    """All points take ``stages`` times ``steps`` gradient steps; each stage is one shuffle."""
+
+    neighbours: int = 15
+    landmarks: int = 2048
+    stages: int = 3
+    steps: int = 40
+    seed: int = 42
+
+
+def embed(df: DataFrame, key: str, settings: EmbeddingSettings) -> DataFrame:
+    """Replace the column ``vector``, which holds principal component scores, with the position ``x``, ``y``.
+
+    Rows with equal vectors count as one point, so they get the same position however many they are.
+    """
+    digest = F.concat_ws(":", F.xxhash64(VECTOR), F.xxhash64(F.lit(1), F.reverse(VECTOR)))
+    rows = checkpoint(df.withColumn("digest", digest))
+    points = Points.number(rows.select("digest", VECTOR).distinct(), "digest", settings.seed)
+    if points.count < 2:
+        return df.drop(VECTOR).withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
+    state = checkpoint(_start_at_landmarks(points, settings).join(_partners(points, settings.neighbours), POINT))
+    for _ in range(settings.stages):
+        state = checkpoint(_descend_in_blocks(state, points, settings))
+    positions = Lookup.measure(state.select("digest", "x", "y"), "digest")
+    return positions.attach(rows.drop(VECTOR), key).drop("digest")
+
+
+def _partners(points: Points, neighbours: int) -> DataFrame:
+    """``(point, partners)``: each point's neighbours and the points whose neighbour it is; mutual ones twice."""
+    edges = points.nearest(neighbours).select(POINT, F.explode("nearest").alias("other"))
+    both_ways = edges.select(F.stack(F.lit(2), POINT, "other", "other", POINT).alias(POINT, "other"))
+    return both_ways.groupBy(POINT).agg(F.sort_array(F.collect_list("other")).alias("partners")).hint("merge")
+
+
+def _start_at_landmarks(points: Points, settings: EmbeddingSettings) -> DataFrame:
+    """Lay out one point of each stretch of the curve, and put every point beside the landmark that is most like it."""
+    stretch = points.run_of(F.col(POINT), math.ceil(points.count / settings.landmarks)).alias("stretch")
+    chosen = points.table.groupBy(stretch).agg(F.min_by(VECTOR, POINT).alias(VECTOR)).toArrow().sort_by("stretch")
+    landmarks = to_matrix(chosen[VECTOR].combine_chunks())
+    # A layout widens slowly with the number of its points.
+    layout = _lay_out(landmarks, settings) * (points.count / len(landmarks)) ** 0.25
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.array_split(to_matrix(batch[VECTOR]), math.ceil(batch.num_rows / 256))
+            start = layout[np.concatenate([squared_distances(part, landmarks).argmin(axis=1) for part in parts])]
+            yield pa.record_batch({POINT: batch[POINT], "digest": batch["digest"], "x": start.real, "y": start.imag})
+
+    placed = points.table.drop("curve_keys").mapInArrow(place, f"{POINT} bigint, digest string, x double, y double")
+    jitter = {axis: F.col(axis) + F.xxhash64(F.lit(settings.seed), F.lit(axis), POINT) / 2.0**65 for axis in "xy"}
+    return placed.withColumns(jitter)
+
+
+def _lay_out(vectors: np.ndarray, settings: EmbeddingSettings) -> np.ndarray:
+    """t-SNE of a few vectors, started from their first two elements."""
+    nearest, _ = nearest_rows(vectors, settings.neighbours)
+    origins = np.arange(len(vectors)).repeat(nearest.shape[1])
+    heads, tails = np.r_[origins, nearest.ravel()], np.r_[nearest.ravel(), origins]
+    graph = _Graph(np.bincount(heads), tails[heads.argsort(kind="stable")], nearest.shape[1])
+    positions = vectors[:, 0] + 1j * vectors[:, 1]
+    positions *= 0.01 / positions.std()
+    for exaggeration in (_EARLY_EXAGGERATION, 1.0):
+        positions = graph.descend(positions, _repulsion_among, _LANDMARK_STEPS, exaggeration)
+    return positions
+
+
+def _repulsion_among(positions: np.ndarray) -> np.ndarray:
+    grid = _Grid.around(positions.real.min(), positions.real.max(), positions.imag.min(), positions.imag.max())
+    return grid.repulsion(0.0)(positions)
+
+
+def _descend_in_blocks(state: DataFrame, points: Points, settings: EmbeddingSettings) -> DataFrame:
+    """One stage: every block moves its own points, while the points of other blocks stand still."""
+    grid = _Grid.around(*state.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first())
+    counted = state.groupBy(grid.nearest_node(F.col("x"), F.col("y"), F.floor)).count().toArrow()
+    counts = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), grid.nodes**2)
+    all_counts = state.sparkSession.sparkContext.broadcast(counts)
+    neighbours = min(settings.neighbours, points.count - 1)
+
+    def move(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("is_own", "descending"), (POINT, "ascending")])
+        own = table.filter(table["is_own"])
+        numbers, partners = table[POINT].to_numpy(), own["partners"].combine_chunks().cast(pa.list_(pa.int64()))
+        order = numbers.argsort()
+        places = order[numbers.searchsorted(partners.flatten().to_numpy(), sorter=order)]
+        x, y = table["x"].to_numpy(), table["y"].to_numpy()
+        own_counts = np.bincount(grid.nearest_node(x, y, np.floor)[: len(own)].astype(int), minlength=grid.nodes**2)
+        graph = _Graph(partners.value_lengths().to_numpy(), places, neighbours)
+        moved = graph.descend(x + 1j * y, grid.repulsion(all_counts.value - own_counts), settings.steps)
+        return pa.table([own[POINT], own["digest"], partners, moved.real, moved.imag], names=list(_STATE))
+
+    # With blocks of this size, a step spends about as long on the edges as on the grid.
+    block_points = grid.nodes**2 // 6
+    own_block = points.run_of(F.col(POINT), block_points)
+    blocks = F.array_union(F.array(own_block), F.transform("partners", lambda other: points.run_of(other, block_points)))
+    is_own = F.col("block") == own_block
+    sent = state.withColumn("block", F.explode_outer(blocks))
+    sent = sent.withColumns({"is_own": is_own, "partners": F.when(is_own, F.col("partners"))})
+    return dealt_by(sent, "block").groupBy("block").applyInArrow(move, ", ".join(map(" ".join, _STATE.items())))
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """The partners of the points that move: ``degrees`` of them for each, as places in the list of positions."""
+
+    degrees: np.ndarray
+    partners: np.ndarray
+    neighbours: int
+
+    def descend(self, positions: np.ndarray, repulsion: Repulsion, steps: int, exaggeration: float = 1.0) -> np.ndarray:
+        """Gradient descent with momentum. Returns the points that move, which come first in ``positions``."""
+        positions = positions.astype(np.complex64)
+        moving = positions[: len(self.degrees)]
+        starts = self.degrees.cumsum() - self.degrees
+        # A point with more partners than usual takes shorter steps, or it would overshoot.
+        step_size = 1 / exaggeration / np.maximum(self.degrees / (2 * self.neighbours), 1)
+        velocity = 0.0
+        for _ in range(steps):
+            offsets = positions[self.partners] - moving.repeat(self.degrees)
+            pull = np.add.reduceat(offsets * _similarity(offsets), starts) / (2 * self.neighbours)
+            velocity = _MOMENTUM * velocity + step_size * (exaggeration * pull + repulsion(moving))
+            moving += velocity
+        return moving.astype(np.complex128)
+
+
+def _similarity(offsets: np.ndarray) -> np.ndarray:
+    """Student's t kernel."""
+    return 1 / (1 + offsets.real**2 + offsets.imag**2)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """A square of ``nodes`` by ``nodes`` nodes, numbered by x and then y."""
+
+    corner: complex
+    spacing: float
+    nodes: int
+
+    @classmethod
+    def around(cls, least_x: float, greatest_x: float, least_y: float, greatest_y: float) -> "_Grid":
+        """A grid with a margin to move in, and with nodes at most one unit apart until it reaches its largest size."""
+        width = 1.2 * float(max(greatest_x - least_x, greatest_y - least_y)) + 4
+        nodes = next((size for size in _GRID_NODES if size > width), _GRID_NODES[-1])
+        return cls(complex(least_x + greatest_x - width, least_y + greatest_y - width) / 2, width / (nodes - 1), nodes)
+
+    def nearest_node[Values](self, x: Values, y: Values, floor: Callable[[Values], Values]) -> Values:
+        """The number of the nearest node, for arrays and for columns alike."""
+        across, up = (x - self.corner.real) / self.spacing, (y - self.corner.imag) / self.spacing
+        return floor(across + 0.5) * self.nodes + floor(up + 0.5)
+
+    def repulsion(self, other_counts: np.ndarray | float) -> Repulsion:
+        """The push on points from each other and from further points counted per node, by a convolution."""
+        padded = (2 * self.nodes, 2 * self.nodes)
+        frequencies = np.fft.fftfreq(padded[0])
+        distances = frequencies * padded[0] * self.spacing
+        offsets = (distances[:, None] + 1j * distances).astype(np.complex64)
+        similarity, push = np.fft.fft2(_similarity(offsets)).real, np.fft.fft2(offsets * _similarity(offsets) ** 2)
+        # Spreading the points over nodes and reading the field back each blur it; this undoes both.
+        push /= np.outer(np.sinc(frequencies), np.sinc(frequencies)) ** 4
+
+        def repel(positions: np.ndarray) -> np.ndarray:
+            corners, weights = self._corners(positions)
+            counts = np.bincount(corners.ravel(), weights.ravel(), self.nodes**2) + other_counts
+            density = np.fft.fft2((counts / counts.sum()).reshape(self.nodes, -1).astype(np.float32), padded)
+            field = np.fft.ifft2(density * push)[: self.nodes, : self.nodes].ravel()
+            return (field[corners] * weights).sum(axis=0) / (np.abs(density) ** 2 * similarity).mean()
+
+        return repel
+
+    def _corners(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The four nodes around each position, and their bilinear weights."""
+        scaled = (positions - self.corner) / self.spacing
+        (x, y), (across, up) = np.modf(np.clip([scaled.real, scaled.imag], 0, self.nodes - 1.001))
+        corners = (across * self.nodes + up).astype(int) + np.array([[0], [1], [self.nodes], [self.nodes + 1]])
+        return corners, np.array([(1 - x) * (1 - y), (1 - x) * y, x * (1 - y), x * y])

@@ -81,23 +81,20 @@ class SpreadComparison:
     def measure(
         cls, df: DataFrame, means: DataFrame, categoricals: Sequence[str], features: Sequence[str]
     ) -> "SpreadComparison":
-        """Summarise ``df`` and its :func:`category_means` in one aggregation, with each row as a category of one."""
-        members = means.unionByName(df.select(F.lit(1).alias("rows"), *features), allowMissingColumns=True)
-        spreads = (
-            F.struct(
-                F.count(feature),
-                F.stddev_samp(feature) * varies(feature).cast("double"),
-                weighted_mean(F.col(feature), F.col("rows")),
-            )
-            for feature in features
-        )
-        summary = members.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("category")), *spreads)
+        """Summarise ``df`` and its :func:`category_means` in one job, taking each row as a category of one."""
+        rows = F.col("rows")
+        spreads = [
+            F.struct(F.count(name), F.stddev_samp(name) * varies(name).cast("double"), weighted_mean(F.col(name), rows))
+            for name in features
+        ]
+        of_categories = means.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("category")), *spreads)
+        of_rows = df.withColumn("rows", F.lit(1)).agg(F.lit(None), F.count("*"), F.lit(0), *spreads)
         found = {
-            column: Population(size, name_bytes or 0, {name: Spread(*cell) for name, cell in zip(features, cells)})
-            for column, size, name_bytes, *cells in summary.collect()
+            column: Population(size, name_bytes, {name: Spread(*cell) for name, cell in zip(features, cells)})
+            for column, size, name_bytes, *cells in of_categories.union(of_rows).collect()
         }
         nobody = Population(0, 0, dict.fromkeys(features, Spread()))
-        return cls(found.get(None, nobody), {column: found.get(column, nobody) for column in categoricals})
+        return cls(found[None], {column: found.get(column, nobody) for column in categoricals})
 
     def passes(self, column: str, feature: str) -> bool:
         """Whether the column's category means of the feature, unweighted, vary more than the feature itself."""

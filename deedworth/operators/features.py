@@ -3,17 +3,24 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworth.functions.literals import array_literal, quoted
+from deedworth.operators.batches import as_array, to_lists, to_matrix
 from deedworth.operators.clean import LABEL
 from deedworth.operators.linear import Linear
 from deedworth.operators.moments import Moments, gather_moments, split_moments
+from deedworth.sources.local import local_table
 
 # A square matrix over this many features takes 128 MB, which a task can hold and a solver can handle.
 MAX_WIDTH = 4096
 
+# Up to this many levels, searching a constant array is faster than a broadcast join.
+_SEARCHED_LEVELS = 32
+
 
 def indicator_name(column: Column | str = "column_name", category: Column | str = "category") -> Column:
     """The name of a level's indicator: the column's name, an underscore and the exact value."""
@@ -57,11 +64,14 @@ class FeatureSpace:
 
         The other methods work on tables in this form.
         """
-        numbers = {
-            column: F.coalesce(F.array_position(array_literal(levels, "string"), F.col(column)), F.lit(0)).cast("int")
-            for column, levels in self.levels.items()
-        }
-        return df.withColumns(numbers)
+        for column, levels in self.levels.items():
+            if len(levels) <= _SEARCHED_LEVELS:
+                number = F.array_position(array_literal(levels, "string"), F.col(column))
+            else:
+                numbers = local_table(df.sparkSession, enumerate(levels, start=1), "_number int, _level string")
+                df, number = df.join(F.broadcast(numbers), F.col(column) == F.col("_level"), "left"), F.col("_number")
+            df = df.withColumn(column, F.coalesce(number, F.lit(0)).cast("int")).drop("_number", "_level")
+        return df
 
     def moments(self, df: DataFrame, labels: Sequence[str] = (LABEL,)) -> Moments:
         """The moments of all features and ``labels``."""
@@ -73,12 +83,13 @@ class FeatureSpace:
 
     def vector(self) -> Column:
         """All features of a row as an array, in the order of :attr:`names`."""
-        indicators = [
-            F.expr(f"transform(sequence(1, {len(levels)}), level -> double(level = {quoted(column)}))")
-            for column, levels in self.levels.items()
-            if levels
-        ]
-        return F.concat(F.array(*self.numeric).cast("array<double>"), *indicators)
+        parts = [as_array(self.numeric)]
+        for column, levels in self.levels.items():
+            # Of a single 1 between zeros, take the window that puts it at the level's place.
+            zeros = [0.0] * (len(levels) + 1)
+            start = len(zeros) + 2 - F.col(column)
+            parts.append(F.slice(array_literal([*zeros, 1.0, *zeros], "double"), start, len(levels)))
+        return F.concat(*parts)
 
     def evaluate(self, function: Linear) -> Column:
         """A linear function of a row's features. A one-hot column costs one array access, however many levels it has."""
@@ -108,6 +119,18 @@ class FeatureSpace:
         paired = df.select("*", F.posexplode(array_literal(entries, f"struct<{layout}>")).alias(number, "_function"))
         return paired.withColumn(value, F.expr(" + ".join(["_function.intercept", *terms]))).drop("_function")
 
+    def evaluate_all(self, df: DataFrame, functions: Sequence[Linear], keep: Sequence[str], values: str) -> DataFrame:
+        """``keep`` and the array ``values`` with each function's value, by one matrix product per batch."""
+        weights = np.array([[function.weights.get(name, 0.0) for function in functions] for name in self.names])
+        intercepts = np.array([function.intercept for function in functions])
+
+        @F.arrow_udf("array<double>")
+        def multiply(vectors: pa.Array) -> pa.Array:
+            # Unlike BLAS, einsum sums every row in the same order, so equal rows get exactly equal values.
+            return to_lists(np.einsum("rf,fv->rv", to_matrix(vectors), weights) + intercepts)
+
+        return df.select(*keep, multiply(self.vector()).alias(values))
+
     def _level_weights(self, function: Linear) -> dict[str, list[float]]:
         """For each one-hot column, the weights by level number."""
         return {

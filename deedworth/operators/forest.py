@@ -25,7 +25,7 @@ class ForestSettings:
     """
 
     trees: int = 110
-    max_depth: int = 10
+    max_depth: int = 8
     max_bins: int = 32
     seed: int = 0
 

@@ -44,9 +44,9 @@ def find_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None)
     return modes
 
 
-def fit_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Value]:
+def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Value]:
     """Each column's mode as its fill value. A column without any known value is an error."""
-    modes = find_modes(df, columns, weight)
+    modes = find_modes(df, columns)
     empty = [name for name, mode in modes.items() if mode.value is None]
     if empty:
         raise ValueError(f"No known value to fill these columns with: {', '.join(empty)}")
@@ -82,11 +82,16 @@ class GroupFill:
 
         The fallback is the mode of the column *after* the group means are filled in, so it may be one of them.
         """
-        tally = checkpoint(df.groupBy(group, column).agg(F.count("*").alias("_rows")))
-        mean = weighted_mean(F.col(column).cast("double"), F.col("_rows")).alias("_mean")
-        means = Lookup.build(tally.dropna(subset=group).groupBy(group).agg(mean), group)
-        partly_filled = means.attach(tally, spread_by=column).withColumn(column, F.coalesce(column, "_mean"))
-        return cls(column, means, fit_modes(partly_filled, [column], weight="_rows")[column])
+        value, rows = F.col("_value"), F.col("_rows")
+        cells = df.select(group, F.col(column).cast("double").alias("_value"))
+        tally = checkpoint(cells.groupBy(group, value).agg(F.count("*").alias("_rows")))
+        totals = weighted_mean(value, rows).alias("_mean"), F.sum(F.when(value.isNull(), rows)).alias("_gaps")
+        groups = checkpoint(tally.dropna(subset=group).groupBy(group).agg(*totals))
+        partly_filled = tally.drop(group).union(groups.drop(group)).dropna()
+        mode = partly_filled.groupBy(value).agg(F.sum(rows).alias("_rows")).orderBy(rows.desc(), value).first()
+        if mode is None:
+            raise ValueError(f"No known value to fill these columns with: {column}")
+        return cls(column, Lookup.measure(groups.drop("_gaps"), group), mode["_value"])
 
     def transform(self, df: DataFrame, key: str, origin: str | None = None) -> DataFrame:
         """Fill the column. ``origin`` names a new column that says ``given``, ``group_mean`` or ``mode``."""

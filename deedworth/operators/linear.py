@@ -11,8 +11,7 @@ from deedworth.operators.moments import Moments
 INTERCEPT = "(intercept)"
 RIDGE_ALPHA = 0.5
 
-_LASSO_TOLERANCE = 1e-10
-_LASSO_MAX_SWEEPS = 100_000
+_LASSO_MAX_STEPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,7 @@ def ridge(
     """
     problem = _Standardised.of(moments, features, label)
     penalty = alpha / moments.rows / (np.ones(len(features)) if standardise else problem.features.scale**2)
-    return problem.model(solve_symmetric(problem.gram + np.diag(penalty), problem.target))
+    return problem.model(_solve_symmetric(problem.gram + np.diag(penalty), problem.target))
 
 
 def least_squares(moments: Moments, features: Sequence[str], label: str = LABEL) -> Linear:
@@ -72,7 +71,7 @@ def least_squares(moments: Moments, features: Sequence[str], label: str = LABEL)
     return ridge(moments, features, 0.0, label)
 
 
-def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a positive semi-definite system, leaving out the directions that only rounding keeps from being null."""
     solution = np.zeros(len(target))
     # An unknown that is tied to no other and has nothing to explain, as for a constant feature, stays exactly 0.
@@ -95,30 +94,39 @@ class LassoFit:
 
 
 def lasso(moments: Moments, features: Sequence[str], alpha: float, label: str = LABEL) -> LassoFit:
-    """Minimise half the mean squared error plus ``alpha`` times the summed absolute weights of standardised features.
+    """Minimise half the mean squared error plus ``alpha`` times the sum of absolute weights, on standardised features.
 
-    Coordinate descent (Friedman, Hastie and Tibshirani, 2010) runs until the duality gap proves the objective to be
-    minimal. A dropped feature weighs exactly 0.
+    This is an active-set method (Osborne, Presnell and Turlach, 2000). Unlike coordinate descent, it does not stall on
+    nearly equal features, such as a number and a category's mean of it. A dropped feature weighs exactly 0.
     """
-    if alpha <= 0:
-        raise ValueError("The lasso penalty must be positive; use least_squares for none")
     problem = _Standardised.of(moments, features, label)
-    gram, weights = problem.gram, np.zeros(len(features))
-    for _ in range(_LASSO_MAX_SWEEPS):
-        objective, lower_bound = _lasso_bounds(problem, weights, alpha)
-        if objective - lower_bound <= _LASSO_TOLERANCE * objective + 1e-14 * problem.label_variance:
+    rounding = 16 * len(features) * np.finfo(float).eps
+    # A ridge the size of the rounding errors keeps the equations solvable when features are collinear.
+    gram = problem.gram + rounding * np.eye(len(features))
+    weights = np.zeros(len(features))
+    for _ in range(_LASSO_MAX_STEPS):
+        pull = problem.target - gram @ weights
+        entering = (weights == 0) & (np.abs(pull) > alpha + rounding * np.abs(weights).sum())
+        if not entering.any():
+            squared_error = problem.label_variance - 2 * weights @ problem.target + weights @ problem.gram @ weights
+            objective = float(squared_error / 2 + alpha * np.abs(weights).sum())
             return LassoFit(problem.model(weights), dict(zip(features, weights.tolist(), strict=True)), objective)
-        for j in np.flatnonzero(gram.diagonal()):
-            pull = problem.target[j] - gram[j] @ weights + gram[j, j] * weights[j]
-            weights[j] = (pull - min(max(pull, -alpha), alpha)) / gram[j, j]
+        weights = _best_with_signs(gram, problem.target, alpha, weights, np.sign(np.where(entering, pull, weights)))
     raise ArithmeticError(f"The lasso did not converge for alpha {alpha}")
 
 
-def _lasso_bounds(problem: _Standardised, weights: np.ndarray, alpha: float) -> tuple[float, float]:
-    """The objective at ``weights``, and the dual objective at the residual shrunk until it is feasible."""
-    pull = problem.target - problem.gram @ weights
-    unexplained = problem.label_variance - weights @ problem.target
-    mean_squared_error = unexplained - weights @ pull
-    shrink = alpha / max(alpha, np.abs(pull).max(initial=0.0))
-    objective = mean_squared_error / 2 + alpha * np.abs(weights).sum()
-    return float(objective), float(shrink * unexplained - shrink**2 * mean_squared_error / 2)
+def _best_with_signs(
+    gram: np.ndarray, target: np.ndarray, alpha: float, weights: np.ndarray, signs: np.ndarray
+) -> np.ndarray:
+    """Move towards the best weights of the given signs, dropping each feature whose weight reaches 0 on the way."""
+    while True:
+        active = np.flatnonzero(signs)
+        goal = np.zeros(len(weights))
+        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], (target - alpha * signs)[active])
+        crossing = np.flatnonzero(goal * signs < 0)
+        if not crossing.size:
+            return goal
+        reach = weights[crossing] / (weights - goal)[crossing]
+        weights = weights + reach.min() * (goal - weights)
+        dropped = crossing[reach == reach.min()]
+        weights[dropped] = signs[dropped] = 0

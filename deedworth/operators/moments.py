@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedworth.operators.batches import in_chunks, stack_columns, to_lists
+from deedworth.operators.batches import as_array, in_chunks, to_lists, to_matrix
 
-_CHUNK_ROWS = 100_000
+_CHUNK_ROWS = 50_000
 _PARTIALS_PER_CORE = 4
 _COLLECT_BYTES = 64 * 2**20
 _PARTIAL_SCHEMA = "group bigint, rows bigint, mean array<double>, scatter array<double>"
@@ -74,7 +74,8 @@ class Moments:
         return cls(tuple(stored["names"]), stored["rows"], np.array(stored["mean"]), np.array(stored["scatter"]))
 
 
-Kernel = Callable[[pa.RecordBatch], Iterable[tuple[int, Moments]]]
+# Takes a chunk of the table with one matrix row per column, and yields moments by group number.
+Kernel = Callable[[np.ndarray], Iterable[tuple[int, Moments]]]
 
 
 def gather_moments(
@@ -93,32 +94,34 @@ def split_moments(
     """As :func:`gather_moments`, for the rows where ``flag`` is false and for those where it is true, in one pass."""
     indicators = indicators or {}
     names = (*numeric, *(name for levels in indicators.values() for name in levels))
-    widths = {column: len(levels) for column, levels in indicators.items()}
-    rows = df.select(flag.alias("_flag"), *numeric, *indicators)
-    unflagged, flagged = _aggregate(rows, partial(_moments_by_flag, numeric, widths), [names, names])
+    kernel = partial(_moments_by_flag, [len(levels) for levels in indicators.values()])
+    unflagged, flagged = _aggregate(df, [flag.cast("int"), *indicators, *numeric], kernel, [names, names])
     return unflagged, flagged
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], Moments]:
     """For each unordered pair of columns, their moments over the rows where neither is null."""
     pairs = list(combinations_with_replacement(columns, 2))
-    return dict(zip(pairs, _aggregate(df.select(*columns), _moments_by_pair, pairs), strict=True))
+    return dict(zip(pairs, _aggregate(df, columns, _moments_by_pair, pairs), strict=True))
 
 
-def _aggregate(df: DataFrame, kernel: Kernel, names: Sequence[tuple[str, ...]]) -> list[Moments]:
+def _aggregate(
+    df: DataFrame, columns: Sequence[Column | str], kernel: Kernel, names: Sequence[tuple[str, ...]]
+) -> list[Moments]:
     """Run a kernel over all rows and merge what it yields for each group, numbered as ``names`` is.
 
     Each task merges its own chunks. Further stages merge the tasks' results until they are small enough to collect.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(_merge(part for chunk in in_chunks(batches, _CHUNK_ROWS) for part in kernel(chunk)))
+        chunks = (to_matrix(chunk.column(0)).T.copy() for chunk in in_chunks(batches, _CHUNK_ROWS))
+        return _encode(_merge(part for chunk in chunks for part in kernel(chunk)))
 
     def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode(_merge(_decode(batches)))
 
     tasks = _PARTIALS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
-    partials = df.coalesce(tasks).mapInArrow(summarise, _PARTIAL_SCHEMA)
+    partials = df.select(as_array(columns).alias("row")).coalesce(tasks).mapInArrow(summarise, _PARTIAL_SCHEMA)
     task_bytes = sum(8 * len(group) ** 2 for group in names)
     while tasks > 1 and tasks * task_bytes > _COLLECT_BYTES:
         tasks = math.isqrt(tasks)
@@ -148,19 +151,14 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
             yield group.as_py(), Moments((), rows.as_py(), mean.values.to_numpy(), matrix)
 
 
-def _moments_by_flag(
-    numeric: Sequence[str], widths: Mapping[str, int], chunk: pa.RecordBatch
-) -> Iterator[tuple[int, Moments]]:
-    values = stack_columns(chunk, numeric)
-    flag = chunk["_flag"].to_numpy(zero_copy_only=False)
-    for group, member in enumerate((~flag, flag)):
-        if member.any():
-            levels = [chunk[column].to_numpy()[member] for column in widths]
-            yield group, _chunk_moments(values.compress(member, axis=1), levels, list(widths.values()))
+def _moments_by_flag(widths: Sequence[int], chunk: np.ndarray) -> Iterator[tuple[int, Moments]]:
+    for flag in (0, 1):
+        levels, values = np.split(chunk[1:].compress(chunk[0] == flag, axis=1), [len(widths)])
+        if values.size:
+            yield flag, _chunk_moments(values, levels.astype(np.int64), widths)
 
 
-def _moments_by_pair(chunk: pa.RecordBatch) -> Iterator[tuple[int, Moments]]:
-    values = stack_columns(chunk, chunk.column_names)
+def _moments_by_pair(values: np.ndarray) -> Iterator[tuple[int, Moments]]:
     known = ~np.isnan(values)
     for group, (first, second) in enumerate(combinations_with_replacement(range(len(values)), 2)):
         both = known[first] & known[second]

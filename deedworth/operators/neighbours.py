@@ -1,0 +1,97 @@
+"""A nearest-neighbour graph, without comparing all pairs.
+
+Sorting along a Z-order curve puts similar vectors close together. The order is cut into windows of equal size, which
+no distribution of the data can skew, and each window is searched exactly. A neighbour that one curve cuts off is
+found on another, randomly shifted one (Zhang, Li and Jestes, 2012). The graph is therefore approximate, unless all
+points fit into one window.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deedworth.operators.batches import to_lists, to_matrix
+from deedworth.operators.ordering import number_rows
+from deedworth.operators.tables import dealt_by, on_all_cores
+from deedworth.sources.scratch import checkpoint
+
+POINT = "point"
+VECTOR = "vector"
+
+_CURVES = 3
+_CURVE_AXES = 6
+_CURVE_BITS = 40
+_WINDOW_POINTS = 1024
+
+
+@dataclass(frozen=True)
+class Points:
+    """Vectors with a ``point`` number from 0, given along a curve so that close numbers mean similar vectors."""
+
+    table: DataFrame
+    count: int
+
+    @classmethod
+    def number(cls, df: DataFrame, key: str, seed: int) -> "Points":
+        """Number the rows of ``(key, vector)``. The curves follow the first elements, which should vary the most."""
+        df = checkpoint(df.select(key, VECTOR))
+        count, radius = df.agg(F.count("*"), F.max(F.greatest(F.array_max(VECTOR), -F.array_min(VECTOR)))).first()
+        shifts = np.random.default_rng(seed).random((_CURVES, _CURVE_AXES))
+        schema = f"{df.schema.toNullable().toDDL()}, curve_keys array<binary>"
+        keyed = on_all_cores(df, key).mapInArrow(partial(_add_curve_keys, radius or 1.0, shifts), schema)
+        return cls(number_rows(keyed, [F.col("curve_keys")[0], key], POINT), count)
+
+    def run_of(self, place: Column, longest: int) -> Column:
+        """Which run a place from 0 falls in, when the points are cut into equal runs of at most ``longest``."""
+        runs = max(math.ceil(self.count / longest), 1)
+        return F.floor(place * (runs / max(self.count, 1)))
+
+    def nearest(self, neighbours: int, window_points: int = _WINDOW_POINTS) -> DataFrame:
+        """``(point, nearest)``: the numbers of each point's nearest other points, the closest first."""
+        on_curves = self.table.select(POINT, VECTOR, F.posexplode("curve_keys").alias("curve", "curve_key"))
+        ordered = number_rows(on_curves, ["curve", "curve_key", POINT], "place")
+        window = self.run_of(F.col("place") - F.col("curve").cast("bigint") * self.count, window_points)
+
+        def search(table: pa.Table) -> pa.Table:
+            points = table[POINT].to_numpy()
+            places, distances = nearest_rows(to_matrix(table[VECTOR].combine_chunks()), neighbours)
+            return pa.table({POINT: points, "other": to_lists(points[places]), "distance": to_lists(distances)})
+
+        members = ordered.select(POINT, VECTOR, (window * _CURVES + F.col("curve")).alias("window"))
+        windows = dealt_by(members, "window").groupBy("window")
+        found = windows.applyInArrow(search, f"{POINT} bigint, other array<bigint>, distance array<double>")
+        by_distance = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "other"))))["other"]
+        return found.groupBy(POINT).agg(F.slice(F.array_distinct(by_distance), 1, neighbours).alias("nearest"))
+
+
+def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """From each row of ``first`` to each row of ``second``."""
+    centre = first.mean(axis=0)
+    first, second = first - centre, second - centre
+    return (first**2).sum(axis=1)[:, None] + (second**2).sum(axis=1) - 2 * first @ second.T
+
+
+def nearest_rows(vectors: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of a small matrix, the places of its nearest other rows and their squared distances."""
+    distances = squared_distances(vectors, vectors)
+    np.fill_diagonal(distances, np.inf)
+    count = min(neighbours, len(vectors) - 1)
+    places = distances.argpartition(count, axis=1)[:, :count]
+    return places, np.take_along_axis(distances, places, axis=1)
+
+
+def _add_curve_keys(radius: float, shifts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A point's key on a curve interleaves the bits of its shifted coordinates, the most significant first."""
+    for batch in batches:
+        axes = to_matrix(batch[VECTOR])[:, :_CURVE_AXES]
+        unit_cube = (axes[:, None, :] / radius + 1) / 4 + shifts[:, : axes.shape[1]] / 2
+        digits = (unit_cube * 2.0**63).astype(">u8")[..., None].view(np.uint8)
+        bits = np.unpackbits(digits, axis=-1, count=_CURVE_BITS).swapaxes(-1, -2)
+        keys = np.packbits(bits.reshape(len(axes), len(shifts), -1), axis=-1)
+        yield batch.append_column("curve_keys", pa.array([[key.tobytes() for key in point] for point in keys]))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedworth.operators.lookup import Lookup
+from deedworth.operators.tables import dealt_by
 from deedworth.sources.local import local_table
 from deedworth.sources.scratch import checkpoint
 
@@ -63,7 +64,8 @@ def running_total(df: DataFrame, groups: Sequence[str], order: str, weight: str)
     carries = border_pieces.select("_range", "_group", carried.alias("_carried"), total.alias("_total"))
 
     before, piece_total = _before_and_total(weight, ["_range", *groups], order)
-    return ranged.join(F.broadcast(carries), ["_range", "_group"], "left").select(
+    in_ranges = dealt_by(ranged, "_range")
+    return in_ranges.join(F.broadcast(carries), ["_range", "_group"], "left").select(
         *df.columns,
         (before + F.coalesce("_carried", F.lit(0))).alias("weight_before"),
         F.coalesce("_total", piece_total).alias("weight_total"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.functions.literals import array_literal
+from deedworth.operators.batches import as_array, to_matrix
 from deedworth.operators.clean import LABEL
 from deedworth.operators.encode import Encoder
 from deedworth.operators.features import MAX_WIDTH, FeatureSpace, indicator_name
@@ -107,7 +108,6 @@ def fit_wide_ridge(
     category's rows alone (a Schur complement). With one wide column a single such step is exact. Several take turns,
     each against the others' current weights, until the objective settles.
     """
-    df = checkpoint(df.select(key, LABEL, *numeric, *categoricals))
     levels = checkpoint(stack_categories(df, categoricals).dropna().distinct())
     narrow, wide = {}, []
     for size, column in sorted(levels.groupBy("column_name").count().select("count", "column_name").collect()):
@@ -116,10 +116,11 @@ def fit_wide_ridge(
         else:
             wide.append(column)
     space = FeatureSpace.collect(numeric, narrow, levels)
-    means = fit_means(df, [LABEL, *numeric])
+    indexed = checkpoint(space.index(df.select(key, LABEL, *numeric, *narrow, *wide)))
+    means = fit_means(indexed, [LABEL, *numeric])
     if means[LABEL] is None:
         raise ValueError("There are no rows to fit a model on")
-    centred = space.index(df).withColumns({name: F.col(name) - mean for name, mean in means.items()})
+    centred = indexed.withColumns({name: F.col(name) - mean for name, mean in means.items()})
 
     steps: dict[str | None, _Step] = {}
     objectives = []
@@ -162,22 +163,23 @@ class _Step:
 def _solve_step(rows: DataFrame, space: FeatureSpace, wide: str | None, alpha: float) -> _Step:
     """Solve for the narrow features and one wide column together.
 
-    A row is a sparse vector whose slots are the label, a constant 1, and then the narrow features.
+    A row is a vector of the label, a constant 1 and the numeric features, followed by the narrow indicators. Of those,
+    only the slots that are 1 are kept.
     """
     dense = [F.col(LABEL), F.lit(1.0), *(F.col(name) for name in space.numeric)]
     size = 2 + len(space.names)
     level_slots, last_slot = [], len(dense) - 1
     for column, levels in space.levels.items():
-        level_slots.append(F.when(F.col(column) > 0, F.col(column) + last_slot))
+        # A null category goes to a spare slot past the end, which is cut off afterwards.
+        level_slots.append(F.when(F.col(column) > 0, F.col(column) + last_slot).otherwise(size))
         last_slot += len(levels)
-    rows = rows.withColumn("_slots", F.array_compact(F.array(*level_slots).cast("array<int>")))
+    slots = F.array(*level_slots).cast("array<int>")
 
-    ones = F.array_repeat(F.lit(1.0), F.size("_slots"))
-    vectors = rows.select(*_sparse_vector(dense, F.col("_slots"), ones), F.lit(1.0).alias("weight"))
+    vectors = rows.select(F.lit(1.0), as_array(dense), slots, array_literal([1] * len(level_slots), "bigint"))
     if wide:
-        sums = checkpoint(_category_sums(rows, wide, dense, alpha))
-        vectors = vectors.union(sums.select("slots", "values", -F.col("shrinkage")))
-    products = _sum_outer_products(vectors, size)
+        sums = checkpoint(_category_sums(rows, wide, dense, slots, alpha))
+        vectors = vectors.union(sums.select(-F.col("shrinkage"), "dense", "slots", "counts"))
+    products = _sum_outer_products(vectors.toDF("weight", "dense", "slots", "counts"), size + 1)[:size, :size]
 
     penalty = np.r_[0.0, np.full(size - 2, alpha)]
     solution = np.linalg.solve(products[1:, 1:] + np.diag(penalty), products[1:, 0])
@@ -187,9 +189,10 @@ def _solve_step(rows: DataFrame, space: FeatureSpace, wide: str | None, alpha: f
     if not wide:
         return _Step(narrow, objective)
 
-    factors = array_literal(to_residual.tolist(), "double")
-    terms = F.zip_with("slots", "values", lambda slot, value: factors[slot] * value)
-    weight = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) * F.col("shrinkage")
+    factors = array_literal([*to_residual.tolist(), 0.0], "double")
+    dense_part = sum(F.col("dense")[place] * float(to_residual[place]) for place in range(len(dense)))
+    level_parts = F.zip_with("slots", "counts", lambda slot, rows_in_slot: factors[slot] * rows_in_slot)
+    weight = F.aggregate(level_parts, dense_part, lambda total, part: total + part) * F.col("shrinkage")
     table = checkpoint(sums.select(F.lit(wide).alias("column_name"), "category", weight.alias("value")))
     categories, name_bytes, squares = table.agg(
         F.count("*"), F.sum(F.octet_length("category")), F.sum(F.pow("value", 2))
@@ -198,50 +201,50 @@ def _solve_step(rows: DataFrame, space: FeatureSpace, wide: str | None, alpha: f
     return _Step(narrow, objective, levels, alpha * squares)
 
 
-def _sparse_vector(dense: Sequence[Column], slots: Column, values: Column) -> tuple[Column, Column]:
-    dense_slots = array_literal(range(len(dense)), "int")
-    return F.concat(dense_slots, slots).alias("slots"), F.concat(F.array(*dense), values).alias("values")
-
-
-def _category_sums(rows: DataFrame, wide: str, dense: Sequence[Column], alpha: float) -> DataFrame:
+def _category_sums(rows: DataFrame, wide: str, dense: Sequence[Column], slots: Column, alpha: float) -> DataFrame:
     """The sum of each category's row vectors, and ``shrinkage``: 1 over its row count plus ``alpha``.
 
     Slots are counted before they are listed, so even a category with most of the rows lists each slot only once.
     """
     rows = rows.withColumn("category", F.col(wide).cast("string")).dropna(subset="category")
-    names = [f"_sum_{place}" for place in range(len(dense))]
     totals = rows.groupBy("category").agg(
-        (1 / (F.count("*") + alpha)).alias("shrinkage"), *(F.sum(value).alias(name) for value, name in zip(dense, names))
+        (1 / (F.count("*") + alpha)).alias("shrinkage"), as_array([F.sum(value) for value in dense]).alias("dense")
     )
-    counted = rows.select("category", F.explode("_slots").alias("slot")).groupBy("category", "slot").count()
-    listed = counted.groupBy("category").agg(F.collect_list(F.struct("slot", "count")).alias("_levels"))
-    levels = F.coalesce("_levels", F.array())
-    vector = _sparse_vector([F.col(name) for name in names], levels["slot"], levels["count"].cast("array<double>"))
-    return totals.join(listed.hint("merge"), "category", "left").select("category", "shrinkage", *vector)
+    counted = rows.select("category", F.explode_outer(slots).alias("slot")).groupBy("category", "slot").count()
+    levels = F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "count")))
+    listed = counted.groupBy("category").agg(levels["slot"].alias("slots"), levels["count"].alias("counts"))
+    return totals.join(listed.hint("merge"), "category")
 
 
 def _sum_outer_products(vectors: DataFrame, size: int) -> np.ndarray:
-    """The weighted sum of each sparse vector times its own transpose. At most ``size`` squared cells are collected."""
+    """The weighted sum of each vector times its own transpose. At most ``size`` squared cells are collected."""
     partials = vectors.mapInArrow(partial(_task_outer_products, size), "cell bigint, value double")
     cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    matrix = np.zeros(size * size)
-    matrix[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return matrix.reshape(size, size)
+    upper = np.zeros((size, size))
+    upper.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return upper + np.triu(upper, 1).T
 
 
 def _task_outer_products(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(size * size)
+    """The non-zero cells of the upper triangle of one task's sum."""
+    total = np.zeros((size, size))
     for batch in batches:
-        slots, values = batch["slots"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
-        weights, lengths = batch["weight"].to_numpy(), batch["slots"].value_lengths().to_numpy()
+        weights, dense = batch["weight"].to_numpy(), to_matrix(batch["dense"])
+        slots, counts = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("slots", "counts"))
+        lengths = batch["slots"].value_lengths().to_numpy()
+        weighted = dense.T * weights
+        total[: len(weighted), : len(weighted)] += weighted @ dense
+        for place, values in enumerate(weighted):
+            total[place] += np.bincount(slots, values.repeat(lengths) * counts, size)
+
+        # The slots of vectors that have equally many form a rectangle, which NumPy can multiply at once.
         starts = lengths.cumsum() - lengths
-        # Vectors of equal length form a rectangle that NumPy can multiply at once.
         for length in np.unique(lengths).tolist():
             members = np.flatnonzero(lengths == length)
             for part in np.array_split(members, 1 + len(members) * length**2 // _PRODUCTS_PER_STEP):
                 entries = starts[part, None] + np.arange(length)
-                slot, value = slots[entries].astype(np.int64), values[entries]
-                product = (weights[part, None] * value)[:, :, None] * value[:, None, :]
-                np.add.at(total, (slot[:, :, None] * size + slot[:, None, :]).ravel(), product.ravel())
-    cells = np.flatnonzero(total)
-    yield pa.record_batch({"cell": cells, "value": total[cells]})
+                cells = slots[entries][:, :, None] * size + slots[entries][:, None, :]
+                products = (weights[part, None] * counts[entries])[:, :, None] * counts[entries][:, None, :]
+                np.add.at(total.reshape(-1), cells.ravel(), products.ravel())
+    cells = np.flatnonzero(np.triu(total))
+    yield pa.record_batch({"cell": cells, "value": total.flat[cells]})

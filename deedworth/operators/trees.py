@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedworth.functions.literals import array_literal
-from deedworth.operators.batches import in_chunks, on_all_cores, to_lists, to_matrix
+from deedworth.operators.batches import in_chunks, to_lists, to_matrix
 from deedworth.operators.forest import FEATURES
 from deedworth.operators.lookup import broadcast_limit
 from deedworth.operators.metrics import PREDICTION
+from deedworth.operators.tables import on_all_cores
 from deedworth.sources.scratch import checkpoint
 
 _NODE_BYTES = 48

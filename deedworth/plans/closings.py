@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import NUMBER_TEXT, PRICE, ROW_ID
-from deedworth.functions.cells import to_number, unmarked_text
+from deedworth.functions.cells import MARKERS, to_number
 from deedworth.operators.clean import LABEL, known_cells, split_label
 from deedworth.operators.metrics import PREDICTION, SCORES, regression_metrics
 from deedworth.operators.tables import align, latest_per_key, stack_tables, with_row_for_each
@@ -36,7 +36,7 @@ def errors_against_closings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    price = to_number(unmarked_text(F.col(PRICE))).alias(PRICE)
+    price = to_number(F.col(PRICE), MARKERS).alias(PRICE)
     return current_notices(spark, data_dir).select(ROW_ID, "notice_id", price)
 
 

@@ -10,14 +10,35 @@ from deedworth.deeds import CATEGORICALS, COLUMNS, DESCRIPTORS, MEASURES, NUMBER
 from deedworth.operators import profile
 from deedworth.operators.clean import LABEL, known_cells
 from deedworth.operators.impute import find_modes
-from deedworth.operators.tables import stack_categories, stack_numbers, stack_tables
-from deedworth.plans.inputs import both_tables, labelled_deeds, raw_deeds, typed_deeds, with_sale_day
+from deedworth.operators.tables import split_by_type, stack_categories, stack_numbers, stack_tables
+from deedworth.plans.inputs import DEED_RECIPE, both_tables, labelled_deeds, raw_deeds, typed_deeds, with_sale_day
 from deedworth.sources.local import local_table
 
 HISTOGRAM_BINS = 15
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
+def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the shape of both tables and what preparation will do with each column, with how much of it is known.
+
+    ``role`` is ``target``, ``dropped``, or by the column's type once number text is converted, ``numeric`` or
+    ``categorical``. ``fill`` is ``mode``, ``group_mean``, ``mean`` for the other numeric features, or null.
+    """
+    recipe = DEED_RECIPE
+
+    def describe(deeds: DataFrame, columns: list[str]) -> DataFrame:
+        numeric, categorical = split_by_type(deeds, exclude=[recipe.key, recipe.target, *recipe.dropped])
+        roles = dict.fromkeys(numeric, "numeric") | dict.fromkeys(categorical, "categorical") | {recipe.target: "target"}
+        fills = dict.fromkeys(numeric, "mean") | dict.fromkeys(recipe.mode_filled, "mode")
+        fills[recipe.group_filled] = "group_mean"
+        plan = [(name, roles.get(name, "dropped"), fills.get(name)) for name in columns]
+        counts = profile.count_cells(deeds, {name: F.isnotnull(name) for name in columns})
+        described = local_table(spark, plan, "column_name string, role string, fill string").join(counts, "column_name")
+        return described.withColumnsRenamed({"rows": "table_rows", "cells": "known_rows"})
+
+    return _describe_both(spark, data_dir, COLUMNS, describe)
+
+
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the training columns by how much they lack: as read (``raw``), and once markers count too (``marked``)."""
     deeds = raw_deeds(spark, data_dir)

@@ -1,8 +1,19 @@
 """What the exact profiling jobs compute, in DuckDB SQL."""
 
-from deedworth.deeds import CATEGORICALS, COLUMNS, DESCRIPTORS, MEASURES
+from deedworth.deeds import CATEGORICALS, COLUMNS, DESCRIPTORS, MEASURES, MODE_FILLED, NUMERIC_FEATURES
 from deedworth.plans.inputs_sql import DEED_CELLS, TYPED_DEEDS, for_each
 
+COLUMN_ROLES = f"""
+WITH {DEED_CELLS}
+SELECT dataset, column_name,
+       CASE WHEN column_name IN {NUMERIC_FEATURES} THEN 'numeric' WHEN column_name IN {CATEGORICALS} THEN 'categorical'
+            WHEN column_name = 'sale_price' THEN 'target' ELSE 'dropped' END AS role,
+       CASE WHEN column_name IN {MODE_FILLED} THEN 'mode' WHEN column_name = 'gross_sqft' THEN 'group_mean'
+            WHEN column_name = 'district' THEN 'mean' END AS fill,
+       count(*) AS table_rows, count(number) + count(text) AS known_rows
+FROM cells GROUP BY dataset, column_name
+"""
+
 MISSING_CELL_RANKING = f"""
 WITH {DEED_CELLS},
 gaps (stage, column_name, missing_rows) AS (

@@ -117,13 +117,12 @@ def _accepted_deeds(lines: DataFrame, output: Output) -> tuple[DataFrame, DataFr
     checked = checkpoint(check_lines(lines, LAYOUTS))
     quarantine = output / "rejected_lines"
     quarantine.write(rejected_lines(checked))
-    train, test = (
-        accepted_records(checked, dataset, LAYOUTS[dataset], keep=["line_id"]).withColumnRenamed("line_id", ROW_ID)
-        for dataset in ("train", "test")
-    )
-    if train.isEmpty():
-        raise ValueError(f"No training line has the expected header and fields; see {quarantine.current()}")
-    return train, test
+    deeds = {}
+    for dataset, layout in LAYOUTS.items():
+        deeds[dataset] = accepted_records(checked, dataset, layout, ["line_id"]).withColumnRenamed("line_id", ROW_ID)
+        if deeds[dataset].isEmpty():
+            raise ValueError(f"No {dataset} line has the expected header and fields; see {quarantine.current()}")
+    return deeds["train"], deeds["test"]
 
 
 def _submit(priced: DataFrame, output: Output, layout: Layout) -> DataFrame:

@@ -15,6 +15,7 @@ from deedworth.operators.tables import latest_per_key
 from deedworth.sources.outputs import Output
 
 _BATCH = "batch_id"
+_SNAPSHOT_EVERY = 16
 
 
 def run_stream(
@@ -58,13 +59,15 @@ class UpsertTable:
     output: Output
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 16
+    snapshot_every: int = _SNAPSHOT_EVERY
 
     @classmethod
-    def latest_wins(cls, output: Output, schema: StructType, keys: Sequence[str]) -> "UpsertTable":
+    def latest_wins(
+        cls, output: Output, schema: StructType, keys: Sequence[str], snapshot_every: int = _SNAPSHOT_EVERY
+    ) -> "UpsertTable":
         """A table in which a later batch's row replaces an earlier one's. Fill it with :meth:`replace_rows`."""
         stamped = StructType(list(schema.fields)).add(_BATCH, "long")
-        return cls(output, stamped, lambda rows: latest_per_key(rows, keys, [_BATCH]))
+        return cls(output, stamped, lambda rows: latest_per_key(rows, keys, [_BATCH]), snapshot_every)
 
     def replace_rows(self, changes: DataFrame, batch_id: int) -> None:
         """Upsert into a table made by :meth:`latest_wins`."""

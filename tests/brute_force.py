@@ -125,23 +125,26 @@ def components(centred: pd.DataFrame, count: int = 10) -> tuple[pd.DataFrame, pd
     return pd.DataFrame(signed, centred.columns), pd.Series(singular_values[:count] ** 2 / (singular_values**2).sum(), signed)
 
 
-def worth(nodes: Sequence[Mapping], rows: pd.DataFrame, known: Sequence[str], place: int = 0) -> np.ndarray:
-    """A tree's value for each row if only some of the features are known."""
+def worth(nodes: Sequence[Mapping], known: Mapping[str, np.ndarray], place: int = 0) -> np.ndarray | float:
+    """A tree's value for each row if only the given feature columns are known."""
     node = nodes[place]
     if node.get("feature") is None:
-        return np.full(len(rows), node["node_value"])
+        return node["node_value"]
     children = node["left_child"], node["right_child"]
-    left, right = (worth(nodes, rows, known, child) for child in children)
+    left, right = (worth(nodes, known, child) for child in children)
     if node["feature"] in known:
-        return np.where(rows[node["feature"]] <= node["threshold"], left, right)
-    return np.average([left, right], axis=0, weights=[nodes[child]["cover"] for child in children])
+        return np.where(known[node["feature"]] <= node["threshold"], left, right)
+    return (left * nodes[children[0]]["cover"] + right * nodes[children[1]]["cover"]) / node["cover"]
 
 
 def shapley_values(trees: Sequence[Sequence[Mapping]], rows: pd.DataFrame) -> tuple[pd.DataFrame, float]:
     """Each feature's Shapley value by the definition, over all subsets of the features, and the base value."""
     features = list(rows.columns)
     subsets = [frozenset(subset) for size in range(len(features) + 1) for subset in combinations(features, size)]
-    worths = {subset: np.mean([worth(nodes, rows, subset) for nodes in trees], axis=0) for subset in subsets}
+    worths = {}
+    for subset in subsets:
+        known = {feature: rows[feature].to_numpy() for feature in subset}
+        worths[subset] = sum((worth(nodes, known) for nodes in trees), np.zeros(len(rows))) / len(trees)
     values = {
         feature: sum(
             (worths[subset | {feature}] - worths[subset]) / (len(features) * math.comb(len(features) - 1, len(subset)))

@@ -1,0 +1,65 @@
+"""The neighbour graph against an all-pairs search, and t-SNE by the neighbourhoods that it keeps."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from deedworth.operators.embedding import EmbeddingSettings, embed
+from deedworth.operators.neighbours import Points
+from deedworth.plans.reduction import neighbor_embedding_2d
+from tests import brute_force
+from tests.compare import frame
+
+PROBES = 300
+
+
+def as_vectors(spark, matrix: np.ndarray):
+    return spark.createDataFrame(pa.table({"id": range(len(matrix)), "vector": matrix.astype(float).tolist()}))
+
+
+def true_neighbours(matrix: np.ndarray, count: int = 10) -> np.ndarray:
+    """The nearest other rows of the first few rows."""
+    return np.array([np.linalg.norm(matrix - row, axis=1).argsort()[1 : count + 1] for row in matrix[:PROBES]])
+
+
+def overlap(first, second) -> float:
+    return np.mean([len(set(found) & set(wanted)) / len(wanted) for found, wanted in zip(first, second)])
+
+
+@pytest.mark.parametrize(("window_points", "least_recall"), [(3_000, 1.0), (300, 0.95)])
+def test_nearest_neighbours(spark, window_points, least_recall):
+    matrix = np.random.default_rng(0).normal(size=(3_000, 8)) * [1000, 300, 100, 10, 1, 1, 1, 1]
+    points = Points.number(as_vectors(spark, matrix), "id", seed=0)
+    ids = frame(points.table.select("point", "id"), "point").id.to_numpy()
+    nearest = ids[np.stack(frame(points.nearest(10, window_points), "point").nearest)][ids.argsort()]
+    assert overlap(nearest, true_neighbours(matrix)) >= least_recall
+
+
+def test_clusters_stay_apart_and_copies_stay_together(spark):
+    rng = np.random.default_rng(0)
+    clusters = np.r_[rng.integers(6, size=1_200), np.zeros(600, int)]
+    matrix = 30 * np.eye(6)[clusters] + np.r_[rng.normal(size=(1_200, 6)), np.zeros((600, 6))]
+    plane = frame(embed(as_vectors(spark, matrix), "id", EmbeddingSettings(landmarks=200)), "id")[["x", "y"]].to_numpy()
+    assert len(plane) == len(matrix)
+    assert (plane[1_200:] == plane[-1]).all()
+    assert (clusters[true_neighbours(plane)] == clusters[:PROBES, None]).all()
+
+
+@pytest.mark.parametrize("distinct", [1, 2, 3])
+def test_very_few_points_get_distinct_finite_positions(spark, distinct):
+    matrix = np.arange(6).reshape(3, 2)[:distinct].repeat(2, axis=0)
+    plane = frame(embed(as_vectors(spark, matrix), "id", EmbeddingSettings(stages=1)), "id")
+    assert len(plane) == 2 * distinct
+    assert len(plane.drop_duplicates()) == distinct
+    assert np.isfinite(plane).all(axis=None)
+
+
+def test_the_map_keeps_more_neighbours_than_a_projection(spark, medium_dir):
+    train = brute_force.Prepared(brute_force.read_deeds(medium_dir))
+    result = frame(neighbor_embedding_2d(spark, medium_dir), "row_id")
+    assert result.label.equals(train.label)
+
+    centred = (train.features - train.features.mean()).drop_duplicates()
+    planes = result.loc[centred.index, ["x", "y"]], centred @ brute_force.components(centred, 2)[0]
+    kept, kept_by_projection = (overlap(true_neighbours(plane.to_numpy()), true_neighbours(centred.to_numpy())) for plane in planes)
+    assert kept > max(0.6, kept_by_projection + 0.1)

@@ -39,6 +39,7 @@ STATEMENTS = {
     cleaning.fill_area_cascade: cleaning_sql.FILLED_AREAS,
     cleaning.fill_with_means: cleaning_sql.MEAN_FILLED_FEATURES,
     cleaning.clean_train: cleaning_sql.CLEAN_TRAINING_DEEDS,
+    profiling.column_roles: profiling_sql.COLUMN_ROLES,
     profiling.missing_report: profiling_sql.MISSING_CELL_RANKING,
     profiling.column_modes: profiling_sql.COLUMN_MODES,
     profiling.compare_table_profiles: profiling_sql.TABLE_PROFILES,
