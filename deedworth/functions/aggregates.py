@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedworth.functions.cells import clamp
+
 
 def varies(value: Column | str) -> Column:
     """Whether a group holds two different values. A variance cannot tell: merging partial results rounds it."""
@@ -11,7 +13,7 @@ def varies(value: Column | str) -> Column:
 
 def weighted_mean(value: Column, weight: Column) -> Column:
     """The weighted mean of the non-null values; null if there are none."""
-    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+    return F.try_divide(F.sum(value.cast("double") * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
 def correlation(x: Column, y: Column) -> Column:
@@ -20,4 +22,4 @@ def correlation(x: Column, y: Column) -> Column:
     The built-in ``corr`` raises a division error on a constant column in ANSI mode.
     """
     ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x)) * F.sqrt(F.var_pop(y)))
-    return F.when(varies(x) & varies(y), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+    return F.when(varies(x) & varies(y), clamp(ratio, -1.0, 1.0))

@@ -1,9 +1,11 @@
-"""Strict splitting of CSV lines.
+"""Strict checking and splitting of CSV lines.
 
 Spark's CSV reader repairs stray quotes silently. These expressions refuse them, so that a damaged line can be set
 aside with its original text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,24 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A field either has no double quote, or is enclosed in double quotes with the inner ones doubled. The quantifiers
 # are possessive, so that a very long field cannot exhaust the stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to ``limit``: shorter ones, or the same digits up to a first smaller one."""
+    digits = str(limit)
+    equally_long = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}+|{'|'.join(equally_long)}|{digits})(?![0-9])"
+
+
+# The group is atomic, so that a fault further along the line does not make the match try other readings of this one.
+_INTEGER = rf"(?>\+?{_digits_up_to(2**63 - 1)}|-{_digits_up_to(2**63)})"
+# A field that is empty or holds a 64-bit integer, quoted or not.
+INTEGER_FIELD = rf'(?:{_INTEGER}|"{_INTEGER}?")?'
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -20,12 +38,16 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
 
 
+def has_fields(line: Column, patterns: Sequence[str]) -> Column:
+    """Whether the line consists of one field per pattern. This is several times cheaper than splitting it."""
+    return line.rlike(rf"\A{','.join(patterns)}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields with their quoting undone, or null if the quoting is unsound. Nothing is trimmed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_LINE), F.transform(quoted_fields, _unquote)
-    )
+    is_sound = line.rlike(rf"\A{ANY_FIELD}(?:,{ANY_FIELD})*+\z")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_sound, F.transform(quoted_fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:

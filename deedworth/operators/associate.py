@@ -41,7 +41,9 @@ def correlation_table(spark: SparkSession, moments: Moments) -> DataFrame:
 
 def rank_by_score(scores: Mapping[str, float]) -> list[str]:
     """The names by descending score, NaN last, ties by name."""
-    rounded = {name: -math.inf if math.isnan(score) else round(score, _RANKING_DECIMALS) for name, score in scores.items()}
+    rounded = {
+        name: -math.inf if math.isnan(score) else round(score, _RANKING_DECIMALS) for name, score in scores.items()
+    }
     return sorted(scores, key=lambda name: (-rounded[name], name))
 
 
@@ -100,7 +102,9 @@ def uncertainty_coefficients(df: DataFrame, columns: Sequence[str]) -> DataFrame
         else:
             uncertainty = 1.0 if pairs == other_categories else min(max((own + other - joint) / own, 0.0), 1.0)
         rows.append((first, second, pairs, uncertainty))
-    return local_table(df.sparkSession, rows, "column_a string, column_b string, value_pairs bigint, uncertainty double")
+    return local_table(
+        df.sparkSession, rows, "column_a string, column_b string, value_pairs bigint, uncertainty double"
+    )
 
 
 def _entropies(df: DataFrame, columns: Sequence[str]) -> dict[frozenset[str], tuple[int, float]]:

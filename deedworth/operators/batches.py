@@ -22,7 +22,7 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
 
 
 def as_array(columns: Sequence[Column | str]) -> Column:
-    """Numeric columns as one array of doubles. Spark's Arrow transfer has a cost per row and field, so one is fastest."""
+    """Numeric columns as one array of doubles. Arrow transfer has a cost per row and field, so one is fastest."""
     return F.array(*columns).cast("array<double>")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from deedworth.operators.batches import to_matrix
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.neighbours import POINT, VECTOR, Points, nearest_rows, squared_distances
-from deedworth.operators.tables import dealt_by
+from deedworth.operators.partitions import dealt_by
 from deedworth.sources.scratch import checkpoint
 
 _MOMENTUM = 0.8
@@ -130,7 +130,9 @@ def _descend_in_blocks(state: DataFrame, points: Points, settings: EmbeddingSett
     # With blocks of this size, a step spends about as long on the edges as on the grid.
     block_points = grid.nodes**2 // 6
     own_block = points.run_of(F.col(POINT), block_points)
-    blocks = F.array_union(F.array(own_block), F.transform("partners", lambda other: points.run_of(other, block_points)))
+    blocks = F.array_union(
+        F.array(own_block), F.transform("partners", lambda other: points.run_of(other, block_points))
+    )
     is_own = F.col("block") == own_block
     sent = state.withColumn("block", F.explode_outer(blocks))
     sent = sent.withColumns({"is_own": is_own, "partners": F.when(is_own, F.col("partners"))})

@@ -50,7 +50,9 @@ def sparse_indicators(
     """``(*keep, key, column_name, slot, feature)`` for each indicator that is 1. Unseen and null cells give no row."""
     slotted = slots.attach(df, {column: f"_slot_{column}" for column in categoricals}, spread_by=key)
     cells = [part for column in categoricals for part in (F.lit(column), column, f"_slot_{column}")]
-    stacked = slotted.select(*keep, key, F.stack(F.lit(len(categoricals)), *cells).alias("column_name", "category", "slot"))
+    stacked = slotted.select(
+        *keep, key, F.stack(F.lit(len(categoricals)), *cells).alias("column_name", "category", "slot")
+    )
     return stacked.dropna(subset="slot").select(*keep, key, "column_name", "slot", indicator_name().alias("feature"))
 
 
@@ -174,7 +176,9 @@ class Encoder:
         """
         codes = {column: f"_code_{column}" for column in counted}
         coded = self.codes.attach(df, codes, key)
-        unseen = sum(((F.col(counted[column]) & F.isnull(code)).cast("int") for column, code in codes.items()), F.lit(0))
+        unseen = sum(
+            ((F.col(counted[column]) & F.isnull(code)).cast("int") for column, code in codes.items()), F.lit(0)
+        )
         encoded = coded.withColumns({name: unseen, **{column: F.col(codes[column]) for column in self.sources}})
         return fill_numbers(encoded.drop(*codes.values()), self.means)
 

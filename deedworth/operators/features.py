@@ -92,7 +92,7 @@ class FeatureSpace:
         return F.concat(*parts)
 
     def evaluate(self, function: Linear) -> Column:
-        """A linear function of a row's features. A one-hot column costs one array access, however many levels it has."""
+        """A linear function of a row's features. A one-hot column costs one array access, however wide it is."""
         terms = [f"{function.weights.get(name, 0.0)!r}D * {quoted(name)}" for name in self.numeric]
         numeric_part = F.expr(" + ".join([f"{function.intercept!r}D", *terms]))
         level_parts = (
@@ -109,7 +109,10 @@ class FeatureSpace:
         types = ["double"] * len(self.numeric) + ["array<double>"] * len(self.levels)
         entries = []
         for function in functions:
-            weights = [*(function.weights.get(name, 0.0) for name in self.numeric), *self._level_weights(function).values()]
+            weights = [
+                *(function.weights.get(name, 0.0) for name in self.numeric),
+                *self._level_weights(function).values(),
+            ]
             entries.append({"intercept": function.intercept, **dict(zip(fields, weights, strict=True))})
         layout = ", ".join(["intercept double", *(f"{field} {kind}" for field, kind in zip(fields, types))])
         terms = [
@@ -119,8 +122,11 @@ class FeatureSpace:
         paired = df.select("*", F.posexplode(array_literal(entries, f"struct<{layout}>")).alias(number, "_function"))
         return paired.withColumn(value, F.expr(" + ".join(["_function.intercept", *terms]))).drop("_function")
 
-    def evaluate_all(self, df: DataFrame, functions: Sequence[Linear], keep: Sequence[str], values: str) -> DataFrame:
-        """``keep`` and the array ``values`` with each function's value, by one matrix product per batch."""
+    def evaluate_all(self, functions: Sequence[Linear]) -> Column:
+        """The values of several functions as an array, by one matrix product per batch of rows.
+
+        Written out as expressions, they would make a generated method too long for the JVM to compile.
+        """
         weights = np.array([[function.weights.get(name, 0.0) for function in functions] for name in self.names])
         intercepts = np.array([function.intercept for function in functions])
 
@@ -129,7 +135,7 @@ class FeatureSpace:
             # Unlike BLAS, einsum sums every row in the same order, so equal rows get exactly equal values.
             return to_lists(np.einsum("rf,fv->rv", to_matrix(vectors), weights) + intercepts)
 
-        return df.select(*keep, multiply(self.vector()).alias(values))
+        return multiply(self.vector())
 
     def _level_weights(self, function: Linear) -> dict[str, list[float]]:
         """For each one-hot column, the weights by level number."""

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from deedworth.functions.literals import array_literal
 from deedworth.operators.clean import LABEL
 from deedworth.operators.metrics import PREDICTION
-from deedworth.sources.scratch import checkpoint, scratch_path
+from deedworth.sources.scratch import scratch_path
 
 FEATURES = "features"
 
+# Every partition sends a histogram for every node, so there should be no more partitions than the rows call for.
+_PARTITION_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -41,13 +44,14 @@ class Forest:
     def fit(cls, df: DataFrame, key: str, names: Sequence[str], settings: ForestSettings) -> "Forest":
         """Grow a forest that predicts ``label``.
 
-        MLlib draws the bootstrap samples by position in a partition. The rows are pinned in key order first, so that
-        a partition recomputed after the loss of an executor draws the same samples again.
+        MLlib draws the bootstrap samples by position in a partition. The rows are placed and ordered by key, so that a
+        partition recomputed after the loss of an executor draws the same samples again.
         """
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        rows = checkpoint(df.select(key, LABEL, FEATURES).repartition(cores, key).sortWithinPartitions(key))
-        if rows.isEmpty():
+        count = df.count()
+        if not count:
             raise ValueError("There are no rows to fit a model on")
+        partitions = max(df.sparkSession.sparkContext.defaultParallelism, count // _PARTITION_ROWS)
+        rows = df.select(key, LABEL, FEATURES).repartition(partitions, key).sortWithinPartitions(key)
         regressor = RandomForestRegressor(
             featuresCol="_vector",
             labelCol=LABEL,
@@ -73,7 +77,9 @@ class Forest:
         folder = scratch_path(spark, "forest")
         self.model.write().save(folder)
         # MLlib numbers a tree's nodes from 0, gives a leaf the children -1, and lists a node's row weight first.
-        saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").cast("bigint").alias("tree_id"), "nodeData.*")
+        saved = spark.read.parquet(f"{folder}/data").select(
+            F.col("treeID").cast("bigint").alias("tree_id"), "nodeData.*"
+        )
         is_split = F.col("leftChild") >= 0
         node = F.struct(
             F.when(is_split, F.get(array_literal(self.names, "string"), F.col("split.featureIndex"))).alias("feature"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedworth.functions.aggregates import weighted_mean
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.tables import CELL_TYPES, require_columns, stack_cells
+from deedworth.session import concurrently
 from deedworth.sources.files import read_json, write_json
 from deedworth.sources.scratch import checkpoint
 
@@ -76,22 +77,32 @@ class GroupFill:
     means: Lookup
     fallback: float
 
+    @staticmethod
+    def tally(df: DataFrame, column: str, group: str) -> DataFrame:
+        """How often each value occurs in each group: the one scan of the rows that fitting takes."""
+        cells = df.select(group, F.col(column).cast("double").alias("_value"))
+        return checkpoint(cells.groupBy(group, "_value").agg(F.count("*").alias("_rows")))
+
     @classmethod
     def fit(cls, df: DataFrame, column: str, group: str) -> "GroupFill":
-        """Learn the group means and the fallback from one scan.
+        """Learn the group means and the fallback.
 
         The fallback is the mode of the column *after* the group means are filled in, so it may be one of them.
         """
+        return cls.from_tally(cls.tally(df, column, group), column, group)
+
+    @classmethod
+    def from_tally(cls, tally: DataFrame, column: str, group: str) -> "GroupFill":
+        """As :meth:`fit`, from a :meth:`tally` whose group column may have been filled in the meantime."""
         value, rows = F.col("_value"), F.col("_rows")
-        cells = df.select(group, F.col(column).cast("double").alias("_value"))
-        tally = checkpoint(cells.groupBy(group, value).agg(F.count("*").alias("_rows")))
         totals = weighted_mean(value, rows).alias("_mean"), F.sum(F.when(value.isNull(), rows)).alias("_gaps")
         groups = checkpoint(tally.dropna(subset=group).groupBy(group).agg(*totals))
         partly_filled = tally.drop(group).union(groups.drop(group)).dropna()
-        mode = partly_filled.groupBy(value).agg(F.sum(rows).alias("_rows")).orderBy(rows.desc(), value).first()
+        by_frequency = partly_filled.groupBy(value).agg(F.sum(rows).alias("_rows")).orderBy(rows.desc(), value)
+        mode, means = concurrently(by_frequency.first, lambda: Lookup.measure(groups.drop("_gaps"), group))
         if mode is None:
             raise ValueError(f"No known value to fill these columns with: {column}")
-        return cls(column, Lookup.measure(groups.drop("_gaps"), group), mode["_value"])
+        return cls(column, means, mode["_value"])
 
     def transform(self, df: DataFrame, key: str, origin: str | None = None) -> DataFrame:
         """Fill the column. ``origin`` names a new column that says ``given``, ``group_mean`` or ``mode``."""

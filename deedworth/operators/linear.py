@@ -24,7 +24,9 @@ class Linear:
     @classmethod
     def through(cls, features: Moments, weights: np.ndarray, mean_value: float) -> "Linear":
         """The function with these weights that takes ``mean_value`` at the features' means."""
-        return cls(dict(zip(features.names, weights.tolist(), strict=True)), float(mean_value - features.mean @ weights))
+        return cls(
+            dict(zip(features.names, weights.tolist(), strict=True)), float(mean_value - features.mean @ weights)
+        )
 
     def terms(self) -> list[tuple[str, float]]:
         """``(feature, weight)`` for each feature and for the intercept."""

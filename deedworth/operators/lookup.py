@@ -5,13 +5,14 @@ by a shuffle in which frequent keys are salted, so that no task receives more th
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
+from deedworth.operators.partitions import shuffle_partitions
 from deedworth.sources.files import read_json, write_json
 from deedworth.sources.local import local_table
 from deedworth.sources.scratch import checkpoint
@@ -33,7 +34,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def row_bytes(df: DataFrame) -> Column:
+def _row_bytes(df: DataFrame) -> Column:
     """The space that a row of a flat table takes in a broadcast."""
     variable = [field.name for field in df.schema.fields if isinstance(field.dataType, StringType | BinaryType)]
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns))
@@ -51,13 +52,19 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame, key: str) -> "Lookup":
         """A lookup over a table that is cheap to read again."""
-        return cls(table, key, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+        return cls(table, key, table.agg(F.sum(_row_bytes(table))).first()[0] or 0)
 
     @classmethod
     def build(cls, table: DataFrame, key: str) -> "Lookup":
         """A lookup over a table that should be computed only once, such as an aggregate."""
         return cls.measure(checkpoint(table), key)
 
+    @classmethod
+    def of_rows(cls, spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> "Lookup":
+        """A lookup over rows at hand, keyed by their first column."""
+        fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)
+        return cls(local_table(spark, rows, schema), schema.names[0], sum(fixed + len(ascii(row)) for row in rows))
+
     def attach(self, df: DataFrame, spread_by: str, key_source: DataFrame | None = None) -> DataFrame:
         """Add the lookup's columns to each row of ``df``; they are null for a null or unknown key.
 
@@ -73,11 +80,11 @@ class Lookup:
 
     def _salted_join(self, df: DataFrame, spread_by: str, key_source: DataFrame) -> DataFrame:
         spark = df.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         bucket = F.pmod(F.xxhash64(self.key), F.lit(_BUCKETS_PER_PARTITION * partitions))
-        counts = dict(key_source.groupBy(bucket).count().collect())
-        piece_rows = _PIECE_SHARE * sum(counts.values()) / partitions
-        hot = [(number, math.ceil(rows / piece_rows)) for number, rows in counts.items() if rows > piece_rows]
+        numbers, counts = (column.to_pylist() for column in key_source.groupBy(bucket).count().toArrow().columns)
+        piece_rows = _PIECE_SHARE * sum(counts) / partitions
+        hot = [(number, math.ceil(rows / piece_rows)) for number, rows in zip(numbers, counts) if rows > piece_rows]
         hot_buckets = F.broadcast(local_table(spark, hot, "_bucket bigint, _salts int"))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -141,7 +148,9 @@ class CategoryLookup:
 
     def _of_column(self, column: str) -> Lookup:
         entries = self.table.where(F.col("column_name") == column)
-        return Lookup(entries.select("category", "value").toDF(column, "_value"), column, self.size_bytes.get(column, 0))
+        return Lookup(
+            entries.select("category", "value").toDF(column, "_value"), column, self.size_bytes.get(column, 0)
+        )
 
     def save(self, folder: str) -> None:
         """Write the lookup to an unused folder, as a Parquet table with one partition per column."""

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworth.operators.batches import as_array, in_chunks, to_lists, to_matrix
+from deedworth.operators.partitions import summary_tasks
 
 _CHUNK_ROWS = 50_000
-_PARTIALS_PER_CORE = 4
 _COLLECT_BYTES = 64 * 2**20
 _PARTIAL_SCHEMA = "group bigint, rows bigint, mean array<double>, scatter array<double>"
 
@@ -120,7 +120,7 @@ def _aggregate(
     def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode(_merge(_decode(batches)))
 
-    tasks = _PARTIALS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    tasks = summary_tasks(df.sparkSession)
     partials = df.select(as_array(columns).alias("row")).coalesce(tasks).mapInArrow(summarise, _PARTIAL_SCHEMA)
     task_bytes = sum(8 * len(group) ** 2 for group in names)
     while tasks > 1 and tasks * task_bytes > _COLLECT_BYTES:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deedworth.operators.batches import to_lists, to_matrix
 from deedworth.operators.ordering import number_rows
-from deedworth.operators.tables import dealt_by, on_all_cores
+from deedworth.operators.partitions import dealt_by, on_all_cores
 from deedworth.sources.scratch import checkpoint
 
 POINT = "point"

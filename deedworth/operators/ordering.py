@@ -5,36 +5,36 @@ The ranges are checkpointed first, because their bounds come from a sample and w
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedworth.functions.literals import array_literal
 from deedworth.operators.lookup import Lookup
-from deedworth.operators.tables import dealt_by
-from deedworth.sources.local import local_table
+from deedworth.operators.partitions import dealt_by
 from deedworth.sources.scratch import checkpoint
 
+# A monotonically increasing id holds the row's place in its partition in this many bits, below the partition's number.
+_SERIAL_BITS = 33
+
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's 0-based place in ``order``, which must have no ties. The rows come back in that order."""
-    return number_runs(df.orderBy(*order), name)
+    """Add each row's 0-based place in ``order``, which must have no ties."""
+    return number_in_place(checkpoint(df.orderBy(*order)), name)
 
 
-def number_runs(df: DataFrame, name: str, run: Column | None = None) -> DataFrame:
-    """Number rows from 0 in the order in which they already lie, without a shuffle.
+def number_in_place(pinned: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0 in the order in which they lie, without a shuffle.
 
-    A run is a stretch of consecutive rows in one partition: by default the partition, for text files a file split.
-    Runs are numbered through in ascending order of ``run``. One row per run is collected and broadcast.
+    That order must be fixed: ``pinned`` is a checkpoint, or a filter or projection of one.
     """
-    run = F.spark_partition_id() if run is None else run
-    pinned = checkpoint(df.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}))
-    shifts, earlier = [], 0
-    for run_id, first, rows in sorted(pinned.groupBy("_run").agg(F.min("_serial"), F.count("*")).collect()):
-        shifts.append((run_id, earlier - first))
-        earlier += rows
-    schema = pinned.select("_run", F.col("_serial").alias("_shift")).schema
-    shifted = pinned.join(F.broadcast(local_table(df.sparkSession, shifts, schema)), "_run", "left")
-    return shifted.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    sizes = dict(pinned.groupBy(F.spark_partition_id()).count().collect())
+    starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
+    shifts = [start - (partition << _SERIAL_BITS) for partition, start in enumerate(starts)]
+    return pinned.withColumn(
+        name, F.monotonically_increasing_id() + array_literal(shifts, "bigint")[F.spark_partition_id()]
+    )
 
 
 def number_within(numbered: DataFrame, place: str, group: str, name: str) -> DataFrame:
@@ -80,5 +80,5 @@ def _before_and_total(weight: str, partition: Sequence[str], order: str) -> tupl
 
 
 def rank_features(report: DataFrame, score: Column) -> DataFrame:
-    """Add ``place``, from 1 by descending score with nulls last and ties by name, to a report of one row per feature."""
+    """Give a report of one row per feature a ``place``: from 1 by descending score, nulls last, ties by name."""
     return report.withColumn("place", F.row_number().over(Window.orderBy(score.desc_nulls_last(), "feature")))

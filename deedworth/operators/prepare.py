@@ -10,6 +10,7 @@ from deedworth.operators.clean import LABEL, mark_missing, split_label
 from deedworth.operators.encode import Encoder
 from deedworth.operators.impute import GroupFill, Value, fill_values, fit_modes
 from deedworth.operators.tables import drop_columns, require_columns
+from deedworth.session import concurrently
 from deedworth.sources.files import read_json, write_json
 
 
@@ -46,9 +47,13 @@ class Cleaner:
         require_columns(raw, [recipe.key, *recipe.mode_filled, recipe.group_filled, recipe.fill_group, *recipe.dropped])
         features = drop_columns(raw, recipe.dropped).drop(recipe.key, recipe.target).columns
         typed = _typed(raw, recipe, features)
-        modes = fit_modes(typed, recipe.mode_filled)
-        group_fill = GroupFill.fit(fill_values(typed, modes), recipe.group_filled, recipe.fill_group)
-        return cls(recipe, features, modes, group_fill)
+        column, group = recipe.group_filled, recipe.fill_group
+        modes, tally = concurrently(
+            lambda: fit_modes(typed, recipe.mode_filled), lambda: GroupFill.tally(typed, column, group)
+        )
+        if group in modes:
+            tally = fill_values(tally, {group: modes[group]})
+        return cls(recipe, features, modes, GroupFill.from_tally(tally, column, group))
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """The rows with nulls for missing cells and numbers for number text, not yet filled."""

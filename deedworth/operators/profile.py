@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworth.operators.ordering import running_total
+from deedworth.operators.partitions import summary_tasks
 from deedworth.operators.tables import (
     CELL_TYPES,
     stack_categories,
@@ -40,7 +41,9 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     number = F.coalesce(F.col("whole").cast("double"), "number")
     known = number.isNotNull() | F.isnotnull("text")
     # A distinct count skips rows with any null, so the unused value columns get a stand-in.
-    identity = F.when(known, F.coalesce("whole", F.lit(0))), F.coalesce("number", F.lit(0.0)), F.coalesce("text", F.lit(""))
+    identity = F.when(
+        known, F.coalesce("whole", F.lit(0))
+    ), F.coalesce("number", F.lit(0.0)), F.coalesce("text", F.lit(""))
     profile = (
         stack_cells(df, columns)
         .groupBy("column_name")
@@ -85,7 +88,9 @@ def compare_distributions(tables: Mapping[str, DataFrame], columns: Sequence[str
         .groupBy("column_name", F.col("value").cast("int").alias("bin_no"))
         .agg(*(F.count_if(F.col("dataset") == name).alias(count) for name, count in zip(tables, counts)))
     )
-    grid = [(name, number, low + number * width / bins) for name, (low, width) in spans.items() for number in range(bins)]
+    grid = [
+        (name, number, low + number * width / bins) for name, (low, width) in spans.items() for number in range(bins)
+    ]
     all_bins = local_table(rows.sparkSession, grid, "column_name string, bin_no int, bin_start double")
     return all_bins.join(F.broadcast(counted), ["column_name", "bin_no"], "left").fillna(0, counts)
 
@@ -138,7 +143,7 @@ def quantile_bands(df: DataFrame, group: str, value: str, measure: str, bands: i
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, known_rows, distinct_estimate)`` from one HyperLogLog sketch per column; no value is shuffled."""
-    cells = stack_cells(df, columns).dropna("all", subset=list(CELL_TYPES))
+    cells = stack_cells(_for_sketching(df), columns).dropna("all", subset=list(CELL_TYPES))
     sketch = F.hll_sketch_agg(F.xxhash64(*CELL_TYPES), _DISTINCT_SKETCH_BITS)
     estimates = cells.groupBy("column_name").agg(
         F.count("*").alias("known_rows"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")
@@ -149,7 +154,7 @@ def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimate_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """``(column_name, pct, known_rows, quantile_estimate)`` from one sketch per column. Estimates are actual values."""
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    sketched = stack_numbers(df, columns).dropna().groupBy("column_name")
+    sketched = stack_numbers(_for_sketching(df), columns).dropna().groupBy("column_name")
     estimates = sketched.agg(F.count("*").alias("known_rows"), quantiles.alias("quantiles"))
     each = with_row_for_each(estimates, "column_name", columns, ["known_rows"]).select(
         "*", F.posexplode(F.lit(list(percents))).alias("place", "pct")
@@ -165,7 +170,7 @@ def estimate_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     leader = F.expr(f"get(approx_top_k(category, 1, {_FREQUENT_VALUES_TRACKED}), 0)")
     estimates = (
-        stack_categories(df, columns)
+        stack_categories(_for_sketching(df), columns)
         .dropna()
         .groupBy("column_name")
         .agg(
@@ -175,3 +180,7 @@ def estimate_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     return with_row_for_each(estimates, "column_name", columns, ["known_rows", "count_estimate"])
+
+
+def _for_sketching(df: DataFrame) -> DataFrame:
+    return df.coalesce(summary_tasks(df.sparkSession))

@@ -3,7 +3,7 @@
 The weights of the indicators are a table, so neither fitting nor scoring needs them in one place.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -53,7 +53,9 @@ class RidgeModel:
         """The model that computes a linear function of ``space``."""
         entries, sizes = [], {}
         for column, levels in space.levels.items():
-            entries += [(column, level, function.weights[name]) for level, name in zip(levels, space.indicators[column])]
+            entries += [
+                (column, level, function.weights[name]) for level, name in zip(levels, space.indicators[column])
+            ]
             sizes[column] = CategoryLookup.size_of(len(levels), sum(len(level.encode()) for level in levels))
         table = local_table(spark, entries, "column_name string, category string, value double")
         numeric = Linear({name: function.weights[name] for name in space.numeric}, function.intercept)

@@ -1,4 +1,4 @@
-"""Checking, stacking, aligning and distributing tables."""
+"""Checking, stacking and aligning tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -105,15 +105,3 @@ def align(
     )
     side = F.when(F.isnull("_right"), sides[0]).when(F.isnull("_left"), sides[1]).otherwise("both")
     return joined.withColumn("side", side).drop("_left", "_right")
-
-
-def on_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a table with fewer partitions than the cluster has cores, ahead of work that is costly per row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
-
-
-def dealt_by(df: DataFrame, number: str) -> DataFrame:
-    """Deal consecutively numbered groups out to the tasks in turn. Hashing would give some tasks several and some none."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn(number, F.col(number).cast("int")).repartitionById(partitions, F.col(number))

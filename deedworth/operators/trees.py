@@ -22,7 +22,6 @@ from deedworth.operators.batches import in_chunks, to_lists, to_matrix
 from deedworth.operators.forest import FEATURES
 from deedworth.operators.lookup import broadcast_limit
 from deedworth.operators.metrics import PREDICTION
-from deedworth.operators.tables import on_all_cores
 from deedworth.sources.scratch import checkpoint
 
 _NODE_BYTES = 48
@@ -92,7 +91,7 @@ def _fold_trees(
         raise ValueError("The forest has no trees")
     spark = df.sparkSession
     parts = min(tree_count, math.ceil(nodes * _NODE_BYTES / max(broadcast_limit(spark), 1)))
-    rows = on_all_cores(df.select(key, FEATURES), key).withColumn("_state", array_literal([0.0] * state_size, "double"))
+    rows = df.select(key, FEATURES, array_literal([0.0] * state_size, "double").alias("_state"))
     schema = f"{key} {df.schema[key].dataType.simpleString()}, {FEATURES} array<double>, _state array<double>"
     for part in range(parts):
         members = trees.where(F.pmod(F.xxhash64("tree_id"), F.lit(parts)) == part)

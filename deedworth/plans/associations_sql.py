@@ -4,6 +4,7 @@ from deedworth.deeds import DESCRIPTORS, MEASURES, NUMBER_COLUMNS
 from deedworth.plans.inputs_sql import TYPED_DEEDS, for_each, pearson
 
 _NOMINAL = ("district", *DESCRIPTORS)
+_CANDIDATES = (*MEASURES, "sale_day")
 
 PAIRWISE_CORRELATIONS = f"""
 WITH {TYPED_DEEDS},
@@ -19,7 +20,7 @@ SELECT column_a, column_b, count(x) AS pair_rows, {pearson("x", "y")} AS correla
 PRICE_CORRELATION_RANKING = f"""
 WITH {TYPED_DEEDS},
 cells (feature, x, y) AS (
-    {for_each([*MEASURES, "sale_day"], "SELECT '{name}', {name}::DOUBLE, if({name} IS NULL, NULL, label) FROM labelled")}
+    {for_each(_CANDIDATES, "SELECT '{name}', {name}::DOUBLE, if({name} IS NULL, NULL, label) FROM labelled")}
 ),
 scores AS (SELECT feature, count(x) AS pair_rows, {pearson("x", "y")} AS correlation FROM cells GROUP BY 1)
 SELECT *, row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature)::INTEGER AS place,

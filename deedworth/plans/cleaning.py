@@ -7,7 +7,7 @@ from deedworth.deeds import LAYOUTS, MODE_FILLED, NUMBER_TEXT, NUMERIC_FEATURES,
 from deedworth.functions.cells import clamp, to_number
 from deedworth.operators.clean import LABEL, count_malformed, malformed_cells, require_numbers, split_label
 from deedworth.operators.impute import GroupFill, fill_numbers, fill_values, fit_means, fit_modes
-from deedworth.operators.ordering import number_rows, number_runs
+from deedworth.operators.ordering import number_in_place, number_rows
 from deedworth.operators.prepare import Cleaner
 from deedworth.operators.tables import stack_tables
 from deedworth.plans.inputs import DEED_RECIPE, both_tables, raw_deeds, typed, typed_deeds
@@ -41,9 +41,10 @@ def validate_number_text(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def labelled_rows_renumbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the deeds without a usable price, and give each of the rest its place in the input before and after."""
-    numbered = number_rows(typed_deeds(spark, data_dir).select(ROW_ID, PRICE), [ROW_ID], "old_index")
+    numbered = number_rows(raw_deeds(spark, data_dir).select(ROW_ID, PRICE), [ROW_ID], "old_index")
+    labelled = split_label(numbered.withColumn(PRICE, to_number(F.col(PRICE))), PRICE)
     # Filtering leaves the rows in order, so numbering them again takes no second sort.
-    return number_runs(split_label(numbered, PRICE), "new_index").select(ROW_ID, "old_index", "new_index", LABEL)
+    return number_in_place(labelled, "new_index").select(ROW_ID, "old_index", "new_index", LABEL)
 
 
 def price_range_filter(spark: SparkSession, data_dir: str, bounds: tuple[float, float] = PRICE_RANGE) -> DataFrame:

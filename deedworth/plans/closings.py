@@ -10,6 +10,7 @@ from deedworth.operators.metrics import PREDICTION, SCORES, regression_metrics
 from deedworth.operators.tables import align, latest_per_key, stack_tables, with_row_for_each
 from deedworth.plans.inputs import NOTICE_ORDER, current_notices, labelled_deeds, raw_deeds, typed_deeds
 from deedworth.plans.linear_models import Baseline, PriceModel
+from deedworth.session import concurrently
 from deedworth.sources.outputs import Output
 
 
@@ -22,8 +23,9 @@ def align_test_with_closings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_against_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the baseline and the ridge model on the test deeds whose prices have since been recorded."""
-    baseline = Baseline.fit(labelled_deeds(spark, data_dir))
-    model = PriceModel.fit(raw_deeds(spark, data_dir))
+    baseline, model = concurrently(
+        lambda: Baseline.fit(labelled_deeds(spark, data_dir)), lambda: PriceModel.fit(raw_deeds(spark, data_dir))
+    )
     deeds = raw_deeds(spark, data_dir, "test")
     baseline_price = baseline.price(known_cells(deeds, [ROW_ID], NUMBER_TEXT)[baseline.feature])
     labels = split_label(_current_prices(spark, data_dir), PRICE)

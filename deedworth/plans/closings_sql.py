@@ -5,7 +5,8 @@ from deedworth.plans.inputs_sql import CURRENT_NOTICES, TYPED_DEEDS
 DEEDS_BESIDE_NOTICES = f"""
 WITH {TYPED_DEEDS}, {CURRENT_NOTICES}
 SELECT row_id,
-       CASE WHEN notice_id IS NULL THEN 'deed_only' WHEN typed_test.row_id IS NULL THEN 'notice_only' ELSE 'both' END AS side,
+       CASE WHEN notice_id IS NULL THEN 'deed_only' WHEN typed_test.row_id IS NULL THEN 'notice_only'
+            ELSE 'both' END AS side,
        neighborhood, gross_sqft, notice_id, sale_price
 FROM typed_test FULL JOIN current_notices USING (row_id)
 """

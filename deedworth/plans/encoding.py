@@ -27,12 +27,21 @@ def group_mean_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = _compare_spreads(typed_deeds(spark, data_dir))
     overall = comparison.rows.spreads
     rows = [
-        (column, feature, spread.known, overall[feature].deviation, spread.deviation, comparison.passes(column, feature))
+        (
+            column,
+            feature,
+            spread.known,
+            overall[feature].deviation,
+            spread.deviation,
+            comparison.passes(column, feature),
+        )
         for column, categories in comparison.categories.items()
         for feature, spread in categories.spreads.items()
     ]
     deviations = "feature_deviation double, means_deviation double"
-    return local_table(spark, rows, f"column_name string, feature string, categories bigint, {deviations}, passes boolean")
+    return local_table(
+        spark, rows, f"column_name string, feature string, categories bigint, {deviations}, passes boolean"
+    )
 
 
 def encoding_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +68,9 @@ def mean_encode_by_area(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes the codes as the lookup table ``area_codes``. A missing or unseen category has no code.
     """
     tables = both_tables(spark, data_dir)
-    codes = _publish(mean_codes(tables["train"], CATEGORICALS, "gross_sqft"), Output.at(spark, output_dir) / "area_codes")
+    codes = _publish(
+        mean_codes(tables["train"], CATEGORICALS, "gross_sqft"), Output.at(spark, output_dir) / "area_codes"
+    )
     deeds = stack_tables(tables).select("dataset", ROW_ID, *CATEGORICALS)
     return codes.attach(deeds, {column: column for column in CATEGORICALS}, spread_by=ROW_ID)
 

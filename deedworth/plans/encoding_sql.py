@@ -19,7 +19,9 @@ SELECT * EXCLUDE (column_no, feature_no) FROM typed_train_spreads
 
 ENCODING_CHOICES = f"""
 WITH RECURSIVE {TYPED_DEEDS}, {choice_steps("train")},
-first_passes AS (SELECT column_name, arg_min(feature, feature_no) AS feature FROM clean_train_spreads WHERE passes GROUP BY 1)
+first_passes AS (
+    SELECT column_name, arg_min(feature, feature_no) AS feature FROM clean_train_spreads WHERE passes GROUP BY 1
+)
 SELECT column_name, if(sources_train.feature IS NULL, 'one_hot', 'mean') AS encoding,
        sources_train.feature AS source_feature, first_passes.feature AS source_without_skip, levels
 FROM (SELECT column_name, count(DISTINCT category) AS levels FROM clean_train_categories GROUP BY 1)

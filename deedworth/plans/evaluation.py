@@ -100,7 +100,9 @@ def outlier_rule_comparison(spark: SparkSession, data_dir: str, bounds: tuple[fl
         (rule, fit.rows, *(scores[rule][name] if rule in scores else None for name in ("rmse", "mae", "inside_rmse")))
         for rule, (fit, _) in rules.items()
     ]
-    return local_table(spark, report, "outlier_rule string, fit_rows bigint, rmse double, mae double, inside_rmse double")
+    return local_table(
+        spark, report, "outlier_rule string, fit_rows bigint, rmse double, mae double, inside_rmse double"
+    )
 
 
 def _score[Name](training: TrainingSet, models: Mapping[Name, Linear], **further_scores) -> dict[Name, Row]:
@@ -116,7 +118,9 @@ def ridge_errors_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFram
     # Encoding may turn the neighborhood into a number, so its name travels in a column of its own.
     named = deeds.withColumn("place_name", unmarked_text(F.col("neighborhood")))
     errors = regression_metrics(fitted_ridge_prices(Preparation.fit(deeds, DEED_RECIPE), named), ["place_name"])
-    return errors.select(F.col("place_name").alias("neighborhood"), F.col("rows").alias("deeds"), "mean_error", "mae", "rmse")
+    return errors.select(
+        F.col("place_name").alias("neighborhood"), F.col("rows").alias("deeds"), "mean_error", "mae", "rmse"
+    )
 
 
 def price_lookup(spark: SparkSession, data_dir: str) -> Lookup:

@@ -9,6 +9,7 @@ from deedworth.operators.forest import FEATURES, Forest, ForestSettings
 from deedworth.operators.impute import fill_numbers, fit_means
 from deedworth.operators.metrics import PREDICTION
 from deedworth.operators.ordering import rank_features
+from deedworth.operators.partitions import on_all_cores
 from deedworth.operators.profile import quantile_bands
 from deedworth.operators.trees import explain_with_trees, predict_with_trees
 from deedworth.plans.inputs import TrainingSet, raw_deeds, typed_deeds
@@ -37,7 +38,7 @@ def _stored_forest_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features of the test deeds; a missing one takes its mean over those deeds, or 0 without any."""
     deeds = typed_deeds(spark, data_dir, "test")
     means = {name: mean or 0.0 for name, mean in fit_means(deeds, NUMERIC_FEATURES).items()}
-    return fill_numbers(deeds, means).select(ROW_ID, F.array(*NUMERIC_FEATURES).alias(FEATURES))
+    return on_all_cores(fill_numbers(deeds, means).select(ROW_ID, F.array(*NUMERIC_FEATURES).alias(FEATURES)), ROW_ID)
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,10 @@ def explain_test_predictions(
     spark: SparkSession, data_dir: str, settings: ForestSettings = EXPLAINED_FOREST
 ) -> DataFrame:
     """Grow a forest on all prepared deeds, and give every test deed its price and each feature's part in it."""
-    training = TrainingSet.read(spark, data_dir)
+    deeds = on_all_cores(raw_deeds(spark, data_dir, "test"), ROW_ID)
+    training = TrainingSet.read(spark, data_dir).pinned()
     space = training.space
-    test = training.features_of(raw_deeds(spark, data_dir, "test")).select(ROW_ID, space.vector().alias(FEATURES))
+    test = training.features_of(deeds).withColumn(FEATURES, space.vector())
     forest = Forest.fit(training.rows.withColumn(FEATURES, space.vector()), ROW_ID, space.names, settings)
     return explain_with_trees(test, ROW_ID, space.names, checkpoint(forest.trees(spark)))
 
@@ -74,7 +76,8 @@ def explain_holdout_forest(
     space, is_holdout = training.space, training.holdout(EXPLAINED_HOLDOUT_SEED)
     rows = training.rows.withColumn(FEATURES, space.vector())
     forest = Forest.fit(rows.where(~is_holdout), ROW_ID, space.names, settings)
-    explained = explain_with_trees(rows.where(is_holdout), ROW_ID, space.names, checkpoint(forest.trees(spark)))
+    holdout = on_all_cores(rows.where(is_holdout), ROW_ID)
+    explained = explain_with_trees(holdout, ROW_ID, space.names, checkpoint(forest.trees(spark)))
     written = (Output.at(spark, output_dir) / "attributions").write(explained)
     base_value, mean_prediction = written.agg(F.max("base_value"), F.avg(PREDICTION)).first()
     return _summarise(written).select(

@@ -3,12 +3,16 @@
 from deedworth.deeds import NUMERIC_FEATURES
 from deedworth.plans.inputs_sql import TYPED_DEEDS, for_each
 
+_INPUT = "SELECT row_id, '{name}', coalesce({name}::DOUBLE, avg({name}) OVER (), 0) FROM typed_test"
+
 STORED_FOREST_PRICES = f"""
 WITH RECURSIVE {TYPED_DEEDS},
 inputs (row_id, feature, value) AS (
-    {for_each(NUMERIC_FEATURES, "SELECT row_id, '{name}', coalesce({name}::DOUBLE, avg({name}) OVER (), 0) FROM typed_test")}
+    {for_each(NUMERIC_FEATURES, _INPUT)}
+),
+tree_nodes AS (
+    SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true) FROM stored_trees
 ),
-tree_nodes AS (SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true) FROM stored_trees),
 walk (row_id, tree_id, node) AS (
     SELECT row_id, unnest((SELECT list(tree_id) FROM stored_trees)), 0 FROM deeds_test
     UNION ALL

@@ -1,5 +1,7 @@
 """The views of the input tables that the jobs share."""
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +15,12 @@ from deedworth.operators.moments import Moments
 from deedworth.operators.prepare import Preparation, Recipe
 from deedworth.operators.split import HOLDOUT_SEED, exact_holdout
 from deedworth.operators.tables import latest_per_key, require_columns
+from deedworth.session import concurrently
+from deedworth.sources.csv_records import accepted_lines, check_lines, read_csv_folder, rejected_lines, to_records
 from deedworth.sources.scratch import checkpoint
-from deedworth.sources.tables import read_table
+from deedworth.sources.tables import has_table, read_table
+
+logger = logging.getLogger(__name__)
 
 DEED_RECIPE = Recipe(
     key=ROW_ID,
@@ -30,11 +36,32 @@ DEED_RECIPE = Recipe(
 NOTICE_ORDER = ("recorded_at", "notice_id")
 
 
+def deed_lines(spark: SparkSession, data_dir: str, datasets: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
+    """The lines of the deed files: the table ``deed_csv_lines``, or else ``train*.csv`` and ``test*.csv``."""
+    if has_table(spark, data_dir, "deed_csv_lines"):
+        return read_table(spark, data_dir, "deed_csv_lines")
+    return read_csv_folder(spark, data_dir, datasets)
+
+
+def deeds_from_lines(checked: DataFrame, dataset: str) -> DataFrame:
+    """The deeds on the accepted lines of a dataset, split once, with their line ids as row ids."""
+    records = to_records(accepted_lines(checked, dataset), LAYOUTS[dataset], keep=["line_id"])
+    return checkpoint(records.withColumnRenamed("line_id", ROW_ID))
+
+
 def raw_deeds(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
-    """The ``train`` or ``test`` deeds as stored. A table that lacks a column is an error."""
-    deeds = read_table(spark, data_dir, f"deeds_{dataset}")
-    require_columns(deeds, [ROW_ID, *(field.name for field in LAYOUTS[dataset])])
-    return deeds
+    """The ``train`` or ``test`` deeds as stored, from their table or else from the CSV files.
+
+    A table that lacks a column is an error.
+    """
+    if has_table(spark, data_dir, f"deeds_{dataset}"):
+        deeds = read_table(spark, data_dir, f"deeds_{dataset}")
+        require_columns(deeds, [ROW_ID, *(field.name for field in LAYOUTS[dataset])])
+        return deeds
+    checked = check_lines(deed_lines(spark, data_dir, [dataset]), LAYOUTS).where(F.col("dataset") == dataset)
+    if rejected := rejected_lines(checked).count():
+        logger.warning("%d %s lines cannot be loaded; the job csv_rejected_lines lists them", rejected, dataset)
+    return deeds_from_lines(checked, dataset)
 
 
 def typed(deeds: DataFrame) -> DataFrame:
@@ -72,6 +99,13 @@ def usable_valuations(valuations: DataFrame) -> DataFrame:
     return valuations.where(F.isnotnull(ROW_ID) & is_finite(F.col("estimate")))
 
 
+def prepare_separately(train: DataFrame, test: DataFrame) -> list[Preparation]:
+    """One preparation fitted on the raw training deeds, and one on the raw test deeds."""
+    return concurrently(
+        lambda: Preparation.fit(train, DEED_RECIPE), lambda: Preparation.fit_unlabelled(test, DEED_RECIPE)
+    )
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """The prepared, labelled deeds as a feature matrix, and the means to put other deeds into the same form."""

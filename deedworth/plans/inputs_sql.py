@@ -80,7 +80,8 @@ def filled(rows: str, by: str) -> str:
 
 def cleaning_steps(dataset: str) -> str:
     """Steps that end in ``clean_<dataset>``: the filled deeds, and of the training deeds only the labelled ones."""
-    mode = f"SELECT {{name}} FROM typed_{dataset} WHERE {{name}} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+    known = f"SELECT {{name}} FROM typed_{dataset} WHERE {{name}} IS NOT NULL"
+    mode = f"{known} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
     return f"""
 modes_{dataset} AS (SELECT {for_each(MODE_FILLED, f"({mode}) AS {{name}}", ", ")}),
 grouped_{dataset} AS (

@@ -15,7 +15,8 @@ from deedworth.operators.prepare import Cleaner, Preparation
 from deedworth.operators.ridge import RidgeModel, fit_wide_ridge
 from deedworth.operators.scale import Scaler
 from deedworth.operators.tables import stack_numbers
-from deedworth.plans.inputs import DEED_RECIPE, TrainingSet, labelled_deeds, raw_deeds, typed_deeds
+from deedworth.plans.inputs import DEED_RECIPE, TrainingSet, labelled_deeds, prepare_separately, raw_deeds, typed_deeds
+from deedworth.session import concurrently
 from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
@@ -43,8 +44,9 @@ class PriceModel:
     def save(self, output: Output) -> None:
         """Publish the model as the current one."""
         with output.new_version() as folder:
-            self.preparation.save(f"{folder}/preparation")
-            self.ridge.save(f"{folder}/ridge")
+            concurrently(
+                lambda: self.preparation.save(f"{folder}/preparation"), lambda: self.ridge.save(f"{folder}/ridge")
+            )
 
     @classmethod
     def load(cls, output: Output) -> "PriceModel":
@@ -69,7 +71,9 @@ class Baseline:
         candidates = lines.dropna(subset="correlation").collect()
         if not candidates:
             raise ValueError("No numeric feature has a defined correlation with the price")
-        best = min(candidates, key=lambda line: (-round(abs(line.correlation), 12), NUMERIC_FEATURES.index(line.column_name)))
+        best = min(
+            candidates, key=lambda line: (-round(abs(line.correlation), 12), NUMERIC_FEATURES.index(line.column_name))
+        )
         return cls(best.column_name, best.slope, best.intercept, best.mean_x)
 
     def price(self, value: Column) -> Column:
@@ -91,8 +95,7 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the ridge price model and give the sizes of the separately prepared tables and the training errors."""
     deeds = raw_deeds(spark, data_dir)
-    train = Preparation.fit(deeds, DEED_RECIPE)
-    test = Preparation.fit_unlabelled(raw_deeds(spark, data_dir, "test"), DEED_RECIPE)
+    train, test = prepare_separately(deeds, raw_deeds(spark, data_dir, "test"))
     sizes = {
         "train_rows": train.encoder.rows,
         "train_features": train.encoder.width,

@@ -3,16 +3,21 @@
 from deedworth.deeds import NUMERIC_FEATURES
 from deedworth.plans.inputs_sql import TYPED_DEEDS, for_each, pearson
 
+_KNOWN = "SELECT {place}, '{name}', {name}::DOUBLE, label FROM labelled WHERE {name} IS NOT NULL"
+
 BASELINE_PRICES = f"""
 WITH {TYPED_DEEDS},
 known (feature_no, feature, value, label) AS (
-    {for_each(NUMERIC_FEATURES, "SELECT {place}, '{name}', {name}::DOUBLE, label FROM labelled WHERE {name} IS NOT NULL")}
+    {for_each(NUMERIC_FEATURES, _KNOWN)}
 ),
 best AS (
     SELECT feature, regr_slope(label, value) AS slope, regr_intercept(label, value) AS intercept, avg(value) AS mean
-    FROM known GROUP BY feature_no, feature ORDER BY abs({pearson("value", "label")}) DESC NULLS LAST, feature_no LIMIT 1
+    FROM known GROUP BY feature_no, feature
+    ORDER BY abs({pearson("value", "label")}) DESC NULLS LAST, feature_no LIMIT 1
 ),
-inputs (row_id, feature, value) AS ({for_each(NUMERIC_FEATURES, "SELECT row_id, '{name}', {name}::DOUBLE FROM typed_test")})
+inputs (row_id, feature, value) AS (
+    {for_each(NUMERIC_FEATURES, "SELECT row_id, '{name}', {name}::DOUBLE FROM typed_test")}
+)
 SELECT row_id, feature, slope, intercept, intercept + slope * coalesce(value, mean) AS prediction
 FROM inputs JOIN best USING (feature)
 """

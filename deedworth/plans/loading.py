@@ -1,44 +1,35 @@
-"""CSV jobs: loading deed files into typed tables, and finding out why lines do not load.
+"""CSV jobs: loading deed files into typed tables, and finding out why lines do not load."""
 
-Each job reads the table ``deed_csv_lines`` of the data folder. Where there is none, it reads the CSV files there whose
-names start with ``train`` or ``test``.
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworth.deeds import COLUMNS, LAYOUTS
 from deedworth.operators.ordering import number_rows
 from deedworth.operators.tables import stack_tables
-from deedworth.sources.csv_records import accepted_records, check_lines, infer_field_types, read_csv_folder, rejected_lines
+from deedworth.plans.inputs import deed_lines
+from deedworth.session import concurrently
+from deedworth.sources.csv_records import accepted_lines, check_lines, infer_field_types, rejected_lines, to_records
 from deedworth.sources.outputs import Output
-from deedworth.sources.scratch import checkpoint
-from deedworth.sources.tables import has_table, read_table
 
 
-def deed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the deed files in a data folder."""
-    if has_table(spark, data_dir, "deed_csv_lines"):
-        return read_table(spark, data_dir, "deed_csv_lines")
-    return read_csv_folder(spark, data_dir, LAYOUTS)
-
-
-def load_deeds(lines: DataFrame, output: Output) -> dict[str, DataFrame]:
-    """Write the accepted lines as ``deeds_train`` and ``deeds_test``, and the others as ``rejected_lines``.
+def csv_load_deeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the deed files into one typed table per dataset, setting aside the lines that do not load.
 
-    Returns the two typed tables. ``record_no`` is a deed's 0-based place in its table's input order.
+    Writes ``deeds_train``, ``deeds_test`` and ``rejected_lines``. ``record_no`` is a deed's 0-based place in the input
+    order of its dataset.
     """
-    checked = checkpoint(check_lines(lines, LAYOUTS))
-    (output / "rejected_lines").write(rejected_lines(checked))
-    tables = {}
-    for dataset, layout in LAYOUTS.items():
-        records = accepted_records(checked, dataset, layout, keep=["line_id"])
-        tables[dataset] = (output / f"deeds_{dataset}").write(number_rows(records, ["line_id"], "record_no"))
-    return tables
+    output = Output.at(spark, output_dir)
+    checked = check_lines(deed_lines(spark, data_dir), LAYOUTS)
 
+    def load(dataset: str) -> DataFrame:
+        numbered = number_rows(
+            accepted_lines(checked, dataset).select("line_id", "line_text"), ["line_id"], "record_no"
+        )
+        return (output / f"deeds_{dataset}").write(to_records(numbered, LAYOUTS[dataset], ["line_id", "record_no"]))
 
-def csv_load_deeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the deed files into one typed table per dataset, setting aside the lines that do not load."""
-    tables = load_deeds(deed_lines(spark, data_dir), Output.at(spark, output_dir))
+    (output / "rejected_lines").write(rejected_lines(checked))
+    tables = dict(zip(LAYOUTS, concurrently(*(partial(load, dataset) for dataset in LAYOUTS)), strict=True))
     return stack_tables(tables).select("line_id", "dataset", "record_no", *COLUMNS)
 
 

@@ -24,7 +24,9 @@ _EXPECTED_HEADERS = ", ".join(
 _INTEGER_PLACES = [place for place, field in enumerate(LAYOUTS["test"], start=1) if field.data_type == "bigint"]
 
 CHECKED_LINES = f"""
-headers AS (SELECT file_name, regexp_replace(line_text, '^' || chr(65279), '') AS header FROM deed_csv_lines WHERE line_no = 0),
+headers AS (
+    SELECT file_name, regexp_replace(line_text, '^' || chr(65279), '') AS header FROM deed_csv_lines WHERE line_no = 0
+),
 split AS (
     SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN [
         if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
@@ -36,14 +38,16 @@ checked AS (
     SELECT split.*, CASE
         WHEN NOT coalesce(header = expected, false) THEN 'header'
         WHEN len(fields) IS DISTINCT FROM len(string_split(header, ',')) THEN 'shape'
-        WHEN list_bool_or([fields[i] <> '' AND NOT {_is_integer("fields[i]")} FOR i IN {_INTEGER_PLACES}]) THEN 'integer'
+        WHEN list_bool_or([fields[i] <> '' AND NOT {_is_integer("fields[i]")} FOR i IN {_INTEGER_PLACES}])
+            THEN 'integer'
     END AS reason
     FROM split LEFT JOIN (VALUES {_EXPECTED_HEADERS}) layouts (dataset, expected) USING (dataset)
 )"""
 
 LOADED_DEEDS = f"""
 WITH {CHECKED_LINES}
-SELECT line_id, dataset, row_number() OVER (PARTITION BY dataset ORDER BY line_id) - 1 AS record_no, {", ".join(COLUMNS)}
+SELECT line_id, dataset, row_number() OVER (PARTITION BY dataset ORDER BY line_id) - 1 AS record_no,
+       {", ".join(COLUMNS)}
 FROM ({_records("train")} UNION ALL BY NAME {_records("test")})
 """
 

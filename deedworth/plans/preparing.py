@@ -12,7 +12,7 @@ from deedworth.operators.clean import LABEL
 from deedworth.operators.encode import Encoder
 from deedworth.operators.prepare import Preparation
 from deedworth.operators.tables import align
-from deedworth.plans.inputs import DEED_RECIPE, raw_deeds
+from deedworth.plans.inputs import DEED_RECIPE, prepare_separately, raw_deeds
 from deedworth.sources.outputs import Output
 
 
@@ -50,8 +50,7 @@ def prepare_test_train_statistics(spark: SparkSession, data_dir: str) -> DataFra
 
 def feature_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether separately prepared training and test deeds have the same features with the same meaning."""
-    train = Preparation.fit(raw_deeds(spark, data_dir), DEED_RECIPE)
-    test = Preparation.fit_unlabelled(raw_deeds(spark, data_dir, "test"), DEED_RECIPE)
+    train, test = prepare_separately(raw_deeds(spark, data_dir), raw_deeds(spark, data_dir, "test"))
     return compare_features(train.encoder, test.encoder)
 
 

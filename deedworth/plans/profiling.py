@@ -28,7 +28,9 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(deeds: DataFrame, columns: list[str]) -> DataFrame:
         numeric, categorical = split_by_type(deeds, exclude=[recipe.key, recipe.target, *recipe.dropped])
-        roles = dict.fromkeys(numeric, "numeric") | dict.fromkeys(categorical, "categorical") | {recipe.target: "target"}
+        roles = dict.fromkeys(numeric, "numeric") | dict.fromkeys(
+            categorical, "categorical"
+        ) | {recipe.target: "target"}
         fills = dict.fromkeys(numeric, "mean") | dict.fromkeys(recipe.mode_filled, "mode")
         fills[recipe.group_filled] = "group_mean"
         plan = [(name, roles.get(name, "dropped"), fills.get(name)) for name in columns]

@@ -28,7 +28,9 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     components = _components(TrainingSet.read(spark, data_dir))
     figures = zip(components.variances, components.shares, components.cumulative_shares, strict=True)
     rows = [(number, *values) for number, values in enumerate(figures, start=1)]
-    return local_table(spark, rows, "component int, component_variance double, variance_share double, cumulative_share double")
+    return local_table(
+        spark, rows, "component int, component_variance double, variance_share double, cumulative_share double"
+    )
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +53,11 @@ def pca_feature_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the training and the test deeds to ten scores each, in the one basis that the training deeds give."""
-    training = TrainingSet.read(spark, data_dir)
-    scores = [training.space.evaluate(score) for score in _components(training).scores()]
-    scores += [F.lit(None).cast("double")] * (COMPONENT_COUNT - len(scores))
+    training = TrainingSet.read(spark, data_dir).pinned()
+    scores = training.space.evaluate_all(_components(training).scores())
     deeds = stack_tables({"train": training.rows, "test": training.features_of(raw_deeds(spark, data_dir, "test"))})
-    return deeds.select("dataset", ROW_ID, *(score.alias(f"pc{number}") for number, score in enumerate(scores, start=1)))
+    columns = (F.get("scores", place).alias(f"pc{place + 1}") for place in range(COMPONENT_COUNT))
+    return deeds.withColumn("scores", scores).select("dataset", ROW_ID, *columns)
 
 
 def pca_wide_vectors(spark: SparkSession, data_dir: str, length: int = VECTOR_LENGTH) -> DataFrame:
@@ -67,8 +69,11 @@ def pca_wide_vectors(spark: SparkSession, data_dir: str, length: int = VECTOR_LE
     space = FeatureSpace(tuple(f"element_{place}" for place in range(length)), {})
     elements = [f"double(embedding[{place}]) as {name}" for place, name in enumerate(space.numeric)]
     vectors = read_table(spark, data_dir, "embeddings").where(complete).selectExpr("vec_id", *elements)
-    components = Components.fit(space.moments(vectors, labels=()), space.names)
-    scored = space.evaluate_each(vectors, components.scores(), "place", "score")
+    moments = space.moments(vectors, labels=())
+    if not moments.rows:
+        return local_table(spark, [], "vec_id bigint, component int, score double")
+    components = Components.fit(moments, space.names)
+    scored = vectors.select("vec_id", F.posexplode(space.evaluate_all(components.scores())).alias("place", "score"))
     return scored.select("vec_id", (F.col("place") + 1).alias("component"), "score")
 
 
@@ -94,7 +99,7 @@ def neighbor_embedding_2d(spark: SparkSession, data_dir: str, settings: Embeddin
     """
     training = TrainingSet.read(spark, data_dir).pinned()
     scores = _components(training, EMBEDDED_COMPONENTS, standardise=False).scores()
-    vectors = training.space.evaluate_all(training.rows, scores, [ROW_ID, LABEL], VECTOR)
+    vectors = training.rows.select(ROW_ID, LABEL, training.space.evaluate_all(scores).alias(VECTOR))
     return embed(vectors, ROW_ID, settings).select(ROW_ID, "x", "y", LABEL)
 
 

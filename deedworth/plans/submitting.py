@@ -9,14 +9,20 @@ from deedworth.operators.forest import ForestSettings
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.metrics import PREDICTION, error_figures
 from deedworth.operators.ordering import number_rows, number_within
-from deedworth.operators.prepare import Preparation
+from deedworth.operators.partitions import on_all_cores
 from deedworth.operators.ridge import RidgeModel
 from deedworth.operators.tables import latest_per_key, stack_tables
 from deedworth.plans.forests import PRICE_FOREST, ReducedForest
-from deedworth.plans.inputs import DEED_RECIPE, TrainingSet, raw_deeds, usable_valuations
-from deedworth.plans.loading import deed_lines
+from deedworth.plans.inputs import (
+    TrainingSet,
+    deed_lines,
+    deeds_from_lines,
+    prepare_separately,
+    raw_deeds,
+    usable_valuations,
+)
 from deedworth.plans.preparing import compare_features
-from deedworth.sources.csv_records import accepted_records, check_lines, read_csv_lines, rejected_lines
+from deedworth.sources.csv_records import check_lines, read_csv_lines, rejected_lines
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
 from deedworth.sources.submissions import (
@@ -52,7 +58,7 @@ def submit_ridge(lines: DataFrame, output: Output) -> DataFrame:
     sizes and the training errors. Returns ``(line_id, file_row, prediction)`` as read back from the submission.
     """
     train, test = _accepted_deeds(lines, output)
-    for_train, for_test = Preparation.fit(train, DEED_RECIPE), Preparation.fit_unlabelled(test, DEED_RECIPE)
+    for_train, for_test = prepare_separately(train, test)
     comparison = compare_features(for_train.encoder, for_test.encoder)
     mismatched = (output / "mismatched_features").write(comparison.where(F.col("status") != "same"))
 
@@ -105,21 +111,21 @@ def submit_forest(train: DataFrame, test: DataFrame, output: Output, settings: F
     error on the other fifth. Returns ``(row_id, file_row, prediction)`` as read back from the submission.
     """
     training = TrainingSet.of(train).pinned()
-    test_features = training.features_of(test)
+    test_features = training.features_of(on_all_cores(test, ROW_ID))
     fitted = ReducedForest.fit(training, settings)
-    holdout_errors = error_figures(fitted.predict(training.rows.where(fitted.is_holdout)))
+    holdout_errors = error_figures(fitted.predict(on_all_cores(training.rows.where(fitted.is_holdout), ROW_ID)))
     output.report(**fitted.variance_figures(), holdout_rmse=holdout_errors["rmse"])
     return _submit(fitted.predict(test_features), output, Layout.INDEXED)
 
 
 def _accepted_deeds(lines: DataFrame, output: Output) -> tuple[DataFrame, DataFrame]:
     """The training and the test records, with their line ids as row ids. The other lines are set aside."""
-    checked = checkpoint(check_lines(lines, LAYOUTS))
+    checked = check_lines(lines, LAYOUTS)
     quarantine = output / "rejected_lines"
     quarantine.write(rejected_lines(checked))
     deeds = {}
-    for dataset, layout in LAYOUTS.items():
-        deeds[dataset] = accepted_records(checked, dataset, layout, ["line_id"]).withColumnRenamed("line_id", ROW_ID)
+    for dataset in LAYOUTS:
+        deeds[dataset] = deeds_from_lines(checked, dataset)
         if deeds[dataset].isEmpty():
             raise ValueError(f"No {dataset} line has the expected header and fields; see {quarantine.current()}")
     return deeds["train"], deeds["test"]
@@ -152,7 +158,9 @@ def export_ordered_submissions(spark: SparkSession, data_dir: str, output_dir: s
         owners = Lookup.build(ordered.select("valuer").distinct().withColumn(SUBMISSION, name), SUBMISSION)
         owners.save(f"{folder}/valuers")
         for label, layout in layouts.items():
-            write_submission(numbered.withColumn(SUBMISSION, name), f"{folder}/{label}", layout, "estimate", several=True)
+            write_submission(
+                numbered.withColumn(SUBMISSION, name), f"{folder}/{label}", layout, "estimate", several=True
+            )
 
     written = {
         label: read_submission(spark, f"{folder}/{label}", layout, "estimate", several=True)

@@ -1,7 +1,11 @@
-"""A Spark session with the settings that suit this library. Every job also runs in a session of your own."""
+"""Starting a Spark session, and running jobs in it side by side. Every job also runs in a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -20,3 +24,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("deedworth").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def concurrently(*steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side and return their results.
+
+    The jobs of one step use the cores that another leaves idle, as in its last small stages. They stay in the caller's
+    job group, so cancelling that cancels them too.
+    """
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -6,14 +6,15 @@ header and no record spans lines. ``dataset`` names the layout that the file sho
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import Field
 from deedworth.functions.cells import to_integer, to_number
-from deedworth.functions.csv_text import split_fields, without_byte_order_mark
+from deedworth.functions.csv_text import ANY_FIELD, INTEGER_FIELD, has_fields, split_fields, without_byte_order_mark
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.tables import stack_tables
+from deedworth.sources.scratch import checkpoint
 from deedworth.sources.text_lines import read_lines
 
 Layouts = Mapping[str, Sequence[Field]]
@@ -49,7 +50,7 @@ def with_dataset(lines: DataFrame, datasets: Collection[str]) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Add each line's ``fields`` and its ``status``.
+    """Add each line's ``status``.
 
     The status is ``header_line``, ``empty``, ``accepted``, or the first reason to reject the line:
 
@@ -57,29 +58,31 @@ def check_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
     * ``shape``: its quoting is unsound, or it has another number of fields than the header;
     * ``integer``: a non-empty field of an integer column is no integer.
     """
-    fields = F.col("fields")
-    status = F.when(F.col("line_no") <= 0, HEADER_LINE).when(F.col("line_text") == "", EMPTY)
+    text = F.col("line_text")
+    status = F.when(F.col("line_no") <= 0, HEADER_LINE).when(text == "", EMPTY)
+    header_of = F.lit(None).cast("string")
     for dataset, layout in layouts.items():
-        integers = F.array(*(fields[place] for place, field in enumerate(layout) if field.data_type == "bigint"))
-        verdict = (
-            F.when(~F.size(fields).eqNullSafe(len(layout)), "shape")
-            .when(F.exists(integers, lambda text: (text != "") & to_integer(text).isNull()), "integer")
-            .otherwise(ACCEPTED)
-        )
-        expected = ",".join(field.header for field in layout)
-        status = status.when((F.col("dataset") == dataset) & (F.col("header") == expected), verdict)
-    with_header = _headers(lines).attach(lines, spread_by="line_id")
-    split = with_header.withColumn("fields", split_fields(F.col("line_text")))
-    return split.withColumn("status", status.otherwise("header")).drop("header")
+        typed_fields = [INTEGER_FIELD if field.data_type == "bigint" else ANY_FIELD for field in layout]
+        verdict = F.when(has_fields(text, typed_fields), ACCEPTED)
+        verdict = verdict.when(has_fields(text, [ANY_FIELD] * len(layout)), "integer").otherwise("shape")
+        status = status.when((F.col("dataset") == dataset) & (F.col("_header") == dataset), verdict)
+        header_of = F.when(_header() == ",".join(field.header for field in layout), dataset).otherwise(header_of)
+    headers = Lookup.build(_first_lines(lines).select("file_name", header_of.alias("_header")), "file_name")
+    return headers.attach(lines, spread_by="line_id").withColumn("status", status.otherwise("header")).drop("_header")
+
+
+def accepted_lines(checked: DataFrame, dataset: str) -> DataFrame:
+    """The lines of one dataset that can be loaded."""
+    return checked.where((F.col("dataset") == dataset) & (F.col("status") == ACCEPTED))
 
 
-def accepted_records(checked: DataFrame, dataset: str, layout: Sequence[Field], keep: Sequence[str]) -> DataFrame:
-    """``keep`` and the typed fields of a dataset's accepted lines. Empty fields are null; all else stays as written."""
+def to_records(accepted: DataFrame, layout: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and the typed fields of accepted lines. Empty fields are null; all else stays as written."""
     values = (
-        F.nullif(F.col("fields")[place], F.lit("")).try_cast(field.data_type).alias(field.name)
+        F.nullif(F.col("_fields")[place], F.lit("")).try_cast(field.data_type).alias(field.name)
         for place, field in enumerate(layout)
     )
-    return checked.where((F.col("dataset") == dataset) & (F.col("status") == ACCEPTED)).select(*keep, *values)
+    return accepted.withColumn("_fields", split_fields(F.col("line_text"))).select(*keep, *values)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -94,10 +97,11 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     A field is ``bigint`` if there are records and all hold an integer, else ``double`` if every non-empty value is a
     number, else ``string``. Lines with unsound quoting or the wrong number of fields are no records.
     """
-    headers = _headers(lines)
+    headers = checkpoint(_first_lines(lines).select("file_name", F.split(_header(), ",").alias("names")))
+    widths = Lookup.measure(headers.select("file_name", F.size("names").alias("width")), "file_name")
     later_lines = lines.where((F.col("line_no") > 0) & (F.col("line_text") != ""))
-    split = headers.attach(later_lines, spread_by="line_id").withColumn("fields", split_fields(F.col("line_text")))
-    record = F.when(F.size("fields") == F.size(F.split("header", ",")), F.col("fields"))
+    split = widths.attach(later_lines, spread_by="line_id").withColumn("fields", split_fields(F.col("line_text")))
+    record = F.when(F.size("fields") == F.col("width"), F.col("fields"))
     text = F.col("text")
     counts = (
         split.select("file_name", F.posexplode(record).alias("field_no", "text"))
@@ -109,7 +113,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
             F.count(to_number(text)).alias("numbers"),
         )
     )
-    names = headers.table.select("file_name", F.posexplode(F.split("header", ",")).alias("field_no", "header_name"))
+    names = headers.select("file_name", F.posexplode("names").alias("field_no", "header_name"))
     records = F.col("records")
     inferred_type = (
         F.when((records > 0) & (F.col("integers") == records), "bigint")
@@ -120,6 +124,9 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     return described.select(*names.columns, "records", "empty_fields", inferred_type.alias("inferred_type"))
 
 
-def _headers(lines: DataFrame) -> Lookup:
-    header = without_byte_order_mark(F.col("line_text")).alias("header")
-    return Lookup.build(lines.where(F.col("line_no") == 0).select("file_name", header), "file_name")
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == 0)
+
+
+def _header() -> Column:
+    return without_byte_order_mark(F.col("line_text"))

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``, in a common data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from deedworth.deeds import LAYOUTS, ROW_ID
 from deedworth.sources.files import exists
@@ -30,10 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. Without a limit, all that have arrived make one batch."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
     """A table as a stream of arriving Parquet files, with its declared schema."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    pattern = f"{data_dir}/{{{table}.parquet}}"
+    return stream_reader(spark, files_per_batch).schema(STREAM_SCHEMAS[table]).parquet(pattern)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworth.operators.ordering import number_runs, number_within
+from deedworth.operators.lookup import Lookup
+from deedworth.operators.ordering import number_within
+from deedworth.sources.scratch import checkpoint
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -18,9 +20,18 @@ def with_origin(text: DataFrame) -> DataFrame:
 def in_file_order(lines: DataFrame, name: str) -> DataFrame:
     """Number lines from :func:`with_origin` through, by file name and place in the file.
 
-    A large file is read by many tasks; the splits' offsets put their lines in order without a shuffle.
+    A large file is read in splits by many tasks, and each split's lines lie in order. So the lines need no sort: one
+    row per split, no more than Spark's own file listing holds, says where its numbers start.
     """
-    return number_runs(lines, name, run=F.struct("file_name", "split_start")).drop("split_start")
+    split = F.struct("file_name", "split_start").alias("_split")
+    pinned = checkpoint(lines.withColumn("_serial", F.monotonically_increasing_id())).select("*", split)
+    splits = pinned.groupBy("_split").agg(F.min("_serial").alias("_shift"), F.count("*").alias("_lines"))
+    shifts, earlier_lines = [], 0
+    for origin, first_serial, line_count in sorted(splits.collect()):
+        shifts.append((origin, earlier_lines - first_serial))
+        earlier_lines += line_count
+    shifted = Lookup.of_rows(lines.sparkSession, shifts, splits.drop("_lines").schema).attach(pinned, "_serial")
+    return shifted.select(*lines.drop("split_start").columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -12,18 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedworth.operators.tables import latest_per_key
+from deedworth.session import temporary_settings
 from deedworth.sources.outputs import Output
 
-_BATCH = "batch_id"
-_SNAPSHOT_EVERY = 16
+# A backlog is worked off in batches of this many files, so that a failure loses little work.
+FILES_PER_BATCH = 10_000
+
+# State per address or per notice outgrows the heap, so it goes to RocksDB unless the session chooses otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_stream(
     stream: DataFrame, output: Output, handle_batch: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Pass everything that has arrived since the last run to ``handle_batch``, then stop."""
+    spark = stream.sparkSession
+    unchosen = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/checkpoint")
-    writer.foreachBatch(handle_batch).trigger(availableNow=True).start().awaitTermination()
+    with temporary_settings(spark, unchosen):
+        query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -59,19 +72,7 @@ class UpsertTable:
     output: Output
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = _SNAPSHOT_EVERY
-
-    @classmethod
-    def latest_wins(
-        cls, output: Output, schema: StructType, keys: Sequence[str], snapshot_every: int = _SNAPSHOT_EVERY
-    ) -> "UpsertTable":
-        """A table in which a later batch's row replaces an earlier one's. Fill it with :meth:`replace_rows`."""
-        stamped = StructType(list(schema.fields)).add(_BATCH, "long")
-        return cls(output, stamped, lambda rows: latest_per_key(rows, keys, [_BATCH]), snapshot_every)
-
-    def replace_rows(self, changes: DataFrame, batch_id: int) -> None:
-        """Upsert into a table made by :meth:`latest_wins`."""
-        self.upsert(changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+    snapshot_every: int = 16
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge one batch's changes, at most one row per key, into the table."""
@@ -87,7 +88,7 @@ class UpsertTable:
         """The table as of the latest batch."""
         folders = self._folders()
         rows = _read(self.output.spark, folders, self.schema)
-        return (self.merge(rows) if len(folders) > 1 else rows).drop(_BATCH)
+        return self.merge(rows) if len(folders) > 1 else rows
 
     def _folders(self, before: float = float("inf")) -> list[str]:
         """The last snapshot before a batch, and the changes between the two."""
@@ -99,5 +100,18 @@ class UpsertTable:
         return [snapshots[start], *(path for batch, path in changes.items() if start < batch < before)]
 
 
+def keep_aggregate(aggregate: DataFrame, output: Output, name: str, keys: Sequence[str]) -> DataFrame:
+    """Run a streaming aggregate, upsert the groups that each batch changes into a table, and return that table."""
+
+    def stamped(groups: DataFrame, batch_id: int) -> DataFrame:
+        return groups.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+    table = UpsertTable(
+        output / name, stamped(aggregate, 0).schema, lambda rows: latest_per_key(rows, keys, ["batch_id"])
+    )
+    run_stream(aggregate, output, lambda groups, batch_id: table.upsert(stamped(groups, batch_id), batch_id), "update")
+    return table.read().drop("batch_id")
+
+
 def _read(spark: SparkSession, folders: Iterable[str], schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)

@@ -12,16 +12,18 @@ from deedworth.plans.inputs import NOTICE_ORDER, usable_valuations
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import STREAM_SCHEMAS, stream_table
-from deedworth.streaming.batches import UpsertTable, first_arrivals, read_appended, run_stream
+from deedworth.streaming.batches import FILES_PER_BATCH, UpsertTable, first_arrivals, read_appended, run_stream
 
 _LABEL_SCHEMA = f"{ROW_ID} bigint, recorded_at timestamp_ntz, notice_id bigint, {LABEL} double, notices bigint"
 _ERROR_KEYS = ("valuer", "issue_month")
 _ERROR_SUMS = ("pairs", "error", "absolute_error", "squared_error")
-_ERROR_SCHEMA = "valuer string, issue_month string, pairs bigint, error double, absolute_error double, squared_error double"
+_ERROR_SCHEMA = (
+    "valuer string, issue_month string, pairs bigint, error double, absolute_error double, squared_error double"
+)
 
 
 def stream_closing_price_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``labels``: each row id's current notice, its price as the label, and how many notices there were.
 
@@ -38,7 +40,9 @@ def stream_closing_price_upsert(
         matched = notices.dropna(subset=ROW_ID).withColumns({LABEL: label, "notices": F.lit(1)})
         labels.upsert(_merge_labels(matched), batch_id)
 
-    run_stream(first_arrivals(stream_table(spark, data_dir, "closing_prices", files_per_batch)), output, handle_batch, "update")
+    run_stream(
+        first_arrivals(stream_table(spark, data_dir, "closing_prices", files_per_batch)), output, handle_batch, "update"
+    )
     return labels.read().drop("recorded_at")
 
 
@@ -53,7 +57,7 @@ def _merge_labels(rows: DataFrame) -> DataFrame:
 
 
 def stream_valuation_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``valuation_errors``: each valuer's errors against the training deeds' prices, by month of issue."""
     output = Output.at(spark, output_dir)

@@ -5,7 +5,8 @@ from deedworth.plans.inputs_sql import CURRENT_NOTICES, VALUATION_PAIRS
 CURRENT_LABELS = f"""
 WITH {CURRENT_NOTICES}
 SELECT row_id, notice_id, nullif(sale_price, 0) AS label, notices
-FROM current_notices JOIN (SELECT row_id, count(DISTINCT notice_id) AS notices FROM closing_prices GROUP BY 1) USING (row_id)
+FROM current_notices
+JOIN (SELECT row_id, count(DISTINCT notice_id) AS notices FROM closing_prices GROUP BY 1) USING (row_id)
 """
 
 MONTHLY_VALUATION_ERRORS = f"""

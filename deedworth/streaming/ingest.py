@@ -7,11 +7,13 @@ from deedworth.deeds import LAYOUTS
 from deedworth.sources import csv_records
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
-from deedworth.sources.tables import deed_schema, has_table, stream_table
+from deedworth.sources.tables import deed_schema, has_table, stream_reader, stream_table
 from deedworth.sources.text_lines import number_lines, with_origin
 from deedworth.streaming.batches import read_appended, run_stream
 
-_LEDGER_SCHEMA = "file_name string, total_lines bigint, empty_lines bigint, accepted_lines bigint, rejected_lines bigint"
+_LEDGER_SCHEMA = (
+    "file_name string, total_lines bigint, empty_lines bigint, accepted_lines bigint, rejected_lines bigint"
+)
 _QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 
 
@@ -29,8 +31,7 @@ def stream_csv_ingest(
         lines = stream_table(spark, data_dir, "deed_csv_lines", files_per_batch)
         run_stream(lines, output, lambda batch, batch_id: _ingest(batch, batch_id, output))
     else:
-        reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-        text = with_origin(reader.text(csv_records.csv_pattern(data_dir, LAYOUTS)))
+        text = with_origin(stream_reader(spark, files_per_batch).text(csv_records.csv_pattern(data_dir, LAYOUTS)))
         run_stream(text, output, lambda batch, batch_id: _ingest(_as_lines(batch), batch_id, output))
     return read_appended(output / "ledger", _LEDGER_SCHEMA)
 
@@ -52,7 +53,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
 def _ingest(lines: DataFrame, batch_id: int, output: Output) -> None:
     checked = checkpoint(csv_records.check_lines(lines, LAYOUTS))
     for dataset, layout in LAYOUTS.items():
-        records = csv_records.accepted_records(checked, dataset, layout, keep=["file_name", "line_no"])
+        records = csv_records.to_records(csv_records.accepted_lines(checked, dataset), layout, ["file_name", "line_no"])
         (output / f"deeds_{dataset}").write(records, batch_id)
     (output / "quarantine").write(csv_records.rejected_lines(checked).drop("line_id"), batch_id)
 

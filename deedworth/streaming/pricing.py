@@ -13,7 +13,7 @@ from deedworth.sources.files import read_json, write_json
 from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.sources.tables import stream_table
-from deedworth.streaming.batches import read_appended, read_replaced, run_stream
+from deedworth.streaming.batches import FILES_PER_BATCH, read_appended, read_replaced, run_stream
 
 _UNSEEN = "unseen_categories"
 _PREDICTION_SCHEMA = f"{ROW_ID} bigint, {PREDICTION} double, {_UNSEEN} int"
@@ -22,7 +22,7 @@ _MOMENTS_FILE = "_moments.json"
 
 
 def stream_score_deeds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append each arriving test deed's price to ``predictions``, with how many of its categories the model never saw.
 
@@ -42,7 +42,7 @@ def stream_score_deeds(
 
 
 def stream_ridge_refit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``weights``: ridge regression on all labelled deeds so far whose numeric features are all known.
 

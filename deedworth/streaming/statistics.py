@@ -15,7 +15,7 @@ from deedworth.plans.inputs import typed
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import stream_table
-from deedworth.streaming.batches import UpsertTable, read_replaced, run_stream
+from deedworth.streaming.batches import FILES_PER_BATCH, keep_aggregate, read_replaced, run_stream
 
 _ENCODED_FEATURES = ("gross_sqft", "total_units", "year_built")
 _UNITS = "residential_units"
@@ -23,7 +23,7 @@ _AREA_FILL_SCHEMA = f"{_UNITS} bigint, is_mode boolean, deeds bigint, known_area
 
 
 def stream_missing_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``missing_counts``: per sale month and column, how many of the deeds lack a value."""
     deeds = typed(stream_table(spark, data_dir, "deeds_train", files_per_batch))
@@ -35,28 +35,21 @@ def stream_missing_counts(
         F.col("cells").alias("missing_rows"),
         F.try_divide("cells", "rows").alias("missing_share"),
     )
-    return _keep_table(counts, Output.at(spark, output_dir), "missing_counts", ["sale_month", "column_name"])
+    return keep_aggregate(counts, Output.at(spark, output_dir), "missing_counts", ["sale_month", "column_name"])
 
 
 def stream_category_means(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``category_means``: the mean area, unit count and building year of every category, addresses included."""
     deeds = typed(stream_table(spark, data_dir, "deeds_train", files_per_batch))
     names = {"rows": "deeds", **{feature: f"mean_{feature}" for feature in _ENCODED_FEATURES}}
     means = category_means(deeds, CATEGORICALS, _ENCODED_FEATURES).withColumnsRenamed(names)
-    return _keep_table(means, Output.at(spark, output_dir), "category_means", ["column_name", "category"])
-
-
-def _keep_table(aggregate: DataFrame, output: Output, name: str, keys: list[str]) -> DataFrame:
-    """Upsert the groups that each batch changes."""
-    table = UpsertTable.latest_wins(output / name, aggregate.schema, keys)
-    run_stream(aggregate, output, table.replace_rows, mode="update")
-    return table.read()
+    return keep_aggregate(means, Output.at(spark, output_dir), "category_means", ["column_name", "category"])
 
 
 def stream_area_fill_means(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``area_fill_means``: the mean floor area by number of homes, from which missing areas are filled.
 

@@ -46,13 +46,17 @@ _DATES = ("2022-03-05", "2023/11/30", "2022-12-31 23:59:00", "2023-02-30", "2022
 
 def deed_table(deeds: Sequence[Mapping], dataset: str = "train") -> pa.Table:
     """Deeds with the stored schema; columns that a row leaves out are null."""
-    schema = pa.schema({"row_id": pa.int64()} | {field.name: _ARROW_TYPES[field.data_type] for field in LAYOUTS[dataset]})
+    schema = pa.schema(
+        {"row_id": pa.int64()} | {field.name: _ARROW_TYPES[field.data_type] for field in LAYOUTS[dataset]}
+    )
     return pa.Table.from_pylist(list(deeds), schema)
 
 
 def notice_table(notices: Sequence[tuple[int, int | None, str | None, int]]) -> pa.Table:
     """Price notices from ``(notice_id, row_id, sale_price, day of January 2022)``."""
-    schema = pa.schema({"notice_id": "int64", "row_id": "int64", "sale_price": "string", "recorded_at": "timestamp[us]"})
+    schema = pa.schema(
+        {"notice_id": "int64", "row_id": "int64", "sale_price": "string", "recorded_at": "timestamp[us]"}
+    )
     rows = [dict(zip(schema.names, (*notice, datetime(2022, 1, day)), strict=True)) for *notice, day in notices]
     return pa.Table.from_pylist(rows, schema)
 
@@ -99,7 +103,9 @@ def _deed(rng: random.Random, with_unseen: bool) -> dict:
     deed = {
         "district": place % 5 + 1,
         "neighborhood": _NEIGHBORHOODS[place],
-        "address": "1 MARKET SQUARE" if is_hot else rng.choice([*_ADDRESSES, *(f"{n} LANE {place}" for n in range(40))]),
+        "address": "1 MARKET SQUARE" if is_hot else rng.choice(
+            [*_ADDRESSES, *(f"{n} LANE {place}" for n in range(40))]
+        ),
         "building_type": "TOWER" if homes > 50 else rng.choice(["HOUSE", "HOUSE   ", "FLAT, SHARED"]),
         "tax_class": rng.choice(_TAX_CLASSES),
         "easement": " ",
@@ -158,7 +164,13 @@ def _csv_lines(rng: random.Random) -> pa.Table:
     lines += [("train_headless.csv", line_no, text) for line_no, text in enumerate(files["train_b.csv"][:4], start=1)]
     return pa.Table.from_pylist(
         [
-            {"line_id": 5 * place, "dataset": name.split("_")[0], "file_name": name, "line_no": line_no, "line_text": text}
+            {
+                "line_id": 5 * place,
+                "dataset": name.split("_")[0],
+                "file_name": name,
+                "line_no": line_no,
+                "line_text": text,
+            }
             for place, (name, line_no, text) in enumerate(lines)
         ]
     )
@@ -202,7 +214,9 @@ def _valuations(rng: random.Random, row_ids: list[int]) -> pa.Table:
     return _with_copies(rng, valuations)
 
 
-def make_tree(rng: random.Random, thresholds: Mapping[str, Sequence[float]], depth: int, leaf_chance=0.15) -> list[dict]:
+def make_tree(
+    rng: random.Random, thresholds: Mapping[str, Sequence[float]], depth: int, leaf_chance=0.15
+) -> list[dict]:
     """The nodes of a random tree, in which a path may test a feature more than once."""
     nodes = []
 
@@ -213,7 +227,11 @@ def make_tree(rng: random.Random, thresholds: Mapping[str, Sequence[float]], dep
             feature = rng.choice(list(thresholds))
             left, right = grow(level + 1), grow(level + 1)
             nodes[place] |= {"feature": feature, "threshold": rng.choice(thresholds[feature])}
-            nodes[place] |= {"left_child": left, "right_child": right, "cover": nodes[left]["cover"] + nodes[right]["cover"]}
+            nodes[place] |= {
+                "left_child": left,
+                "right_child": right,
+                "cover": nodes[left]["cover"] + nodes[right]["cover"],
+            }
         return place
 
     grow(0)

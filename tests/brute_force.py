@@ -38,7 +38,9 @@ def typed(raw: pd.DataFrame) -> pd.DataFrame:
 
 def closing_prices(data_dir: str) -> pd.Series:
     """The usable price of each test deed's current notice."""
-    notices = pd.read_parquet(f"{data_dir}/closing_prices.parquet", dtype_backend="numpy_nullable").dropna(subset="row_id")
+    notices = pd.read_parquet(
+        f"{data_dir}/closing_prices.parquet", dtype_backend="numpy_nullable"
+    ).dropna(subset="row_id")
     current = notices.sort_values(["recorded_at", "notice_id"]).drop_duplicates("row_id", keep="last")
     prices = pd.Series([number(text) for text in current.sale_price], current.row_id.astype("int64"))
     return prices[(prices.fillna(0) != 0) & prices.index.isin(read_deeds(data_dir, "test").index)].sort_index()
@@ -67,7 +69,9 @@ class Prepared:
 
     def _fill(self, deeds: pd.DataFrame) -> pd.DataFrame:
         deeds = deeds.fillna(self.modes)
-        return deeds.assign(gross_sqft=deeds.gross_sqft.fillna(deeds.residential_units.map(self.areas)).fillna(self.fallback))
+        return deeds.assign(
+            gross_sqft=deeds.gross_sqft.fillna(deeds.residential_units.map(self.areas)).fillna(self.fallback)
+        )
 
     def _choose_codes(self) -> dict[str, pd.Series]:
         codes = {}
@@ -83,7 +87,9 @@ class Prepared:
     def _encode(self, cleaned: pd.DataFrame) -> pd.DataFrame:
         columns = {name: cleaned[name] for name in NUMERIC_FEATURES}
         columns |= {name: cleaned[name].map(means) for name, means in self.codes.items()}
-        columns |= {f"{name}_{level}": cleaned[name] == level for name, levels in self.levels.items() for level in levels}
+        columns |= {
+            f"{name}_{level}": cleaned[name] == level for name, levels in self.levels.items() for level in levels
+        }
         return pd.DataFrame(columns).astype(float).sort_index(axis=1)
 
 
@@ -121,8 +127,12 @@ def standardise(features: pd.DataFrame, by: pd.DataFrame | None = None) -> pd.Da
 def components(centred: pd.DataFrame, count: int = 10) -> tuple[pd.DataFrame, pd.Series]:
     """Loadings by feature and component, from a singular value decomposition, and each component's variance share."""
     _, singular_values, directions = np.linalg.svd(centred, full_matrices=False)
-    signed = {number: row * np.sign(row[np.abs(row).argmax()]) for number, row in enumerate(directions[:count], start=1)}
-    return pd.DataFrame(signed, centred.columns), pd.Series(singular_values[:count] ** 2 / (singular_values**2).sum(), signed)
+    signed = {
+        number: row * np.sign(row[np.abs(row).argmax()]) for number, row in enumerate(directions[:count], start=1)
+    }
+    return pd.DataFrame(signed, centred.columns), pd.Series(
+        singular_values[:count] ** 2 / (singular_values**2).sum(), signed
+    )
 
 
 def worth(nodes: Sequence[Mapping], known: Mapping[str, np.ndarray], place: int = 0) -> np.ndarray | float:

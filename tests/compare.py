@@ -1,30 +1,12 @@
 """Comparing results, and running DuckDB over a data folder."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+from pyspark.sql import DataFrame
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -49,10 +31,14 @@ def rows(df: DataFrame) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, rtol: float = 1e-9, atol: float = 1e-9) -> None:
     """The same columns, types and rows, in any order. Only doubles may differ, and only by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + doubles]) for table in (actual, expected))
+    actual, expected = (
+        table.sort_by([(name, "ascending") for name in exact + doubles]) for table in (actual, expected)
+    )
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     for name in doubles:
         assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name

@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from deedworth.operators.lookup import BROADCAST_LIMIT_SETTING
 from deedworth.plans.evaluation import holdout_split
-from deedworth.session import build_session
+from deedworth.session import build_session, temporary_settings
 from tests import awkward_tables, brute_force
-from tests.compare import frame, settings
+from tests.compare import frame
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +58,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Treat every lookup as too large to broadcast."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedworth.functions import cells
-from deedworth.functions.csv_text import BYTE_ORDER_MARK, split_fields, without_byte_order_mark
+from deedworth.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    INTEGER_FIELD,
+    has_fields,
+    split_fields,
+    without_byte_order_mark,
+)
 from deedworth.operators.clean import mark_missing, split_label
 from deedworth.plans import cleaning
 from deedworth.sources.local import local_table
@@ -61,6 +67,18 @@ def test_splitting_undoes_what_a_csv_writer_does(spark):
     assert apply(spark, split_fields, lines) == lines
 
 
+def test_the_integer_field_pattern_takes_exactly_the_64_bit_integers(spark):
+    near_limit = [2**63 + sign * 10**power for sign in (-1, 0, 1) for power in range(20)]
+    written = [
+        f"{prefix}{number}" for number in (0, 7, *near_limit) if number >= 0 for prefix in ("", "+", "-", "000", "-0")
+    ]
+    expected = {form.format(text): -(2**63) <= int(text) < 2**63 for text in written for form in ("{}", '"{}"')}
+    expected |= {"": True, '""': True} | dict.fromkeys(
+        ["+", "+-1", " 1", "1 ", "1.0", '"1', '1"', "1\n", "\uff11"], False
+    )
+    assert apply(spark, lambda line: has_fields(line, [INTEGER_FIELD]), expected) == expected
+
+
 def test_clamping_keeps_null(spark):
     expected = {50.0: 100.0, 100.0: 100.0, None: None, 6e9: 5e9}
     assert apply(spark, lambda number: cells.clamp(number, 100.0, 5e9), expected, "double") == expected

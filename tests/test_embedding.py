@@ -61,5 +61,7 @@ def test_the_map_keeps_more_neighbours_than_a_projection(spark, medium_dir):
 
     centred = (train.features - train.features.mean()).drop_duplicates()
     planes = result.loc[centred.index, ["x", "y"]], centred @ brute_force.components(centred, 2)[0]
-    kept, kept_by_projection = (overlap(true_neighbours(plane.to_numpy()), true_neighbours(centred.to_numpy())) for plane in planes)
+    kept, kept_by_projection = (
+        overlap(true_neighbours(plane.to_numpy()), true_neighbours(centred.to_numpy())) for plane in planes
+    )
     assert kept > max(0.6, kept_by_projection + 0.1)

@@ -49,7 +49,9 @@ def test_penalty_sweep(spark, data_dir, train, is_holdout):
 def test_ridge_on_components(spark, data_dir, train):
     features = brute_force.standardise(train.features)
     loadings, shares = brute_force.components(features)
-    expected = pd.DataFrame({count: ridge_scores(features @ loadings.loc[:, :count], train.label) for count in loadings}).T
+    expected = pd.DataFrame(
+        {count: ridge_scores(features @ loadings.loc[:, :count], train.label) for count in loadings}
+    ).T
     result = frame(evaluation.ridge_on_components(spark, data_dir), "components")
     assert_close(result, expected.assign(cumulative_share=shares.cumsum()))
 
@@ -85,7 +87,9 @@ def test_an_outlier_rule_without_rows_has_no_scores(spark, awkward_dir):
 def test_errors_by_neighborhood(spark, data_dir, train):
     error = brute_force.predict(brute_force.ridge(train.features, train.label), train.features) - train.label
     expected = error.groupby(train.cleaned.neighborhood.fillna("(missing)")).agg(
-        deeds="size", mean_error="mean", mae=lambda errors: errors.abs().mean(), rmse=lambda errors: (errors**2).mean() ** 0.5
+        deeds="size", mean_error="mean", mae=lambda errors: errors.abs().mean(), rmse=lambda errors: (
+            errors**2
+        ).mean() ** 0.5
     )
     result = evaluation.ridge_errors_by_neighborhood(spark, data_dir).fillna("(missing)")
     assert_close(frame(result, "neighborhood"), expected, atol=0.01)

@@ -11,12 +11,13 @@ import pytest
 from deedworth import cli
 from deedworth.catalog import JOBS
 from deedworth.plans import loading, loading_sql, submitting
+from deedworth.session import temporary_settings
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import shared_folder
 from deedworth.sources.submissions import Layout, read_submission, write_submission
 from deedworth.sources.text_lines import read_lines
 from tests import awkward_tables, brute_force
-from tests.compare import assert_close, frame, rows, run_sql, settings
+from tests.compare import assert_close, frame, rows, run_sql
 
 
 def write_lines(path: Path, lines: list[str], line_end: str = "\n") -> None:
@@ -47,7 +48,9 @@ def test_lines_keep_their_order_when_files_are_split(spark, tmp_path):
     files = {"a b.txt": [f"a{n}" if n % 9 else "" for n in range(900)], "b.txt": ["only"], "c.txt": ["同"] * 2_000}
     for name, lines in files.items():
         write_lines(tmp_path / name, lines)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    with temporary_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    ):
         found = rows(read_lines(spark, str(tmp_path)).select("line_id", "line_no", "line_text"))
     numbered = [line for lines in files.values() for line in enumerate(lines)]
     assert found == [(line_id, *line) for line_id, line in enumerate(numbered)]
@@ -58,7 +61,9 @@ def test_a_folder_of_files_loads_back_what_was_written(spark, tmp_path):
     lines = awkward_tables.csv_lines(deeds, "train")
     write_lines(tmp_path / "train_1.csv", [*lines[:31], "cut,off"])
     write_lines(tmp_path / "train_2.csv", [lines[0], *lines[31:]])
-    loaded = loading.csv_load_deeds(spark, str(tmp_path), str(tmp_path / "out")).orderBy("record_no").toArrow().to_pylist()
+    loaded = loading.csv_load_deeds(
+        spark, str(tmp_path), str(tmp_path / "out")
+    ).orderBy("record_no").toArrow().to_pylist()
     assert awkward_tables.csv_lines(loaded, "train") == lines
     rejected = (Output(spark, str(tmp_path / "out")) / "rejected_lines").read()
     assert rows(rejected.select("line_no", "reason", "line_text")) == [(31, "shape", "cut,off")]
@@ -75,7 +80,9 @@ def test_submissions_hold_exact_prices_in_order(spark, tmp_path, layout, header)
 
 def test_each_valuer_has_own_files_and_a_rerun_replaces_them(spark, awkward_dir, small_dir, tmp_path):
     submitting.export_ordered_submissions(spark, small_dir, str(tmp_path))
-    result = frame(submitting.export_ordered_submissions(spark, awkward_dir, str(tmp_path)), "valuer", "layout", "file_row")
+    result = frame(
+        submitting.export_ordered_submissions(spark, awkward_dir, str(tmp_path)), "valuer", "layout", "file_row"
+    )
     folder = Path((Output(spark, str(tmp_path)) / "submissions").current())
     owners = pd.read_parquet(folder / "valuers")
     assert len({path.name.lower() for path in folder.glob("plain/submission=*")}) == len(owners)
@@ -84,11 +91,19 @@ def test_each_valuer_has_own_files_and_a_rerun_replaces_them(spark, awkward_dir,
         assert [float(price) for (price,) in records] == result.estimate[valuer, "plain"].tolist()
 
 
+def test_no_usable_valuation_gives_no_submission(spark, small_dir, tmp_path):
+    valuations = spark.read.parquet(f"{small_dir}/valuations.parquet").where("isnan(estimate)")
+    awkward_tables.write_table(tmp_path, "valuations", valuations.toArrow())
+    assert rows(submitting.export_ordered_submissions(spark, str(tmp_path))) == []
+
+
 def expected_submission(data_dir: str) -> pd.DataFrame:
     records = run_sql(data_dir, loading_sql.LOADED_DEEDS).to_pandas().set_index("line_id").sort_index()
     train = brute_force.Prepared(records[records.dataset == "train"])
     test = brute_force.Prepared(records[records.dataset == "test"].drop(columns="sale_price"))
-    absent = {name: train.means[name] if name in train.codes else 0.0 for name in train.features if name not in test.features}
+    absent = {
+        name: train.means[name] if name in train.codes else 0.0 for name in train.features if name not in test.features
+    }
     prices = brute_force.predict(brute_force.ridge(train.features, train.label), test.features.assign(**absent))
     return pd.DataFrame({"file_row": range(len(prices)), "prediction": prices})
 
@@ -96,7 +111,11 @@ def expected_submission(data_dir: str) -> pd.DataFrame:
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "awkward_dir"])
 def test_ridge_submission(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_close(frame(submitting.ridge_submission_from_csv(spark, data_dir), "line_id"), expected_submission(data_dir), atol=0.01)
+    assert_close(
+        frame(submitting.ridge_submission_from_csv(spark, data_dir), "line_id"),
+        expected_submission(data_dir),
+        atol=0.01,
+    )
 
 
 @pytest.mark.parametrize(
@@ -106,7 +125,18 @@ def test_ridge_submission(spark, request, folder):
 )
 def test_submitting_from_the_command_line(spark, csv_dir, capsys, options, header, figure):
     output = Output(spark, str(csv_dir / "out"))
-    cli.main(["submit", "--train", f"{csv_dir}/train.csv", "--test", f"{csv_dir}/test.csv", "--output", output.path, *options])
+    cli.main(
+        [
+            "submit",
+            "--train",
+            f"{csv_dir}/train.csv",
+            "--test",
+            f"{csv_dir}/test.csv",
+            "--output",
+            output.path,
+            *options,
+        ]
+    )
     folder = (output / "submission").current()
     assert folder in capsys.readouterr().out
     assert len(submitted_records(folder, header)) == 71
@@ -114,6 +144,13 @@ def test_submitting_from_the_command_line(spark, csv_dir, capsys, options, heade
     assert (output / "rejected_lines").read().count() > 0
 
 
+def test_table_jobs_also_run_on_a_folder_of_csv_files(spark, csv_dir, caplog):
+    loaded = frame(loading.csv_load_deeds(spark, str(csv_dir)).where("dataset = 'train'"), "record_no")
+    prices = frame(JOBS["price_clip"](spark, str(csv_dir)), "row_id").sale_price
+    assert_close(prices.reset_index(drop=True), brute_force.typed(loaded).sale_price)
+    assert "train lines cannot be loaded" in caplog.text
+
+
 def test_files_with_the_wrong_columns_are_refused(spark, csv_dir):
     with pytest.raises(ValueError, match="No train line has the expected header"):
         submitting.ridge_submission_from_files(spark, f"{csv_dir}/test.csv", f"{csv_dir}/train.csv")

@@ -20,7 +20,11 @@ def test_the_smallest_value_wins_a_tie_for_the_mode(spark):
     big = 2**60
     cells = [(big + 3, "\U0001f3e0", None), (big + 1, "～", None), (None, None, None), (None, None, None)]
     table = local_table(spark, cells, "whole bigint, text string, nothing double")
-    assert find_modes(table, table.columns) == {"whole": Mode(big + 1, 1, 2), "text": Mode("～", 1, 2), "nothing": Mode()}
+    assert find_modes(table, table.columns) == {
+        "whole": Mode(big + 1, 1, 2),
+        "text": Mode("～", 1, 2),
+        "nothing": Mode(),
+    }
     with pytest.raises(ValueError, match="nothing"):
         fit_modes(table, table.columns)
 
@@ -67,7 +71,12 @@ def test_null_and_unseen_categories_set_no_indicator(spark, count):
 def test_a_recipe_prepares_any_table_and_survives_saving(spark, tmp_path):
     recipe = Recipe("id", "rent", ["rent"], ["rooms"], "size", "rooms", dropped=["note"])
     schema = "id int, rooms int, size double, street string, note string, rent string"
-    flats = [(0, 1, 30.0, "a", "", "400"), (1, 1, 0.0, "a", "", "500"), (2, 0, 50.0, "a", "", "6e2"), (3, 5, 200.0, "b", "", "900")]
+    flats = [
+        (0, 1, 30.0, "a", "", "400"),
+        (1, 1, 0.0, "a", "", "500"),
+        (2, 0, 50.0, "a", "", "6e2"),
+        (3, 5, 200.0, "b", "", "900"),
+    ]
     train = local_table(spark, [*flats, (4, 1, 40.0, "c", "", " -  ")], schema)
     fitted = Preparation.fit(train, recipe)
     fitted.save(str(tmp_path / "saved"))
@@ -88,7 +97,9 @@ def test_scaling_uses_the_population_deviation(spark):
 
 def test_metrics_of_a_bad_fit_and_of_constant_labels(spark):
     pairs = {"bad": [(1, 1), (2, 2), (3, 6)], "exact": [(0.1, 0.1)] * 7, "off": [(0.1, 0.1), (0.1, 1.1)]}
-    table = local_table(spark, [(name, *pair) for name in pairs for pair in pairs[name]], "fit string, label double, prediction double")
+    table = local_table(
+        spark, [(name, *pair) for name in pairs for pair in pairs[name]], "fit string, label double, prediction double"
+    )
     scores = regression_metrics(table, ["fit"]).select("fit", "mae", "mse", F.round("r2", 9), F.round("correlation", 4))
     assert rows(scores) == [("bad", 1, 3, -3.5, 0.9449), ("exact", 0, 0, 1, None), ("off", 0.5, 0.5, 0, None)]
     assert rows(regression_metrics(table.limit(0))) == [(0, *[None] * 6)]

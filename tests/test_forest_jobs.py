@@ -93,7 +93,9 @@ def stored_forest(request) -> tuple[str, pd.DataFrame]:
 
 def test_stored_forest_attributions_are_shapley_values(spark, stored_forest):
     data_dir, expected = stored_forest
-    assert_close(frame(explanations.stored_forest_attributions(spark, data_dir), "row_id", "feature"), expected, rtol=1e-12)
+    assert_close(
+        frame(explanations.stored_forest_attributions(spark, data_dir), "row_id", "feature"), expected, rtol=1e-12
+    )
 
 
 def test_attribution_summary(spark, stored_forest):

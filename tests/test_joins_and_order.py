@@ -11,8 +11,9 @@ from deedworth.operators.lookup import Lookup
 from deedworth.operators.ordering import number_rows, number_within, running_total
 from deedworth.operators.split import exact_holdout, stable_holdout
 from deedworth.operators.tables import align, drop_columns, latest_per_key
+from deedworth.session import temporary_settings
 from deedworth.sources.local import local_table
-from tests.compare import rows, settings
+from tests.compare import rows
 
 PARTITIONS = 16
 
@@ -30,7 +31,7 @@ def skewed(spark) -> DataFrame:
 
 def test_a_small_lookup_is_broadcast(spark, skewed):
     lookup = Lookup.measure(local_table(spark, [("hot", 1)], "key string, value int"), "key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = lookup.attach(skewed, "id")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
@@ -39,7 +40,7 @@ def test_a_small_lookup_is_broadcast(spark, skewed):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_large_lookup_spreads_hot_and_null_keys(spark, skewed):
     table = skewed.where("id % 7 > 0").dropna().groupBy("key").agg(F.max("id").alias("value"))
-    with settings(spark, {"spark.sql.shuffle.partitions": str(PARTITIONS)}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(PARTITIONS)}):
         joined = Lookup.build(table, "key").attach(skewed, "id")
         assert rows(joined) == rows(skewed.join(table, "key", "left").select("id", "key", "value"))
         assert largest_partition_share(joined) < 2 / PARTITIONS
@@ -61,8 +62,10 @@ def test_rows_are_numbered_overall_and_within_groups(skewed):
 def test_running_totals_spread_a_hot_group(spark, skewed):
     table = skewed.withColumn("weight", F.col("id") % 5)
     group = Window.partitionBy("key")
-    expected = table.select("*", F.sum("weight").over(group.orderBy("id")) - F.col("weight"), F.sum("weight").over(group))
-    with settings(spark, {"spark.sql.shuffle.partitions": str(PARTITIONS)}):
+    expected = table.select(
+        "*", F.sum("weight").over(group.orderBy("id")) - F.col("weight"), F.sum("weight").over(group)
+    )
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(PARTITIONS)}):
         totals = running_total(table, ["key"], "id", "weight")
         assert rows(totals) == rows(expected)
         assert largest_partition_share(totals.where("weight_before >= 0")) < 2 / PARTITIONS
@@ -102,7 +105,9 @@ def test_aligning_keeps_both_sides_and_both_names(spark):
 
 
 def test_the_latest_row_wins_even_if_its_value_is_null(spark):
-    table = local_table(spark, [(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "c")], "id int, day int, serial int, text string")
+    table = local_table(
+        spark, [(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "c")], "id int, day int, serial int, text string"
+    )
     assert rows(latest_per_key(table, ["id"], ["day", "serial"])) == [(1, 5, 2, None)]
 
 

@@ -45,7 +45,9 @@ def test_scoring_again_needs_no_training_table_and_replaces_the_prices(spark, aw
 def test_a_missing_column_is_named(spark, tmp_path):
     deeds = awkward_tables.make_deeds(random.Random(1), 30)
     awkward_tables.write_table(tmp_path, "deeds_train", awkward_tables.deed_table(deeds))
-    awkward_tables.write_table(tmp_path, "deeds_test", awkward_tables.deed_table(deeds, "test").drop_columns("zip_code"))
+    awkward_tables.write_table(
+        tmp_path, "deeds_test", awkward_tables.deed_table(deeds, "test").drop_columns("zip_code")
+    )
     with pytest.raises(ValueError, match="lacks these columns: zip_code"):
         linear_models.ridge_train_save_score(spark, str(tmp_path))
 
@@ -90,7 +92,10 @@ def test_wide_ridge_has_no_gradient_left(spark, request, folder):
 def test_ridge_takes_more_indicators_than_one_matrix_holds(spark, tmp_path):
     """Addresses that are all different spread exactly like the rows, so each becomes an indicator."""
     deeds = awkward_tables.make_deeds(random.Random(2), MAX_WIDTH + 50)
-    deeds = [deed | {"address": f"{place} LANE", "sale_price": str(1000 + place**2 % 997)} for place, deed in enumerate(deeds)]
+    deeds = [
+        deed | {"address": f"{place} LANE", "sale_price": str(1000 + place**2 % 997)}
+        for place, deed in enumerate(deeds)
+    ]
     awkward_tables.write_table(tmp_path, "deeds_train", awkward_tables.deed_table(deeds), files=2)
     train = brute_force.Prepared(brute_force.read_deeds(str(tmp_path)))
     weights = frame(linear_models.ridge_coefficients(spark, str(tmp_path)), "feature").weight
@@ -109,8 +114,12 @@ def test_errors_against_recorded_prices(spark, data_dir, train):
         "baseline": frame(linear_models.single_feature_baseline(spark, data_dir), "row_id").prediction,
         "ridge": brute_force.predict(brute_force.ridge(train.features, train.label), features),
     }
-    expected = pd.DataFrame({model: brute_force.scores(predicted, prices) for model, predicted in predictions.items()}).T
-    assert_close(frame(closings.errors_against_closings(spark, data_dir), "model"), expected.assign(scored_rows=len(prices)))
+    expected = pd.DataFrame(
+        {model: brute_force.scores(predicted, prices) for model, predicted in predictions.items()}
+    ).T
+    assert_close(
+        frame(closings.errors_against_closings(spark, data_dir), "model"), expected.assign(scored_rows=len(prices))
+    )
 
 
 def test_retraining_adds_each_priced_deed_once(spark, data_dir, tmp_path):

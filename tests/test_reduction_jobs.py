@@ -11,7 +11,11 @@ from tests.compare import assert_close, frame
 def test_explained_variance(spark, data_dir, train):
     features = brute_force.standardise(train.features)
     loadings, shares = brute_force.components(features)
-    expected = {"component_variance": (features @ loadings).var(), "variance_share": shares, "cumulative_share": shares.cumsum()}
+    expected = {
+        "component_variance": (features @ loadings).var(),
+        "variance_share": shares,
+        "cumulative_share": shares.cumsum(),
+    }
     result = frame(reduction.pca_explained_variance(spark, data_dir), "component")
     assert_close(result, pd.DataFrame(expected), rtol=0, atol=1e-9)
 
@@ -24,7 +28,9 @@ def test_loadings(spark, data_dir, train):
 def test_feature_contributions(spark, data_dir, train):
     loadings, shares = brute_force.components(brute_force.standardise(train.features))
     contribution = loadings**2 @ shares
-    expected = pd.DataFrame({"contribution": contribution, "place": contribution.round(9).rank(method="first", ascending=False)})
+    expected = pd.DataFrame(
+        {"contribution": contribution, "place": contribution.round(9).rank(method="first", ascending=False)}
+    )
     assert_close(frame(reduction.pca_feature_contribution(spark, data_dir), "feature"), expected, rtol=0, atol=1e-9)
 
 

@@ -15,8 +15,9 @@ from deedworth.operators.lookup import BROADCAST_LIMIT_SETTING
 from deedworth.operators.moments import Moments, gather_moments, split_moments
 from deedworth.operators.ridge import fit_wide_ridge
 from deedworth.operators.trees import explain_with_trees, predict_with_trees
+from deedworth.session import temporary_settings
 from tests import awkward_tables, brute_force
-from tests.compare import assert_close, frame, settings
+from tests.compare import assert_close, frame
 
 
 def moments_of(table: pd.DataFrame) -> Moments:
@@ -37,7 +38,11 @@ def as_tree_table(spark, trees):
 def test_moments_equal_those_of_the_full_indicator_matrix(spark, levels):
     """The larger matrix is too large to collect from every task, and is merged in a further stage."""
     table = spark.range(0, 3_000, 1, 9).selectExpr(
-        "id % 4 = 0 AS flag", "1e9 + sin(id) AS far", "0.1D AS flat", f"int(id * id % {levels + 1}) AS a", "int(id % 3) AS b"
+        "id % 4 = 0 AS flag",
+        "1e9 + sin(id) AS far",
+        "0.1D AS flat",
+        f"int(id * id % {levels + 1}) AS a",
+        "int(id % 3) AS b",
     )
     indicators = {"a": [f"a{level}" for level in range(1, levels + 1)], "b": ["b1", "b2"]}
     unflagged, flagged = split_moments(table, F.col("flag"), ["far", "flat"], indicators)
@@ -59,7 +64,11 @@ def test_nothing_is_fitted_without_rows(spark):
 
 def test_penalties_on_a_line_worked_out_by_hand():
     moments = moments_of(pd.DataFrame({"x": [1.0, 2, 3], "flat": 7.0, "label": [2.0, 4, 6]}))
-    assert dict(ridge(moments, ["x", "flat"]).terms()) == {"x": pytest.approx(1.6), "flat": 0, "(intercept)": pytest.approx(0.8)}
+    assert dict(ridge(moments, ["x", "flat"]).terms()) == {
+        "x": pytest.approx(1.6),
+        "flat": 0,
+        "(intercept)": pytest.approx(0.8),
+    }
     assert lasso(moments, ["x", "flat"], 0.5).model.weights == {"x": pytest.approx(2 - 0.5 / np.sqrt(2 / 3)), "flat": 0}
     assert lasso(moments, ["x", "flat"], 2.0).model.terms() == [("x", 0), ("flat", 0), ("(intercept)", 4)]
 
@@ -67,7 +76,9 @@ def test_penalties_on_a_line_worked_out_by_hand():
 def test_collinear_features_share_their_weight():
     x = np.arange(50.0)
     moments = moments_of(pd.DataFrame({"x": x, "scaled": 1e6 * x, "label": 3 + 4 * x}))
-    assert dict(least_squares(moments, ["x", "scaled"]).terms()) == pytest.approx({"x": 2, "scaled": 2e-6, "(intercept)": 3})
+    assert dict(
+        least_squares(moments, ["x", "scaled"]).terms()
+    ) == pytest.approx({"x": 2, "scaled": 2e-6, "(intercept)": 3})
 
 
 @pytest.mark.parametrize("noise", [0.0, 1e-6, 1e-4, 1e-2])
@@ -104,7 +115,9 @@ def test_wide_ridge_reaches_the_minimum_with_none_one_or_two_wide_columns(spark,
     features = pd.get_dummies(local.drop(columns="label")).astype(float)
 
     def objective_at(weights: pd.Series) -> float:
-        return ((brute_force.predict(weights, features) - local.label) ** 2).sum() + 0.5 * (weights[features.columns] ** 2).sum()
+        return (
+            (brute_force.predict(weights, features) - local.label) ** 2
+        ).sum() + 0.5 * (weights[features.columns] ** 2).sum()
 
     weights = frame(model.weights(), "feature").weight
     assert objective == pytest.approx(objective_at(weights), rel=1e-9)
@@ -133,7 +146,9 @@ def test_attributions_on_a_path_with_too_many_features_to_tabulate(spark):
     chain += [{"node_value": -50.0, "cover": 1}]
     inputs = pd.DataFrame(np.random.default_rng(0).random((4, 13)), columns=names)
     result = explain_with_trees(as_feature_rows(spark, inputs), "id", names, as_tree_table(spark, [chain]))
-    assert_close(frame(result, "id", "feature").attribution.unstack(), brute_force.shapley_values([chain], inputs)[0], atol=1e-10)
+    assert_close(
+        frame(result, "id", "feature").attribution.unstack(), brute_force.shapley_values([chain], inputs)[0], atol=1e-10
+    )
 
 
 def test_a_forest_too_large_to_broadcast_is_applied_in_parts(spark):
@@ -141,19 +156,25 @@ def test_a_forest_too_large_to_broadcast_is_applied_in_parts(spark):
     trees = [awkward_tables.make_tree(rng, {"a": (0.3, 0.6), "b": (0.5,)}, 3) for _ in range(6)]
     inputs = pd.DataFrame(np.random.default_rng(0).random((20, 2)), columns=["a", "b"])
     arguments = as_feature_rows(spark, inputs), "id", ["a", "b"], as_tree_table(spark, trees)
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
-        explained, predicted = frame(explain_with_trees(*arguments), "id", "feature"), frame(predict_with_trees(*arguments), "id")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        explained, predicted = frame(
+            explain_with_trees(*arguments), "id", "feature"
+        ), frame(predict_with_trees(*arguments), "id")
     each = pd.DataFrame([brute_force.worth(nodes, inputs) for nodes in trees])
     assert_close(explained.attribution.unstack(), brute_force.shapley_values(trees, inputs)[0])
     assert_close(predicted, pd.DataFrame({"prediction": each.mean(), "tree_deviation": each.std(ddof=0)}))
 
 
 def test_a_grown_forest_predicts_the_same_from_its_table(spark):
-    table = spark.range(400).selectExpr("id", "array(sin(id), double(id % 7), 1D) AS features", "id % 7 * sin(id) AS label")
+    table = spark.range(400).selectExpr(
+        "id", "array(sin(id), double(id % 7), 1D) AS features", "id % 7 * sin(id) AS label"
+    )
     forest = Forest.fit(table, "id", ["a", "b", "flat"], ForestSettings(trees=5, max_depth=4))
     trees = forest.trees(spark)
     from_table = frame(predict_with_trees(table, "id", forest.names, trees), "id").prediction
     assert_close(from_table, frame(forest.predict(table), "id").prediction, atol=1e-12)
     for _, nodes in trees.collect():
         assert 300 < nodes[0].cover < 500
-        assert all(node.cover == nodes[node.left_child].cover + nodes[node.right_child].cover for node in nodes if node.feature)
+        assert all(
+            node.cover == nodes[node.left_child].cover + nodes[node.right_child].cover for node in nodes if node.feature
+        )

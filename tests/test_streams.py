@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedworth.deeds import CATEGORICALS, NUMERIC_FEATURES
 from deedworth.plans import loading_sql
@@ -44,21 +46,27 @@ def run_with_a_crash(spark, job, source_dir: str, table: str, work: Path):
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
-        pytest.param(statistics.stream_missing_counts, "deeds_train", statistics_sql.MISSING_COUNTS_BY_MONTH, id="gaps"),
+        pytest.param(
+            statistics.stream_missing_counts, "deeds_train", statistics_sql.MISSING_COUNTS_BY_MONTH, id="gaps"
+        ),
         pytest.param(statistics.stream_area_fill_means, "deeds_train", statistics_sql.AREA_FILL_MEANS, id="areas"),
         pytest.param(statistics.stream_category_means, "deeds_train", statistics_sql.CATEGORY_MEANS, id="categories"),
         pytest.param(feeds.stream_valuation_errors, "valuations", feeds_sql.MONTHLY_VALUATION_ERRORS, id="valuations"),
     ],
 )
 def test_running_aggregates_resume(spark, awkward_dir, tmp_path, job, table, statement):
-    assert_same_table(run_with_a_crash(spark, job, awkward_dir, table, tmp_path).toArrow(), run_sql(awkward_dir, statement))
+    assert_same_table(
+        run_with_a_crash(spark, job, awkward_dir, table, tmp_path).toArrow(), run_sql(awkward_dir, statement)
+    )
 
 
 def test_labels_resume_and_notices_without_a_row_id_are_set_aside_once(spark, awkward_dir, tmp_path):
     labels = run_with_a_crash(spark, feeds.stream_closing_price_upsert, awkward_dir, "closing_prices", tmp_path)
     assert_same_table(labels.toArrow(), run_sql(awkward_dir, feeds_sql.CURRENT_LABELS))
     unmatched = feeds.unmatched_notices(Output(spark, str(tmp_path / "output")))
-    assert_same_table(unmatched.toArrow(), run_sql(awkward_dir, "SELECT DISTINCT * FROM closing_prices WHERE row_id IS NULL"))
+    assert_same_table(
+        unmatched.toArrow(), run_sql(awkward_dir, "SELECT DISTINCT * FROM closing_prices WHERE row_id IS NULL")
+    )
 
 
 def test_ingest_resumes_and_its_tables_agree_with_the_batch_load(spark, awkward_dir, tmp_path):
@@ -85,7 +93,11 @@ def test_ingest_takes_csv_files_as_they_arrive(spark, tmp_path):
 def test_scoring_resumes_with_the_same_model(spark, awkward_dir, tmp_path):
     result = frame(run_with_a_crash(spark, pricing.stream_score_deeds, awkward_dir, "deeds_test", tmp_path), "row_id")
     train, test = brute_force.Prepared(brute_force.read_deeds(awkward_dir)), brute_force.read_deeds(awkward_dir, "test")
-    assert_close(result.prediction, brute_force.predict(brute_force.ridge(train.features, train.label), train.apply(test)), atol=0.01)
+    assert_close(
+        result.prediction,
+        brute_force.predict(brute_force.ridge(train.features, train.label), train.apply(test)),
+        atol=0.01,
+    )
     known = brute_force.typed(test)
     unseen = sum(known[name].notna() & ~known[name].isin(train.cleaned[name]) for name in CATEGORICALS)
     assert_close(result.unseen_categories, unseen)
@@ -94,25 +106,30 @@ def test_scoring_resumes_with_the_same_model(spark, awkward_dir, tmp_path):
 
 def test_refitting_resumes(spark, data_dir, tmp_path):
     result = frame(run_with_a_crash(spark, pricing.stream_ridge_refit, data_dir, "deeds_train", tmp_path), "feature")
-    deeds = brute_force.typed(brute_force.read_deeds(data_dir))[[*NUMERIC_FEATURES, "sale_price"]].dropna().query("sale_price != 0")
+    deeds = brute_force.typed(
+        brute_force.read_deeds(data_dir)
+    )[[*NUMERIC_FEATURES, "sale_price"]].dropna().query("sale_price != 0")
     expected = brute_force.ridge(deeds[list(NUMERIC_FEATURES)], deeds.sale_price).to_frame("weight")
     assert_close(result, expected.assign(fit_rows=len(deeds)), rtol=1e-9)
 
 
-@pytest.mark.parametrize("job", [pricing.stream_ridge_refit, statistics.stream_area_fill_means, statistics.stream_category_means])
+@pytest.mark.parametrize(
+    "job", [pricing.stream_ridge_refit, statistics.stream_area_fill_means, statistics.stream_category_means]
+)
 def test_deeds_without_any_value_give_an_empty_table(spark, tmp_path, job):
     awkward_tables.write_table(tmp_path, "deeds_train", awkward_tables.deed_table([{"row_id": 1}]))
     assert rows(job(spark, str(tmp_path))) == []
 
 
 def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
-    schema = local_table(spark, [], "id int, text string").schema
-    table = UpsertTable.latest_wins(Output(spark, str(tmp_path)), schema, ["id"], snapshot_every=2)
-    expected = {}
+    schema = "id int, total bigint"
+    table = UpsertTable(Output(spark, str(tmp_path)), schema, add_totals, snapshot_every=2)
     assert rows(table.read()) == []
     for batch_id in (0, 0, 1, 2, 2, 3, 3, 4):
-        changes = {0: f"batch {batch_id}", batch_id + 1: None}
-        table.replace_rows(local_table(spark, changes.items(), schema), batch_id)
-        expected |= changes
-        assert dict(rows(table.read())) == expected
+        table.upsert(local_table(spark, [(-1, 1), (batch_id, 7)], schema), batch_id)
+        assert rows(table.read()) == [(-1, batch_id + 1), *((earlier, 7) for earlier in range(batch_id + 1))]
     assert list((table.output / "snapshots").versions()) == [0, 2, 4]
+
+
+def add_totals(table: DataFrame) -> DataFrame:
+    return table.groupBy("id").agg(F.sum("total").alias("total"))
