@@ -47,8 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -17,6 +17,8 @@ FEATURES = "features"
 
 # Every partition sends a histogram for every node, so there should be no more partitions than the rows call for.
 _PARTITION_ROWS = 1_000_000
+# From fewer rows MLlib may draw an empty sample, whose tree predicts 0; every tree then gets all rows instead.
+_LEAST_SAMPLED_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class Forest:
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy="all",
+            bootstrap=count >= _LEAST_SAMPLED_ROWS,
             # Room for the histograms of a whole level, so that each level takes one pass over the rows.
             maxMemoryInMB=1024,
             cacheNodeIds=True,

@@ -93,10 +93,18 @@ class Lookup:
 
         salts = F.coalesce("_salts", F.lit(1))
         rows = salted(df, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-        entries = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        entries = salted(self._entries_for(key_source, sum(counts)), F.explode(F.sequence(F.lit(0), salts - 1)))
         # The hint keeps a size estimate from compressed files from turning this into a broadcast after all.
         return rows.join(entries.hint("merge"), [self.key, "_salt"], "left")
 
+    def _entries_for(self, key_source: DataFrame, rows: int) -> DataFrame:
+        """The table, or for far fewer rows than it has, such as a micro-batch, only the entries that they may need."""
+        key_bytes = rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES)
+        if key_bytes > min(broadcast_limit(key_source.sparkSession), self.size_bytes / 10):
+            return self.table
+        wanted = F.broadcast(key_source.select(F.xxhash64(self.key).alias("_wanted")))
+        return self.table.join(wanted, F.xxhash64(self.key) == F.col("_wanted"), "semi")
+
     def save(self, folder: str) -> None:
         """Write the lookup to an unused folder."""
         self.table.write.parquet(folder)

@@ -55,7 +55,7 @@ distances AS (
     FROM cells
 )
 SELECT column_name, count(DISTINCT [category]) AS categories,
-       sqrt(sum(shared * shared) / nullif(sum(own * own), 0)) AS correlation_ratio
+       CASE WHEN min(own) < max(own) THEN sqrt(sum(shared * shared) / sum(own * own)) END AS correlation_ratio
 FROM distances GROUP BY 1
 """
 

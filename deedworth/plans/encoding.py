@@ -38,10 +38,11 @@ def group_mean_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         for column, categories in comparison.categories.items()
         for feature, spread in categories.spreads.items()
     ]
-    deviations = "feature_deviation double, means_deviation double"
-    return local_table(
-        spark, rows, f"column_name string, feature string, categories bigint, {deviations}, passes boolean"
-    )
+    schema = """
+        column_name string, feature string, categories bigint,
+        feature_deviation double, means_deviation double, passes boolean
+    """
+    return local_table(spark, rows, schema)
 
 
 def encoding_choice(spark: SparkSession, data_dir: str) -> DataFrame:

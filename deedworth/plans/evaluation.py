@@ -6,7 +6,7 @@ The candidates of a job are all solved from one pass of moments, and all scored
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import PRICE_RANGE, ROW_ID
@@ -48,13 +48,15 @@ def ridge_penalty_sweep(spark: SparkSession, data_dir: str, alphas: Sequence[flo
     models = {alpha: ridge(fit, training.space.names, alpha) for alpha in alphas}
     scores = _score(training, models, fit_rmse=rmse_where(~is_holdout), holdout_rmse=rmse_where(is_holdout))
     best = min(alphas, key=lambda alpha: (scores[alpha].holdout_rmse, alpha))
+    norms = {alpha: math.hypot(*model.weights.values()) for alpha, model in models.items()}
     rows = [
-        (alpha, fit.rows, holdout.rows, score.fit_rmse, score.holdout_rmse)
-        + (math.hypot(*models[alpha].weights.values()), alpha == best)
+        (alpha, fit.rows, holdout.rows, score.fit_rmse, score.holdout_rmse, norms[alpha], alpha == best)
         for alpha, score in scores.items()
     ]
-    errors = "fit_rmse double, holdout_rmse double"
-    schema = f"alpha double, fit_rows bigint, holdout_rows bigint, {errors}, weight_norm double, is_best boolean"
+    schema = """
+        alpha double, fit_rows bigint, holdout_rows bigint,
+        fit_rmse double, holdout_rmse double, weight_norm double, is_best boolean
+    """
     return local_table(spark, rows, schema)
 
 
@@ -105,7 +107,7 @@ def outlier_rule_comparison(spark: SparkSession, data_dir: str, bounds: tuple[fl
     )
 
 
-def _score[Name](training: TrainingSet, models: Mapping[Name, Linear], **further_scores) -> dict[Name, Row]:
+def _score[Name](training: TrainingSet, models: Mapping[Name, Linear], **further_scores: Column) -> dict[Name, Row]:
     """Each model's scores over all prepared deeds."""
     priced = training.space.evaluate_each(training.rows, list(models.values()), "model", PREDICTION)
     scores = regression_metrics(priced, ["model"], **further_scores).select("model", "rmse", "mae", *further_scores)
@@ -129,7 +131,7 @@ def price_lookup(spark: SparkSession, data_dir: str) -> Lookup:
 
 
 def pair_with_prices(valuations: DataFrame, prices: Lookup) -> DataFrame:
-    """The distinct valuations that name a labelled deed, each with its estimate as ``prediction`` and that label."""
+    """Of valuations without copies, those that name a labelled deed, with that ``label`` and a ``prediction``."""
     paired = prices.attach(valuations, spread_by="valuation_id").dropna(subset=LABEL)
     return paired.withColumnRenamed("estimate", PREDICTION)
 

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from deedworth.operators.tables import latest_per_key
 from deedworth.session import temporary_settings
@@ -51,12 +50,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def read_appended(output: Output, schema: StructType | str) -> DataFrame:
+def read_appended(output: Output, schema: str) -> DataFrame:
     """All rows of a table to which each batch adds its own with ``output.write(rows, batch_id)``."""
     return _read(output.spark, output.versions().values(), schema)
 
 
-def read_replaced(output: Output, schema: StructType | str) -> DataFrame:
+def read_replaced(output: Output, schema: str) -> DataFrame:
     """A table that each batch writes whole with ``output.write(rows, batch_id)``."""
     return _read(output.spark, list(output.versions().values())[-1:], schema)
 
@@ -70,7 +69,7 @@ class UpsertTable:
     """
 
     output: Output
-    schema: StructType | str
+    schema: str
     merge: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 16
 
@@ -103,15 +102,16 @@ class UpsertTable:
 def keep_aggregate(aggregate: DataFrame, output: Output, name: str, keys: Sequence[str]) -> DataFrame:
     """Run a streaming aggregate, upsert the groups that each batch changes into a table, and return that table."""
 
-    def stamped(groups: DataFrame, batch_id: int) -> DataFrame:
-        return groups.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def latest(groups: DataFrame) -> DataFrame:
+        return latest_per_key(groups, keys, ["batch_id"])
 
-    table = UpsertTable(
-        output / name, stamped(aggregate, 0).schema, lambda rows: latest_per_key(rows, keys, ["batch_id"])
-    )
-    run_stream(aggregate, output, lambda groups, batch_id: table.upsert(stamped(groups, batch_id), batch_id), "update")
+    def handle_batch(groups: DataFrame, batch_id: int) -> None:
+        table.upsert(groups.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    table = UpsertTable(output / name, f"{aggregate.schema.toDDL()}, batch_id bigint", latest)
+    run_stream(aggregate, output, handle_batch, "update")
     return table.read().drop("batch_id")
 
 
-def _read(spark: SparkSession, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+def _read(spark: SparkSession, folders: Iterable[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import PRICE, ROW_ID
+from deedworth.functions.aggregates import weighted_mean
 from deedworth.functions.cells import to_month, to_number, unmarked_number
 from deedworth.operators.clean import LABEL
 from deedworth.operators.metrics import PREDICTION
@@ -15,11 +16,7 @@ from deedworth.sources.tables import STREAM_SCHEMAS, stream_table
 from deedworth.streaming.batches import FILES_PER_BATCH, UpsertTable, first_arrivals, read_appended, run_stream
 
 _LABEL_SCHEMA = f"{ROW_ID} bigint, recorded_at timestamp_ntz, notice_id bigint, {LABEL} double, notices bigint"
-_ERROR_KEYS = ("valuer", "issue_month")
-_ERROR_SUMS = ("pairs", "error", "absolute_error", "squared_error")
-_ERROR_SCHEMA = (
-    "valuer string, issue_month string, pairs bigint, error double, absolute_error double, squared_error double"
-)
+_ERROR_SCHEMA = "valuer string, issue_month string, pairs bigint, mean_error double, mae double, rmse double"
 
 
 def stream_closing_price_upsert(
@@ -40,9 +37,8 @@ def stream_closing_price_upsert(
         matched = notices.dropna(subset=ROW_ID).withColumns({LABEL: label, "notices": F.lit(1)})
         labels.upsert(_merge_labels(matched), batch_id)
 
-    run_stream(
-        first_arrivals(stream_table(spark, data_dir, "closing_prices", files_per_batch)), output, handle_batch, "update"
-    )
+    feed = stream_table(spark, data_dir, "closing_prices", files_per_batch)
+    run_stream(first_arrivals(feed), output, handle_batch, "update")
     return labels.read().drop("recorded_at")
 
 
@@ -61,25 +57,25 @@ def stream_valuation_errors(
 ) -> DataFrame:
     """Keep ``valuation_errors``: each valuer's errors against the training deeds' prices, by month of issue."""
     output = Output.at(spark, output_dir)
-    errors = UpsertTable(output / "valuation_errors", _ERROR_SCHEMA, _sum_errors, snapshot_every=1)
+    errors = UpsertTable(output / "valuation_errors", _ERROR_SCHEMA, _merge_errors, snapshot_every=1)
     prices = price_lookup(spark, data_dir)
 
     def handle_batch(valuations: DataFrame, batch_id: int) -> None:
         error = F.col(PREDICTION) - F.col(LABEL)
-        terms = dict(zip(_ERROR_SUMS, (F.lit(1), error, F.abs(error), error * error), strict=True))
-        errors.upsert(_sum_errors(pair_with_prices(checkpoint(valuations), prices).withColumns(terms)), batch_id)
-
-    valuations = usable_valuations(stream_table(spark, data_dir, "valuations", files_per_batch))
-    new_valuations = first_arrivals(valuations).withColumn("issue_month", to_month(F.col("issued_at")))
-    run_stream(new_valuations, output, handle_batch, "update")
-    return errors.read().select(
-        *_ERROR_KEYS,
-        "pairs",
-        F.try_divide("error", "pairs").alias("mean_error"),
-        F.try_divide("absolute_error", "pairs").alias("mae"),
-        F.sqrt(F.try_divide("squared_error", "pairs")).alias("rmse"),
+        of_one_pair = {"pairs": F.lit(1), "mean_error": error, "mae": F.abs(error), "rmse": F.abs(error)}
+        pairs = pair_with_prices(checkpoint(valuations), prices).withColumn("issue_month", to_month(F.col("issued_at")))
+        errors.upsert(_merge_errors(pairs.withColumns(of_one_pair)), batch_id)
+
+    feed = usable_valuations(stream_table(spark, data_dir, "valuations", files_per_batch))
+    run_stream(first_arrivals(feed), output, handle_batch, "update")
+    return errors.read()
+
+
+def _merge_errors(rows: DataFrame) -> DataFrame:
+    pairs = F.col("pairs")
+    return rows.groupBy("valuer", "issue_month").agg(
+        F.sum(pairs).alias("pairs"),
+        weighted_mean(F.col("mean_error"), pairs).alias("mean_error"),
+        weighted_mean(F.col("mae"), pairs).alias("mae"),
+        F.sqrt(weighted_mean(F.col("rmse") * F.col("rmse"), pairs)).alias("rmse"),
     )
-
-
-def _sum_errors(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_ERROR_KEYS).agg(*(F.sum(name).alias(name) for name in _ERROR_SUMS))

@@ -1,5 +1,7 @@
 """Comparing results, and running DuckDB over a data folder."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, rtol: float = 1e-9, atol: float = 1e-9) -> None:
     """The same columns, types and rows, in any order. Only doubles may differ, and only by rounding."""
     assert [(field.name, field.type) for field in actual.schema] == [

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedworth.operators.lookup import Lookup
+from deedworth.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from deedworth.operators.ordering import number_rows, number_within, running_total
 from deedworth.operators.split import exact_holdout, stable_holdout
 from deedworth.operators.tables import align, drop_columns, latest_per_key
 from deedworth.session import temporary_settings
 from deedworth.sources.local import local_table
-from tests.compare import rows
+from tests.compare import plan_of, rows
 
 PARTITIONS = 16
 
@@ -32,7 +32,7 @@ def skewed(spark) -> DataFrame:
 def test_a_small_lookup_is_broadcast(spark, skewed):
     lookup = Lookup.measure(local_table(spark, [("hot", 1)], "key string, value int"), "key")
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = lookup.attach(skewed, "id")._jdf.queryExecution().executedPlan().toString()
+        plan = plan_of(lookup.attach(skewed, "id"))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
 
@@ -46,6 +46,14 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark, skewed):
         assert largest_partition_share(joined) < 2 / PARTITIONS
 
 
+def test_few_rows_fetch_only_their_entries_of_a_large_lookup(spark, skewed):
+    table, few = skewed.dropna().groupBy("key").count(), skewed.where("id < 30")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        joined = Lookup.build(table, "key").attach(few, "id")
+    assert "LeftSemi" in plan_of(joined)
+    assert rows(joined) == rows(few.join(table, "key", "left").select("id", "key", "count"))
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_large_lookup_takes_an_empty_table(skewed):
     assert rows(Lookup.build(skewed.dropna().groupBy("key").count(), "key").attach(skewed.limit(0), "id")) == []

@@ -178,3 +178,9 @@ def test_a_grown_forest_predicts_the_same_from_its_table(spark):
         assert all(
             node.cover == nodes[node.left_child].cover + nodes[node.right_child].cover for node in nodes if node.feature
         )
+
+
+def test_a_forest_on_a_handful_of_rows_stays_within_their_labels(spark):
+    table = spark.range(2).selectExpr("id", "array(double(id)) AS features", "100D + id AS label")
+    forest = Forest.fit(table, "id", ["a"], ForestSettings())
+    assert frame(forest.predict(table)).prediction.between(100, 101).all()
