@@ -27,6 +27,22 @@ def indicator_name(column: Column | str = "column_name", category: Column | str
     return F.concat(column, F.lit("_"), category)
 
 
+def evaluate_on_vectors(vector: Column, names: Sequence[str], functions: Sequence[Linear]) -> Column:
+    """The values of several functions of an array's named elements, by one matrix product per batch of rows.
+
+    Written out as expressions, they would make a generated method too long for the JVM to compile.
+    """
+    weights = np.array([[function.weights.get(name, 0.0) for function in functions] for name in names])
+    intercepts = np.array([function.intercept for function in functions])
+
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        # Unlike BLAS, einsum sums every row in the same order, so equal rows get exactly equal values.
+        return to_lists(np.einsum("rf,fv->rv", to_matrix(vectors), weights) + intercepts)
+
+    return multiply(vector)
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
     """The numeric features, followed by one indicator per level of each one-hot column."""
@@ -123,19 +139,8 @@ class FeatureSpace:
         return paired.withColumn(value, F.expr(" + ".join(["_function.intercept", *terms]))).drop("_function")
 
     def evaluate_all(self, functions: Sequence[Linear]) -> Column:
-        """The values of several functions as an array, by one matrix product per batch of rows.
-
-        Written out as expressions, they would make a generated method too long for the JVM to compile.
-        """
-        weights = np.array([[function.weights.get(name, 0.0) for function in functions] for name in self.names])
-        intercepts = np.array([function.intercept for function in functions])
-
-        @F.arrow_udf("array<double>")
-        def multiply(vectors: pa.Array) -> pa.Array:
-            # Unlike BLAS, einsum sums every row in the same order, so equal rows get exactly equal values.
-            return to_lists(np.einsum("rf,fv->rv", to_matrix(vectors), weights) + intercepts)
-
-        return multiply(self.vector())
+        """The values of several functions of a row's features, as an array."""
+        return evaluate_on_vectors(self.vector(), self.names, functions)
 
     def _level_weights(self, function: Linear) -> dict[str, list[float]]:
         """For each one-hot column, the weights by level number."""

@@ -6,7 +6,7 @@ One pass therefore serves any number of such models, and what is collected does
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, combinations_with_replacement
 
@@ -95,19 +95,22 @@ def split_moments(
     indicators = indicators or {}
     names = (*numeric, *(name for levels in indicators.values() for name in levels))
     kernel = partial(_moments_by_flag, [len(levels) for levels in indicators.values()])
-    unflagged, flagged = _aggregate(df, [flag.cast("int"), *indicators, *numeric], kernel, [names, names])
+    unflagged, flagged = _aggregate(df, as_array([flag.cast("int"), *indicators, *numeric]), kernel, [names, names])
     return unflagged, flagged
 
 
+def vector_moments(df: DataFrame, vector: Column, names: Sequence[str]) -> Moments:
+    """The moments of the elements of an array of doubles, which ``names`` names."""
+    return _aggregate(df, vector, lambda values: [(0, _chunk_moments(values))], [tuple(names)])[0]
+
+
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], Moments]:
     """For each unordered pair of columns, their moments over the rows where neither is null."""
     pairs = list(combinations_with_replacement(columns, 2))
-    return dict(zip(pairs, _aggregate(df, columns, _moments_by_pair, pairs), strict=True))
+    return dict(zip(pairs, _aggregate(df, as_array(columns), _moments_by_pair, pairs), strict=True))
 
 
-def _aggregate(
-    df: DataFrame, columns: Sequence[Column | str], kernel: Kernel, names: Sequence[tuple[str, ...]]
-) -> list[Moments]:
+def _aggregate(df: DataFrame, row: Column, kernel: Kernel, names: Sequence[tuple[str, ...]]) -> list[Moments]:
     """Run a kernel over all rows and merge what it yields for each group, numbered as ``names`` is.
 
     Each task merges its own chunks. Further stages merge the tasks' results until they are small enough to collect.
@@ -121,14 +124,16 @@ def _aggregate(
         return _encode(_merge(_decode(batches)))
 
     tasks = summary_tasks(df.sparkSession)
-    partials = df.select(as_array(columns).alias("row")).coalesce(tasks).mapInArrow(summarise, _PARTIAL_SCHEMA)
+    partials = df.select(row.alias("row")).coalesce(tasks).mapInArrow(summarise, _PARTIAL_SCHEMA)
     task_bytes = sum(8 * len(group) ** 2 for group in names)
     while tasks > 1 and tasks * task_bytes > _COLLECT_BYTES:
         tasks = math.isqrt(tasks)
         partials = partials.repartition(tasks).mapInArrow(merge_partials, _PARTIAL_SCHEMA)
     merged = _merge(_decode(partials.toArrow().to_batches()))
-    results = (merged.get(number) or Moments.empty(group) for number, group in enumerate(names))
-    return [Moments(group, found.rows, found.mean, found.scatter) for group, found in zip(names, results, strict=True)]
+    return [
+        replace(merged[number], names=group) if number in merged else Moments.empty(group)
+        for number, group in enumerate(names)
+    ]
 
 
 def _merge(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:

@@ -9,7 +9,8 @@ from deedworth.operators.associate import rank_by_score
 from deedworth.operators.clean import LABEL
 from deedworth.operators.components import COMPONENT_COUNT, Components
 from deedworth.operators.embedding import EmbeddingSettings, embed
-from deedworth.operators.features import FeatureSpace
+from deedworth.operators.features import evaluate_on_vectors
+from deedworth.operators.moments import vector_moments
 from deedworth.operators.neighbours import VECTOR
 from deedworth.operators.tables import stack_tables
 from deedworth.plans.inputs import TrainingSet, raw_deeds
@@ -66,14 +67,13 @@ def pca_wide_vectors(spark: SparkSession, data_dir: str, length: int = VECTOR_LE
     Vectors of another length, or with an element that is null or not finite, are left out.
     """
     complete = (F.size("embedding") == length) & F.forall("embedding", is_finite)
-    space = FeatureSpace(tuple(f"element_{place}" for place in range(length)), {})
-    elements = [f"double(embedding[{place}]) as {name}" for place, name in enumerate(space.numeric)]
-    vectors = read_table(spark, data_dir, "embeddings").where(complete).selectExpr("vec_id", *elements)
-    moments = space.moments(vectors, labels=())
+    vectors = read_table(spark, data_dir, "embeddings").where(complete)
+    vector, names = F.col("embedding").cast("array<double>"), [f"element_{place}" for place in range(length)]
+    moments = vector_moments(vectors, vector, names)
     if not moments.rows:
         return local_table(spark, [], "vec_id bigint, component int, score double")
-    components = Components.fit(moments, space.names)
-    scored = vectors.select("vec_id", F.posexplode(space.evaluate_all(components.scores())).alias("place", "score"))
+    scores = evaluate_on_vectors(vector, names, Components.fit(moments, names).scores())
+    scored = vectors.select("vec_id", F.posexplode(scores).alias("place", "score"))
     return scored.select("vec_id", (F.col("place") + 1).alias("component"), "score")
 
 

@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Lets Spark drop a checkpoint once no DataFrame of the session refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Preparation alone generates more classes than the default cache holds, and most of them recur in every job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
