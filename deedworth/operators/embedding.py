@@ -29,7 +29,8 @@ from deedworth.sources.scratch import checkpoint
 _MOMENTUM = 0.8
 _EARLY_EXAGGERATION = 4.0
 _LANDMARK_STEPS = 150
-_GRID_NODES = range(32, 1025, 32)
+# Grid sizes with only small prime factors, for which the Fourier transform is fast.
+_GRID_NODES = sorted(factor << doublings for factor in (4, 5, 6) for doublings in range(3, 9))
 _STATE = {POINT: "bigint", "digest": "string", "partners": "array<bigint>", "x": "double", "y": "double"}
 
 Repulsion = Callable[[np.ndarray], np.ndarray]

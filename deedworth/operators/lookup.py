@@ -154,6 +154,12 @@ class CategoryLookup:
             joined = joined.withColumn(names[lookup.key], F.col("_value")).drop("_value")
         return joined
 
+    def add_to(self, df: DataFrame, total: str, spread_by: str, factor: float = 1.0) -> DataFrame:
+        """Add ``factor`` times the values of all of a row's categories to ``total``. An unknown one adds nothing."""
+        names = {column: f"_value_{column}" for column in self.size_bytes}
+        summed = sum((factor * F.coalesce(name, F.lit(0.0)) for name in names.values()), F.col(total))
+        return self.attach(df, names, spread_by).withColumn(total, summed).drop(*names.values())
+
     def _of_column(self, column: str) -> Lookup:
         entries = self.table.where(F.col("column_name") == column)
         return Lookup(

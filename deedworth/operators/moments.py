@@ -128,7 +128,9 @@ def _aggregate(df: DataFrame, row: Column, kernel: Kernel, names: Sequence[tuple
     task_bytes = sum(8 * len(group) ** 2 for group in names)
     while tasks > 1 and tasks * task_bytes > _COLLECT_BYTES:
         tasks = math.isqrt(tasks)
-        partials = partials.repartition(tasks).mapInArrow(merge_partials, _PARTIAL_SCHEMA)
+        # Routing by task rather than by content sends a recomputed result the same way, however it was rounded.
+        routed = partials.withColumn("task", F.spark_partition_id()).repartitionById(tasks, F.col("task"))
+        partials = routed.drop("task").mapInArrow(merge_partials, _PARTIAL_SCHEMA)
     merged = _merge(_decode(partials.toArrow().to_batches()))
     return [
         replace(merged[number], names=group) if number in merged else Moments.empty(group)

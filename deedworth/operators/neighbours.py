@@ -59,6 +59,8 @@ class Points:
         window = self.run_of(F.col("place") - F.col("curve").cast("bigint") * self.count, window_points)
 
         def search(table: pa.Table) -> pa.Table:
+            # In a fixed order, a task that is run again breaks ties the same way.
+            table = table.sort_by(POINT)
             points = table[POINT].to_numpy()
             places, distances = nearest_rows(to_matrix(table[VECTOR].combine_chunks()), neighbours)
             return pa.table({POINT: points, "other": to_lists(points[places]), "distance": to_lists(distances)})

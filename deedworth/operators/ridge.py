@@ -3,34 +3,20 @@
 The weights of the indicators are a table, so neither fitting nor scoring needs them in one place.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from deedworth.functions.literals import array_literal
-from deedworth.operators.batches import as_array, to_matrix
-from deedworth.operators.clean import LABEL
 from deedworth.operators.encode import Encoder
 from deedworth.operators.features import MAX_WIDTH, FeatureSpace, indicator_name
-from deedworth.operators.impute import fit_means
 from deedworth.operators.linear import RIDGE_ALPHA, Linear, ridge
 from deedworth.operators.lookup import CategoryLookup
 from deedworth.operators.metrics import PREDICTION
-from deedworth.operators.tables import stack_categories
+from deedworth.operators.wide_ridge import solve_wide_ridge
 from deedworth.sources.files import read_json, write_json
 from deedworth.sources.local import local_table
-from deedworth.sources.scratch import checkpoint
-
-# With several wide columns, fitting stops once the objective is expected to fall by less than this share.
-_TOLERANCE = 1e-6
-_MAX_SWEEPS = 500
-_PRODUCTS_PER_STEP = 2**22
 
 
 @dataclass(frozen=True)
@@ -44,13 +30,16 @@ class RidgeModel:
     def fit(cls, prepared: DataFrame, key: str, encoder: Encoder, alpha: float = RIDGE_ALPHA) -> "RidgeModel":
         """Fit on all features that ``encoder`` produces, unscaled: in one pass if they fit into one matrix."""
         if encoder.width > MAX_WIDTH:
-            return fit_wide_ridge(prepared, key, encoder.dense, list(encoder.one_hot), alpha)[0]
+            solution = solve_wide_ridge(prepared, key, encoder.dense, list(encoder.one_hot), alpha)
+            return cls.of(prepared.sparkSession, solution.space, solution.narrow, solution.wide)
         space = encoder.space()
         return cls.of(prepared.sparkSession, space, ridge(space.moments(space.index(prepared)), space.names, alpha))
 
     @classmethod
-    def of(cls, spark: SparkSession, space: FeatureSpace, function: Linear) -> "RidgeModel":
-        """The model that computes a linear function of ``space``."""
+    def of(
+        cls, spark: SparkSession, space: FeatureSpace, function: Linear, wide: Sequence[CategoryLookup] = ()
+    ) -> "RidgeModel":
+        """The model that computes a linear function of ``space``, plus the weights of any ``wide`` columns."""
         entries, sizes = [], {}
         for column, levels in space.levels.items():
             entries += [
@@ -59,17 +48,12 @@ class RidgeModel:
             sizes[column] = CategoryLookup.size_of(len(levels), sum(len(level.encode()) for level in levels))
         table = local_table(spark, entries, "column_name string, category string, value double")
         numeric = Linear({name: function.weights[name] for name in space.numeric}, function.intercept)
-        return cls(numeric, CategoryLookup(table, sizes))
-
-    @property
-    def one_hot(self) -> list[str]:
-        """The columns whose categories have weights."""
-        return list(self.level_weights.size_bytes)
+        return cls(numeric, reduce(CategoryLookup.union, wide, CategoryLookup(table, sizes)))
 
     def predict(self, prepared: DataFrame, key: str, name: str = PREDICTION) -> DataFrame:
         """Add the prediction for every row. A null or unseen category adds nothing."""
         numeric_part = FeatureSpace(tuple(self.numeric.weights), {}).evaluate(self.numeric)
-        return _add_level_weights(prepared.withColumn(name, numeric_part), key, name, self.level_weights)
+        return self.level_weights.add_to(prepared.withColumn(name, numeric_part), name, key)
 
     def weights(self) -> DataFrame:
         """``(feature, weight)`` for every feature and for the intercept."""
@@ -87,166 +71,3 @@ class RidgeModel:
         """Read a saved model."""
         numeric = Linear(**read_json(spark, f"{folder}/numeric.json"))
         return cls(numeric, CategoryLookup.load(spark, f"{folder}/level_weights"))
-
-
-def _add_level_weights(df: DataFrame, key: str, total: str, weights: CategoryLookup, sign: int = 1) -> DataFrame:
-    names = {column: f"_weight_{column}" for column in weights.size_bytes}
-    summed = sum((sign * F.coalesce(name, F.lit(0.0)) for name in names.values()), F.col(total))
-    return weights.attach(df, names, key).withColumn(total, summed).drop(*names.values())
-
-
-def fit_wide_ridge(
-    df: DataFrame,
-    key: str,
-    numeric: Sequence[str],
-    categoricals: Sequence[str],
-    alpha: float = RIDGE_ALPHA,
-    max_width: int = MAX_WIDTH,
-) -> tuple[RidgeModel, float]:
-    """Fit with an indicator for every category, however many there are. Returns the model and its objective.
-
-    The narrow columns, as many as give ``max_width`` features, are solved for directly. A wide column is eliminated
-    from those equations: its indicators never share a row, so each of its weights follows from sums over that
-    category's rows alone (a Schur complement). With one wide column a single such step is exact. Several take turns,
-    each against the others' current weights, until the objective settles.
-    """
-    levels = checkpoint(stack_categories(df, categoricals).dropna().distinct())
-    narrow, wide = {}, []
-    for size, column in sorted(levels.groupBy("column_name").count().select("count", "column_name").collect()):
-        if len(numeric) + sum(narrow.values()) + size <= max_width:
-            narrow[column] = size
-        else:
-            wide.append(column)
-    space = FeatureSpace.collect(numeric, narrow, levels)
-    indexed = checkpoint(space.index(df.select(key, LABEL, *numeric, *narrow, *wide)))
-    means = fit_means(indexed, [LABEL, *numeric])
-    if means[LABEL] is None:
-        raise ValueError("There are no rows to fit a model on")
-    centred = indexed.withColumns({name: F.col(name) - mean for name, mean in means.items()})
-
-    steps: dict[str | None, _Step] = {}
-    objectives = []
-    for sweep in count():
-        for column in wide or [None]:
-            others = [step for name, step in steps.items() if name != column]
-            residual = reduce(lambda rows, step: _add_level_weights(rows, key, LABEL, step.levels, -1), others, centred)
-            steps[column] = last = _solve_step(residual, space, column, alpha)
-        objectives.append(last.objective + sum(step.level_penalty for step in others))
-        if len(wide) <= 1 or _has_settled(objectives):
-            break
-        if sweep == _MAX_SWEEPS:
-            raise ArithmeticError(f"Ridge regression on {', '.join(wide)} did not converge")
-
-    function = last.narrow
-    intercept = function.intercept + means[LABEL] - sum(function.weights[name] * means[name] for name in numeric)
-    model = RidgeModel.of(df.sparkSession, space, Linear(function.weights, intercept))
-    level_weights = reduce(CategoryLookup.union, (steps[column].levels for column in wide), model.level_weights)
-    return RidgeModel(model.numeric, level_weights), objectives[-1]
-
-
-def _has_settled(objectives: Sequence[float]) -> bool:
-    """The gains per sweep shrink geometrically, so the last two tell how much is left to gain."""
-    if len(objectives) < 3:
-        return False
-    earlier_gain, gain = objectives[-3] - objectives[-2], objectives[-2] - objectives[-1]
-    return gain <= 0 or gain * earlier_gain <= _TOLERANCE * objectives[-1] * (earlier_gain - gain)
-
-
-@dataclass(frozen=True)
-class _Step:
-    """The best weights of the narrow features and of one wide column, their objective, and the column's penalty."""
-
-    narrow: Linear
-    objective: float
-    levels: CategoryLookup | None = None
-    level_penalty: float = 0.0
-
-
-def _solve_step(rows: DataFrame, space: FeatureSpace, wide: str | None, alpha: float) -> _Step:
-    """Solve for the narrow features and one wide column together.
-
-    A row is a vector of the label, a constant 1 and the numeric features, followed by the narrow indicators. Of those,
-    only the slots that are 1 are kept.
-    """
-    dense = [F.col(LABEL), F.lit(1.0), *(F.col(name) for name in space.numeric)]
-    size = 2 + len(space.names)
-    level_slots, last_slot = [], len(dense) - 1
-    for column, levels in space.levels.items():
-        # A null category goes to a spare slot past the end, which is cut off afterwards.
-        level_slots.append(F.when(F.col(column) > 0, F.col(column) + last_slot).otherwise(size))
-        last_slot += len(levels)
-    slots = F.array(*level_slots).cast("array<int>")
-
-    vectors = rows.select(F.lit(1.0), as_array(dense), slots, array_literal([1] * len(level_slots), "bigint"))
-    if wide:
-        sums = checkpoint(_category_sums(rows, wide, dense, slots, alpha))
-        vectors = vectors.union(sums.select(-F.col("shrinkage"), "dense", "slots", "counts"))
-    products = _sum_outer_products(vectors.toDF("weight", "dense", "slots", "counts"), size + 1)[:size, :size]
-
-    penalty = np.r_[0.0, np.full(size - 2, alpha)]
-    solution = np.linalg.solve(products[1:, 1:] + np.diag(penalty), products[1:, 0])
-    to_residual = np.r_[1.0, -solution]
-    narrow = Linear(dict(zip(space.names, solution[1:].tolist(), strict=True)), float(solution[0]))
-    objective = float(to_residual @ products @ to_residual + penalty @ solution**2)
-    if not wide:
-        return _Step(narrow, objective)
-
-    factors = array_literal([*to_residual.tolist(), 0.0], "double")
-    dense_part = sum(F.col("dense")[place] * float(to_residual[place]) for place in range(len(dense)))
-    level_parts = F.zip_with("slots", "counts", lambda slot, rows_in_slot: factors[slot] * rows_in_slot)
-    weight = F.aggregate(level_parts, dense_part, lambda total, part: total + part) * F.col("shrinkage")
-    table = checkpoint(sums.select(F.lit(wide).alias("column_name"), "category", weight.alias("value")))
-    categories, name_bytes, squares = table.agg(
-        F.count("*"), F.sum(F.octet_length("category")), F.sum(F.pow("value", 2))
-    ).first()
-    levels = CategoryLookup(table, {wide: CategoryLookup.size_of(categories, name_bytes)})
-    return _Step(narrow, objective, levels, alpha * squares)
-
-
-def _category_sums(rows: DataFrame, wide: str, dense: Sequence[Column], slots: Column, alpha: float) -> DataFrame:
-    """The sum of each category's row vectors, and ``shrinkage``: 1 over its row count plus ``alpha``.
-
-    Slots are counted before they are listed, so even a category with most of the rows lists each slot only once.
-    """
-    rows = rows.withColumn("category", F.col(wide).cast("string")).dropna(subset="category")
-    totals = rows.groupBy("category").agg(
-        (1 / (F.count("*") + alpha)).alias("shrinkage"), as_array([F.sum(value) for value in dense]).alias("dense")
-    )
-    counted = rows.select("category", F.explode_outer(slots).alias("slot")).groupBy("category", "slot").count()
-    levels = F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "count")))
-    listed = counted.groupBy("category").agg(levels["slot"].alias("slots"), levels["count"].alias("counts"))
-    return totals.join(listed.hint("merge"), "category")
-
-
-def _sum_outer_products(vectors: DataFrame, size: int) -> np.ndarray:
-    """The weighted sum of each vector times its own transpose. At most ``size`` squared cells are collected."""
-    partials = vectors.mapInArrow(partial(_task_outer_products, size), "cell bigint, value double")
-    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    upper = np.zeros((size, size))
-    upper.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return upper + np.triu(upper, 1).T
-
-
-def _task_outer_products(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero cells of the upper triangle of one task's sum."""
-    total = np.zeros((size, size))
-    for batch in batches:
-        weights, dense = batch["weight"].to_numpy(), to_matrix(batch["dense"])
-        slots, counts = (batch[name].flatten().to_numpy().astype(np.int64) for name in ("slots", "counts"))
-        lengths = batch["slots"].value_lengths().to_numpy()
-        weighted = dense.T * weights
-        total[: len(weighted), : len(weighted)] += weighted @ dense
-        for place, values in enumerate(weighted):
-            total[place] += np.bincount(slots, values.repeat(lengths) * counts, size)
-
-        # The slots of vectors that have equally many form a rectangle, which NumPy can multiply at once.
-        starts = lengths.cumsum() - lengths
-        for length in np.unique(lengths).tolist():
-            members = np.flatnonzero(lengths == length)
-            for part in np.array_split(members, 1 + len(members) * length**2 // _PRODUCTS_PER_STEP):
-                entries = starts[part, None] + np.arange(length)
-                cells = slots[entries][:, :, None] * size + slots[entries][:, None, :]
-                products = (weights[part, None] * counts[entries])[:, :, None] * counts[entries][:, None, :]
-                np.add.at(total.reshape(-1), cells.ravel(), products.ravel())
-    cells = np.flatnonzero(np.triu(total))
-    yield pa.record_batch({"cell": cells, "value": total.flat[cells]})

@@ -23,6 +23,7 @@ from deedworth.operators.split import HOLDOUT_SEED, exact_holdout, stable_holdou
 from deedworth.plans.inputs import DEED_RECIPE, TrainingSet, labelled_deeds, raw_deeds, usable_valuations
 from deedworth.plans.linear_models import fitted_ridge_prices
 from deedworth.sources.local import local_table
+from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import read_table
 
 RIDGE_ALPHAS = (0.5, 5.0, 50.0, 500.0, 5_000.0, 50_000.0)
@@ -141,4 +142,5 @@ def valuer_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     valuations = usable_valuations(read_table(spark, data_dir, "valuations")).drop("issued_at").distinct()
     pairs = pair_with_prices(valuations, price_lookup(spark, data_dir))
     scores = regression_metrics(pairs, ["valuer"]).select("valuer", F.col("rows").alias("pairs"), *SCORES)
-    return number_rows(scores, ["rmse", "valuer"], "place").withColumn("place", (F.col("place") + 1).cast("int"))
+    ranked = number_rows(checkpoint(scores), ["rmse", "valuer"], "place")
+    return ranked.withColumn("place", (F.col("place") + 1).cast("int"))

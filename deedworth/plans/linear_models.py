@@ -12,9 +12,10 @@ from deedworth.operators.clean import LABEL
 from deedworth.operators.linear import lasso, least_squares
 from deedworth.operators.metrics import PREDICTION, regression_metrics
 from deedworth.operators.prepare import Cleaner, Preparation
-from deedworth.operators.ridge import RidgeModel, fit_wide_ridge
+from deedworth.operators.ridge import RidgeModel
 from deedworth.operators.scale import Scaler
 from deedworth.operators.tables import stack_numbers
+from deedworth.operators.wide_ridge import solve_wide_ridge
 from deedworth.plans.inputs import DEED_RECIPE, TrainingSet, labelled_deeds, prepare_separately, raw_deeds, typed_deeds
 from deedworth.session import concurrently
 from deedworth.sources.local import local_table
@@ -154,5 +155,6 @@ def ridge_wide_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     deeds = raw_deeds(spark, data_dir)
     cleaned = Cleaner.fit(deeds, DEED_RECIPE).labelled(deeds)
     standardised = Scaler.fit(cleaned, NUMERIC_FEATURES).transform(cleaned).fillna(0.0, list(NUMERIC_FEATURES))
-    model, objective = fit_wide_ridge(standardised, ROW_ID, NUMERIC_FEATURES, CATEGORICALS)
-    return model.weights().withColumn("objective", F.lit(objective))
+    solution = solve_wide_ridge(standardised, ROW_ID, NUMERIC_FEATURES, CATEGORICALS)
+    model = RidgeModel.of(spark, solution.space, solution.narrow, solution.wide)
+    return model.weights().withColumn("objective", F.lit(solution.objective))

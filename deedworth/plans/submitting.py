@@ -1,5 +1,7 @@
 """Submission jobs: from deeds to CSV files of prices in input order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from deedworth.plans.inputs import (
     usable_valuations,
 )
 from deedworth.plans.preparing import compare_features
+from deedworth.session import concurrently
 from deedworth.sources.csv_records import check_lines, read_csv_lines, rejected_lines
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
@@ -150,20 +153,16 @@ def export_ordered_submissions(spark: SparkSession, data_dir: str, output_dir: s
     valuations = usable_valuations(read_table(spark, data_dir, "valuations"))
     latest = latest_per_key(valuations, ["valuer", ROW_ID], ["issued_at", "valuation_id"])
     ordered = number_rows(latest.select("valuer", ROW_ID, "estimate"), ["valuer", ROW_ID], FILE_ROW)
-    numbered = number_within(ordered, FILE_ROW, "valuer", FILE_ROW)
     name = submission_name(F.col("valuer"))
-    layouts = {layout.name.lower(): layout for layout in Layout}
-
-    with (Output.at(spark, output_dir) / "submissions").new_version() as folder:
-        owners = Lookup.build(ordered.select("valuer").distinct().withColumn(SUBMISSION, name), SUBMISSION)
-        owners.save(f"{folder}/valuers")
-        for label, layout in layouts.items():
-            write_submission(
-                numbered.withColumn(SUBMISSION, name), f"{folder}/{label}", layout, "estimate", several=True
-            )
-
-    written = {
-        label: read_submission(spark, f"{folder}/{label}", layout, "estimate", several=True)
-        for label, layout in layouts.items()
-    }
+    numbered = number_within(ordered, FILE_ROW, "valuer", FILE_ROW).withColumn(SUBMISSION, name)
+    owners = Lookup.build(ordered.select("valuer").distinct().withColumn(SUBMISSION, name), SUBMISSION)
+
+    def write_and_read_back(folder: str, layout: Layout) -> tuple[str, DataFrame]:
+        label = layout.name.lower()
+        write_submission(numbered, f"{folder}/{label}", layout, "estimate", several=True)
+        return label, read_submission(spark, f"{folder}/{label}", layout, "estimate", several=True)
+
+    with (Output.at(spark, output_dir) / "submissions").new_version() as version:
+        owners.save(f"{version}/valuers")
+        written = dict(concurrently(*(partial(write_and_read_back, version, layout) for layout in Layout)))
     return owners.attach(stack_tables(written, "layout"), FILE_ROW).select("valuer", "layout", FILE_ROW, "estimate")

@@ -31,3 +31,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Its partitions and the order of their rows stay fixed from then on."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    A checkpoint keeps its plan's size estimate, which a loop of joins multiplies until planning stalls on the digits.
+    A written table starts again from its real size.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            # Keeps the working folder off the Python workers' path, as on a cluster without the package.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Tiny tables would otherwise end up in one partition, and hide mistakes in merging partitions.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },

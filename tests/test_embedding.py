@@ -65,3 +65,12 @@ def test_the_map_keeps_more_neighbours_than_a_projection(spark, medium_dir):
         overlap(true_neighbours(plane.to_numpy()), true_neighbours(centred.to_numpy())) for plane in planes
     )
     assert kept > max(0.6, kept_by_projection + 0.1)
+
+
+def test_every_awkward_deed_is_placed_and_equal_deeds_coincide(spark, awkward_dir):
+    train = brute_force.Prepared(brute_force.read_deeds(awkward_dir))
+    result = frame(neighbor_embedding_2d(spark, awkward_dir), "row_id")
+    assert result.label.equals(train.label)
+    assert np.isfinite(result).all(axis=None)
+    assert train.features.duplicated().any()
+    assert (result[["x", "y"]].groupby(train.features.apply(tuple, axis=1)).nunique() == 1).all(axis=None)

@@ -21,9 +21,9 @@ def test_exactly_a_fifth_is_held_out(train, is_holdout):
 
 
 @pytest.mark.parametrize("job", [evaluation.holdout_split, evaluation.approx_holdout_split])
-def test_the_holdout_is_even_over_districts_and_row_ids(spark, medium_dir, job):
-    split = frame(job(spark, medium_dir), "row_id")
-    deeds = brute_force.typed(brute_force.read_deeds(medium_dir)).loc[split.index]
+def test_the_holdout_is_even_over_districts_and_row_ids(spark, data_dir, job):
+    split = frame(job(spark, data_dir), "row_id")
+    deeds = brute_force.typed(brute_force.read_deeds(data_dir)).loc[split.index]
     assert split.label.equals(deeds.sale_price)
     for groups in (deeds.district, np.arange(len(split)) * 10 // len(split)):
         shares = split.is_holdout.groupby(groups).agg(["mean", "size"])

@@ -66,6 +66,16 @@ def test_forest_submission_ranks_the_later_prices(spark, medium_dir):
     assert brute_force.rank_correlation(result.prediction, brute_force.closing_prices(medium_dir)) >= 0.5
 
 
+def test_every_awkward_deed_gets_one_forest_price_within_the_labels(spark, awkward_dir):
+    label = brute_force.Prepared(brute_force.read_deeds(awkward_dir)).label
+    fitted = frame(forests.forest_fit(spark, awkward_dir, settings=SMALL_FOREST), "row_id")
+    submitted = frame(submitting.forest_submission(spark, awkward_dir, settings=SMALL_FOREST), "row_id")
+    assert fitted.label.equals(label)
+    assert submitted.index.equals(brute_force.read_deeds(awkward_dir, "test").index)
+    assert submitted.file_row.tolist() == list(range(awkward_tables.TEST_ROWS))
+    assert pd.concat([fitted.prediction, submitted.prediction]).between(label.min(), label.max()).all()
+
+
 def test_model_comparison(spark, data_dir, train, is_holdout, tmp_path):
     result = frame(forests.compare_models(spark, data_dir, str(tmp_path), SMALL_FOREST), "model")
     written = frame((Output(spark, str(tmp_path)) / "holdout_predictions").read(), "model", "row_id").prediction
@@ -81,9 +91,15 @@ def test_model_comparison(spark, data_dir, train, is_holdout, tmp_path):
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
-def stored_forest(request) -> tuple[str, pd.DataFrame]:
+def explained_dir(request) -> str:
+    """Tables small enough to explain by brute force."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def stored_forest(explained_dir) -> tuple[str, pd.DataFrame]:
     """A data folder, and the attributions of its stored forest by the definition of a Shapley value."""
-    data_dir = request.getfixturevalue(request.param)
+    data_dir = explained_dir
     inputs = brute_force.typed(brute_force.read_deeds(data_dir, "test"))[list(NUMERIC_FEATURES)]
     inputs = inputs.fillna(inputs.mean()).rename_axis(columns="feature")
     attributions, base_value = brute_force.shapley_values(brute_force.read_trees(data_dir), inputs)
@@ -128,22 +144,24 @@ def test_attribution_bands(spark, stored_forest):
     assert_close(frame(explanations.attribution_by_value_band(spark, data_dir), "feature", "band"), expected)
 
 
-def test_explained_test_prices_add_up(spark, small_dir):
-    train = brute_force.Prepared(brute_force.read_deeds(small_dir))
-    features = train.apply(brute_force.read_deeds(small_dir, "test"))
-    result = frame(explanations.explain_test_predictions(spark, small_dir), "row_id", "feature")
+def test_explained_test_prices_add_up(spark, explained_dir, small_dir):
+    train = brute_force.Prepared(brute_force.read_deeds(explained_dir))
+    features = train.apply(brute_force.read_deeds(explained_dir, "test"))
+    result = frame(explanations.explain_test_predictions(spark, explained_dir), "row_id", "feature")
     attributions, prices = result.attribution.unstack(), result.prediction.groupby("row_id").first()
     assert_close(result.feature_value.unstack(), features)
     assert result.base_value.nunique() == 1
     assert_close(result.base_value.iloc[0] + attributions.sum(axis=1), prices, rtol=1e-10)
     assert prices.between(train.label.min(), train.label.max()).all()
-    assert attributions.gross_sqft.corr(features.gross_sqft) > 0
+    # In the awkward tables, a few huge prices given at random drown the effect of the area.
+    if explained_dir == small_dir:
+        assert attributions.gross_sqft.corr(features.gross_sqft) > 0
 
 
-def test_explained_holdout_ranking(spark, small_dir, tmp_path):
-    train = brute_force.Prepared(brute_force.read_deeds(small_dir))
-    held = frame(evaluation.holdout_split(spark, small_dir, seed=0), "row_id").is_holdout
-    result = frame(explanations.explain_holdout_forest(spark, small_dir, str(tmp_path)), "feature")
+def test_explained_holdout_ranking(spark, explained_dir, small_dir, tmp_path):
+    train = brute_force.Prepared(brute_force.read_deeds(explained_dir))
+    held = frame(evaluation.holdout_split(spark, explained_dir, seed=0), "row_id").is_holdout
+    result = frame(explanations.explain_holdout_forest(spark, explained_dir, str(tmp_path)), "feature")
     written = frame((Output(spark, str(tmp_path)) / "attributions").read(), "row_id", "feature")
     assert_close(written.feature_value.unstack(), train.features[held])
     assert_close(result.mean_abs_attribution, written.attribution.unstack().abs().mean())
@@ -151,4 +169,5 @@ def test_explained_holdout_ranking(spark, small_dir, tmp_path):
     assert result.place.tolist() == result.mean_abs_attribution.rank(method="first", ascending=False).tolist()
     assert result.is_top.equals(result.place <= 20)
     np.testing.assert_allclose(result.base_value + result.mean_attribution.sum(), result.mean_prediction, 1e-10)
-    assert result.direction["gross_sqft"] > 0
+    if explained_dir == small_dir:
+        assert result.direction["gross_sqft"] > 0

@@ -13,8 +13,9 @@ from deedworth.operators.forest import Forest, ForestSettings
 from deedworth.operators.linear import lasso, least_squares, ridge
 from deedworth.operators.lookup import BROADCAST_LIMIT_SETTING
 from deedworth.operators.moments import Moments, gather_moments, split_moments
-from deedworth.operators.ridge import fit_wide_ridge
+from deedworth.operators.ridge import RidgeModel
 from deedworth.operators.trees import explain_with_trees, predict_with_trees
+from deedworth.operators.wide_ridge import solve_wide_ridge
 from deedworth.session import temporary_settings
 from tests import awkward_tables, brute_force
 from tests.compare import assert_close, frame
@@ -100,8 +101,8 @@ def test_there_are_no_more_components_than_features():
     np.testing.assert_allclose(components.cumulative_shares, [1, 1])
 
 
-@pytest.mark.parametrize(("max_width", "tolerance"), [(200, 1e-10), (20, 1e-10), (5, 1e-5)])
-def test_wide_ridge_reaches_the_minimum_with_none_one_or_two_wide_columns(spark, max_width, tolerance):
+@pytest.mark.parametrize(("max_width", "tolerance"), [(200, 1e-10), (20, 1e-10), (5, 1e-5), (1, 1e-5)])
+def test_wide_ridge_reaches_the_minimum_with_up_to_three_wide_columns(spark, max_width, tolerance):
     table = spark.range(0, 150, 1, 3).selectExpr(
         "id",
         "1000 + sin(id) AS x",
@@ -110,7 +111,8 @@ def test_wide_ridge_reaches_the_minimum_with_none_one_or_two_wide_columns(spark,
         "CASE WHEN id < 50 THEN 'hot' WHEN id < 140 THEN string(id div 2) END AS many",
         "100 * sin(id) + 10 * (id % 13) + hash(id) % 50 AS label",
     )
-    model, objective = fit_wide_ridge(table, "id", ["x"], ["few", "some", "many"], max_width=max_width)
+    solution = solve_wide_ridge(table, "id", ["x"], ["few", "some", "many"], max_width=max_width)
+    model, objective = RidgeModel.of(spark, solution.space, solution.narrow, solution.wide), solution.objective
     local = frame(table, "id")
     features = pd.get_dummies(local.drop(columns="label")).astype(float)
 
