@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system and root spelled out, so that it means the same outside Spark's readers."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, folder = _locate(spark, path)
