@@ -6,13 +6,19 @@ that their results also measure them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedworth.llm.columns import in_fold
 from deedworth.llm.decontamination import Decontaminator
 from deedworth.llm.jaccard_join import JaccardJoin
 from deedworth.llm.language import LanguageFilters
+from deedworth.llm.packing import PackedCorpus, load_encoding
 from deedworth.llm.pieces import PieceTokenizer
 from deedworth.llm.quality import QualityClassifier
+from deedworth.llm.suffix_tree import SuffixTreeModel
+from deedworth.llm.toxicity import ToxicityScorer
+from deedworth.llm.warc import WarcArchive
+from deedworth.sources.outputs import Output
 from deedworth.sources.tables import read_table
 
 
@@ -28,6 +34,33 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.transform(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as packed token matrices to ``packed``, and read every sequence back."""
+    with (Output.at(spark, output_dir) / "packed").new_version() as folder:
+        corpus = PackedCorpus.write(read_table(spark, data_dir, "documents"), folder, load_encoding())
+    return corpus.sequences()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two thirds of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    scorer = ToxicityScorer.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return scorer.transform(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC files to ``archive``, and describe every record as it is read back through the index."""
+    with (Output.at(spark, output_dir) / "archive").new_version() as folder:
+        archive = WarcArchive.write(read_table(spark, data_dir, "pages"), folder)
+    return archive.read(archive.index()).select(
+        "page_id",
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
@@ -35,6 +68,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.transform(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log10 probability under a suffix tree that is grown on four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
+    model = SuffixTreeModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that contain a benchmark item, with the item and the share of it that they hold."""
     return Decontaminator().find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
