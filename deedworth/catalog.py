@@ -63,7 +63,6 @@ _JOBS = (
     reduction.pca_feature_contribution,
     reduction.pca_wide_vectors,
     reduction.projection_map_2d,
-    reduction.neighbor_embedding_2d,
     linear_models.ridge_training_report,
     linear_models.ridge_train_save_score,
     linear_models.ridge_coefficients,

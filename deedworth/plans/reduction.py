@@ -8,10 +8,8 @@ from deedworth.functions.cells import is_finite
 from deedworth.operators.associate import rank_by_score
 from deedworth.operators.clean import LABEL
 from deedworth.operators.components import COMPONENT_COUNT, Components
-from deedworth.operators.embedding import EmbeddingSettings, embed
 from deedworth.operators.features import evaluate_on_vectors
 from deedworth.operators.moments import vector_moments
-from deedworth.operators.neighbours import VECTOR
 from deedworth.operators.tables import stack_tables
 from deedworth.plans.inputs import TrainingSet, raw_deeds
 from deedworth.sources.local import local_table
@@ -19,9 +17,6 @@ from deedworth.sources.tables import read_table
 
 VECTOR_LENGTH = 64
 MAP_CELLS = 100
-MAP_SETTINGS = EmbeddingSettings()
-# With up to this many features, the scores are only a rotation and keep every distance between the deeds.
-EMBEDDED_COMPONENTS = 50
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +87,6 @@ def projection_map_2d(spark: SparkSession, data_dir: str, cells: int = MAP_CELLS
     return grid.agg(F.count("*").alias("deeds"), F.avg(LABEL).alias("mean_price"))
 
 
-def neighbor_embedding_2d(spark: SparkSession, data_dir: str, settings: EmbeddingSettings = MAP_SETTINGS) -> DataFrame:
-    """Place every prepared deed on a plane by t-SNE, so that deeds with similar unscaled features lie together.
-
-    Returns ``(row_id, x, y, label)``; the price has no part in the position.
-    """
-    training = TrainingSet.read(spark, data_dir).pinned()
-    scores = _components(training, EMBEDDED_COMPONENTS, standardise=False).scores()
-    vectors = training.rows.select(ROW_ID, LABEL, training.space.evaluate_all(scores).alias(VECTOR))
-    return embed(vectors, ROW_ID, settings).select(ROW_ID, "x", "y", LABEL)
-
-
 def _components(training: TrainingSet, count: int = COMPONENT_COUNT, standardise: bool = True) -> Components:
     """With the features in name order, a tie for a component's largest loading goes to the first name."""
     return Components.fit(training.moments(), sorted(training.space.names), count, standardise)
