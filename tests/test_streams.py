@@ -1,6 +1,5 @@
 """Streams give the same result however their input is cut into batches, and wherever they are stopped."""
 
-import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,7 +30,8 @@ def in_three_parts(table: pa.Table) -> list[pa.Table]:
 def run_with_a_crash(spark, job, source_dir: str, table: str, work: Path):
     """Feed a job one batch, then two more, and lose the commit of the last so that a third run repeats it."""
     data, output = work / "data", work / "output"
-    shutil.copytree(source_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    if table != "deeds_train":
+        awkward_tables.write_table(data, "deeds_train", pq.read_table(f"{source_dir}/deeds_train.parquet"))
     first, *later = in_three_parts(pq.read_table(f"{source_dir}/{table}.parquet"))
     awkward_tables.write_table(data, table, first)
     job(spark, str(data), str(output), files_per_batch=1)
