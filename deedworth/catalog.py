@@ -66,6 +66,7 @@ _JOBS = (
     linear_models.ridge_training_report,
     linear_models.ridge_train_save_score,
     linear_models.ridge_coefficients,
+    linear_models.preparation_price_drift,
     linear_models.least_squares_fit,
     linear_models.single_feature_baseline,
     linear_models.lasso_path,
@@ -80,6 +81,7 @@ _JOBS = (
     evaluation.approx_holdout_split,
     forests.holdout_evaluation,
     forests.forest_fit,
+    forests.forest_train_save_score,
     forests.compare_models,
     explanations.explain_holdout_forest,
     explanations.stored_forest_predict,
@@ -92,6 +94,7 @@ _JOBS = (
     closings.errors_against_closings,
     submitting.ridge_submission_from_csv,
     submitting.forest_submission,
+    submitting.best_model_submission,
     submitting.export_ordered_submissions,
     ingest.stream_csv_ingest,
     statistics.stream_missing_counts,

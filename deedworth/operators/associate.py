@@ -1,19 +1,17 @@
 """How strongly columns go together: correlations, fitted lines, and their counterparts for categories."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworth.functions.aggregates import correlation, varies
-from deedworth.functions.literals import array_literal
-from deedworth.operators.moments import Moments, pairwise_moments
+from deedworth.operators.moments import pairwise_moments
 from deedworth.operators.tables import stack_categories, with_row_for_each
 from deedworth.sources.local import local_table
 
-# Scores are rounded to this many decimals before they are ranked, so that summation order cannot break a tie.
 _RANKING_DECIMALS = 9
 
 
@@ -27,24 +25,9 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_table(df.sparkSession, rows, "column_a string, column_b string, pair_rows bigint, correlation double")
 
 
-def correlation_table(spark: SparkSession, moments: Moments) -> DataFrame:
-    """``(feature_a, feature_b, correlation)`` for each pair of different columns, the smaller name first."""
-    names = sorted(moments.names)
-    matrix = moments.select(names).correlations()
-    upper_rows = [(name, place + 1, matrix[place, place + 1 :]) for place, name in enumerate(names)]
-    cells = local_table(spark, upper_rows, "feature_a string, start int, cells array<double>").select(
-        "feature_a", "start", F.posexplode("cells").alias("offset", "cell")
-    )
-    feature_b = array_literal(names, "string")[F.col("start") + F.col("offset")]
-    return cells.select("feature_a", feature_b.alias("feature_b"), F.nanvl("cell", F.lit(None)).alias("correlation"))
-
-
-def rank_by_score(scores: Mapping[str, float]) -> list[str]:
-    """The names by descending score, NaN last, ties by name."""
-    rounded = {
-        name: -math.inf if math.isnan(score) else round(score, _RANKING_DECIMALS) for name, score in scores.items()
-    }
-    return sorted(scores, key=lambda name: (-rounded[name], name))
+def for_ranking(score: Column | str) -> Column:
+    """The score rounded, so that the order of summation cannot break a tie."""
+    return F.round(score, _RANKING_DECIMALS)
 
 
 def fit_lines(df: DataFrame, groups: Sequence[str], x: str, y: str) -> DataFrame:

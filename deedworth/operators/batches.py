@@ -28,7 +28,8 @@ def as_array(columns: Sequence[Column | str]) -> Column:
 
 def to_matrix(lists: pa.ListArray) -> np.ndarray:
     """Equally long lists as a matrix with one row per list. Nulls become NaN."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // len(lists))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -5,14 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from deedworth.operators.clean import LABEL
-from deedworth.operators.linear import RIDGE_ALPHA, Linear
+from deedworth.operators.linear import Linear
 from deedworth.operators.moments import Moments
 
 COMPONENT_COUNT = 10
 
 # Loadings this close in magnitude count as tied when a component's sign is chosen.
-_TIE = 1e-9
+LOADING_TIE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -42,40 +41,10 @@ class Components:
         variances, vectors = np.linalg.eigh(covariance)
         loadings = vectors.T[::-1][:count]
         magnitude = np.abs(loadings)
-        largest = (magnitude >= magnitude.max(axis=1, keepdims=True) - _TIE).argmax(axis=1, keepdims=True)
+        largest = (magnitude >= magnitude.max(axis=1, keepdims=True) - LOADING_TIE).argmax(axis=1, keepdims=True)
         loadings = loadings * np.sign(np.take_along_axis(loadings, largest, axis=1))
         return cls(chosen, scale, loadings, np.maximum(variances[::-1][:count], 0.0), float(covariance.trace()))
 
-    @property
-    def names(self) -> list[str]:
-        """``pc1``, ``pc2`` and so on."""
-        return [f"pc{number}" for number in range(1, len(self.loadings) + 1)]
-
-    @property
-    def shares(self) -> np.ndarray:
-        """Each component's share of the variance of all features, not just of the kept components."""
-        return self.variances / (self.total_variance or 1.0)
-
-    @property
-    def cumulative_shares(self) -> np.ndarray:
-        """The running total of :attr:`shares`."""
-        return np.minimum(self.shares.cumsum(), 1.0)
-
     def scores(self) -> list[Linear]:
         """Each component's unwhitened score as a function of the raw features, centring and scaling included."""
         return [Linear.through(self.features, loading / self.scale, 0.0) for loading in self.loadings]
-
-    def contributions(self) -> dict[str, float]:
-        """Each feature's part in the kept variance: the sum over the components of share times squared loading."""
-        return dict(zip(self.features.names, (self.shares @ self.loadings**2).tolist(), strict=True))
-
-    def ridge(self, moments: Moments, count: int | None = None, alpha: float = RIDGE_ALPHA) -> Linear:
-        """Ridge regression on the first ``count`` scores, as a function of the raw features.
-
-        ``moments`` must be those that the components were fitted on. There the scores are uncorrelated, so each
-        weight follows by itself.
-        """
-        joint = moments.select([*self.features.names, LABEL])
-        directions = self.loadings[:count] / self.scale
-        weights = directions @ joint.scatter[:-1, -1] / (self.variances[:count] * (joint.rows - 1) + alpha)
-        return Linear.through(self.features, weights @ directions, joint.mean[-1])

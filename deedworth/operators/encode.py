@@ -3,7 +3,7 @@
 A category is encoded by the mean of a numeric *feature*, never of the label, so no label leaks into the features.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -188,6 +188,12 @@ class Encoder:
         seen = {column: F.when(F.isnotnull(code), F.col(column)) for column, code in codes.items()}
         return self.codes.attach(encoded, codes, key).withColumns(seen).drop(*codes.values())
 
+    def match_by_name(self, encoded: DataFrame, other: "Encoder") -> DataFrame:
+        """Give rows from another encoder these features. A mean that they lack is its fitted mean; an indicator is 0."""
+        absent_means = {column: F.lit(self.means[column]) for column in self.sources if column in other.one_hot}
+        absent_levels = {column: F.lit(None).cast("string") for column in self.one_hot if column in other.sources}
+        return encoded.withColumns(absent_means | absent_levels)
+
     def to_long(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``(*keep, feature, feature_value)`` for every feature of every row, but for indicators that are 0.
 
@@ -205,9 +211,13 @@ class Encoder:
         indicators = levels.select(indicator_name(), F.lit("indicator"))
         return local_table(levels.sparkSession, dense, "feature string, kind string").union(indicators)
 
-    def space(self) -> FeatureSpace:
-        """The features as a matrix, for the models that need one."""
-        return FeatureSpace.collect(self.dense, self.one_hot, self.codes.table)
+    def space(self, names: Collection[str] | None = None) -> FeatureSpace:
+        """The named features as a matrix, or all of them. The caller knows that they are few."""
+        if names is None:
+            return FeatureSpace.collect(self.dense, self.one_hot, self.codes.table)
+        wanted = local_table(self.codes.table.sparkSession, [(name,) for name in names], "wanted string")
+        levels = self.codes.table.join(F.broadcast(wanted), indicator_name() == F.col("wanted"), "semi")
+        return FeatureSpace.collect([name for name in self.dense if name in names], self.one_hot, levels)
 
     def save(self, folder: str) -> None:
         """Write the encoder to an unused folder."""

@@ -1,6 +1,6 @@
 """The feature matrix of a prepared table, kept compact: numeric columns, and one level number per one-hot column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +12,11 @@ from deedworth.functions.literals import array_literal, quoted
 from deedworth.operators.batches import as_array, to_lists, to_matrix
 from deedworth.operators.clean import LABEL
 from deedworth.operators.linear import Linear
-from deedworth.operators.moments import Moments, gather_moments, split_moments
+from deedworth.operators.moments import Moments, gather_moments
 from deedworth.sources.local import local_table
 
-# A square matrix over this many features takes 128 MB, which a task can hold and a solver can handle.
-MAX_WIDTH = 4096
+# A square matrix over this many features takes 128 MB, which a task can hold and a direct solver can handle.
+MATRIX_WIDTH = 4096
 
 # Up to this many levels, searching a constant array is faster than a broadcast join.
 _SEARCHED_LEVELS = 32
@@ -27,6 +27,12 @@ def indicator_name(column: Column | str = "column_name", category: Column | str
     return F.concat(column, F.lit("_"), category)
 
 
+def evaluate_on_columns(function: Linear) -> Column:
+    """The value of a function of numeric columns."""
+    terms = [f"{weight!r}D * {quoted(name)}" for name, weight in function.weights.items()]
+    return F.expr(" + ".join([f"{function.intercept!r}D", *terms]))
+
+
 def evaluate_on_vectors(vector: Column, names: Sequence[str], functions: Sequence[Linear]) -> Column:
     """The values of several functions of an array's named elements, by one matrix product per batch of rows.
 
@@ -51,15 +57,9 @@ class FeatureSpace:
     levels: Mapping[str, tuple[str, ...]]
 
     @classmethod
-    def collect(cls, numeric: Sequence[str], level_counts: Mapping[str, int], levels: DataFrame) -> "FeatureSpace":
-        """Fetch the counted columns' levels from a ``(column_name, category)`` table, unless they are too many."""
-        width = len(numeric) + sum(level_counts.values())
-        if width > MAX_WIDTH:
-            raise ValueError(
-                f"This model takes up to {MAX_WIDTH} features, but the levels of {dict(level_counts)} make {width}. "
-                "Mean-encode or drop the widest column, or use ridge regression, which has no such limit."
-            )
-        found = {column: [] for column in level_counts}
+    def collect(cls, numeric: Sequence[str], columns: Iterable[str], levels: DataFrame) -> "FeatureSpace":
+        """Fetch some columns' levels from a ``(column_name, category)`` table. The caller knows that they are few."""
+        found = {column: [] for column in columns}
         wanted = levels.where(F.col("column_name").isin(list(found))).select("column_name", "category")
         for column, category in sorted(wanted.collect()):
             found[column].append(category)
@@ -89,13 +89,9 @@ class FeatureSpace:
             df = df.withColumn(column, F.coalesce(number, F.lit(0)).cast("int")).drop("_number", "_level")
         return df
 
-    def moments(self, df: DataFrame, labels: Sequence[str] = (LABEL,)) -> Moments:
-        """The moments of all features and ``labels``."""
-        return gather_moments(df, [*labels, *self.numeric], self.indicators)
-
-    def split_moments(self, df: DataFrame, flag: Column, labels: Sequence[str] = (LABEL,)) -> tuple[Moments, Moments]:
-        """The moments of the rows where ``flag`` is false, and of those where it is true."""
-        return split_moments(df, flag, [*labels, *self.numeric], self.indicators)
+    def moments(self, df: DataFrame, label: str = LABEL) -> Moments:
+        """The moments of all features and a label."""
+        return gather_moments(df, [label, *self.numeric], self.indicators)
 
     def vector(self) -> Column:
         """All features of a row as an array, in the order of :attr:`names`."""
@@ -106,45 +102,3 @@ class FeatureSpace:
             start = len(zeros) + 2 - F.col(column)
             parts.append(F.slice(array_literal([*zeros, 1.0, *zeros], "double"), start, len(levels)))
         return F.concat(*parts)
-
-    def evaluate(self, function: Linear) -> Column:
-        """A linear function of a row's features. A one-hot column costs one array access, however wide it is."""
-        terms = [f"{function.weights.get(name, 0.0)!r}D * {quoted(name)}" for name in self.numeric]
-        numeric_part = F.expr(" + ".join([f"{function.intercept!r}D", *terms]))
-        level_parts = (
-            array_literal(weights, "double")[F.col(column)] for column, weights in self._level_weights(function).items()
-        )
-        return sum(level_parts, numeric_part)
-
-    def evaluate_each(self, df: DataFrame, functions: Sequence[Linear], number: str, value: str) -> DataFrame:
-        """One row per input row and function, with the function's 0-based ``number`` and its ``value``.
-
-        The weights are data here, so the generated code is as short for twenty functions as for one.
-        """
-        fields = [f"w{place}" for place in range(len(self.numeric) + len(self.levels))]
-        types = ["double"] * len(self.numeric) + ["array<double>"] * len(self.levels)
-        entries = []
-        for function in functions:
-            weights = [
-                *(function.weights.get(name, 0.0) for name in self.numeric),
-                *self._level_weights(function).values(),
-            ]
-            entries.append({"intercept": function.intercept, **dict(zip(fields, weights, strict=True))})
-        layout = ", ".join(["intercept double", *(f"{field} {kind}" for field, kind in zip(fields, types))])
-        terms = [
-            f"_function.{field}[{quoted(name)}]" if name in self.levels else f"_function.{field} * {quoted(name)}"
-            for field, name in zip(fields, [*self.numeric, *self.levels], strict=True)
-        ]
-        paired = df.select("*", F.posexplode(array_literal(entries, f"struct<{layout}>")).alias(number, "_function"))
-        return paired.withColumn(value, F.expr(" + ".join(["_function.intercept", *terms]))).drop("_function")
-
-    def evaluate_all(self, functions: Sequence[Linear]) -> Column:
-        """The values of several functions of a row's features, as an array."""
-        return evaluate_on_vectors(self.vector(), self.names, functions)
-
-    def _level_weights(self, function: Linear) -> dict[str, list[float]]:
-        """For each one-hot column, the weights by level number."""
-        return {
-            column: [0.0, *(function.weights.get(name, 0.0) for name in names)]
-            for column, names in self.indicators.items()
-        }

@@ -1,24 +1,28 @@
 """Random forests, grown by MLlib."""
 
+import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from deedworth.functions.literals import array_literal
 from deedworth.operators.clean import LABEL
 from deedworth.operators.metrics import PREDICTION
+from deedworth.sources.files import read_json, write_json
 from deedworth.sources.scratch import scratch_path
 
 FEATURES = "features"
 
-# Every partition sends a histogram for every node, so there should be no more partitions than the rows call for.
-_PARTITION_ROWS = 1_000_000
-# From fewer rows MLlib may draw an empty sample, whose tree predicts 0; every tree then gets all rows instead.
-_LEAST_SAMPLED_ROWS = 20
+# Every partition sends a histogram for every node. So a small table gets a few, and a large one one per million rows.
+_FEW_PARTITIONS, _FEW_ROWS, _PARTITION_ROWS = 8, 1_000, 1_000_000
+# How MLlib prints a tree that is one leaf of value 0, as is every tree whose sample came out empty.
+_ZERO_LEAF = re.compile(r"\):\s+Predict: 0\.0\n")
 
 
 @dataclass(frozen=True)
@@ -35,62 +39,97 @@ class ForestSettings:
     seed: int = 0
 
 
+def sparse_vector(size: int, slots: Column, values: Column) -> Column:
+    """An MLlib vector from ascending slots and their values. JSON is the one way to build that type in SQL."""
+    fields = F.lit(0).alias("type"), F.lit(size).alias("size"), slots.alias("indices"), values.alias("values")
+    text = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(text, StructType([StructField("vector", VectorUDT())]))["vector"]
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest over the array column ``features``, whose elements ``names`` names."""
+    """A fitted forest over the vector column ``features``: ``size`` trees, in one or more MLlib models."""
 
-    model: RandomForestRegressionModel
-    names: Sequence[str]
+    models: Sequence[RandomForestRegressionModel]
+    size: int
 
     @classmethod
-    def fit(cls, df: DataFrame, key: str, names: Sequence[str], settings: ForestSettings) -> "Forest":
-        """Grow a forest that predicts ``label``.
+    def fit(cls, df: DataFrame, key: str, settings: ForestSettings) -> "Forest":
+        """Grow a forest that predicts ``label``. A tree whose sample comes out empty is replaced by another.
 
-        MLlib draws the bootstrap samples by position in a partition. The rows are placed and ordered by key, so that a
-        partition recomputed after the loss of an executor draws the same samples again.
+        MLlib draws the bootstrap samples by position in a partition. The partitions follow from the rows alone, placed
+        and ordered by key. So the seed fixes the forest on any cluster, and after the loss of an executor.
         """
         count = df.count()
         if not count:
             raise ValueError("There are no rows to fit a model on")
-        partitions = max(df.sparkSession.sparkContext.defaultParallelism, count // _PARTITION_ROWS)
+        partitions = max(min(math.ceil(count / _FEW_ROWS), _FEW_PARTITIONS), count // _PARTITION_ROWS)
         rows = df.select(key, LABEL, FEATURES).repartition(partitions, key).sortWithinPartitions(key)
-        regressor = RandomForestRegressor(
-            featuresCol="_vector",
-            labelCol=LABEL,
-            predictionCol="_forest",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            featureSubsetStrategy="all",
-            bootstrap=count >= _LEAST_SAMPLED_ROWS,
-            # Room for the histograms of a whole level, so that each level takes one pass over the rows.
-            maxMemoryInMB=1024,
-            cacheNodeIds=True,
-        )
-        return cls(regressor.fit(rows.withColumn("_vector", array_to_vector(FEATURES))), names)
+        models, missing = [], settings.trees
+        while missing:
+            regressor = RandomForestRegressor(
+                featuresCol=FEATURES,
+                labelCol=LABEL,
+                predictionCol=f"_forest_{len(models)}",
+                numTrees=missing,
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                seed=settings.seed + len(models) * partitions,
+                featureSubsetStrategy="all",
+                # Room for the histograms of a whole level, so that each level takes one pass over the rows.
+                maxMemoryInMB=1024,
+                cacheNodeIds=True,
+            )
+            models.append(model := regressor.fit(rows))
+            suspect = _ZERO_LEAF.search(model.toDebugString)
+            missing = _nodes(df.sparkSession, model).where("cover = 0").count() if suspect else 0
+        return cls(models, settings.trees)
 
     def predict(self, df: DataFrame, name: str = PREDICTION) -> DataFrame:
-        """Add the mean of the trees' predictions for every row."""
-        predicted = self.model.transform(df.withColumn("_vector", array_to_vector(FEATURES)))
-        return predicted.drop("_vector").withColumnRenamed("_forest", name)
-
-    def trees(self, spark: SparkSession) -> DataFrame:
-        """The forest as a table of trees, in the layout that :mod:`deedworth.operators.trees` describes."""
-        folder = scratch_path(spark, "forest")
-        self.model.write().save(folder)
-        # MLlib numbers a tree's nodes from 0, gives a leaf the children -1, and lists a node's row weight first.
-        saved = spark.read.parquet(f"{folder}/data").select(
-            F.col("treeID").cast("bigint").alias("tree_id"), "nodeData.*"
+        """Add the mean of the trees' predictions for every row. A replaced tree adds 0 to its model's sum."""
+        predicted = reduce(lambda rows, model: model.transform(rows), self.models, df)
+        parts = {model.getPredictionCol(): model.getNumTrees / self.size for model in self.models}
+        return predicted.withColumn(name, sum(F.col(part) * share for part, share in parts.items())).drop(*parts)
+
+    def trees(self, names: DataFrame) -> DataFrame:
+        """The forest as a table of trees, in the layout that :mod:`deedworth.operators.trees` describes.
+
+        ``names`` has the ``feature`` in each ``slot`` of the vectors.
+        """
+        saved = (
+            _nodes(names.sparkSession, model).withColumn("tree_id", F.col("tree_id") + number * self.size)
+            for number, model in enumerate(self.models)
         )
+        nodes = reduce(DataFrame.union, saved).where("cover > 0").join(names, "slot", "left")
         is_split = F.col("leftChild") >= 0
         node = F.struct(
-            F.when(is_split, F.get(array_literal(self.names, "string"), F.col("split.featureIndex"))).alias("feature"),
+            "feature",
             F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
             F.when(is_split, F.col("leftChild")).alias("left_child"),
             F.when(is_split, F.col("rightChild")).alias("right_child"),
             F.col("prediction").alias("node_value"),
-            F.get("impurityStats", 0).cast("bigint").alias("cover"),
+            "cover",
         )
         in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
-        return saved.groupBy("tree_id").agg(in_order["node"].alias("nodes"))
+        return nodes.groupBy("tree_id").agg(in_order["node"].alias("nodes"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the forest to an unused folder."""
+        for number, model in enumerate(self.models):
+            model.write().save(f"{folder}/{number}")
+        write_json(spark, f"{folder}/forest.json", {"models": len(self.models), "size": self.size})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Forest":
+        """Read a saved forest."""
+        saved = read_json(spark, f"{folder}/forest.json")
+        models = [RandomForestRegressionModel.load(f"{folder}/{number}") for number in range(saved["models"])]
+        return cls(models, saved["size"])
+
+
+def _nodes(spark: SparkSession, model: RandomForestRegressionModel) -> DataFrame:
+    """MLlib numbers a tree's nodes from 0, gives a leaf the slot and children -1, and lists a node's weight first."""
+    folder = scratch_path(spark, "forest")
+    model.write().save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").cast("bigint").alias("tree_id"), "nodeData.*")
+    return saved.withColumns({"slot": F.col("split.featureIndex"), "cover": F.get("impurityStats", 0).cast("bigint")})

@@ -61,18 +61,14 @@ def ridge(
 ) -> Linear:
     """Minimise the sum of squared errors plus ``alpha`` times the sum of squared weights.
 
-    With ``standardise``, the weights that are penalised are those of the standardised features.
+    With ``standardise``, the weights that are penalised are those of the standardised features. An ``alpha`` of 0
+    gives least squares, in which collinear features share their weight and a constant one gets 0.
     """
     problem = _Standardised.of(moments, features, label)
     penalty = alpha / moments.rows / (np.ones(len(features)) if standardise else problem.features.scale**2)
     return problem.model(_solve_symmetric(problem.gram + np.diag(penalty), problem.target))
 
 
-def least_squares(moments: Moments, features: Sequence[str], label: str = LABEL) -> Linear:
-    """Minimise the sum of squared errors. Collinear features share their weight, and a constant one gets 0."""
-    return ridge(moments, features, 0.0, label)
-
-
 def _solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a positive semi-definite system, leaving out the directions that only rounding keeps from being null."""
     solution = np.zeros(len(target))

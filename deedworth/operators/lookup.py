@@ -5,12 +5,12 @@ by a shuffle in which frequent keys are salted, so that no task receives more th
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from deedworth.operators.partitions import shuffle_partitions
 from deedworth.sources.files import read_json, write_json
@@ -34,11 +34,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _variable_bytes(df: DataFrame) -> Column:
+    """The space that a row's texts and arrays of numbers take."""
+    sizes = [F.octet_length(f.name) for f in df.schema.fields if isinstance(f.dataType, StringType | BinaryType)]
+    sizes += [_FIELD_BYTES * F.array_size(f.name) for f in df.schema.fields if isinstance(f.dataType, ArrayType)]
+    return sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(0))
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """The space that a row of a flat table takes in a broadcast."""
-    variable = [field.name for field in df.schema.fields if isinstance(field.dataType, StringType | BinaryType)]
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in variable), fixed)
+    return _variable_bytes(df) + _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)
 
 
 @dataclass(frozen=True)
@@ -59,12 +64,6 @@ class Lookup:
         """A lookup over a table that should be computed only once, such as an aggregate."""
         return cls.measure(checkpoint(table), key)
 
-    @classmethod
-    def of_rows(cls, spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> "Lookup":
-        """A lookup over rows at hand, keyed by their first column."""
-        fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)
-        return cls(local_table(spark, rows, schema), schema.names[0], sum(fixed + len(ascii(row)) for row in rows))
-
     def attach(self, df: DataFrame, spread_by: str, key_source: DataFrame | None = None) -> DataFrame:
         """Add the lookup's columns to each row of ``df``; they are null for a null or unknown key.
 
@@ -127,15 +126,15 @@ class CategoryLookup:
     size_bytes: Mapping[str, int]
 
     @staticmethod
-    def size_of(categories: int, name_bytes: int) -> int:
+    def size_of(categories: int, variable_bytes: int) -> int:
         """The space that a column's entries take in a broadcast."""
-        return categories * (_ROW_OVERHEAD_BYTES + 2 * _FIELD_BYTES) + name_bytes
+        return categories * (_ROW_OVERHEAD_BYTES + 2 * _FIELD_BYTES) + variable_bytes
 
     @classmethod
     def measure(cls, table: DataFrame) -> "CategoryLookup":
         """A lookup over a table that is cheap to read again."""
-        counted = table.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("category"))).collect()
-        return cls(table, {column: cls.size_of(categories, name_bytes) for column, categories, name_bytes in counted})
+        counted = table.groupBy("column_name").agg(F.count("*"), F.sum(_variable_bytes(table.drop("column_name"))))
+        return cls(table, {column: cls.size_of(*sizes) for column, *sizes in counted.collect()})
 
     def union(self, other: "CategoryLookup") -> "CategoryLookup":
         """One lookup for the columns of two that have none in common."""

@@ -85,18 +85,10 @@ def gather_moments(
 
     ``indicators`` maps a column of level numbers (from 1; 0 for no level) to the names of its levels.
     """
-    return split_moments(df, F.lit(False), numeric, indicators)[0]
-
-
-def split_moments(
-    df: DataFrame, flag: Column, numeric: Sequence[str], indicators: Mapping[str, Sequence[str]] | None = None
-) -> tuple[Moments, Moments]:
-    """As :func:`gather_moments`, for the rows where ``flag`` is false and for those where it is true, in one pass."""
     indicators = indicators or {}
     names = (*numeric, *(name for levels in indicators.values() for name in levels))
-    kernel = partial(_moments_by_flag, [len(levels) for levels in indicators.values()])
-    unflagged, flagged = _aggregate(df, as_array([flag.cast("int"), *indicators, *numeric]), kernel, [names, names])
-    return unflagged, flagged
+    kernel = partial(_moments_with_levels, [len(levels) for levels in indicators.values()])
+    return _aggregate(df, as_array([*indicators, *numeric]), kernel, [names])[0]
 
 
 def vector_moments(df: DataFrame, vector: Column, names: Sequence[str]) -> Moments:
@@ -158,11 +150,9 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
             yield group.as_py(), Moments((), rows.as_py(), mean.values.to_numpy(), matrix)
 
 
-def _moments_by_flag(widths: Sequence[int], chunk: np.ndarray) -> Iterator[tuple[int, Moments]]:
-    for flag in (0, 1):
-        levels, values = np.split(chunk[1:].compress(chunk[0] == flag, axis=1), [len(widths)])
-        if values.size:
-            yield flag, _chunk_moments(values, levels.astype(np.int64), widths)
+def _moments_with_levels(widths: Sequence[int], chunk: np.ndarray) -> Iterator[tuple[int, Moments]]:
+    levels, values = np.split(chunk, [len(widths)])
+    yield 0, _chunk_moments(values, levels.astype(np.int64), widths)
 
 
 def _moments_by_pair(values: np.ndarray) -> Iterator[tuple[int, Moments]]:

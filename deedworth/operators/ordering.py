@@ -81,4 +81,5 @@ def _before_and_total(weight: str, partition: Sequence[str], order: str) -> tupl
 
 def rank_features(report: DataFrame, score: Column) -> DataFrame:
     """Give a report of one row per feature a ``place``: from 1 by descending score, nulls last, ties by name."""
-    return report.withColumn("place", F.row_number().over(Window.orderBy(score.desc_nulls_last(), "feature")))
+    ranked = number_rows(checkpoint(report), [score.desc_nulls_last(), "feature"], "place")
+    return ranked.withColumn("place", (F.col("place") + 1).cast("int"))

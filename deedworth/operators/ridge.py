@@ -3,20 +3,26 @@
 The weights of the indicators are a table, so neither fitting nor scoring needs them in one place.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deedworth.operators.clean import LABEL
+from deedworth.operators.design import DenseDesign, SparseDesign
 from deedworth.operators.encode import Encoder
-from deedworth.operators.features import MAX_WIDTH, FeatureSpace, indicator_name
-from deedworth.operators.linear import RIDGE_ALPHA, Linear, ridge
+from deedworth.operators.features import MATRIX_WIDTH, FeatureSpace, evaluate_on_columns, indicator_name
+from deedworth.operators.linear import INTERCEPT, RIDGE_ALPHA, Linear
+from deedworth.operators.linear_map import LinearMap
 from deedworth.operators.lookup import CategoryLookup
 from deedworth.operators.metrics import PREDICTION
-from deedworth.operators.wide_ridge import solve_wide_ridge
+from deedworth.operators.sparse_moments import SparseMoments
+from deedworth.operators.tables import stack_categories
+from deedworth.operators.wide_ridge import solve_with_wide_column
 from deedworth.sources.files import read_json, write_json
 from deedworth.sources.local import local_table
+from deedworth.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -27,33 +33,58 @@ class RidgeModel:
     level_weights: CategoryLookup
 
     @classmethod
-    def fit(cls, prepared: DataFrame, key: str, encoder: Encoder, alpha: float = RIDGE_ALPHA) -> "RidgeModel":
-        """Fit on all features that ``encoder`` produces, unscaled: in one pass if they fit into one matrix."""
-        if encoder.width > MAX_WIDTH:
-            solution = solve_wide_ridge(prepared, key, encoder.dense, list(encoder.one_hot), alpha)
-            return cls.of(prepared.sparkSession, solution.space, solution.narrow, solution.wide)
-        space = encoder.space()
-        return cls.of(prepared.sparkSession, space, ridge(space.moments(space.index(prepared)), space.names, alpha))
+    def fit(cls, prepared: DataFrame, encoder: Encoder, alpha: float = RIDGE_ALPHA) -> "RidgeModel":
+        """Fit on all features that ``encoder`` produces, unscaled."""
+        return cls._solve(prepared, encoder.dense, encoder.one_hot, encoder.codes.table, alpha, MATRIX_WIDTH)[0]
 
     @classmethod
-    def of(
-        cls, spark: SparkSession, space: FeatureSpace, function: Linear, wide: Sequence[CategoryLookup] = ()
-    ) -> "RidgeModel":
-        """The model that computes a linear function of ``space``, plus the weights of any ``wide`` columns."""
-        entries, sizes = [], {}
-        for column, levels in space.levels.items():
-            entries += [
-                (column, level, function.weights[name]) for level, name in zip(levels, space.indicators[column])
-            ]
-            sizes[column] = CategoryLookup.size_of(len(levels), sum(len(level.encode()) for level in levels))
-        table = local_table(spark, entries, "column_name string, category string, value double")
-        numeric = Linear({name: function.weights[name] for name in space.numeric}, function.intercept)
-        return cls(numeric, reduce(CategoryLookup.union, wide, CategoryLookup(table, sizes)))
+    def fit_one_hot(
+        cls,
+        df: DataFrame,
+        key: str,
+        numeric: Sequence[str],
+        categoricals: Sequence[str],
+        alpha: float = RIDGE_ALPHA,
+        matrix_width: int = MATRIX_WIDTH,
+    ) -> tuple["RidgeModel", float]:
+        """Fit on numeric columns without nulls and an indicator for every category. Also gives the objective."""
+        levels = checkpoint(stack_categories(df, categoricals).dropna().distinct())
+        sizes = dict(levels.groupBy("column_name").count().collect())
+        model, objective = cls._solve(df, numeric, sizes, levels, alpha, matrix_width)
+        return model, model.objective(df, key, alpha) if objective is None else objective
+
+    @classmethod
+    def _solve(
+        cls, df: DataFrame, numeric: Sequence[str], sizes: Mapping[str, int], levels: DataFrame, alpha: float, width: int
+    ) -> tuple["RidgeModel", float | None]:
+        """Take the cheapest way that the columns' sizes allow. All three reach the same weights."""
+        narrow, wide = [], []
+        for column in sorted(sizes, key=lambda name: (sizes[name], name)):
+            fits = len(numeric) + sum(sizes[name] for name in narrow) + sizes[column] <= width
+            (narrow if fits else wide).append(column)
+        if len(wide) > 1:
+            return cls._of(SparseDesign(SparseMoments.gather(df, numeric, list(sizes))).ridge([alpha])), None
+        spark, space = df.sparkSession, FeatureSpace.collect(numeric, narrow, levels)
+        if not wide:
+            return cls._of(DenseDesign(spark, space, space.moments(space.index(df))).ridge([alpha])), None
+        function, wide_weights, objective = solve_with_wide_column(df, space, wide[0], alpha)
+        model = cls._of(LinearMap.of(spark, space, [function]))
+        return cls(model.numeric, model.level_weights.union(wide_weights)), objective
+
+    @classmethod
+    def _of(cls, fitted: LinearMap) -> "RidgeModel":
+        table = fitted.levels.table.withColumn("value", F.col("value")[0])
+        return cls(fitted.numeric[0], replace(fitted.levels, table=table))
 
     def predict(self, prepared: DataFrame, key: str, name: str = PREDICTION) -> DataFrame:
         """Add the prediction for every row. A null or unseen category adds nothing."""
-        numeric_part = FeatureSpace(tuple(self.numeric.weights), {}).evaluate(self.numeric)
-        return self.level_weights.add_to(prepared.withColumn(name, numeric_part), name, key)
+        return self.level_weights.add_to(prepared.withColumn(name, evaluate_on_columns(self.numeric)), name, key)
+
+    def objective(self, prepared: DataFrame, key: str, alpha: float = RIDGE_ALPHA) -> float:
+        """The sum of the squared errors plus ``alpha`` times the sum of the squared weights."""
+        errors = self.predict(prepared, key).select(F.pow(F.col(PREDICTION) - F.col(LABEL), 2).alias("term"))
+        penalties = self.weights().where(F.col("feature") != INTERCEPT).select(alpha * F.pow("weight", 2))
+        return errors.union(penalties).agg(F.sum("term")).first()[0]
 
     def weights(self) -> DataFrame:
         """``(feature, weight)`` for every feature and for the intercept."""

@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 from deedworth.functions.literals import quoted
+from deedworth.operators.partitions import shuffle_partitions
 from deedworth.sources.local import local_table
 
 # Stacked cells keep their value in one of three columns, so that no integer or text is changed by a cast.
@@ -85,6 +87,24 @@ def with_row_for_each(report: DataFrame, key: str, names: Sequence[str], counts:
     return expected.join(F.broadcast(report), key, "left").fillna(0, list(counts))
 
 
+def pair_in_blocks(left: DataFrame, right: DataFrame, block_rows: int = 1024) -> DataFrame:
+    """Each row of ``left`` with each row of ``right``, for reports that are a full grid by definition.
+
+    Both tables are cut into blocks, and a task expands one pair of blocks at a time. So neither is broadcast.
+    """
+    tables = {"_left": left, "_right": right}
+    counts = {side: table.count() // block_rows + 1 for side, table in tables.items()}
+
+    def blocks(side: str, other: str) -> DataFrame:
+        number = F.pmod(F.xxhash64(*tables[side].columns), F.lit(counts[side])).alias(side)
+        grouped = tables[side].groupBy(number).agg(F.collect_list(F.struct("*")).alias(f"{side}_rows"))
+        return grouped.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1).cast("bigint"))))
+
+    sides = (blocks(*names).repartition(shuffle_partitions(left.sparkSession), *tables) for names in permutations(tables))
+    paired = next(sides).join(next(sides).hint("merge"), list(tables))
+    return paired.select(F.inline("_left_rows"), "_right_rows").select(*left.columns, F.inline("_right_rows"))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the row that sorts last by ``order``. As an aggregate, it thins a hot key out before the shuffle."""
     others = [name for name in df.columns if name not in keys]

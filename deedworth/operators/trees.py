@@ -25,7 +25,8 @@ from deedworth.operators.metrics import PREDICTION
 from deedworth.sources.scratch import checkpoint
 
 _NODE_BYTES = 48
-_CHUNK_ROWS = 20_000
+# A task works on this many feature values at a time.
+_CHUNK_VALUES = 400_000
 _LEAVES_PER_STEP = 32
 # Up to this many features on a path, a leaf's Shapley values are tabulated for every way a row can agree with it.
 _TABULATED_FEATURES = 12
@@ -96,7 +97,7 @@ def _fold_trees(
     for part in range(parts):
         members = trees.where(F.pmod(F.xxhash64("tree_id"), F.lit(parts)) == part)
         shared = spark.sparkContext.broadcast(_fetch_trees(members, names))
-        rows = rows.mapInArrow(partial(_apply_trees, shared, update), schema)
+        rows = rows.mapInArrow(partial(_apply_trees, shared, update, max(_CHUNK_VALUES // len(names), 256)), schema)
         if part < parts - 1:
             rows = checkpoint(rows)
             shared.unpersist()
@@ -116,8 +117,10 @@ def _fetch_trees(trees: DataFrame, names: Sequence[str]) -> list[list[np.ndarray
     return fetched
 
 
-def _apply_trees(trees: Broadcast, update: Update, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, _CHUNK_ROWS):
+def _apply_trees(
+    trees: Broadcast, update: Update, chunk_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, chunk_rows):
         values, state = to_matrix(chunk[FEATURES]).T.copy(), to_matrix(chunk["_state"]).T.copy()
         for fields in trees.value:
             update(Tree(*fields), values, state)

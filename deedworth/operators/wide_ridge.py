@@ -1,13 +1,10 @@
-"""Solving ridge regression with more indicators than one matrix can hold.
+"""Ridge regression in one step where a single column has more indicators than a matrix can hold.
 
-The narrow columns, as many as fit into a matrix, are solved for directly. A wide column is eliminated from those
-equations: its indicators never share a row, so each of its weights follows from sums over that category's rows alone
-(a Schur complement). With one wide column a single such step is exact. Several take turns, each against the others'
-current weights, until the objective settles.
+The narrow columns are solved for directly, and the wide column is eliminated from those equations: its indicators
+never share a row, so each of its weights follows from sums over that category's rows alone (a Schur complement).
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,107 +15,30 @@ from pyspark.sql import functions as F
 from deedworth.functions.literals import array_literal
 from deedworth.operators.batches import as_array, to_matrix
 from deedworth.operators.clean import LABEL
-from deedworth.operators.features import MAX_WIDTH, FeatureSpace
+from deedworth.operators.features import FeatureSpace
 from deedworth.operators.impute import fit_means
-from deedworth.operators.linear import RIDGE_ALPHA, Linear
+from deedworth.operators.linear import Linear
 from deedworth.operators.lookup import CategoryLookup
 from deedworth.operators.partitions import summary_tasks
-from deedworth.operators.tables import stack_categories
-from deedworth.sources.scratch import checkpoint, scratch_table
+from deedworth.sources.scratch import checkpoint
 
-# With several wide columns, fitting stops once the objective is expected to fall by less than this share.
-_TOLERANCE = 1e-6
-_MAX_SWEEPS = 500
 _PRODUCTS_PER_STEP = 2**22
 
 
-@dataclass(frozen=True)
-class WideSolution:
-    """A function of the narrow features in ``space``, a table of weights per wide column, and their objective."""
-
-    space: FeatureSpace
-    narrow: Linear
-    wide: Sequence[CategoryLookup]
-    objective: float
-
-
-@dataclass(frozen=True)
-class _Step:
-    """The best weights of the narrow features and of one wide column, and their objective without the other columns."""
-
-    narrow: Linear
-    objective: float
-    levels: CategoryLookup | None = None
-    level_squares: float = 0.0
-
-
-def solve_wide_ridge(
-    df: DataFrame,
-    key: str,
-    numeric: Sequence[str],
-    categoricals: Sequence[str],
-    alpha: float = RIDGE_ALPHA,
-    max_width: int = MAX_WIDTH,
-) -> WideSolution:
-    """Fit ``label`` on numeric columns without nulls and on an indicator for every category."""
-    space, wide = _split_by_width(df, numeric, categoricals, max_width)
-    indexed = checkpoint(space.index(df.select(key, LABEL, *numeric, *space.levels, *wide)))
-    means = fit_means(indexed, [LABEL, *numeric])
-    if means[LABEL] is None:
-        raise ValueError("There are no rows to fit a model on")
-    centred = indexed.withColumns({name: F.col(name) - mean for name, mean in means.items()})
-    steps = _take_turns(centred, key, space, wide, alpha) if wide else [_solve_step(centred, space, None, alpha)]
-
-    weights = steps[-1].narrow.weights
-    intercept = steps[-1].narrow.intercept + means[LABEL] - sum(weights[name] * means[name] for name in numeric)
-    tables = [step.levels for step in steps if step.levels]
-    return WideSolution(space, Linear(weights, intercept), tables, _objective(steps, alpha))
-
-
-def _split_by_width(
-    df: DataFrame, numeric: Sequence[str], categoricals: Sequence[str], max_width: int
-) -> tuple[FeatureSpace, list[str]]:
-    """The feature space of the columns with the fewest categories, and the names of those that do not fit into it."""
-    levels = checkpoint(stack_categories(df, categoricals).dropna().distinct())
-    narrow, wide = {}, []
-    for size, column in sorted(levels.groupBy("column_name").count().select("count", "column_name").collect()):
-        if len(numeric) + sum(narrow.values()) + size <= max_width:
-            narrow[column] = size
-        else:
-            wide.append(column)
-    return FeatureSpace.collect(numeric, narrow, levels), wide
-
-
-def _take_turns(rows: DataFrame, key: str, space: FeatureSpace, wide: Sequence[str], alpha: float) -> list[_Step]:
-    """Each wide column's latest step, in the order in which they were taken."""
-    steps: dict[str, _Step] = {}
-    objectives = []
-    for _ in range(_MAX_SWEEPS):
-        for column in wide:
-            steps.pop(column, None)
-            residuals = rows
-            for other in steps.values():
-                residuals = other.levels.add_to(residuals, LABEL, key, factor=-1.0)
-            steps[column] = _solve_step(residuals, space, column, alpha)
-        objectives.append(_objective(list(steps.values()), alpha))
-        if len(wide) == 1 or _has_settled(objectives):
-            return list(steps.values())
-    raise ArithmeticError(f"Ridge regression on {', '.join(wide)} did not converge")
-
-
-def _objective(steps: Sequence[_Step], alpha: float) -> float:
-    return steps[-1].objective + alpha * sum(step.level_squares for step in steps[:-1])
-
-
-def _has_settled(objectives: Sequence[float]) -> bool:
-    """The gains per sweep shrink geometrically, so the last two tell how much is left to gain."""
-    if len(objectives) < 3:
-        return False
-    earlier_gain, gain = objectives[-3] - objectives[-2], objectives[-2] - objectives[-1]
-    return gain <= 0 or gain * earlier_gain <= _TOLERANCE * objectives[-1] * (earlier_gain - gain)
-
-
-def _solve_step(rows: DataFrame, space: FeatureSpace, wide: str | None, alpha: float) -> _Step:
+def solve_with_wide_column(
+    df: DataFrame, space: FeatureSpace, wide: str, alpha: float
+) -> tuple[Linear, CategoryLookup, float]:
+    """The function of the narrow features in ``space``, the weights of the wide column, and their objective."""
+    means = fit_means(df, [LABEL, *space.numeric])
+    centred = space.index(df).withColumns({name: F.col(name) - mean for name, mean in means.items()})
+    narrow, levels, objective = _solve_centred(centred, space, wide, alpha)
+    shift = means[LABEL] - sum(narrow.weights[name] * means[name] for name in space.numeric)
+    return Linear(narrow.weights, narrow.intercept + shift), levels, objective
+
+
+def _solve_centred(
+    rows: DataFrame, space: FeatureSpace, wide: str, alpha: float
+) -> tuple[Linear, CategoryLookup, float]:
     """Solve for the narrow features and one wide column together.
 
     A row is a vector of the label, a constant 1 and the numeric features, followed by the narrow indicators. Of those,
@@ -134,9 +54,8 @@ def _solve_step(rows: DataFrame, space: FeatureSpace, wide: str | None, alpha: f
     slots = F.array(*level_slots).cast("array<int>")
 
     vectors = rows.select(F.lit(1.0), as_array(dense), slots, array_literal([1] * len(level_slots), "bigint"))
-    if wide:
-        sums = checkpoint(_category_sums(rows, wide, dense, slots, alpha))
-        vectors = vectors.union(sums.select(-F.col("shrinkage"), "dense", "slots", "counts"))
+    sums = checkpoint(_category_sums(rows, wide, dense, slots, alpha))
+    vectors = vectors.union(sums.select(-F.col("shrinkage"), "dense", "slots", "counts"))
     products = _sum_outer_products(vectors.toDF("weight", "dense", "slots", "counts"), size + 1)[:size, :size]
 
     penalty = np.r_[0.0, np.full(size - 2, alpha)]
@@ -144,21 +63,17 @@ def _solve_step(rows: DataFrame, space: FeatureSpace, wide: str | None, alpha: f
     to_residual = np.r_[1.0, -solution]
     narrow = Linear(dict(zip(space.names, solution[1:].tolist(), strict=True)), float(solution[0]))
     objective = float(to_residual @ products @ to_residual + penalty @ solution**2)
-    if not wide:
-        return _Step(narrow, objective)
-    return _Step(narrow, objective, *_category_weights(sums, wide, to_residual.tolist(), len(dense)))
+    return narrow, _category_weights(sums, wide, to_residual.tolist(), len(dense)), objective
 
 
-def _category_weights(
-    sums: DataFrame, wide: str, to_residual: Sequence[float], dense_size: int
-) -> tuple[CategoryLookup, float]:
-    """Each category's weight is its rows' summed residual, shrunk. Also returns the sum of the squared weights."""
+def _category_weights(sums: DataFrame, wide: str, to_residual: Sequence[float], dense_size: int) -> CategoryLookup:
+    """Each category's weight is its rows' summed residual, shrunk."""
     factors = array_literal([*to_residual, 0.0], "double")
     dense_part = sum(F.col("dense")[place] * to_residual[place] for place in range(dense_size))
     level_parts = F.zip_with("slots", "counts", lambda slot, rows_in_slot: factors[slot] * rows_in_slot)
     weight = F.aggregate(level_parts, dense_part, lambda total, part: total + part) * F.col("shrinkage")
-    table = scratch_table(sums.select(F.lit(wide).alias("column_name"), "category", weight.alias("value")), "weights")
-    return CategoryLookup.measure(table), table.agg(F.sum(F.pow("value", 2))).first()[0]
+    table = sums.select(F.lit(wide).alias("column_name"), "category", weight.alias("value"))
+    return CategoryLookup.measure(checkpoint(table))
 
 
 def _category_sums(rows: DataFrame, wide: str, dense: Sequence[Column], slots: Column, alpha: float) -> DataFrame:

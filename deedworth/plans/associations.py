@@ -1,7 +1,5 @@
 """Association jobs: which columns go with each other, and which go with the price."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from deedworth.deeds import DESCRIPTORS, MEASURES, NUMBER_COLUMNS, PRICE
 from deedworth.operators import associate
 from deedworth.operators.clean import LABEL
 from deedworth.operators.ordering import rank_features
+from deedworth.operators.sparse_moments import SparseMoments
 from deedworth.operators.tables import stack_numbers, with_row_for_each
 from deedworth.plans.inputs import TrainingSet, labelled_deeds, typed_deeds, with_sale_day
 
@@ -26,9 +25,10 @@ def correlation_before_cleaning(spark: SparkSession, data_dir: str) -> DataFrame
 
 def correlation_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all prepared features, indicators included, and the price."""
-    moments = TrainingSet.read(spark, data_dir).moments()
-    names = tuple(PRICE if name == LABEL else name for name in moments.names)
-    return associate.correlation_table(spark, replace(moments, names=names))
+    training = TrainingSet.read(spark, data_dir).pinned()
+    moments = SparseMoments.gather(training.rows, training.encoder.dense, list(training.encoder.one_hot))
+    names = F.least("feature", F.lit(PRICE)), F.greatest("feature", F.lit(PRICE))
+    return moments.correlations().union(moments.label_correlations().select(*names, "correlation"))
 
 
 def select_by_correlation(spark: SparkSession, data_dir: str, threshold: float = WEAK_CORRELATION) -> DataFrame:

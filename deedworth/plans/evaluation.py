@@ -1,20 +1,21 @@
 """Evaluation jobs: holdout splits, and the errors of competing linear models and of outside valuers.
 
-The candidates of a job are all solved from one pass of moments, and all scored in one more pass.
+The candidates of a job are all solved from one summary of the deeds, and all scored in one more pass.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import PRICE_RANGE, ROW_ID
 from deedworth.functions.cells import clamp, unmarked_text
-from deedworth.operators.associate import rank_by_score
+from deedworth.operators.associate import for_ranking
 from deedworth.operators.clean import LABEL
-from deedworth.operators.components import Components
-from deedworth.operators.linear import Linear, ridge
+from deedworth.operators.design import design_of
+from deedworth.operators.linear import ridge
+from deedworth.operators.linear_map import LinearMap
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.metrics import PREDICTION, SCORES, regression_metrics, rmse_where
 from deedworth.operators.ordering import number_rows
@@ -22,6 +23,7 @@ from deedworth.operators.prepare import Preparation
 from deedworth.operators.split import HOLDOUT_SEED, exact_holdout, stable_holdout
 from deedworth.plans.inputs import DEED_RECIPE, TrainingSet, labelled_deeds, raw_deeds, usable_valuations
 from deedworth.plans.linear_models import fitted_ridge_prices
+from deedworth.session import concurrently
 from deedworth.sources.local import local_table
 from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import read_table
@@ -45,14 +47,15 @@ def ridge_penalty_sweep(spark: SparkSession, data_dir: str, alphas: Sequence[flo
     """Choose the ridge penalty by its error on the holdout."""
     training = TrainingSet.read(spark, data_dir).pinned()
     is_holdout = training.holdout()
-    fit, holdout = training.space.split_moments(training.rows, is_holdout)
-    models = {alpha: ridge(fit, training.space.names, alpha) for alpha in alphas}
-    scores = _score(training, models, fit_rmse=rmse_where(~is_holdout), holdout_rmse=rmse_where(is_holdout))
-    best = min(alphas, key=lambda alpha: (scores[alpha].holdout_rmse, alpha))
-    norms = {alpha: math.hypot(*model.weights.values()) for alpha, model in models.items()}
+    design = training.where(~is_holdout).design()
+    models, fit_rows = design.ridge(alphas), design.moments.rows
+    priced = models.apply(training.rows, ROW_ID, "prices")
+    scores = _score(priced, fit_rmse=rmse_where(~is_holdout), holdout_rmse=rmse_where(is_holdout))
+    lengths = (F.sqrt(F.sum(F.pow(F.col("weights")[place], 2))) for place in range(len(alphas)))
+    _, best = min((score.holdout_rmse, alpha) for alpha, score in zip(alphas, scores, strict=True))
     rows = [
-        (alpha, fit.rows, holdout.rows, score.fit_rmse, score.holdout_rmse, norms[alpha], alpha == best)
-        for alpha, score in scores.items()
+        (alpha, fit_rows, training.encoder.rows - fit_rows, score.fit_rmse, score.holdout_rmse, norm, alpha == best)
+        for alpha, score, norm in zip(alphas, scores, models.weights().agg(*lengths).first(), strict=True)
     ]
     schema = """
         alpha double, fit_rows bigint, holdout_rows bigint,
@@ -64,29 +67,36 @@ def ridge_penalty_sweep(spark: SparkSession, data_dir: str, alphas: Sequence[flo
 def ridge_on_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the ridge model's training error falls as principal components are added."""
     training = TrainingSet.read(spark, data_dir).pinned()
-    moments = training.moments()
-    components = Components.fit(moments, training.space.names)
-    shares = dict(enumerate(components.cumulative_shares, start=1))
-    scores = _score(training, {count: components.ridge(moments, count) for count in shares})
-    rows = [(count, shares[count], score.rmse, score.mae) for count, score in scores.items()]
+    projection = training.design().components()
+    shares = dict(enumerate(projection.cumulative_shares, start=1))
+    prices = F.array(*(projection.ridge("scores", count) for count in shares))
+    scores = _score(projection.scores.apply(training.rows, ROW_ID, "scores").withColumn("prices", prices))
+    rows = [(count, shares[count], score.rmse, score.mae) for count, score in zip(shares, scores, strict=True)]
     return local_table(spark, rows, "components int, cumulative_share double, rmse double, mae double")
 
 
 def feature_selection_curve(spark: SparkSession, data_dir: str, features: int = SELECTED_FEATURES) -> DataFrame:
     """Compare choosing features by price correlation and by component contribution, refitting as each is added."""
     training = TrainingSet.read(spark, data_dir).pinned()
-    moments, names = training.moments(), training.space.names
-    with_price = abs(moments.select([LABEL, *names]).correlations()[0, 1:])
+    design = training.design()
+
+    def leading(report: DataFrame, score: Column) -> list[str]:
+        ranked = report.orderBy(for_ranking(score).desc_nulls_last(), "feature")
+        return [row.feature for row in ranked.limit(features).collect()]
+
     rankings = {
-        "correlation": rank_by_score(dict(zip(names, with_price.tolist(), strict=True))),
-        "contribution": rank_by_score(Components.fit(moments, sorted(names)).contributions()),
+        "correlation": leading(design.label_correlations(), F.abs("correlation")),
+        "contribution": leading(design.components().contributions(), F.col("contribution")),
     }
+    space = training.encoder.space({name for order in rankings.values() for name in order})
+    moments = space.moments(space.index(training.rows))
     models = {
         (ranking, count, added): ridge(moments, order[:count])
         for ranking, order in rankings.items()
-        for count, added in enumerate(order[:features], start=1)
+        for count, added in enumerate(order, start=1)
     }
-    rows = [(*step, score.rmse, score.mae) for step, score in _score(training, models).items()]
+    scores = _score(LinearMap.of(spark, space, list(models.values())).apply(training.rows, ROW_ID, "prices"))
+    rows = [(*step, score.rmse, score.mae) for step, score in zip(models, scores, strict=True)]
     return local_table(spark, rows, "ranking string, feature_count int, added_feature string, rmse double, mae double")
 
 
@@ -94,25 +104,28 @@ def outlier_rule_comparison(spark: SparkSession, data_dir: str, bounds: tuple[fl
     """Test whether dropping or clamping extreme prices before fitting helps, always scoring against the real prices."""
     training = TrainingSet.read(spark, data_dir).pinned()
     is_inside = F.col(LABEL).between(*bounds)
-    rows = training.rows.withColumn("clipped_label", clamp(F.col(LABEL), *bounds))
-    outside, inside = training.space.split_moments(rows, is_inside, labels=[LABEL, "clipped_label"])
-    rules = {"keep": (outside + inside, LABEL), "filter": (inside, LABEL), "clip": (outside + inside, "clipped_label")}
-    models = {rule: ridge(fit, training.space.names, label=label) for rule, (fit, label) in rules.items() if fit.rows}
-    scores = _score(training, models, inside_rmse=rmse_where(is_inside))
-    report = [
-        (rule, fit.rows, *(scores[rule][name] if rule in scores else None for name in ("rmse", "mae", "inside_rmse")))
-        for rule, (fit, _) in rules.items()
-    ]
+    rules = {
+        "keep": training.rows,
+        "filter": training.rows.where(is_inside),
+        "clip": training.rows.withColumn(LABEL, clamp(F.col(LABEL), *bounds)),
+    }
+    designs = dict(zip(rules, concurrently(*(partial(design_of, rows, training.encoder) for rows in rules.values()))))
+    fitted, priced = [rule for rule, design in designs.items() if design.moments.rows], training.rows
+    for rule in fitted:
+        priced = designs[rule].ridge().apply(priced, ROW_ID, rule)
+    scores = _score(priced.withColumn("prices", F.concat(*fitted)), inside_rmse=rmse_where(is_inside)) if fitted else []
+    figures = {rule: (score.rmse, score.mae, score.inside_rmse) for rule, score in zip(fitted, scores, strict=True)}
+    report = [(rule, design.moments.rows, *figures.get(rule, [None] * 3)) for rule, design in designs.items()]
     return local_table(
         spark, report, "outlier_rule string, fit_rows bigint, rmse double, mae double, inside_rmse double"
     )
 
 
-def _score[Name](training: TrainingSet, models: Mapping[Name, Linear], **further_scores: Column) -> dict[Name, Row]:
-    """Each model's scores over all prepared deeds."""
-    priced = training.space.evaluate_each(training.rows, list(models.values()), "model", PREDICTION)
-    scores = regression_metrics(priced, ["model"], **further_scores).select("model", "rmse", "mae", *further_scores)
-    return dict(zip(models, sorted(scores.collect()), strict=True))
+def _score(priced: DataFrame, **further_scores: Column) -> list[Row]:
+    """The scores of each element of the array ``prices``, in order."""
+    stacked = priced.select(ROW_ID, LABEL, F.posexplode("prices").alias("model", PREDICTION))
+    scores = regression_metrics(stacked, ["model"], **further_scores)
+    return sorted(scores.select("model", "rmse", "mae", *further_scores).collect())
 
 
 def ridge_errors_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:

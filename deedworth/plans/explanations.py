@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from deedworth.deeds import NUMERIC_FEATURES, ROW_ID
 from deedworth.functions.aggregates import correlation
-from deedworth.operators.forest import FEATURES, Forest, ForestSettings
+from deedworth.operators.feature_forest import FeatureForest
+from deedworth.operators.forest import FEATURES, ForestSettings
 from deedworth.operators.impute import fill_numbers, fit_means
 from deedworth.operators.metrics import PREDICTION
 from deedworth.operators.ordering import rank_features
@@ -14,7 +15,6 @@ from deedworth.operators.profile import quantile_bands
 from deedworth.operators.trees import explain_with_trees, predict_with_trees
 from deedworth.plans.inputs import TrainingSet, raw_deeds, typed_deeds
 from deedworth.sources.outputs import Output
-from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import read_table
 
 EXPLAINED_FOREST = ForestSettings(trees=100)
@@ -59,10 +59,8 @@ def explain_test_predictions(
     """Grow a forest on all prepared deeds, and give every test deed its price and each feature's part in it."""
     deeds = on_all_cores(raw_deeds(spark, data_dir, "test"), ROW_ID)
     training = TrainingSet.read(spark, data_dir).pinned()
-    space = training.space
-    test = training.features_of(deeds).withColumn(FEATURES, space.vector())
-    forest = Forest.fit(training.rows.withColumn(FEATURES, space.vector()), ROW_ID, space.names, settings)
-    return explain_with_trees(test, ROW_ID, space.names, checkpoint(forest.trees(spark)))
+    forest = FeatureForest.fit(training.rows, ROW_ID, training.encoder, settings)
+    return forest.explain(training.preparation.transform(deeds), ROW_ID)
 
 
 def explain_holdout_forest(
@@ -73,11 +71,9 @@ def explain_holdout_forest(
     Writes each held-out deed's feature values and attributions as the table ``attributions``.
     """
     training = TrainingSet.read(spark, data_dir).pinned()
-    space, is_holdout = training.space, training.holdout(EXPLAINED_HOLDOUT_SEED)
-    rows = training.rows.withColumn(FEATURES, space.vector())
-    forest = Forest.fit(rows.where(~is_holdout), ROW_ID, space.names, settings)
-    holdout = on_all_cores(rows.where(is_holdout), ROW_ID)
-    explained = explain_with_trees(holdout, ROW_ID, space.names, checkpoint(forest.trees(spark)))
+    is_holdout = training.holdout(EXPLAINED_HOLDOUT_SEED)
+    forest = FeatureForest.fit(training.rows.where(~is_holdout), ROW_ID, training.encoder, settings)
+    explained = forest.explain(on_all_cores(training.rows.where(is_holdout), ROW_ID), ROW_ID)
     written = (Output.at(spark, output_dir) / "attributions").write(explained)
     base_value, mean_prediction = written.agg(F.max("base_value"), F.avg(PREDICTION)).first()
     return _summarise(written).select(

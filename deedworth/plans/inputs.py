@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from deedworth.deeds import LAYOUTS, MODE_FILLED, NUMBER_TEXT, PRICE, ROW_ID, UNUSED
 from deedworth.functions.cells import is_finite, to_day
 from deedworth.operators.clean import mark_missing, split_label
-from deedworth.operators.features import FeatureSpace
-from deedworth.operators.moments import Moments
+from deedworth.operators.design import Design, design_of
+from deedworth.operators.encode import Encoder
 from deedworth.operators.prepare import Preparation, Recipe
 from deedworth.operators.split import HOLDOUT_SEED, exact_holdout
 from deedworth.operators.tables import latest_per_key, require_columns
@@ -108,36 +108,39 @@ def prepare_separately(train: DataFrame, test: DataFrame) -> list[Preparation]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The prepared, labelled deeds as a feature matrix, and the means to put other deeds into the same form."""
+    """A fitted preparation, and the labelled deeds as it prepares them."""
 
     preparation: Preparation
-    space: FeatureSpace
     rows: DataFrame
 
     @classmethod
     def of(cls, train: DataFrame) -> "TrainingSet":
         """Fit the preparation on raw training deeds."""
         preparation = Preparation.fit(train, DEED_RECIPE)
-        space = preparation.encoder.space()
-        return cls(preparation, space, space.index(preparation.labelled(train)))
+        return cls(preparation, preparation.labelled(train))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "TrainingSet":
         """Fit the preparation on the training table."""
         return cls.of(raw_deeds(spark, data_dir))
 
+    @property
+    def encoder(self) -> Encoder:
+        """Says which features the rows have."""
+        return self.preparation.encoder
+
     def pinned(self) -> "TrainingSet":
         """The same with its rows checkpointed, for jobs that would otherwise repeat the joins in every pass."""
         return replace(self, rows=checkpoint(self.rows))
 
-    def moments(self) -> Moments:
-        """The moments of the features and the label over all rows."""
-        return self.space.moments(self.rows)
+    def where(self, condition: Column) -> "TrainingSet":
+        """Some of the rows, with the same features."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def design(self) -> Design:
+        """Summarise the rows for linear models and principal components."""
+        return design_of(self.rows, self.encoder)
 
     def holdout(self, seed: int = HOLDOUT_SEED) -> Column:
         """True for exactly a fifth of the rows."""
         return exact_holdout(self.rows, ROW_ID, seed=seed)
-
-    def features_of(self, deeds: DataFrame) -> DataFrame:
-        """Other raw deeds in the form of ``rows``, by the training statistics."""
-        return self.space.index(self.preparation.transform(deeds))

@@ -7,18 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import CATEGORICALS, NUMERIC_FEATURES, ROW_ID
+from deedworth.functions.cells import unmarked_text
+from deedworth.functions.literals import array_literal
 from deedworth.operators.associate import fit_lines
 from deedworth.operators.clean import LABEL
-from deedworth.operators.linear import lasso, least_squares
 from deedworth.operators.metrics import PREDICTION, regression_metrics
 from deedworth.operators.prepare import Cleaner, Preparation
 from deedworth.operators.ridge import RidgeModel
 from deedworth.operators.scale import Scaler
 from deedworth.operators.tables import stack_numbers
-from deedworth.operators.wide_ridge import solve_wide_ridge
 from deedworth.plans.inputs import DEED_RECIPE, TrainingSet, labelled_deeds, prepare_separately, raw_deeds, typed_deeds
 from deedworth.session import concurrently
-from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
 
@@ -36,7 +35,7 @@ class PriceModel:
     def fit(cls, train: DataFrame) -> "PriceModel":
         """Fit both on raw training deeds."""
         preparation = Preparation.fit(train, DEED_RECIPE)
-        return cls(preparation, RidgeModel.fit(preparation.labelled(train), ROW_ID, preparation.encoder))
+        return cls(preparation, RidgeModel.fit(preparation.labelled(train), preparation.encoder))
 
     def predict(self, deeds: DataFrame, name: str = PREDICTION) -> DataFrame:
         """The features and the price of every raw deed."""
@@ -85,7 +84,7 @@ class Baseline:
 def fitted_ridge_prices(preparation: Preparation, train: DataFrame) -> DataFrame:
     """Fit ridge regression on the labelled deeds and price those same deeds."""
     prepared = checkpoint(preparation.labelled(train))
-    return RidgeModel.fit(prepared, ROW_ID, preparation.encoder).predict(prepared, ROW_ID)
+    return RidgeModel.fit(prepared, preparation.encoder).predict(prepared, ROW_ID)
 
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +124,34 @@ def score_with_saved_model(deeds: DataFrame, output: Output) -> DataFrame:
 def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ordinary linear regression on all prepared features, collinear or not, and give each deed's fitted price."""
     training = TrainingSet.read(spark, data_dir).pinned()
-    model = least_squares(training.moments(), training.space.names)
-    return training.rows.select(ROW_ID, LABEL, training.space.evaluate(model).alias(PREDICTION))
+    fitted = training.design().ridge([0.0]).apply(training.rows, ROW_ID, "fitted")
+    return fitted.select(ROW_ID, LABEL, F.col("fitted")[0].alias(PREDICTION))
+
+
+def preparation_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per neighborhood how the test deeds' prices move if they are prepared by their own statistics.
+
+    A deed's drift is its ridge price by the test table's fills and encodings, minus that by the training table's.
+    """
+    train, test = raw_deeds(spark, data_dir), raw_deeds(spark, data_dir, "test")
+    model, own = concurrently(lambda: PriceModel.fit(train), lambda: Preparation.fit_unlabelled(test, DEED_RECIPE))
+    # Preparing replaces the raw columns, so they travel along for the second pricing. That spares a join.
+    by_training = model.predict(test.withColumn("raw", F.struct(*test.columns)), "train_price")
+    raw = by_training.select("raw.*", "train_price", unmarked_text(F.col("raw.neighborhood")).alias("place_name"))
+    matched = model.preparation.encoder.match_by_name(own.transform(raw), own.encoder)
+    drift = F.col("own_price") - F.col("train_price")
+    return (
+        model.ridge.predict(matched, ROW_ID, "own_price")
+        .groupBy(F.col("place_name").alias("neighborhood"))
+        .agg(
+            F.count("*").alias("deeds"),
+            F.avg("train_price").alias("mean_train_price"),
+            F.avg("own_price").alias("mean_own_price"),
+            F.avg(drift).alias("mean_drift"),
+            F.avg(F.abs(drift)).alias("mean_abs_drift"),
+            F.max(F.abs(drift)).alias("max_abs_drift"),
+        )
+    )
 
 
 def single_feature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,18 +168,19 @@ def single_feature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_path(spark: SparkSession, data_dir: str, alphas: Sequence[int] = LASSO_ALPHAS) -> DataFrame:
     """Fit the lasso on the standardised features at several penalties, to see which features survive."""
-    training = TrainingSet.read(spark, data_dir)
-    moments = training.moments()
-    fits = {alpha: lasso(moments, training.space.names, alpha) for alpha in alphas}
-    rows = [(alpha, *term, fit.objective) for alpha, fit in fits.items() for term in fit.standardised_weights.items()]
-    return local_table(spark, rows, "alpha bigint, feature string, weight double, objective double")
+    path = TrainingSet.read(spark, data_dir).design().lasso(alphas)
+    return path.weights.select("feature", F.posexplode("weights").alias("place", "weight")).select(
+        array_literal(alphas, "bigint")[F.col("place")].alias("alpha"),
+        "feature",
+        "weight",
+        array_literal(path.objectives, "double")[F.col("place")].alias("objective"),
+    )
 
 
 def ridge_wide_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ridge regression on the standardised numbers and an indicator for every category, each address included."""
     deeds = raw_deeds(spark, data_dir)
-    cleaned = Cleaner.fit(deeds, DEED_RECIPE).labelled(deeds)
+    cleaned = checkpoint(Cleaner.fit(deeds, DEED_RECIPE).labelled(deeds))
     standardised = Scaler.fit(cleaned, NUMERIC_FEATURES).transform(cleaned).fillna(0.0, list(NUMERIC_FEATURES))
-    solution = solve_wide_ridge(standardised, ROW_ID, NUMERIC_FEATURES, CATEGORICALS)
-    model = RidgeModel.of(spark, solution.space, solution.narrow, solution.wide)
-    return model.weights().withColumn("objective", F.lit(solution.objective))
+    model, objective = RidgeModel.fit_one_hot(standardised, ROW_ID, NUMERIC_FEATURES, CATEGORICALS)
+    return model.weights().withColumn("objective", F.lit(objective))

@@ -1,18 +1,20 @@
-"""Reduction jobs: principal components of the prepared deeds, and maps of the deeds on a plane."""
+"""Reduction jobs: principal components of the prepared deeds, and a map of the deeds on a plane."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import ROW_ID
 from deedworth.functions.cells import is_finite
-from deedworth.operators.associate import rank_by_score
+from deedworth.operators.associate import for_ranking
 from deedworth.operators.clean import LABEL
 from deedworth.operators.components import COMPONENT_COUNT, Components
 from deedworth.operators.features import evaluate_on_vectors
 from deedworth.operators.moments import vector_moments
+from deedworth.operators.ordering import rank_features
 from deedworth.operators.tables import stack_tables
 from deedworth.plans.inputs import TrainingSet, raw_deeds
 from deedworth.sources.local import local_table
+from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import read_table
 
 VECTOR_LENGTH = 64
@@ -21,7 +23,7 @@ MAP_CELLS = 100
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the variance of each leading component of the standardised features, its share, and the running total."""
-    components = _components(TrainingSet.read(spark, data_dir))
+    components = TrainingSet.read(spark, data_dir).design().components()
     figures = zip(components.variances, components.shares, components.cumulative_shares, strict=True)
     rows = [(number, *values) for number, values in enumerate(figures, start=1)]
     return local_table(
@@ -31,29 +33,24 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each prepared feature loads on each leading component."""
-    components = _components(TrainingSet.read(spark, data_dir))
-    rows = [
-        (number, feature, loading)
-        for number, loadings in enumerate(components.loadings, start=1)
-        for feature, loading in zip(components.features.names, loadings, strict=True)
-    ]
-    return local_table(spark, rows, "component int, feature string, loading double")
+    components = TrainingSet.read(spark, data_dir).design().components()
+    cells = components.loadings.select("feature", F.posexplode("weights").alias("place", "loading"))
+    return cells.select((F.col("place") + 1).alias("component"), "feature", "loading")
 
 
 def pca_feature_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the prepared features by their contribution to the leading components."""
-    contributions = _components(TrainingSet.read(spark, data_dir)).contributions()
-    rows = [(name, contributions[name], place) for place, name in enumerate(rank_by_score(contributions), start=1)]
-    return local_table(spark, rows, "feature string, contribution double, place int")
+    contributions = TrainingSet.read(spark, data_dir).design().components().contributions()
+    return rank_features(contributions, for_ranking("contribution"))
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the training and the test deeds to ten scores each, in the one basis that the training deeds give."""
     training = TrainingSet.read(spark, data_dir).pinned()
-    scores = training.space.evaluate_all(_components(training).scores())
-    deeds = stack_tables({"train": training.rows, "test": training.features_of(raw_deeds(spark, data_dir, "test"))})
+    test = training.preparation.transform(raw_deeds(spark, data_dir, "test"))
+    deeds = stack_tables({"train": training.rows, "test": test})
     columns = (F.get("scores", place).alias(f"pc{place + 1}") for place in range(COMPONENT_COUNT))
-    return deeds.withColumn("scores", scores).select("dataset", ROW_ID, *columns)
+    return training.design().components().scores.apply(deeds, ROW_ID, "scores").select("dataset", ROW_ID, *columns)
 
 
 def pca_wide_vectors(spark: SparkSession, data_dir: str, length: int = VECTOR_LENGTH) -> DataFrame:
@@ -75,8 +72,8 @@ def pca_wide_vectors(spark: SparkSession, data_dir: str, length: int = VECTOR_LE
 def projection_map_2d(spark: SparkSession, data_dir: str, cells: int = MAP_CELLS) -> DataFrame:
     """Map the deeds onto the two leading components of their unscaled features: count and mean price per grid cell."""
     training = TrainingSet.read(spark, data_dir).pinned()
-    x, y = (training.space.evaluate(score) for score in _components(training, count=2, standardise=False).scores())
-    points = training.rows.select(x.alias("x"), y.alias("y"), LABEL)
+    scored = training.design().components(count=2, standardise=False).scores.apply(training.rows, ROW_ID, "scores")
+    points = checkpoint(scored.selectExpr("scores[0] AS x", "scores[1] AS y", LABEL))
     least_x, greatest_x, least_y, greatest_y = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
 
     def cell(axis: str, low: float, high: float) -> Column:
@@ -85,8 +82,3 @@ def projection_map_2d(spark: SparkSession, data_dir: str, cells: int = MAP_CELLS
 
     grid = points.groupBy(cell("x", least_x, greatest_x), cell("y", least_y, greatest_y))
     return grid.agg(F.count("*").alias("deeds"), F.avg(LABEL).alias("mean_price"))
-
-
-def _components(training: TrainingSet, count: int = COMPONENT_COUNT, standardise: bool = True) -> Components:
-    """With the features in name order, a tie for a component's largest loading goes to the first name."""
-    return Components.fit(training.moments(), sorted(training.space.names), count, standardise)

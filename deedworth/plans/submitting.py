@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import LAYOUTS, ROW_ID
-from deedworth.operators.encode import Encoder
 from deedworth.operators.forest import ForestSettings
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.metrics import PREDICTION, error_figures
@@ -14,7 +13,7 @@ from deedworth.operators.ordering import number_rows, number_within
 from deedworth.operators.partitions import on_all_cores
 from deedworth.operators.ridge import RidgeModel
 from deedworth.operators.tables import latest_per_key, stack_tables
-from deedworth.plans.forests import PRICE_FOREST, ReducedForest
+from deedworth.plans.forests import PRICE_FOREST, ReducedForest, fit_compared_models, score_on_holdout
 from deedworth.plans.inputs import (
     TrainingSet,
     deed_lines,
@@ -66,7 +65,7 @@ def submit_ridge(lines: DataFrame, output: Output) -> DataFrame:
     mismatched = (output / "mismatched_features").write(comparison.where(F.col("status") != "same"))
 
     prepared = checkpoint(for_train.labelled(train))
-    model = RidgeModel.fit(prepared, ROW_ID, for_train.encoder)
+    model = RidgeModel.fit(prepared, for_train.encoder)
     output.report(
         train_rows=for_train.encoder.rows,
         train_features=for_train.encoder.width,
@@ -75,17 +74,10 @@ def submit_ridge(lines: DataFrame, output: Output) -> DataFrame:
         mismatched_features=mismatched.count(),
         **error_figures(model.predict(prepared, ROW_ID)),
     )
-    matched = _match_by_name(for_test.transform(test), for_test.encoder, for_train.encoder)
+    matched = for_train.encoder.match_by_name(for_test.transform(test), for_test.encoder)
     return _submit(model.predict(matched, ROW_ID), output, Layout.PLAIN).withColumnRenamed(ROW_ID, "line_id")
 
 
-def _match_by_name(encoded: DataFrame, own: Encoder, training: Encoder) -> DataFrame:
-    """Where the two encode a column in different ways, a mean takes its training value and indicators are all 0."""
-    absent_means = {column: F.lit(training.means[column]) for column in training.sources if column in own.one_hot}
-    absent_levels = {column: F.lit(None).cast("string") for column in training.one_hot if column in own.sources}
-    return encoded.withColumns(absent_means | absent_levels)
-
-
 def forest_submission_from_files(
     spark: SparkSession,
     train_path: str = TRAIN_PATH,
@@ -114,11 +106,30 @@ def submit_forest(train: DataFrame, test: DataFrame, output: Output, settings: F
     error on the other fifth. Returns ``(row_id, file_row, prediction)`` as read back from the submission.
     """
     training = TrainingSet.of(train).pinned()
-    test_features = training.features_of(on_all_cores(test, ROW_ID))
     fitted = ReducedForest.fit(training, settings)
-    holdout_errors = error_figures(fitted.predict(on_all_cores(training.rows.where(fitted.is_holdout), ROW_ID)))
-    output.report(**fitted.variance_figures(), holdout_rmse=holdout_errors["rmse"])
-    return _submit(fitted.predict(test_features), output, Layout.INDEXED)
+    model = fitted.as_model(training.preparation)
+    output.report(**fitted.variance_figures(), holdout_rmse=model.holdout_rmse)
+    return _submit(model.predict(test), output, Layout.INDEXED)
+
+
+def best_model_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = PRICE_FOREST
+) -> DataFrame:
+    """Choose the best of four regressors on a holdout, refit it on all labelled deeds, and submit its prices.
+
+    Writes ``submission`` in the plain layout, and reports every model's holdout error, the choice, and the winner's
+    training errors.
+    """
+    train, test = raw_deeds(spark, data_dir), raw_deeds(spark, data_dir, "test")
+    output, training = Output.at(spark, output_dir), TrainingSet.of(train).pinned()
+    scores = score_on_holdout(training, output, settings).collect()
+    best = next(score for score in scores if score.is_best)
+    price = fit_compared_models(training, [best.model], settings)[best.model]
+    training_errors = error_figures(price(on_all_cores(training.rows, ROW_ID), ROW_ID, PREDICTION))
+    output.report(holdout_rmse={score.model: score.rmse for score in scores}, model=best.model, **training_errors)
+    priced = price(training.preparation.transform(on_all_cores(test, ROW_ID)), ROW_ID, PREDICTION)
+    choice = {"model": F.lit(best.model), "holdout_rmse": F.lit(best.rmse)}
+    return _submit(priced, output, Layout.PLAIN).withColumns(choice)
 
 
 def _accepted_deeds(lines: DataFrame, output: Output) -> tuple[DataFrame, DataFrame]:

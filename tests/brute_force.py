@@ -102,6 +102,19 @@ def ridge(features: pd.DataFrame, label: pd.Series, alpha: float = 0.5) -> pd.Se
     return pd.concat([weights, pd.Series({"(intercept)": label.mean() - features.mean() @ weights})])
 
 
+def lasso(standardised: pd.DataFrame, label: pd.Series, alpha: float) -> pd.Series:
+    """Weights and intercept, by cyclic coordinate descent."""
+    matrix = standardised.to_numpy()
+    gram, target = matrix.T @ matrix / len(label), matrix.T @ (label - label.mean()).to_numpy() / len(label)
+    weights, before = np.zeros(len(target)), np.ones(len(target))
+    while np.abs(weights - before).max() > 1e-4:
+        before = weights.copy()
+        for place in np.flatnonzero(gram.diagonal() > 1e-12):
+            pull = target[place] - gram[place] @ weights + weights[place]
+            weights[place] = math.copysign(max(abs(pull) - alpha, 0), pull)
+    return pd.Series([*weights, label.mean()], [*standardised.columns, "(intercept)"])
+
+
 def predict(weights: pd.Series, features: pd.DataFrame) -> pd.Series:
     slopes = weights.drop("(intercept)")
     return features[slopes.index] @ slopes + weights["(intercept)"]

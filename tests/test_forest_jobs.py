@@ -1,6 +1,7 @@
 """Forest jobs, by their held-out accuracy and by the properties that any correct forest has."""
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from deedworth.deeds import NUMERIC_FEATURES
 from deedworth.operators.forest import ForestSettings
 from deedworth.plans import evaluation, explanations, forests, submitting
+from deedworth.plans.inputs import raw_deeds
 from deedworth.sources.outputs import Output
 from tests import awkward_tables, brute_force
 from tests.compare import assert_close, frame
@@ -83,6 +85,8 @@ def test_model_comparison(spark, data_dir, train, is_holdout, tmp_path):
     for model, alpha in {"linear": 0, "ridge": 0.5}.items():
         weights = brute_force.ridge(features[~is_holdout], train.label[~is_holdout], alpha)
         assert_close(written[model], brute_force.predict(weights, features[is_holdout]), atol=0.01)
+    weights = brute_force.lasso(features[~is_holdout], train.label[~is_holdout], 1000)
+    assert_close(written["lasso"], brute_force.predict(weights, features[is_holdout]), atol=1)
 
     models = ("linear", "ridge", "lasso", "forest")
     expected = pd.DataFrame({model: brute_force.scores(written[model], train.label[is_holdout]) for model in models}).T
@@ -90,6 +94,34 @@ def test_model_comparison(spark, data_dir, train, is_holdout, tmp_path):
     assert_close(result, expected.assign(**sizes, is_best=expected.index == expected.mse.idxmin()))
 
 
+def test_a_saved_forest_prices_later_deeds_without_the_training_table(spark, medium_dir, tmp_path):
+    result = frame(forests.forest_train_save_score(spark, medium_dir, str(tmp_path), SMALL_FOREST), "dataset", "row_id")
+    unsaved = frame(forests.holdout_evaluation(spark, medium_dir, settings=SMALL_FOREST), "row_id").query("is_holdout")
+    assert_close(result.prediction["train"], unsaved.forest_prediction)
+    np.testing.assert_allclose(result.holdout_rmse, brute_force.scores(result.prediction["train"], unsaved.label).rmse)
+
+    later = raw_deeds(spark, medium_dir, "test").where("district = 3")
+    priced = frame(forests.score_with_saved_forest(later, Output(spark, str(tmp_path))), "row_id").prediction
+    assert len(result.loc["test"]) == len(brute_force.read_deeds(medium_dir, "test")) > len(priced) > 0
+    assert priced.tolist() == result.prediction["test"][priced.index].tolist()
+
+
+def test_the_best_model_is_refitted_on_all_deeds(spark, tmp_path):
+    """The made-up prices are exactly linear in the floor area, so least squares must win and find that line."""
+    deeds = awkward_tables.make_deeds(random.Random(5), 300)
+    deeds = [deed | {"gross_sqft": str(500 + size), "sale_price": str(9000 * size + 7)} for size, deed in enumerate(deeds)]
+    awkward_tables.write_table(tmp_path, "deeds_train", awkward_tables.deed_table(deeds))
+    awkward_tables.write_table(tmp_path, "deeds_test", awkward_tables.deed_table(deeds[:40], "test"))
+    output = Output(spark, str(tmp_path / "output"))
+    result = frame(submitting.best_model_submission(spark, str(tmp_path), output.path, SMALL_FOREST), "row_id")
+    report = output.read_report()
+    assert set(result.model) == {report["model"]} == {"linear"}
+    assert set(result.holdout_rmse) == {min(report["holdout_rmse"].values())}
+    assert result.file_row.tolist() == list(range(40))
+    np.testing.assert_allclose(result.prediction, 9000 * np.arange(40) + 7, atol=0.01)
+    assert report["r2"] == pytest.approx(1)
+
+
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def explained_dir(request) -> str:
     """Tables small enough to explain by brute force."""

@@ -7,8 +7,7 @@ import pandas as pd
 import pytest
 
 from deedworth.deeds import CATEGORICALS, NUMERIC_FEATURES
-from deedworth.operators.features import MAX_WIDTH
-from deedworth.plans import closings, linear_models, reduction
+from deedworth.plans import closings, linear_models
 from deedworth.plans.inputs import raw_deeds
 from deedworth.sources.outputs import Output
 from tests import awkward_tables, brute_force
@@ -89,22 +88,23 @@ def test_wide_ridge_has_no_gradient_left(spark, request, folder):
     np.testing.assert_allclose(result.objective, (residual**2).sum() + 0.5 * (weights**2).sum(), 1e-9)
 
 
-def test_ridge_takes_more_indicators_than_one_matrix_holds(spark, tmp_path):
-    """Addresses that are all different spread exactly like the rows, so each becomes an indicator."""
-    deeds = awkward_tables.make_deeds(random.Random(2), MAX_WIDTH + 50)
-    deeds = [
-        deed | {"address": f"{place} LANE", "sale_price": str(1000 + place**2 % 997)}
-        for place, deed in enumerate(deeds)
-    ]
-    awkward_tables.write_table(tmp_path, "deeds_train", awkward_tables.deed_table(deeds), files=2)
-    train = brute_force.Prepared(brute_force.read_deeds(str(tmp_path)))
-    weights = frame(linear_models.ridge_coefficients(spark, str(tmp_path)), "feature").weight
-    residual = train.label - brute_force.predict(weights, train.features)
-    assert len(weights) > MAX_WIDTH
-    assert_close(train.features.T @ (residual - residual.mean()), 0.5 * weights.drop("(intercept)"), atol=1e-3)
-    assert residual.mean() == pytest.approx(0, abs=1e-6)
-    with pytest.raises(ValueError, match=f"up to {MAX_WIDTH} features"):
-        reduction.pca_loadings(spark, str(tmp_path))
+def test_price_drift_between_the_two_preparations(spark, data_dir, train):
+    deeds = brute_force.read_deeds(data_dir, "test")
+    weights, own = brute_force.ridge(train.features, train.label), brute_force.Prepared(deeds).features
+    absent = {name: train.means[name] if name in train.codes else 0.0 for name in train.features if name not in own}
+    by_training = brute_force.predict(weights, train.apply(deeds))
+    by_own = brute_force.predict(weights, own.assign(**absent))
+    place, drift = brute_force.typed(deeds).neighborhood.fillna("(missing)"), by_own - by_training
+    expected = {
+        "deeds": drift.groupby(place).size(),
+        "mean_train_price": by_training.groupby(place).mean(),
+        "mean_own_price": by_own.groupby(place).mean(),
+        "mean_drift": drift.groupby(place).mean(),
+        "mean_abs_drift": drift.abs().groupby(place).mean(),
+        "max_abs_drift": drift.abs().groupby(place).max(),
+    }
+    result = linear_models.preparation_price_drift(spark, data_dir).fillna({"neighborhood": "(missing)"})
+    assert_close(frame(result, "neighborhood"), pd.DataFrame(expected), atol=0.01)
 
 
 def test_errors_against_recorded_prices(spark, data_dir, train):

@@ -1,21 +1,21 @@
 """Moments, the solvers built on them, and the tree kernels, on made-up numbers."""
 
 import random
+from unittest.mock import PropertyMock, patch
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml.functions import array_to_vector
 
 from deedworth.operators.components import Components
 from deedworth.operators.forest import Forest, ForestSettings
-from deedworth.operators.linear import lasso, least_squares, ridge
+from deedworth.operators.linear import lasso, ridge
 from deedworth.operators.lookup import BROADCAST_LIMIT_SETTING
-from deedworth.operators.moments import Moments, gather_moments, split_moments
+from deedworth.operators.moments import Moments, gather_moments
 from deedworth.operators.ridge import RidgeModel
 from deedworth.operators.trees import explain_with_trees, predict_with_trees
-from deedworth.operators.wide_ridge import solve_wide_ridge
 from deedworth.session import temporary_settings
 from tests import awkward_tables, brute_force
 from tests.compare import assert_close, frame
@@ -46,7 +46,7 @@ def test_moments_equal_those_of_the_full_indicator_matrix(spark, levels):
         "int(id % 3) AS b",
     )
     indicators = {"a": [f"a{level}" for level in range(1, levels + 1)], "b": ["b1", "b2"]}
-    unflagged, flagged = split_moments(table, F.col("flag"), ["far", "flat"], indicators)
+    unflagged, flagged = (gather_moments(table.where(side), ["far", "flat"], indicators) for side in ("NOT flag", "flag"))
     local = frame(table)
     ones = {name: local[column] == level for column in "ab" for level, name in enumerate(indicators[column], start=1)}
     matrix = pd.DataFrame({"far": local.far, "flat": local.flat, **ones}).astype(float)
@@ -77,9 +77,8 @@ def test_penalties_on_a_line_worked_out_by_hand():
 def test_collinear_features_share_their_weight():
     x = np.arange(50.0)
     moments = moments_of(pd.DataFrame({"x": x, "scaled": 1e6 * x, "label": 3 + 4 * x}))
-    assert dict(
-        least_squares(moments, ["x", "scaled"]).terms()
-    ) == pytest.approx({"x": 2, "scaled": 2e-6, "(intercept)": 3})
+    weights = dict(ridge(moments, ["x", "scaled"], alpha=0.0).terms())
+    assert weights == pytest.approx({"x": 2, "scaled": 2e-6, "(intercept)": 3})
 
 
 @pytest.mark.parametrize("noise", [0.0, 1e-6, 1e-4, 1e-2])
@@ -101,8 +100,8 @@ def test_there_are_no_more_components_than_features():
     np.testing.assert_allclose(components.cumulative_shares, [1, 1])
 
 
-@pytest.mark.parametrize(("max_width", "tolerance"), [(200, 1e-10), (20, 1e-10), (5, 1e-5), (1, 1e-5)])
-def test_wide_ridge_reaches_the_minimum_with_up_to_three_wide_columns(spark, max_width, tolerance):
+@pytest.mark.parametrize("matrix_width", [200, 20, 5, 1])
+def test_wide_ridge_reaches_the_minimum_with_up_to_three_wide_columns(spark, matrix_width):
     table = spark.range(0, 150, 1, 3).selectExpr(
         "id",
         "1000 + sin(id) AS x",
@@ -111,8 +110,7 @@ def test_wide_ridge_reaches_the_minimum_with_up_to_three_wide_columns(spark, max
         "CASE WHEN id < 50 THEN 'hot' WHEN id < 140 THEN string(id div 2) END AS many",
         "100 * sin(id) + 10 * (id % 13) + hash(id) % 50 AS label",
     )
-    solution = solve_wide_ridge(table, "id", ["x"], ["few", "some", "many"], max_width=max_width)
-    model, objective = RidgeModel.of(spark, solution.space, solution.narrow, solution.wide), solution.objective
+    model, objective = RidgeModel.fit_one_hot(table, "id", ["x"], ["few", "some", "many"], matrix_width=matrix_width)
     local = frame(table, "id")
     features = pd.get_dummies(local.drop(columns="label")).astype(float)
 
@@ -123,7 +121,8 @@ def test_wide_ridge_reaches_the_minimum_with_up_to_three_wide_columns(spark, max
 
     weights = frame(model.weights(), "feature").weight
     assert objective == pytest.approx(objective_at(weights), rel=1e-9)
-    assert objective == pytest.approx(objective_at(brute_force.ridge(features, local.label)), rel=tolerance)
+    assert objective == pytest.approx(objective_at(brute_force.ridge(features, local.label)), rel=1e-10)
+    assert_close(weights, brute_force.ridge(features, local.label), rtol=0, atol=1e-6)
     assert_close(frame(model.predict(table, "id"), "id").prediction, brute_force.predict(weights, features))
 
 
@@ -167,14 +166,22 @@ def test_a_forest_too_large_to_broadcast_is_applied_in_parts(spark):
     assert_close(predicted, pd.DataFrame({"prediction": each.mean(), "tree_deviation": each.std(ddof=0)}))
 
 
+def as_vectors(table):
+    return table.withColumn("features", array_to_vector("features"))
+
+
+def slot_names(spark, *names: str):
+    return spark.createDataFrame(pa.table({"slot": range(len(names)), "feature": names}))
+
+
 def test_a_grown_forest_predicts_the_same_from_its_table(spark):
     table = spark.range(400).selectExpr(
         "id", "array(sin(id), double(id % 7), 1D) AS features", "id % 7 * sin(id) AS label"
     )
-    forest = Forest.fit(table, "id", ["a", "b", "flat"], ForestSettings(trees=5, max_depth=4))
-    trees = forest.trees(spark)
-    from_table = frame(predict_with_trees(table, "id", forest.names, trees), "id").prediction
-    assert_close(from_table, frame(forest.predict(table), "id").prediction, atol=1e-12)
+    forest = Forest.fit(as_vectors(table), "id", ForestSettings(trees=5, max_depth=4))
+    trees = forest.trees(slot_names(spark, "a", "b", "flat"))
+    from_table = frame(predict_with_trees(table, "id", ["a", "b", "flat"], trees), "id").prediction
+    assert_close(from_table, frame(forest.predict(as_vectors(table)), "id").prediction, atol=1e-12)
     for _, nodes in trees.collect():
         assert 300 < nodes[0].cover < 500
         assert all(
@@ -182,7 +189,20 @@ def test_a_grown_forest_predicts_the_same_from_its_table(spark):
         )
 
 
-def test_a_forest_on_a_handful_of_rows_stays_within_their_labels(spark):
-    table = spark.range(2).selectExpr("id", "array(double(id)) AS features", "100D + id AS label")
-    forest = Forest.fit(table, "id", ["a"], ForestSettings())
-    assert frame(forest.predict(table)).prediction.between(100, 101).all()
+def test_every_tree_has_a_bootstrap_sample_even_of_two_rows(spark):
+    table = as_vectors(spark.range(2).selectExpr("id", "array(double(id)) AS features", "100D + id AS label"))
+    forest = Forest.fit(table, "id", ForestSettings(trees=40))
+    sample_sizes = [nodes[0].cover for _, nodes in forest.trees(slot_names(spark, "a")).collect()]
+    assert len(sample_sizes) == 40
+    assert min(sample_sizes) == 1 < 2 < max(sample_sizes)
+    assert frame(forest.predict(table)).prediction.between(100, 101, inclusive="neither").all()
+
+
+def test_the_seed_fixes_the_forest_on_any_cluster(spark):
+    table = as_vectors(spark.range(2500).selectExpr("id", "array(sin(id), cos(id)) AS features", "id % 9 AS label"))
+    predictions = []
+    for cores in (2, 8):
+        with patch.object(type(spark.sparkContext), "defaultParallelism", PropertyMock(return_value=cores)):
+            forest = Forest.fit(table.repartition(cores), "id", ForestSettings(trees=4, max_depth=3))
+        predictions.append(frame(forest.predict(table).drop("features"), "id").prediction.tolist())
+    assert predictions[0] == predictions[1]
