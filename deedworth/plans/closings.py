@@ -8,7 +8,7 @@ from deedworth.functions.cells import MARKERS, to_number
 from deedworth.operators.clean import LABEL, known_cells, split_label
 from deedworth.operators.metrics import PREDICTION, SCORES, regression_metrics
 from deedworth.operators.tables import align, latest_per_key, stack_tables, with_row_for_each
-from deedworth.plans.inputs import NOTICE_ORDER, current_notices, labelled_deeds, raw_deeds, typed_deeds
+from deedworth.plans.inputs import NOTICE_ORDER, current_notices, labelled_deeds, raw_deeds, stored_deeds, typed
 from deedworth.plans.linear_models import Baseline, PriceModel
 from deedworth.session import concurrently
 from deedworth.sources.outputs import Output
@@ -16,17 +16,17 @@ from deedworth.sources.outputs import Output
 
 def align_test_with_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the test deeds and their current price notices side by side, keeping what is unmatched on either side."""
-    deeds = typed_deeds(spark, data_dir, "test").select(ROW_ID, "neighborhood", "gross_sqft")
+    deeds = typed(stored_deeds(spark, data_dir, "test")).select(ROW_ID, "neighborhood", "gross_sqft")
     aligned = align(deeds, _current_prices(spark, data_dir), ROW_ID, sides=("deed_only", "notice_only"))
     return aligned.select(ROW_ID, "side", "neighborhood", "gross_sqft", "notice_id", PRICE)
 
 
 def errors_against_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the baseline and the ridge model on the test deeds whose prices have since been recorded."""
+    deeds = stored_deeds(spark, data_dir, "test")
     baseline, model = concurrently(
         lambda: Baseline.fit(labelled_deeds(spark, data_dir)), lambda: PriceModel.fit(raw_deeds(spark, data_dir))
     )
-    deeds = raw_deeds(spark, data_dir, "test")
     baseline_price = baseline.price(known_cells(deeds, [ROW_ID], NUMBER_TEXT)[baseline.feature])
     labels = split_label(_current_prices(spark, data_dir), PRICE)
     priced = model.predict(deeds.withColumn("baseline", baseline_price), "ridge").join(labels, ROW_ID)
@@ -51,7 +51,7 @@ def retrain_with_closings(spark: SparkSession, data_dir: str, output_dir: str |
     output = Output.at(spark, output_dir)
     store = output / "training_deeds"
     train = raw_deeds(spark, data_dir)
-    closed = raw_deeds(spark, data_dir, "test").join(current_notices(spark, data_dir), ROW_ID)
+    closed = stored_deeds(spark, data_dir, "test").join(current_notices(spark, data_dir), ROW_ID)
     if store.versions():
         earlier = store.read().where(F.col("dataset") == "test").select(*closed.columns)
         closed = latest_per_key(closed.unionByName(earlier), [ROW_ID], NOTICE_ORDER)

@@ -26,7 +26,7 @@ from deedworth.plans.linear_models import fitted_ridge_prices
 from deedworth.session import concurrently
 from deedworth.sources.local import local_table
 from deedworth.sources.scratch import checkpoint
-from deedworth.sources.tables import read_table
+from deedworth.sources.tables import read_table, require_table
 
 RIDGE_ALPHAS = (0.5, 5.0, 50.0, 500.0, 5_000.0, 50_000.0)
 SELECTED_FEATURES = 10
@@ -139,9 +139,10 @@ def ridge_errors_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def price_lookup(spark: SparkSession, data_dir: str) -> Lookup:
-    """The labels of the training deeds by row id."""
-    return Lookup.measure(labelled_deeds(spark, data_dir).select(ROW_ID, LABEL), ROW_ID)
+def recorded_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(row_id, label)`` of the training table. CSV files cannot stand in for it, since feeds name its row ids."""
+    require_table(spark, data_dir, "deeds_train")
+    return labelled_deeds(spark, data_dir).select(ROW_ID, LABEL)
 
 
 def pair_with_prices(valuations: DataFrame, prices: Lookup) -> DataFrame:
@@ -153,7 +154,7 @@ def pair_with_prices(valuations: DataFrame, prices: Lookup) -> DataFrame:
 def valuer_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each outside valuer's estimates against the actual prices, and rank the valuers by RMSE."""
     valuations = usable_valuations(read_table(spark, data_dir, "valuations")).drop("issued_at").distinct()
-    pairs = pair_with_prices(valuations, price_lookup(spark, data_dir))
+    pairs = pair_with_prices(valuations, Lookup.measure(recorded_prices(spark, data_dir), ROW_ID))
     scores = regression_metrics(pairs, ["valuer"]).select("valuer", F.col("rows").alias("pairs"), *SCORES)
     ranked = number_rows(checkpoint(scores), ["rmse", "valuer"], "place")
     return ranked.withColumn("place", (F.col("place") + 1).cast("int"))

@@ -49,15 +49,21 @@ def deeds_from_lines(checked: DataFrame, dataset: str) -> DataFrame:
     return checkpoint(records.withColumnRenamed("line_id", ROW_ID))
 
 
+def stored_deeds(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
+    """The table of ``train`` or ``test`` deeds. It is an error if it is absent or lacks a column."""
+    deeds = read_table(spark, data_dir, f"deeds_{dataset}")
+    require_columns(deeds, [ROW_ID, *(field.name for field in LAYOUTS[dataset])])
+    return deeds
+
+
 def raw_deeds(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
-    """The ``train`` or ``test`` deeds as stored, from their table or else from the CSV files.
+    """The ``train`` or ``test`` deeds, from their table or else from the CSV files.
 
-    A table that lacks a column is an error.
+    Deeds from CSV files are numbered as they are read. A job that joins a feed on ``row_id`` needs
+    :func:`stored_deeds` instead.
     """
     if has_table(spark, data_dir, f"deeds_{dataset}"):
-        deeds = read_table(spark, data_dir, f"deeds_{dataset}")
-        require_columns(deeds, [ROW_ID, *(field.name for field in LAYOUTS[dataset])])
-        return deeds
+        return stored_deeds(spark, data_dir, dataset)
     checked = check_lines(deed_lines(spark, data_dir, [dataset]), LAYOUTS).where(F.col("dataset") == dataset)
     if rejected := rejected_lines(checked).count():
         logger.warning("%d %s lines cannot be loaded; the job csv_rejected_lines lists them", rejected, dataset)

@@ -26,8 +26,15 @@ def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
     return exists(spark, f"{data_dir}/{table}.parquet")
 
 
+def require_table(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Raise an error that names the table if the data folder lacks it."""
+    if not has_table(spark, data_dir, table):
+        raise FileNotFoundError(f"This job needs the table {table}, but there is no {table}.parquet in {data_dir}")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table at rest, with the schema that its files have."""
+    require_table(spark, data_dir, table)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -7,11 +7,12 @@ from deedworth.deeds import PRICE, ROW_ID
 from deedworth.functions.aggregates import weighted_mean
 from deedworth.functions.cells import to_month, to_number, unmarked_number
 from deedworth.operators.clean import LABEL
+from deedworth.operators.lookup import Lookup
 from deedworth.operators.metrics import PREDICTION
-from deedworth.plans.evaluation import pair_with_prices, price_lookup
+from deedworth.plans.evaluation import pair_with_prices, recorded_prices
 from deedworth.plans.inputs import NOTICE_ORDER, usable_valuations
 from deedworth.sources.outputs import Output
-from deedworth.sources.scratch import checkpoint
+from deedworth.sources.scratch import checkpoint, scratch_table
 from deedworth.sources.tables import STREAM_SCHEMAS, stream_table
 from deedworth.streaming.batches import FILES_PER_BATCH, UpsertTable, first_arrivals, read_appended, run_stream
 
@@ -58,12 +59,16 @@ def stream_valuation_errors(
     """Keep ``valuation_errors``: each valuer's errors against the training deeds' prices, by month of issue."""
     output = Output.at(spark, output_dir)
     errors = UpsertTable(output / "valuation_errors", _ERROR_SCHEMA, _merge_errors, snapshot_every=1)
-    prices = price_lookup(spark, data_dir)
+    # Prices are parsed once and stored in row id order, so a batch reads only the range that its row ids span.
+    prices = scratch_table(recorded_prices(spark, data_dir).orderBy(ROW_ID), "prices")
 
     def handle_batch(valuations: DataFrame, batch_id: int) -> None:
         error = F.col(PREDICTION) - F.col(LABEL)
         of_one_pair = {"pairs": F.lit(1), "mean_error": error, "mae": F.abs(error), "rmse": F.abs(error)}
-        pairs = pair_with_prices(checkpoint(valuations), prices).withColumn("issue_month", to_month(F.col("issued_at")))
+        valuations = checkpoint(valuations)
+        in_range = F.col(ROW_ID).between(*valuations.agg(F.min(ROW_ID), F.max(ROW_ID)).first())
+        pairs = pair_with_prices(valuations, Lookup.measure(prices.where(in_range), ROW_ID))
+        pairs = pairs.withColumn("issue_month", to_month(F.col("issued_at")))
         errors.upsert(_merge_errors(pairs.withColumns(of_one_pair)), batch_id)
 
     feed = usable_valuations(stream_table(spark, data_dir, "valuations", files_per_batch))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedworth.deeds import CATEGORICALS, NUMERIC_FEATURES
-from deedworth.plans import loading_sql
+from deedworth.plans import closings, evaluation, loading_sql
 from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.streaming import feeds, feeds_sql, ingest, ingest_sql, pricing, statistics, statistics_sql
@@ -133,3 +133,20 @@ def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
 
 def add_totals(table: DataFrame) -> DataFrame:
     return table.groupBy("id").agg(F.sum("total").alias("total"))
+
+
+@pytest.mark.parametrize(
+    ("job", "absent"),
+    [
+        (closings.align_test_with_closings, "deeds_test"),
+        (closings.errors_against_closings, "deeds_test"),
+        (closings.retrain_with_closings, "deeds_test"),
+        (evaluation.valuer_error_metrics, "deeds_train"),
+        (feeds.stream_valuation_errors, "deeds_train"),
+    ],
+)
+def test_a_feed_is_never_joined_to_deeds_from_csv_files(spark, small_dir, tmp_path, job, absent):
+    for table in {"deeds_train", "deeds_test", "deed_csv_lines", "closing_prices", "valuations"} - {absent}:
+        awkward_tables.write_table(tmp_path, table, pq.read_table(f"{small_dir}/{table}.parquet"))
+    with pytest.raises(FileNotFoundError, match=f"needs the table {absent}"):
+        job(spark, str(tmp_path))
