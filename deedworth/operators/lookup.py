@@ -64,6 +64,11 @@ class Lookup:
         """A lookup over a table that should be computed only once, such as an aggregate."""
         return cls.measure(checkpoint(table), key)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the lookup goes to the rows, which then stay where they are."""
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
+
     def attach(self, df: DataFrame, spread_by: str, key_source: DataFrame | None = None) -> DataFrame:
         """Add the lookup's columns to each row of ``df``; they are null for a null or unknown key.
 
@@ -71,7 +76,7 @@ class Lookup:
         so a task that is run again sends each row to the same place. ``key_source`` may give the keys of ``df`` in a
         form that is cheaper to count.
         """
-        if self.size_bytes <= broadcast_limit(df.sparkSession):
+        if self.is_broadcast:
             joined = df.join(F.broadcast(self.table), self.key, "left")
         else:
             joined = self._salted_join(df, spread_by, df if key_source is None else key_source)

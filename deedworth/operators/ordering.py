@@ -43,6 +43,15 @@ def number_within(numbered: DataFrame, place: str, group: str, name: str) -> Dat
     return starts.attach(numbered, spread_by=place).withColumn(name, F.col(place) - F.col("_start")).drop("_start")
 
 
+def total_before(df: DataFrame, order: Sequence[str], count: str, name: str) -> DataFrame:
+    """Add the sum of ``count`` over all rows that come earlier in ``order``, which must have no ties."""
+    ranged = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("_range").sum(count).collect())
+    starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
+    before, _ = _before_and_total(count, ["_range"], *order)
+    return ranged.withColumn(name, before + array_literal(starts, "bigint")[F.col("_range")]).drop("_range")
+
+
 def running_total(df: DataFrame, groups: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add ``weight_before``, the summed weight of the group's earlier rows, and the group's ``weight_total``.
 
@@ -72,8 +81,8 @@ def running_total(df: DataFrame, groups: Sequence[str], order: str, weight: str)
     )
 
 
-def _before_and_total(weight: str, partition: Sequence[str], order: str) -> tuple[Column, Column]:
-    window = Window.partitionBy(*partition).orderBy(order)
+def _before_and_total(weight: str, partition: Sequence[str], *order: str) -> tuple[Column, Column]:
+    window = Window.partitionBy(*partition).orderBy(*order)
     so_far = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return so_far - F.col(weight), total

@@ -1,7 +1,6 @@
 """The views of the input tables that the jobs share."""
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +35,11 @@ DEED_RECIPE = Recipe(
 NOTICE_ORDER = ("recorded_at", "notice_id")
 
 
-def deed_lines(spark: SparkSession, data_dir: str, datasets: Collection[str] = tuple(LAYOUTS)) -> DataFrame:
-    """The lines of the deed files: the table ``deed_csv_lines``, or else ``train*.csv`` and ``test*.csv``."""
+def deed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the deed files: the table ``deed_csv_lines``, or else all text files in the folder."""
     if has_table(spark, data_dir, "deed_csv_lines"):
         return read_table(spark, data_dir, "deed_csv_lines")
-    return read_csv_folder(spark, data_dir, datasets)
+    return read_csv_folder(spark, data_dir, LAYOUTS)
 
 
 def deeds_from_lines(checked: DataFrame, dataset: str) -> DataFrame:
@@ -64,7 +63,7 @@ def raw_deeds(spark: SparkSession, data_dir: str, dataset: str = "train") -> Dat
     """
     if has_table(spark, data_dir, f"deeds_{dataset}"):
         return stored_deeds(spark, data_dir, dataset)
-    checked = check_lines(deed_lines(spark, data_dir, [dataset]), LAYOUTS).where(F.col("dataset") == dataset)
+    checked = check_lines(deed_lines(spark, data_dir), LAYOUTS).where(F.col("dataset") == dataset)
     if rejected := rejected_lines(checked).count():
         logger.warning("%d %s lines cannot be loaded; the job csv_rejected_lines lists them", rejected, dataset)
     return deeds_from_lines(checked, dataset)

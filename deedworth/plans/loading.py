@@ -3,14 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedworth.deeds import COLUMNS, LAYOUTS
-from deedworth.operators.ordering import number_rows
+from deedworth.operators.ordering import number_in_place
 from deedworth.operators.tables import stack_tables
 from deedworth.plans.inputs import deed_lines
 from deedworth.session import concurrently
-from deedworth.sources.csv_records import accepted_lines, check_lines, infer_field_types, rejected_lines, to_records
+from deedworth.sources.csv_records import ACCEPTED, check_lines, infer_field_types, rejected_lines, to_records
 from deedworth.sources.outputs import Output
+from deedworth.sources.scratch import checkpoint
 
 
 def csv_load_deeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,15 +22,16 @@ def csv_load_deeds(spark: SparkSession, data_dir: str, output_dir: str | None =
     order of its dataset.
     """
     output = Output.at(spark, output_dir)
-    checked = check_lines(deed_lines(spark, data_dir), LAYOUTS)
+    checked = checkpoint(check_lines(deed_lines(spark, data_dir), LAYOUTS))
+    accepted = checked.where(F.col("status") == ACCEPTED).select("line_id", "dataset", "line_text")
+    ordered, _ = concurrently(
+        lambda: checkpoint(accepted.orderBy("line_id")), lambda: (output / "rejected_lines").write(rejected_lines(checked))
+    )
 
     def load(dataset: str) -> DataFrame:
-        numbered = number_rows(
-            accepted_lines(checked, dataset).select("line_id", "line_text"), ["line_id"], "record_no"
-        )
+        numbered = number_in_place(ordered.where(F.col("dataset") == dataset), "record_no")
         return (output / f"deeds_{dataset}").write(to_records(numbered, LAYOUTS[dataset], ["line_id", "record_no"]))
 
-    (output / "rejected_lines").write(rejected_lines(checked))
     tables = dict(zip(LAYOUTS, concurrently(*(partial(load, dataset) for dataset in LAYOUTS)), strict=True))
     return stack_tables(tables).select("line_id", "dataset", "record_no", *COLUMNS)
 

@@ -9,7 +9,7 @@ from deedworth.deeds import LAYOUTS, ROW_ID
 from deedworth.operators.forest import ForestSettings
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.metrics import PREDICTION, error_figures
-from deedworth.operators.ordering import number_rows, number_within
+from deedworth.operators.ordering import number_rows
 from deedworth.operators.partitions import on_all_cores
 from deedworth.operators.ridge import RidgeModel
 from deedworth.operators.tables import latest_per_key, stack_tables
@@ -134,15 +134,14 @@ def best_model_submission(
 
 def _accepted_deeds(lines: DataFrame, output: Output) -> tuple[DataFrame, DataFrame]:
     """The training and the test records, with their line ids as row ids. The other lines are set aside."""
-    checked = check_lines(lines, LAYOUTS)
+    checked = checkpoint(check_lines(lines, LAYOUTS))
     quarantine = output / "rejected_lines"
-    quarantine.write(rejected_lines(checked))
-    deeds = {}
-    for dataset in LAYOUTS:
-        deeds[dataset] = deeds_from_lines(checked, dataset)
-        if deeds[dataset].isEmpty():
+    deeds = [partial(deeds_from_lines, checked, dataset) for dataset in ("train", "test")]
+    train, test, _ = concurrently(*deeds, lambda: quarantine.write(rejected_lines(checked)))
+    for dataset, records in {"train": train, "test": test}.items():
+        if records.isEmpty():
             raise ValueError(f"No {dataset} line has the expected header and fields; see {quarantine.current()}")
-    return deeds["train"], deeds["test"]
+    return train, test
 
 
 def _submit(priced: DataFrame, output: Output, layout: Layout) -> DataFrame:
@@ -150,7 +149,7 @@ def _submit(priced: DataFrame, output: Output, layout: Layout) -> DataFrame:
     # Sorting samples its input first; the checkpoint keeps that from pricing every deed twice.
     numbered = number_rows(checkpoint(priced.select(ROW_ID, PREDICTION)), [ROW_ID], FILE_ROW)
     with (output / "submission").new_version() as folder:
-        write_submission(numbered, folder, layout, PREDICTION)
+        write_submission(numbered, folder, layout, PREDICTION, in_ranges=True)
     written = read_submission(output.spark, folder, layout, PREDICTION)
     return numbered.drop(PREDICTION).join(written, FILE_ROW).select(ROW_ID, FILE_ROW, PREDICTION)
 
@@ -165,12 +164,13 @@ def export_ordered_submissions(spark: SparkSession, data_dir: str, output_dir: s
     latest = latest_per_key(valuations, ["valuer", ROW_ID], ["issued_at", "valuation_id"])
     ordered = number_rows(latest.select("valuer", ROW_ID, "estimate"), ["valuer", ROW_ID], FILE_ROW)
     name = submission_name(F.col("valuer"))
-    numbered = number_within(ordered, FILE_ROW, "valuer", FILE_ROW).withColumn(SUBMISSION, name)
-    owners = Lookup.build(ordered.select("valuer").distinct().withColumn(SUBMISSION, name), SUBMISSION)
+    starts = Lookup.build(ordered.groupBy("valuer").agg(F.min(FILE_ROW).alias("start"), name.alias(SUBMISSION)), "valuer")
+    numbered = starts.attach(ordered, spread_by=FILE_ROW).withColumn(FILE_ROW, F.col(FILE_ROW) - F.col("start"))
+    owners = Lookup(starts.table.drop("start"), SUBMISSION, starts.size_bytes)
 
     def write_and_read_back(folder: str, layout: Layout) -> tuple[str, DataFrame]:
         label = layout.name.lower()
-        write_submission(numbered, f"{folder}/{label}", layout, "estimate", several=True)
+        write_submission(numbered, f"{folder}/{label}", layout, "estimate", several=True, in_ranges=starts.is_broadcast)
         return label, read_submission(spark, f"{folder}/{label}", layout, "estimate", several=True)
 
     with (Output.at(spark, output_dir) / "submissions").new_version() as version:

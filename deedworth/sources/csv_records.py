@@ -4,7 +4,7 @@ The input is a table of lines: ``(line_id, dataset, file_name, line_no, line_tex
 header and no record spans lines. ``dataset`` names the layout that the file should have.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from deedworth.functions.csv_text import ANY_FIELD, INTEGER_FIELD, has_fields, s
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.tables import stack_tables
 from deedworth.sources.scratch import checkpoint
-from deedworth.sources.text_lines import read_lines
+from deedworth.sources.text_lines import number_lines, read_lines, with_origin
 
 Layouts = Mapping[str, Sequence[Field]]
 
@@ -34,19 +34,25 @@ def read_csv_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return stack_tables(tables)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, datasets: Collection[str]) -> DataFrame:
-    """The table of lines for the CSV files in a folder whose names start with the name of their dataset."""
-    return with_dataset(read_lines(spark, csv_pattern(folder, datasets)), datasets)
+def read_csv_folder(spark: SparkSession, folder: str, layouts: Layouts) -> DataFrame:
+    """The table of lines for all text files in a data folder, whatever their names."""
+    return with_dataset(number_lines(beside_tables(spark.read.text(folder))), layouts)
 
 
-def csv_pattern(folder: str, datasets: Collection[str]) -> str:
-    """The pattern of the CSV files in a folder whose names start with the name of a dataset."""
-    return f"{folder}/{{{','.join(datasets)}}}*.csv"
+def beside_tables(text: DataFrame) -> DataFrame:
+    """The lines of a data folder with their origin. Its Parquet tables are no text, and are not even opened."""
+    return with_origin(text.where(~F.col("_metadata.file_name").endswith(".parquet")))
 
 
-def with_dataset(lines: DataFrame, datasets: Collection[str]) -> DataFrame:
-    """Add the ``dataset`` that each line's file name starts with."""
-    return lines.withColumn("dataset", F.regexp_extract("file_name", f"/({'|'.join(datasets)})[^/]*$", 1))
+def with_dataset(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add each line's ``dataset``: what its file's name starts with, in any case, or else the one with that header.
+
+    It is null if neither tells, and :func:`check_lines` then rejects the line.
+    """
+    name = F.lower(F.substring_index("file_name", "/", -1))
+    by_name = (F.when(name.startswith(dataset), dataset) for dataset in layouts)
+    files = _first_lines(lines).select("file_name", F.coalesce(*by_name, _dataset_of_header(layouts)).alias("dataset"))
+    return Lookup.build(files, "file_name").attach(lines, spread_by="line_id")
 
 
 def check_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
@@ -60,14 +66,13 @@ def check_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """
     text = F.col("line_text")
     status = F.when(F.col("line_no") <= 0, HEADER_LINE).when(text == "", EMPTY)
-    header_of = F.lit(None).cast("string")
     for dataset, layout in layouts.items():
         typed_fields = [INTEGER_FIELD if field.data_type == "bigint" else ANY_FIELD for field in layout]
         verdict = F.when(has_fields(text, typed_fields), ACCEPTED)
         verdict = verdict.when(has_fields(text, [ANY_FIELD] * len(layout)), "integer").otherwise("shape")
         status = status.when((F.col("dataset") == dataset) & (F.col("_header") == dataset), verdict)
-        header_of = F.when(_header() == ",".join(field.header for field in layout), dataset).otherwise(header_of)
-    headers = Lookup.build(_first_lines(lines).select("file_name", header_of.alias("_header")), "file_name")
+    headers = _first_lines(lines).select("file_name", _dataset_of_header(layouts).alias("_header"))
+    headers = Lookup.build(headers, "file_name")
     return headers.attach(lines, spread_by="line_id").withColumn("status", status.otherwise("header")).drop("_header")
 
 
@@ -130,3 +135,8 @@ def _first_lines(lines: DataFrame) -> DataFrame:
 
 def _header() -> Column:
     return without_byte_order_mark(F.col("line_text"))
+
+
+def _dataset_of_header(layouts: Layouts) -> Column:
+    expected = {dataset: ",".join(field.header for field in layout) for dataset, layout in layouts.items()}
+    return F.coalesce(*(F.when(_header() == header, dataset) for dataset, header in expected.items()))

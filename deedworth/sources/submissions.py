@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deedworth.deeds import PRICE_HEADER
 from deedworth.functions.csv_text import BYTE_ORDER_MARK, without_byte_order_mark
 from deedworth.operators.ordering import number_within
-from deedworth.sources.text_lines import in_file_order, with_origin
+from deedworth.sources.text_lines import number_lines, with_origin
 
 FILE_ROW = "file_row"
 SUBMISSION = "submission"
@@ -34,14 +34,18 @@ def submission_name(owner: Column) -> Column:
     return F.concat(readable, F.lit("-"), F.substring(F.sha2(owner, 256), 1, 32))
 
 
-def write_submission(df: DataFrame, folder: str, layout: Layout, value: str, several: bool = False) -> None:
+def write_submission(
+    df: DataFrame, folder: str, layout: Layout, value: str, several: bool = False, in_ranges: bool = False
+) -> None:
     """Write ``value`` in the order of ``file_row`` to an unused folder.
 
-    With ``several``, the rows also have a ``submission`` name, and each submission gets a subfolder.
+    With ``several``, the rows also have a ``submission`` name, and each submission gets a subfolder. ``in_ranges`` says
+    that the partitions already follow that order, as they do right after numbering, which spares the shuffle.
     """
     groups = [SUBMISSION] if several else []
     fields = [value] if layout is Layout.PLAIN else [FILE_ROW, value]
-    ordered = df.orderBy(*groups, FILE_ROW).select(*groups, *fields).toDF(*groups, *layout.value)
+    sort = df.sortWithinPartitions if in_ranges else df.orderBy
+    ordered = sort(*groups, FILE_ROW).select(*groups, *fields).toDF(*groups, *layout.value)
     ordered.write.partitionBy(*groups).csv(folder, header=True, emptyValue="", encoding="UTF-8", lineSep="\n")
 
 
@@ -57,6 +61,6 @@ def read_submission(spark: SparkSession, folder: str, layout: Layout, value: str
     if layout is Layout.INDEXED:
         lines = lines.withColumn(FILE_ROW, F.substring_index("line_text", ",", 1).try_cast("bigint"))
     else:
-        lines = in_file_order(lines, FILE_ROW)
+        lines = number_lines(lines).withColumnRenamed("line_id", FILE_ROW)
         lines = number_within(lines, FILE_ROW, SUBMISSION, FILE_ROW) if several else lines
     return lines.select(*groups, FILE_ROW, F.substring_index("line_text", ",", -1).try_cast("double").alias(value))

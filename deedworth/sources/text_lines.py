@@ -1,10 +1,10 @@
 """Text files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedworth.operators.lookup import Lookup
-from deedworth.operators.ordering import number_within
+from deedworth.operators.ordering import total_before
 from deedworth.sources.scratch import checkpoint
 
 
@@ -17,26 +17,25 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def in_file_order(lines: DataFrame, name: str) -> DataFrame:
-    """Number lines from :func:`with_origin` through, by file name and place in the file.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give lines from :func:`with_origin` a ``line_id`` across all files by name, and a ``line_no`` from 0 in their own.
 
-    A large file is read in splits by many tasks, and each split's lines lie in order. So the lines need no sort: one
-    row per split, no more than Spark's own file listing holds, says where its numbers start.
+    A large file is read in splits by many tasks, and each split's lines lie in order. So the lines need no sort: a
+    running total over one row per split says where its numbers start.
     """
-    split = F.struct("file_name", "split_start").alias("_split")
-    pinned = checkpoint(lines.withColumn("_serial", F.monotonically_increasing_id())).select("*", split)
-    splits = pinned.groupBy("_split").agg(F.min("_serial").alias("_shift"), F.count("*").alias("_lines"))
-    shifts, earlier_lines = [], 0
-    for origin, first_serial, line_count in sorted(splits.collect()):
-        shifts.append((origin, earlier_lines - first_serial))
-        earlier_lines += line_count
-    shifted = Lookup.of_rows(lines.sparkSession, shifts, splits.drop("_lines").schema).attach(pinned, "_serial")
-    return shifted.select(*lines.drop("split_start").columns, (F.col("_serial") + F.col("_shift")).alias(name))
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines from :func:`with_origin` a ``line_id`` across all files and a ``line_no`` from 0 in their own."""
-    return number_within(in_file_order(lines, "line_id"), "line_id", "file_name", "line_no")
+    split = F.concat_ws(":", "split_start", "file_name").alias("_split")
+    pinned = checkpoint(lines.withColumn("_serial", F.monotonically_increasing_id()))
+    splits = pinned.groupBy("file_name", "split_start").agg(F.min("_serial").alias("first"), F.count("*").alias("lines"))
+    splits = total_before(splits, ["file_name", "split_start"], "lines", "before")
+    shifts = splits.select(
+        split,
+        (F.col("before") - F.col("first")).alias("_shift"),
+        F.min("before").over(Window.partitionBy("file_name")).alias("_file_start"),
+    )
+    shifted = Lookup.build(shifts, "_split").attach(pinned.select("*", split), "_serial")
+    line_id = F.col("_serial") + F.col("_shift")
+    numbers = line_id.alias("line_id"), (line_id - F.col("_file_start")).alias("line_no")
+    return shifted.select(*lines.drop("split_start").columns, *numbers)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -8,8 +8,8 @@ from deedworth.sources import csv_records
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import deed_schema, has_table, stream_reader, stream_table
-from deedworth.sources.text_lines import number_lines, with_origin
-from deedworth.streaming.batches import read_appended, run_stream
+from deedworth.sources.text_lines import number_lines
+from deedworth.streaming.batches import FILES_PER_BATCH, read_appended, run_stream
 
 _LEDGER_SCHEMA = (
     "file_name string, total_lines bigint, empty_lines bigint, accepted_lines bigint, rejected_lines bigint"
@@ -23,15 +23,15 @@ def stream_csv_ingest(
     """Load arriving deed files into typed tables, and return the ledger of what became of each file's lines.
 
     Accepted records are appended to ``deeds_train`` and ``deeds_test``, and rejected lines to ``quarantine``. The
-    input is the table ``deed_csv_lines``, in which all lines of a CSV file must arrive together, or else the CSV files
-    in the data folder whose names start with ``train`` or ``test``.
+    input is the table ``deed_csv_lines``, in which all lines of a CSV file must arrive together, or else all text
+    files in the data folder. Those arrive whole, so a backlog of them is worked off in several batches.
     """
     output = Output.at(spark, output_dir)
     if has_table(spark, data_dir, "deed_csv_lines"):
         lines = stream_table(spark, data_dir, "deed_csv_lines", files_per_batch)
         run_stream(lines, output, lambda batch, batch_id: _ingest(batch, batch_id, output))
     else:
-        text = with_origin(stream_reader(spark, files_per_batch).text(csv_records.csv_pattern(data_dir, LAYOUTS)))
+        text = csv_records.beside_tables(stream_reader(spark, files_per_batch or FILES_PER_BATCH).text(data_dir))
         run_stream(text, output, lambda batch, batch_id: _ingest(_as_lines(batch), batch_id, output))
     return read_appended(output / "ledger", _LEDGER_SCHEMA)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from deedworth import cli
@@ -16,6 +17,7 @@ from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import shared_folder
 from deedworth.sources.submissions import Layout, read_submission, write_submission
 from deedworth.sources.text_lines import read_lines
+from deedworth.streaming import ingest
 from tests import awkward_tables, brute_force
 from tests.compare import assert_close, frame, rows, run_sql
 
@@ -151,6 +153,23 @@ def test_table_jobs_also_run_on_a_folder_of_csv_files(spark, csv_dir, caplog):
     assert "train lines cannot be loaded" in caplog.text
 
 
+def test_every_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path):
+    data = tmp_path / "data"
+    awkward_tables.write_table(data, "closing_prices", awkward_tables.notice_table([(1, 0, "100", 5)]))
+    pq.write_table(awkward_tables.notice_table([]), data / "valuations.parquet")
+    names = ("train_a.csv", "Train_b.csv", "train_c.CSV", "deeds_2023.csv")
+    for name in names:
+        write_lines(data / name, awkward_tables.csv_lines(awkward_tables.make_deeds(random.Random(1), 5), "train"))
+    write_lines(data / "notes.txt", ["a,b", "1,2", "3,4"])
+
+    assert rows(loading.csv_load_deeds(spark, str(data)).groupBy("dataset").count()) == [("train", 20)]
+    rejected = loading.csv_rejected_lines(spark, str(data))
+    assert rows(rejected.select("reason", "line_text")) == [("header", "1,2"), ("header", "3,4")]
+    ledger = ingest.stream_csv_ingest(spark, str(data), files_per_batch=3)
+    found = {Path(row.file_name).name: (row.accepted_lines, row.rejected_lines) for row in ledger.collect()}
+    assert found == {**dict.fromkeys(names, (5, 0)), "notes.txt": (0, 2)}
+
+
 def test_files_with_the_wrong_columns_are_refused(spark, csv_dir):
     with pytest.raises(ValueError, match="No train line has the expected header"):
         submitting.ridge_submission_from_files(spark, f"{csv_dir}/test.csv", f"{csv_dir}/train.csv")
