@@ -21,6 +21,7 @@ _JOBS = (
     loading.csv_load_deeds,
     loading.csv_rejected_lines,
     loading.csv_infer_types,
+    loading.csv_load_inferred,
     cleaning.clean_train,
     cleaning.validate_number_text,
     cleaning.null_markers_and_cast,

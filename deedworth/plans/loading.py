@@ -1,5 +1,6 @@
 """CSV jobs: loading deed files into typed tables, and finding out why lines do not load."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,28 @@ from deedworth.operators.ordering import number_in_place
 from deedworth.operators.tables import stack_tables
 from deedworth.plans.inputs import deed_lines
 from deedworth.session import concurrently
-from deedworth.sources.csv_records import ACCEPTED, check_lines, infer_field_types, rejected_lines, to_records
+from deedworth.sources.csv_inferred import TYPES, InferredTable, check_by_own_header
+from deedworth.sources.csv_records import (
+    ACCEPTED,
+    check_lines,
+    infer_field_types,
+    read_csv_lines,
+    rejected_lines,
+    to_records,
+)
+from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
 
+_CELL_TYPES = {
+    "line_id": "bigint",
+    "dataset": "string",
+    "record_no": "bigint",
+    "header_name": "string",
+    "inferred_type": "string",
+    **{f"{kind}_value": kind for kind in TYPES},
+}
+
 
 def csv_load_deeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the deed files into one typed table per dataset, setting aside the lines that do not load.
@@ -44,3 +63,32 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from its values, to show which columns would pass as numeric."""
     return infer_field_types(deed_lines(spark, data_dir))
+
+
+def csv_load_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load files of any layout by their own headers, with inferred types, and give every cell of the tables.
+
+    Writes ``table_<dataset>`` and ``rejected_lines``, and reports which columns are numeric and which categorical.
+    Files whose dataset neither the name nor the header tells make up the dataset ``other``.
+    """
+    return _load_inferred(deed_lines(spark, data_dir).fillna({"dataset": "other"}), Output.at(spark, output_dir))
+
+
+def load_inferred_files(spark: SparkSession, paths: Mapping[str, str], output_dir: str | None = None) -> DataFrame:
+    """As :func:`csv_load_inferred`, for a file, folder or pattern per dataset."""
+    return _load_inferred(read_csv_lines(spark, paths), Output.at(spark, output_dir))
+
+
+def _load_inferred(lines: DataFrame, output: Output) -> DataFrame:
+    checked = checkpoint(check_by_own_header(lines))
+    tables = InferredTable.per_dataset(checked)
+    writes = (partial((output / f"table_{dataset}").write, table.typed()) for dataset, table in tables.items())
+    concurrently(*writes, lambda: (output / "rejected_lines").write(rejected_lines(checked)))
+    roles = {
+        dataset: {name: "categorical" if kind == "string" else "numeric" for name, kind in table.types.items()}
+        for dataset, table in tables.items()
+    }
+    output.report(columns=roles)
+    if not tables:
+        return local_table(output.spark, [], ", ".join(map(" ".join, _CELL_TYPES.items())))
+    return stack_tables({dataset: table.cells() for dataset, table in tables.items()}).select(*_CELL_TYPES)

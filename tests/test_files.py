@@ -170,6 +170,38 @@ def test_every_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path):
     assert found == {**dict.fromkeys(names, (5, 0)), "notes.txt": (0, 2)}
 
 
+def test_files_of_any_layout_load_by_their_own_headers(spark, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    write_lines(data / "1.csv", ['\ufeffid,"a,b",size', '1," x ",2.5', 'id,"a,b",size', "", "2,0,", "3,cut", '4,"o"k,1'])
+    write_lines(data / "2.txt", ["size,ID,id", " 7 ,8,+9"])
+    write_lines(data / "3.csv", ["id,id", "5,6"])
+    output = Output(spark, str(tmp_path / "out"))
+    cells = loading.load_inferred_files(spark, {"sales": str(data)}, output.path)
+
+    table = (output / "table_sales").read().drop("line_id")
+    types = {"record_no": "bigint", "id": "bigint", "a,b": "string", "size": "double", "ID_": "double"}
+    assert table.dtypes == list(types.items())
+    assert rows(table) == [(0, 1, " x ", 2.5, None), (1, 2, "0", None, None), (2, 9, None, 7.0, 8.0)]
+    assert rows(cells.where("record_no = 2").drop("line_id", "dataset", "record_no")) == [
+        ("ID", "double", None, 8.0, None),
+        ("a,b", "string", None, None, None),
+        ("id", "bigint", 9, None, None),
+        ("size", "double", None, 7.0, None),
+    ]
+    rejected = (output / "rejected_lines").read().select("reason", "line_text")
+    assert rows(rejected) == [("header", "5,6"), ("shape", "3,cut"), ("shape", '4,"o"k,1')]
+    assert [name for name, role in output.read_report()["columns"]["sales"].items() if role != "numeric"] == ["a,b"]
+
+
+def test_inferred_tables_hold_what_the_strict_loader_accepts(spark, small_dir):
+    strict = run_sql(small_dir, loading_sql.LOADED_DEEDS).to_pandas().set_index("line_id")
+    cells = frame(loading.csv_load_inferred(spark, small_dir), "header_name", "line_id")
+    addresses = cells.loc["地址"]
+    assert addresses.string_value[strict.index].tolist() == strict.address.tolist()
+    assert addresses.record_no.tolist() == addresses.groupby("dataset").cumcount().tolist()
+
+
 def test_files_with_the_wrong_columns_are_refused(spark, csv_dir):
     with pytest.raises(ValueError, match="No train line has the expected header"):
         submitting.ridge_submission_from_files(spark, f"{csv_dir}/test.csv", f"{csv_dir}/train.csv")
