@@ -5,9 +5,10 @@ A category is encoded by the mean of a numeric *feature*, never of the label, so
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.functions.aggregates import varies, weighted_mean
@@ -64,6 +65,11 @@ class Spread(NamedTuple):
     mean: float | None = None
 
 
+def _spread(name: str, weight: Column) -> Column:
+    deviation = F.stddev_samp(name) * varies(name).cast("double")
+    return F.struct(F.count(name), deviation, weighted_mean(F.col(name), weight))
+
+
 class Population(NamedTuple):
     """The rows of a table or the categories of a column: their number, the bytes of their names, and their spreads."""
 
@@ -74,29 +80,37 @@ class Population(NamedTuple):
 
 @dataclass(frozen=True)
 class SpreadComparison:
-    """How widely each feature varies between the rows, and between the categories of each categorical."""
+    """How widely each feature varies between the rows, and between the categories of each categorical.
+
+    ``means`` is the table of :func:`category_means` behind it.
+    """
 
     rows: Population
     categories: Mapping[str, Population]
+    means: DataFrame
 
     @classmethod
-    def measure(
-        cls, df: DataFrame, means: DataFrame, categoricals: Sequence[str], features: Sequence[str]
-    ) -> "SpreadComparison":
-        """Summarise ``df`` and its :func:`category_means` in one job, taking each row as a category of one."""
-        rows = F.col("rows")
-        spreads = [
-            F.struct(F.count(name), F.stddev_samp(name) * varies(name).cast("double"), weighted_mean(F.col(name), rows))
-            for name in features
-        ]
-        of_categories = means.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("category")), *spreads)
-        of_rows = df.withColumn("rows", F.lit(1)).agg(F.lit(None), F.count("*"), F.lit(0), *spreads)
-        found = {
-            column: Population(size, name_bytes, {name: Spread(*cell) for name, cell in zip(features, cells)})
-            for column, size, name_bytes, *cells in of_categories.union(of_rows).collect()
-        }
-        nobody = Population(0, 0, dict.fromkeys(features, Spread()))
-        return cls(found[None], {column: found.get(column, nobody) for column in categoricals})
+    def measure(cls, df: DataFrame, categoricals: Sequence[str], features: Sequence[str]) -> "SpreadComparison":
+        """Scan ``df`` once. In the same aggregate as the categories, each feature's values are a group without a column."""
+        rows, no_text, no_number = F.col("rows"), F.lit(None).cast("string"), F.lit(None).cast("double")
+        cells = [(F.lit(name), F.col(name).cast("string"), no_number) for name in categoricals]
+        cells += [(no_text, F.lit(name), F.col(name).cast("double")) for name in features]
+        stacked = F.stack(F.lit(len(cells)), *chain(*cells)).alias("column_name", "category", "_value")
+        groups = df.select(*features, stacked).dropna(subset="category").groupBy("column_name", "category")
+        averages = (F.avg(name).alias(name) for name in features)
+        table = checkpoint(groups.agg(F.count("*").alias("rows"), *averages, _spread("_value", F.lit(1)).alias("_own")))
+
+        of_rows = F.isnull("column_name")
+        means = table.where(~of_rows).drop("_own")
+        spreads = (_spread(name, rows) for name in features)
+        summary = means.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("category")), *spreads)
+        by_column, by_feature = concurrently(summary.collect, table.where(of_rows).collect)
+        unknown = dict.fromkeys(features, Spread())
+        populations = dict.fromkeys(categoricals, Population(0, 0, unknown))
+        for column, size, name_bytes, *figures in by_column:
+            populations[column] = Population(size, name_bytes, dict(zip(features, map(Spread._make, figures))))
+        overall = unknown | {group.category: Spread(*group["_own"]) for group in by_feature}
+        return cls(Population(max((group.rows for group in by_feature), default=0), 0, overall), populations, means)
 
     def passes(self, column: str, feature: str) -> bool:
         """Whether the column's category means of the feature, unweighted, vary more than the feature itself."""
@@ -140,8 +154,7 @@ class Encoder:
     def fit(cls, df: DataFrame, exclude: Sequence[str], skip_after_match: bool = True) -> "Encoder":
         """Learn the encoding of all columns but ``exclude``; their types tell numeric from categorical."""
         numeric, categoricals = split_by_type(df, exclude)
-        table = checkpoint(category_means(df, categoricals, numeric))
-        comparison = SpreadComparison.measure(df, table, categoricals, numeric)
+        comparison = SpreadComparison.measure(df, categoricals, numeric)
         populations = comparison.categories
         sources = comparison.choose_sources(skip_after_match)
 
@@ -151,7 +164,7 @@ class Encoder:
             means[column] = populations[column].spreads[feature].mean
             code = F.when(F.col("column_name") == column, F.coalesce(feature, F.lit(means[column]))).otherwise(code)
         sizes = {name: CategoryLookup.size_of(each.size, each.name_bytes) for name, each in populations.items()}
-        codes = CategoryLookup(table.select("column_name", "category", code.alias("value")), sizes)
+        codes = CategoryLookup(comparison.means.select("column_name", "category", code.alias("value")), sizes)
         one_hot = {column: populations[column].size for column in categoricals if column not in sources}
         return cls(numeric, sources, one_hot, means, comparison.rows.size, codes)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from deedworth.operators.clean import LABEL, mark_missing, split_label
 from deedworth.operators.encode import Encoder
 from deedworth.operators.impute import GroupFill, Value, fill_values, fit_modes
 from deedworth.operators.tables import drop_columns, require_columns
-from deedworth.session import concurrently
 from deedworth.sources.files import read_json, write_json
+from deedworth.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,12 @@ class Cleaner:
         features = drop_columns(raw, recipe.dropped).drop(recipe.key, recipe.target).columns
         typed = _typed(raw, recipe, features)
         column, group = recipe.group_filled, recipe.fill_group
-        modes, tally = concurrently(
-            lambda: fit_modes(typed, recipe.mode_filled), lambda: GroupFill.tally(typed, column, group)
-        )
+        # One scan counts the values of each mode-filled column, and those of the group-filled one per group.
+        sets = [*([name] for name in recipe.mode_filled), [group, "_value"]]
+        grouped = typed.withColumn("_value", F.col(column).cast("double")).groupingSets(sets, *dict.fromkeys(chain(*sets)))
+        counts = checkpoint(grouped.agg(F.count("*").alias("_rows"), (F.grouping("_value") == 0).alias("_per_group")))
+        modes = fit_modes(counts.where("NOT _per_group"), recipe.mode_filled, weight="_rows")
+        tally = counts.where("_per_group").select(group, "_value", "_rows")
         if group in modes:
             tally = fill_values(tally, {group: modes[group]})
         return cls(recipe, features, modes, GroupFill.from_tally(tally, column, group))

@@ -7,10 +7,11 @@ from deedworth.deeds import NUMBER_TEXT, PRICE, ROW_ID
 from deedworth.functions.cells import MARKERS, to_number
 from deedworth.operators.clean import LABEL, known_cells, split_label
 from deedworth.operators.metrics import PREDICTION, SCORES, regression_metrics
-from deedworth.operators.tables import align, latest_per_key, stack_tables, with_row_for_each
+from deedworth.operators.tables import align, latest_per_key, with_row_for_each
 from deedworth.plans.inputs import NOTICE_ORDER, current_notices, labelled_deeds, raw_deeds, stored_deeds, typed
 from deedworth.plans.linear_models import Baseline, PriceModel
 from deedworth.session import concurrently
+from deedworth.sources.files import read_json, write_json
 from deedworth.sources.outputs import Output
 
 
@@ -45,21 +46,34 @@ def _current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_with_closings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the test deeds whose prices are now known to the training deeds, refit the price model, and give its weights.
 
-    Keeps the merged deeds as the table ``training_deeds`` and saves ``model``. On a rerun, notices are merged with
-    those stored: a newer one replaces a deed's price or withdraws it, and an older or repeated one changes nothing.
+    The stored training set is ``base_deeds``, a copy of the training table that is made again only when that changes,
+    and ``closed_deeds``. On a rerun, notices are merged with those stored: a newer one replaces a deed's price or
+    withdraws it, and an older or repeated one changes nothing. Saves ``model``.
     """
     output = Output.at(spark, output_dir)
-    store = output / "training_deeds"
-    train = raw_deeds(spark, data_dir)
+    store = output / "closed_deeds"
     closed = stored_deeds(spark, data_dir, "test").join(current_notices(spark, data_dir), ROW_ID)
     if store.versions():
-        earlier = store.read().where(F.col("dataset") == "test").select(*closed.columns)
-        closed = latest_per_key(closed.unionByName(earlier), [ROW_ID], NOTICE_ORDER)
-    stored = store.write(stack_tables({"train": train, "test": closed}))
+        closed = latest_per_key(closed.unionByName(store.read()), [ROW_ID], NOTICE_ORDER)
+    base, closed = concurrently(
+        lambda: _stored_copy(raw_deeds(spark, data_dir), output / "base_deeds"), lambda: store.write(closed)
+    )
 
     # A deed whose current notice has no usable price stays stored, so that an older notice cannot price it later.
-    is_added = (F.col("dataset") == "test") & (to_number(F.col(PRICE)) != 0)
-    model = PriceModel.fit(stored.where((F.col("dataset") == "train") | is_added).select(*train.columns))
+    added = closed.where(to_number(F.col(PRICE)) != 0)
+    model = PriceModel.fit(base.unionByName(added, allowMissingColumns=True).select(*base.columns))
     model.save(output / "model")
-    counts = {"fit_rows": model.preparation.encoder.rows, "added_rows": stored.where(is_added).count()}
+    counts = {"fit_rows": model.preparation.encoder.rows, "added_rows": added.count()}
     return model.ridge.weights().withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+
+
+def _stored_copy(table: DataFrame, store: Output) -> DataFrame:
+    """The current copy of a table, written first unless it has the same columns and the same checksum of its rows."""
+    spark = table.sparkSession
+    checksum = table.agg(F.sum(F.xxhash64("*", *map(F.isnull, table.columns)).cast("decimal(38, 0)"))).first()[0]
+    content = {"schema": table.schema.toDDL(), "checksum": str(checksum)}
+    if not store.versions() or read_json(spark, f"{store.current()}/_content.json") != content:
+        with store.new_version() as folder:
+            table.write.parquet(folder)
+            write_json(spark, f"{folder}/_content.json", content)
+    return store.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import CATEGORICALS, NUMERIC_FEATURES, ROW_ID
-from deedworth.operators.encode import SpreadComparison, category_means, mean_codes, sparse_indicators, vocabulary
+from deedworth.operators.encode import SpreadComparison, mean_codes, sparse_indicators, vocabulary
 from deedworth.operators.lookup import CategoryLookup
 from deedworth.operators.prepare import Cleaner
 from deedworth.operators.scale import Scaler
@@ -59,8 +59,7 @@ def encoding_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare_spreads(deeds: DataFrame) -> SpreadComparison:
-    means = category_means(deeds, CATEGORICALS, NUMERIC_FEATURES)
-    return SpreadComparison.measure(deeds, means, CATEGORICALS, NUMERIC_FEATURES)
+    return SpreadComparison.measure(deeds, CATEGORICALS, NUMERIC_FEATURES)
 
 
 def mean_encode_by_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

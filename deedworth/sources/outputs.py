@@ -32,7 +32,10 @@ class Output:
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> "Output":
         """The given folder, or a fresh one in the cluster's shared folder."""
-        return cls(spark, path or scratch_path(spark, "output"))
+        if not path:
+            path = scratch_path(spark, "output")
+            logger.warning("No output folder was given, so a rerun will start afresh; this run writes to %s", path)
+        return cls(spark, path)
 
     def __truediv__(self, name: str) -> "Output":
         return Output(self.spark, f"{self.path}/{name}")

@@ -145,5 +145,6 @@ def test_retraining_merges_corrections_with_the_stored_prices(spark, tmp_path):
         awkward_tables.write_table(tmp_path / name, "deeds_test", awkward_tables.deed_table(deeds, "test"))
         awkward_tables.write_table(tmp_path / name, "closing_prices", awkward_tables.notice_table(notices))
         assert closings.retrain_with_closings(spark, str(tmp_path / name), str(output)).first().added_rows == 3
-    stored = (Output(spark, str(output)) / "training_deeds").read().where("dataset = 'test'")
+    assert len((Output(spark, str(output)) / "base_deeds").versions()) == 1
+    stored = (Output(spark, str(output)) / "closed_deeds").read()
     assert frame(stored, "row_id").sale_price.to_dict() == {0: "150", 3: " -  ", 6: "300", 9: "400"}

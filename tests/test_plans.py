@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from deedworth.operators.prepare import Preparation
 from deedworth.plans import associations, cleaning, evaluation, preparing, profiling
+from deedworth.plans.inputs import DEED_RECIPE, raw_deeds
 from deedworth.session import concurrently
 from tests.compare import plan_of
 
@@ -37,6 +39,18 @@ def test_both_stages_of_the_missing_report_share_one_scan(spark, small_dir):
     assert len(scanned_columns(plan_of(profiling.missing_report(spark, small_dir)))) == 1
 
 
+def test_fitting_the_preparation_scans_the_deeds_twice(spark, small_dir):
+    deeds, rows_read = raw_deeds(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    Preparation.fit(deeds.mapInArrow(counted, deeds.schema), DEED_RECIPE)
+    assert rows_read.value == 2 * deeds.count()
+
+
 def test_concurrent_steps_stay_in_the_job_group_and_pass_errors_on(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "pricing")
