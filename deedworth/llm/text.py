@@ -78,15 +78,17 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 
 def shingles(words: Ragged, width: int) -> Ragged:
-    """A hash for each run of ``width`` words, in text order. Fewer words than that make one shingle; none make none."""
+    """A hash for each run of ``width`` words, in text order.
+
+    Fewer words than that make one shingle, with the hash that they have at their own width. No words make none.
+    """
     count, lengths, firsts = len(words.values), words.lengths[words.lengths > 0], words.firsts
     padded = np.concatenate([words.values, np.zeros(width, np.uint64)])
     hashes, complete = words.values.copy(), np.ones(count, bool)
     for step in range(1, width):
-        hashes *= GOLDEN
-        hashes += padded[step : step + count]
-        ended = firsts[lengths <= step]
-        hashes[ended] -= padded[ended + step]
+        terms = padded[step : step + count] * pow(GOLDEN, step, 2**64)
+        terms[firsts[lengths <= step]] = 0
+        hashes += terms
         complete[(firsts + lengths - step)[lengths > step]] = False
     return words.with_values(mix(hashes)).where(complete)
 
