@@ -33,7 +33,7 @@ from deedworth.llm.text import word_hashes
 from deedworth.sources.files import read_json, write_json
 
 # The token that ends a text and stands before its first word, and the context that would reach back beyond that.
-_END, _OUTSIDE = mix(np.array([1, 2], np.uint64))
+_END, _OUTSIDE = mix(np.array([2**63, 2**63 + 1], np.uint64))
 
 
 @dataclass(frozen=True)
