@@ -97,7 +97,7 @@ def test_lasso_converges_on_nearly_equal_features(noise, alpha):
 def test_there_are_no_more_components_than_features():
     components = Components.fit(moments_of(pd.DataFrame({"a": [1.0, 2, 3], "b": [6.0, 4, 2]})), ["a", "b"])
     np.testing.assert_allclose(components.loadings, np.array([[1, -1], [1, 1]]) / np.sqrt(2))
-    np.testing.assert_allclose(components.cumulative_shares, [1, 1])
+    np.testing.assert_allclose(components.variances.cumsum() / components.total_variance, [1, 1])
 
 
 @pytest.mark.parametrize("matrix_width", [200, 20, 5, 1])
