@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, by a MinHash containment search that is partitioned by size.
 
 A document leaks an item if it contains a given share of the item's word shingles. MinHash sees such containment only
-between sets of similar size (Zhu et al., *LSH Ensemble*), so the items are partitioned by size in powers of two, and for
-each partition every document is cut into windows of that size. A window and an item that have the same minimum under
-any permutation are a candidate, which is then checked exactly against the whole document.
+between sets of similar size (Zhu et al., *LSH Ensemble*), so the items are partitioned by size in powers of two, and
+for each partition every document is cut into windows of that size. A window and an item that have the same minimum
+under any permutation are a candidate, which is then checked exactly against the whole document.
 
 Each contained shingle lies in some window, and is the minimum of both that window and the item with probability at
 least ``1 / (item size + window size)``. That holds however long the document is and however the item is scattered over
@@ -81,14 +81,13 @@ class _ItemIndex:
         words = word_hashes(items["text"].combine_chunks())
         self.ids = items["item_id"].combine_chunks()
         self.sets = shingles(words, settings.width).as_sets()
-        self.widths = np.minimum(words.lengths, settings.width)
         self.percent = settings.percent
 
-        sizes = self.sets.lengths
+        sizes, widths = self.sets.lengths, np.minimum(words.lengths, settings.width)
         windows = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
         self.partitions = []
-        for width, window in sorted(set(zip(self.widths[sizes > 0].tolist(), windows[sizes > 0].tolist()))):
-            members = np.flatnonzero((self.widths == width) & (windows == window))
+        for width, window in sorted(set(zip(widths[sizes > 0].tolist(), windows[sizes > 0].tolist()))):
+            members = np.flatnonzero((widths == width) & (windows == window))
             smallest = sizes[members].min()
             hit_chance = settings.percent / 100 * smallest / (smallest + window)
             permutations = math.ceil(math.log(settings.miss_chance, 1 - hit_chance)) if window > 1 else 1
@@ -98,14 +97,16 @@ class _ItemIndex:
         """For each text, the list of items that it leaks."""
         words = word_hashes(texts)
         by_width = {width: shingles(words, width) for width in {partition.width for partition in self.partitions}}
-        candidates = sorted(pair for part in self.partitions for pair in part.candidates(by_width[part.width]))
         leaks = []
-        for row, item in candidates:
-            wanted = self.sets[item]
-            shared = np.count_nonzero(np.isin(wanted, by_width[self.widths[item]][row]))
-            if 100 * shared >= self.percent * len(wanted):
-                leaks.append((row, item, len(wanted), shared))
-        rows, items, sizes, shared = np.array(leaks, np.int64).reshape(-1, 4).T
+        for partition in self.partitions:
+            held = by_width[partition.width]
+            for row, items in partition.candidates(held):
+                wanted, own = self.sets.take(items), np.sort(held[row])
+                present = own.take(np.searchsorted(own, wanted.values), mode="clip") == wanted.values
+                shared = wanted.with_values(present).sums(np.int64)
+                checked = np.column_stack([np.full(len(items), row), items, wanted.lengths, shared])
+                leaks += checked[100 * shared >= self.percent * wanted.lengths].tolist()
+        rows, items, sizes, shared = np.array(sorted(leaks), np.int64).reshape(-1, 4).T
         found = struct_array(item_id=self.ids.take(items), item_shingles=sizes, shared_shingles=shared)
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32), found)
 
@@ -122,13 +123,14 @@ class _SizePartition:
         self.index = KeyIndex(keys)
         self.postings = Ragged(members[order % len(members)].astype(np.int32), offsets_of(counts))
 
-    def candidates(self, doc_shingles: Ragged) -> set[tuple[int, int]]:
-        """The pairs of a document and an item that agree on some minimum."""
+    def candidates(self, doc_shingles: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document that agrees with some items on a minimum, and those items."""
         rows, minima = self._sketch(doc_shingles)
-        places = self.index.find(minima.ravel())
-        hits = np.flatnonzero(places >= 0)
-        items = self.postings.take(places[hits])
-        return set(zip(np.repeat(rows[hits % max(len(rows), 1)], items.lengths).tolist(), items.values.tolist()))
+        places = self.index.find(minima.T.ravel())
+        by_row = Ragged(places, len(minima) * np.searchsorted(rows, np.arange(len(doc_shingles) + 1)))
+        hits = by_row.where(places >= 0)
+        for row in np.flatnonzero(hits.lengths).tolist():
+            yield row, np.unique(self.postings.take(np.unique(hits[row])).values)
 
     def _sketch(self, rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Cut rows into windows. Return the row of each window, and its minima as permutations by windows."""
