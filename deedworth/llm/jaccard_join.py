@@ -11,7 +11,8 @@
    are joined into components.
 
 Every step is exact, up to collisions of 64-bit shingle hashes. Counting the links among ``m`` different texts that are
-all alike takes time in ``m * m``, which is spread over tasks of bounded size.
+all alike takes time in ``m * m``, which is spread over tasks of bounded size. Deduplication needs no counts. It first
+links neighbouring tiles, and then leaves out the pairs that are connected already, which takes time close to ``m``.
 """
 
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ from deedworth.operators.partitions import shuffle_partitions
 _SIEVE_EXTRA = 12
 # What a set weighs in a tile besides its shingles, which bounds the number of sets in a tile too.
 _SET_WEIGHT = 256
+# Up to this many tiles in a block, comparing them all is cheaper than finding out which need not be compared.
+_FEW_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ class JaccardJoin:
         ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links`` the number of
         other rows that it is linked with directly.
         """
-        return self._groups(docs).select(
+        return self._groups(docs, count_links=True).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("first_id", "doc_id").alias("component_id"),
@@ -68,7 +71,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, unchanged, with exactly one left of each component: that with the smallest id."""
-        grouped = self._groups(docs).where("first_key IS NOT NULL")
+        grouped = self._groups(docs, count_links=False).where("first_key IS NOT NULL")
         verdicts = grouped.select("row_key", (F.col("row_key") == F.col("first_key")).alias("stays")).distinct()
         rows = docs.select(F.struct("*").alias("row"), "doc_id", row_key().alias("row_key"))
         rows = Lookup.measure(settle(verdicts, "verdicts"), "row_key").attach(rows, spread_by="doc_id")
@@ -76,7 +79,7 @@ class JaccardJoin:
         firsts = rows.where("stays").groupBy("row_key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
         return rows.where("stays IS NULL").select("row").union(firsts.select("row")).select("row.*")
 
-    def _groups(self, docs: DataFrame) -> DataFrame:
+    def _groups(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """One row per document; the linked ones have ``n_links`` and the id and key of their component's first row."""
         texts = docs.select("doc_id", row_key().alias("row_key"), "text")
         shingled = texts.select("doc_id", "row_key", self._shingle_set("text").alias("shingles")).withColumns(
@@ -89,12 +92,8 @@ class JaccardJoin:
         members = settle(shingled.drop("shingles"), "members")
         sets = settle(self._sieved_sets(members, shingled), "sets")
         ordered = settle(self._in_global_order(self._candidates(texts, sets), sets), "ordered")
-        cells = self._cells(ordered).repartition(shuffle_partitions(docs.sparkSession), "block", "low", "high")
-        percent = self.percent
-        found = cells.groupBy("block", "low", "high").applyInArrow(
-            lambda cell: _join_cell(cell, percent), "set_id bigint, links bigint, root bigint"
-        )
-        linked = settle(_linked_sets(sets, settle(found, "links")), "linked")
+        blocked = settle(self._blocks(ordered).withColumn("weight", F.size("shared") + _SET_WEIGHT), "blocked")
+        linked = settle(_linked_sets(sets, self._links(blocked, count_links)), "linked")
         return Lookup.measure(linked, "digest").attach(members, spread_by="row_key")
 
     def _shingle_set(self, text: str) -> Column:
@@ -170,19 +169,55 @@ class JaccardJoin:
         blocks = prefixes.join(meetings.hint("merge"), "place").groupBy("set_id")
         return ordered.join(blocks.agg(F.sort_array(F.collect_set("block")).alias("blocks")), "set_id")
 
-    def _cells(self, ordered: DataFrame) -> DataFrame:
-        """Send each set to the cells ``(block, low, high)`` in which its tile meets another one, or itself."""
-        blocked = settle(self._blocks(ordered).withColumn("weight", F.size("shared") + _SET_WEIGHT), "blocked")
-        entries = blocked.select("*", F.posexplode("blocks").alias("rank", "block"))
-        tiling = entries.groupBy("block").agg(_divide_up(F.sum("weight"), self.tile_shingles).alias("tiles"))
-        entries = Lookup.measure(settle(tiling.where("tiles > 1"), "tiling"), "block").attach(entries, "set_id")
-        tiles = F.coalesce("tiles", F.lit(1))
-        entries = entries.withColumns(
-            {"tile": F.pmod(F.xxhash64("set_id"), tiles), "earlier": F.slice("blocks", 1, F.col("rank"))}
+    def _links(self, blocked: DataFrame, count_links: bool) -> DataFrame:
+        """``(set_id, links, root)`` from all cells. Without ``count_links``, only the components are complete."""
+        entries = blocked.select("*", F.posexplode("blocks").alias("rank", "block"), F.lit(False).alias("connected"))
+        tiled, tiling = self._tiled(entries)
+        tile, tiles = F.col("tile"), F.col("tiles")
+        if count_links or tiling.where(tiles > _FEW_TILES).isEmpty():
+            return self._join_tiles(tiled, F.sequence(F.lit(0), tiles - 1))
+
+        ring = self._join_tiles(tiled, F.array_distinct(F.array(*(F.pmod(tile + step, tiles) for step in (-1, 0, 1)))))
+        roots = connected_components(ring.select("set_id", "root"))
+        for key in ("set_id", "block"):
+            entries = Lookup.measure(roots.toDF(key, f"{key}_root"), key).attach(entries, spread_by="set_id")
+        connected = F.coalesce("set_id_root", "set_id") == F.coalesce("block_root", "block")
+        tiled, _ = self._tiled(entries.withColumn("connected", connected))
+        partners = F.when(F.col("connected"), F.col("loose")).otherwise(tiles)
+        unfinished = tiled.where((tiles > 1) & (partners > 0))
+        return ring.union(self._join_tiles(unfinished, F.sequence(F.lit(0), partners - 1)))
+
+    def _tiled(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give each entry a ``tile`` of its block, and list the blocks that have several ``tiles``.
+
+        The first ``loose`` tiles hold the sets that are not yet ``connected`` with the one that names the block.
+        """
+        loose, fixed = (
+            _divide_up(F.sum(F.when(side, F.col("weight")).otherwise(0)), self.tile_shingles)
+            for side in (~F.col("connected"), F.col("connected"))
+        )
+        tiling = entries.groupBy("block").agg(loose.alias("loose"), (loose + fixed).alias("tiles"))
+        tiling = settle(tiling.where("tiles > 1"), "tiling")
+        draw, loose, tiles = F.xxhash64("set_id"), F.col("loose"), F.col("tiles")
+        tile = F.when(F.col("connected"), loose + F.pmod(draw, tiles - loose)).otherwise(F.pmod(draw, loose))
+        tiled = Lookup.measure(tiling, "block").attach(entries, spread_by="set_id").withColumn("tile", tile)
+        return tiled.fillna({"tile": 0, "tiles": 1}), tiling
+
+    def _join_tiles(self, tiled: DataFrame, partner_tiles: Column) -> DataFrame:
+        """Send each set to the cells ``(block, low, high)`` in which its tile meets a partner, and link those."""
+        paired, percent = tiled.withColumn("other", F.explode(partner_tiles)), self.percent
+        cells = paired.select(
+            *("block", "tile", "set_id", "size", "copies", "shared"),
+            F.least("tile", "other").alias("low"),
+            F.greatest("tile", "other").alias("high"),
+            F.slice("blocks", 1, F.col("rank")).alias("earlier"),
+        )
+        # Cells are small but costly, so adaptive execution must not merge their partitions.
+        cells = cells.repartition(shuffle_partitions(tiled.sparkSession), "block", "low", "high")
+        found = cells.groupBy("block", "low", "high").applyInArrow(
+            lambda cell: _join_cell(cell, percent), "set_id bigint, links bigint, root bigint"
         )
-        paired = entries.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        cell = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-        return paired.select("block", *cell, "tile", "set_id", "size", "copies", "shared", "earlier")
+        return settle(found, "links")
 
 
 def _divide_up(count: Column, divisor: int) -> Column:

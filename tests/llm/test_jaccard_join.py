@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -23,7 +22,7 @@ SETS = st.lists(st.sets(st.sampled_from([0, 1, 2, 3, 62, 63, 64, 65, 127])), max
 def all_pairs(docs: list[tuple], width: int, percent: int) -> list[tuple]:
     sets = [shingle_set(text, width) for _, text in docs]
     links = [
-        {other for other, b in enumerate(sets) if other != row and a and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))}
+        {other for other, b in enumerate(sets) if other != row and a & b and 100 * len(a & b) >= percent * len(a | b)}
         for row, a in enumerate(sets)
     ]
     result = []
@@ -68,6 +67,12 @@ def test_links_and_components_when_blocks_are_cut_into_tiles(spark):
     assert rows(found) == rows(local_table(spark, all_pairs(hard_rows(), 5, 80), found.schema))
 
 
+def test_deduplication_loses_no_link_by_skipping_connected_pairs(spark):
+    docs = hard_rows()[len(ODD_ROWS) :]
+    kept = JaccardJoin(tile_shingles=400).deduplicate(documents(spark, docs)).select("doc_id")
+    assert rows(kept) == sorted({(component,) for _, _, component, _ in all_pairs(docs, 5, 80)})
+
+
 def test_other_settings_and_no_broadcasts(spark, no_broadcasts):
     docs = [(number, prose(number, 4 + number % 5, syllables="a")) for number in range(30)]
     found = JaccardJoin(width=2, percent=60).link(documents(spark, docs))
