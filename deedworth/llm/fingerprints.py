@@ -1,9 +1,9 @@
 """Document fingerprints from a locally consistent parse.
 
 A text is cut into phrases of two to about ten symbols, each phrase is named by a hash, and the names are parsed in the
-same way until one is left. The cuts come from deterministic coin tossing (Cole and Vishkin; Sahinalp and Vishkin), which
-looks at only a few neighbours. So a passage gets the same interior phrases on every level wherever it stands, and an
-edit changes only a few names per level.
+same way until one is left. The cuts come from deterministic coin tossing (Cole and Vishkin; Sahinalp and Vishkin),
+which looks at only a few neighbours. So a passage gets the same interior phrases on every level wherever it stands, and
+an edit changes only a few names per level.
 
 A fingerprint is the name of the whole text, a dash, and the smallest distinct phrase names, all in hex. Those are a
 uniform sample of the phrases, from which two fingerprints estimate the Jaccard similarity of their phrase sets.

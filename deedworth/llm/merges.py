@@ -1,8 +1,9 @@
 """The merge agenda of byte-pair encoding, with seeded dropout.
 
 The agenda holds the neighbouring symbols that could merge. The best-ranked candidate is taken first, the leftmost on a
-tie, and merging it adds up to two new ones. With dropout (Provilkov et al., *BPE-Dropout*), a keyed hash of a candidate's
-place and symbols decides whether it is skipped when its turn comes, so the outcome never depends on batches or tasks.
+tie, and merging it adds up to two new ones. With dropout (Provilkov et al., *BPE-Dropout*), a keyed hash of a
+candidate's place and symbols decides whether it is skipped when its turn comes, so the outcome never depends on batches
+or tasks.
 
 No merge crosses two characters that are neighbours in no piece. Such places cut a text into short runs with an agenda
 each, and all agendas of a batch advance together, one candidate per step.

@@ -41,7 +41,8 @@ FROM sizes
 BENCHMARK_LEAKS = f"""
 WITH
 items AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS item_shingles FROM ({_shingles("benchmark", "item_id")})),
-texts AS (SELECT doc_id, ' ' || array_to_string(words, ' ') || ' ' AS spaced FROM ({_word_lists("documents", "doc_id")}))
+lists AS ({_word_lists("documents", "doc_id")}),
+texts AS (SELECT doc_id, ' ' || array_to_string(words, ' ') || ' ' AS spaced FROM lists)
 SELECT doc_id, item_id, item_shingles, count(*) AS shared_shingles, count(*) / item_shingles AS containment
 FROM texts JOIN items ON contains(spaced, ' ' || shingle || ' ')
 GROUP BY doc_id, item_id, item_shingles

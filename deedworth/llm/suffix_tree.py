@@ -31,9 +31,12 @@ from deedworth.llm.columns import map_text, struct_array
 from deedworth.llm.tables import settle
 from deedworth.llm.text import word_hashes
 from deedworth.sources.files import read_json, write_json
+from deedworth.sources.local import local_table
 
 # The token that ends a text and stands before its first word, and the context that would reach back beyond that.
 _END, _OUTSIDE = mix(np.array([2**63, 2**63 + 1], np.uint64))
+# The key of the empty context. It mixes to 0, so the entry of a word at the root has that word as its key.
+_ROOT = 0
 
 
 @dataclass(frozen=True)
@@ -63,19 +66,20 @@ class SuffixTreeModel:
         tokens = map_text(lambda texts: _tokens(texts).to_arrow(), "array<bigint>", "text")
         words = settle(docs.select(F.explode(tokens).alias("key")).groupBy("key").count(), "words")
         total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        shorter = words.withColumn("probability", (F.col("count") + 0.5) / (total + 0.5 * (distinct + 1)))
+        at_root = (F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))
+        shorter = words.withColumns({"probability": at_root, "suffix": F.lit(_ROOT)})
 
         levels = []
         while len(levels) < max_depth:
             frequent = shorter.where(F.col("count") >= max(min_share * total, 2))
-            contexts = frequent.select("key", "count", F.col("suffix") if levels else F.lit(0).alias("suffix")).toArrow()
+            contexts = frequent.select("key", "count", "suffix").toArrow()
             if not contexts.num_rows:
                 break
             levels.append(_Level.count(docs, len(levels) + 1, contexts.to_pandas().astype("int64"), shorter))
             shorter = levels[-1].entries
 
         entries = [words.select("key", F.lit(0).alias("depth"), "count", F.log10(2 * F.col("count") + 1).alias("gain"))]
-        states, needed = [spark.createDataFrame([], "key bigint, depth int, log_backoff double").limit(0)], []
+        states, needed = [local_table(spark, [], "key bigint, depth int, log_backoff double")], []
         for level in reversed(levels):
             kept = level.contexts[(level.contexts.divergence >= min_divergence) | level.contexts.key.isin(needed)]
             needed = kept.suffix

@@ -135,7 +135,8 @@ def _token_lists(texts: pa.Array) -> pa.ListArray:
     signs = np.flatnonzero((symbols == _QUOTE) | (symbols == _APOSTROPHE))
     after_letter, before_letter = symbols[signs - 1] > _STOP, symbols[signs + 1] > _STOP
     as_quote = np.where(before_letter, _QUOTE, _STOP)
-    symbols[signs] = np.where(symbols[signs] == _QUOTE, as_quote, np.where(after_letter & before_letter, _APOSTROPHE, GAP))
+    as_apostrophe = np.where(after_letter & before_letter, _APOSTROPHE, GAP)
+    symbols[signs] = np.where(symbols[signs] == _QUOTE, as_quote, as_apostrophe)
 
     # In UTF-8 as in code points, exactly the parts of letters lie above the full stop.
     data = np.frombuffer(symbols.tobytes().decode("utf-32-le").encode(), np.uint8)

@@ -125,7 +125,9 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _ROWS_PER_BATCH))
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def entries(pages: Iterator[dict]) -> Iterator[dict]:
         for first in pages:
             name, offset = f"{storage.unused_name()}.warc.gz", 0

@@ -11,9 +11,10 @@ from deedworth.sources.local import local_table
 
 # Names that the operators use for their own results and intermediate columns.
 CLASHING = ("score", "count", "size", "label", "row", "row_key", "digest", "stays", "key", "n_tokens", "a.b")
+SYLLABLES = ("ba", "de", "ki", "lo", "mu", "na", "pe", "ri", "so", "tu")
 
 
-def words(seed: int, count: int, syllables: Sequence[str] = tuple("ba de ki lo mu na pe ri so tu".split())) -> list[str]:
+def words(seed: int, count: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:
     """Invented words."""
     rng = random.Random(seed)
     return ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(count)]
@@ -30,7 +31,7 @@ ODD_TEXTS = (
     "One",
     "12 34 !?",
     "two  WORDS\n",
-    "É é İ ß   ▁ \x00 新村 \U0001f3e0 <|endoftext|> <s>",
+    "É é İ ß \xa0 ▁ \x00 新村 \U0001f3e0 <|endoftext|> <s>",
     "x" * 20_000,
     prose(99, 60_000),
 )

@@ -16,7 +16,7 @@ BENCHMARK = [
 def leaky_rows() -> list[tuple]:
     """Items deep in long texts, in capitals, scattered in pieces, and just above and below the threshold."""
     texts = [f"{prose(1000, 9_000)} {text} {prose(1001, size)}" for size, text in BENCHMARK[:6]]
-    scattered = f" {prose(1002, 500)} ".join(" ".join(words(300, 300)[start : start + 50]) for start in range(0, 300, 50))
+    scattered = f" {prose(1002, 500)} ".join(" ".join(words(300, 300)[at : at + 50]) for at in range(0, 300, 50))
     return [*ODD_ROWS, *enumerate([*texts, prose(21, 21).upper(), scattered, prose(54, 44), prose(54, 43)], start=100)]
 
 

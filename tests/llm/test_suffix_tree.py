@@ -25,7 +25,8 @@ class PlainTree:
             for start in range(len(history) + 1):
                 self.followers[history[start:]][token] += 1
         self.seen = {context: counts.total() for context, counts in self.followers.items()}
-        tested = [context for context, seen in self.seen.items() if context and seen >= max(min_share * self.seen[()], 2)]
+        least = max(min_share * self.seen[()], 2)
+        tested = [context for context, seen in self.seen.items() if context and seen >= least]
         passed = [context for context in tested if self.divergence(context) >= 0.02]
         self.states = {(), *(context[start:] for context in passed for start in range(len(context)))}
 
@@ -43,8 +44,8 @@ class PlainTree:
     def divergence(self, context: tuple) -> float:
         counts, seen = self.followers[context], self.seen[context]
         left_out = {token: max(count - 2, 0) / (seen - 1) for token, count in counts.items()}
-        ratios = {token: own / self.probability(context[1:], token) + len(counts) / seen for token, own in left_out.items()}
-        return sum(count / seen * math.log(ratios[token]) for token, count in counts.items())
+        ratios = {token: own / self.probability(context[1:], token) for token, own in left_out.items()}
+        return sum(count / seen * math.log(ratios[token] + len(counts) / seen) for token, count in counts.items())
 
     def figures(self, text: str | None) -> tuple:
         events = self.events(text)

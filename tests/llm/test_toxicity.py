@@ -48,7 +48,8 @@ def test_insults_are_learned_but_not_the_other_words_of_near_copies(spark):
     toxic = [f"{prose(seed)} zorg{ending} {prose(seed + 50)} zorgo" for seed, ending in enumerate("aeiuy" * 4, start=3)]
     toxic += [f"quux {prose(seed)} zorga zorgi" for seed in range(200, 215)]
     texts = list(enumerate([*toxic, *(prose(seed) for seed in range(300, 500))], start=100))
-    labels = [*((doc_id, int("zorg" in text)) for doc_id, text in texts), (0, 1), (1, 0), (3, None), (None, 1), (100, 1)]
+    labels = [(doc_id, int("zorg" in text)) for doc_id, text in texts]
+    labels += [(0, 1), (1, 0), (3, None), (None, 1), (100, 1)]
     scorer = ToxicityScorer.fit(documents(spark, [*texts, *ODD_ROWS]), local_table(spark, labels, LABELS))
     assert scorer.insult_stems == ("zorg",)
 

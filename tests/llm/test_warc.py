@@ -65,7 +65,7 @@ def test_the_files_are_valid_archives_and_damage_is_noticed(archive):
             rest = rest[int(headers[-1]["Content-Length"]) + 4 :]
     responses = {header["WARC-Record-ID"] for header in headers if header["WARC-Type"] == "response"}
     assert len(headers) == len(PAGES) > len(archive_files(archive)) > 1
-    assert [header["WARC-Refers-To"] in responses for header in headers if header["WARC-Type"] != "response"] == [True] * 2
+    assert [header["WARC-Refers-To"] in responses for header in headers if "WARC-Profile" in header] == [True, True]
 
     # Deliberate damage, made up for this test.
     path.write_bytes(path.read_bytes()[:-9] + bytes(9))
