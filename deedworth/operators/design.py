@@ -69,7 +69,7 @@ class Projection:
         return self.loadings.select("feature", sum(terms).alias("contribution"))
 
     def ridge(self, scores: str, count: int | None = None, alpha: float = RIDGE_ALPHA) -> Column:
-        """The label by ridge regression on the first ``count`` scores. Being uncorrelated, each is weighed by itself."""
+        """Ridge regression on the first ``count`` scores. They are uncorrelated, so each is weighed by itself."""
         weights = self.rows * self.label_covariances / (self.variances * (self.rows - 1) + alpha)
         terms = (weight * F.col(scores)[place] for place, weight in enumerate(weights[:count].tolist()))
         return sum(terms, F.lit(self.label_mean))
@@ -99,7 +99,8 @@ class DenseDesign:
     def components(self, count: int = COMPONENT_COUNT, standardise: bool = True) -> Projection:
         """Up to ``count`` components. The largest loading of each is positive, ties going to the first name."""
         names = sorted(self.space.names)
-        found, joint = Components.fit(self.moments, names, count, standardise), self.moments.select([*names, self.label])
+        found = Components.fit(self.moments, names, count, standardise)
+        joint = self.moments.select([*names, self.label])
         return Projection(
             LinearMap.of(self.spark, self.space, found.scores()),
             local_table(self.spark, zip(names, found.loadings.T, strict=True), _WEIGHTS),
@@ -126,7 +127,8 @@ class SparseDesign:
     def ridge(self, alphas: Sequence[float] = (RIDGE_ALPHA,), standardise: bool = False) -> LinearMap:
         """A model per penalty."""
         sheet, per_row = self._sheet, np.array(alphas, float) / self.moments.rows
-        return _to_map(solve_ridge(sheet, lambda s: per_row / s.scale ** (0 if standardise else 2)), self.moments.label_mean)
+        solved = solve_ridge(sheet, lambda s: per_row / s.scale ** (0 if standardise else 2))
+        return _to_map(solved, self.moments.label_mean)
 
     def lasso(self, alphas: Sequence[float]) -> LassoPath:
         """A model per penalty."""
@@ -139,8 +141,9 @@ class SparseDesign:
         sheet, variances = find_components(sheet, count)
         largest = sheet.total(lambda s: abs(s.weights).max(axis=0), np.maximum)
         marked = sheet.assign(sign=lambda s: np.sign(s.weights) * (abs(s.weights) >= largest - LOADING_TIE))
-        signs = marked.to_table("sign").select("feature", F.posexplode("sign").alias("place", "sign")).where("sign != 0")
-        signs = [sign for _, sign in sorted(signs.groupBy("place").agg(F.min_by("sign", "feature")).collect())]
+        signs = marked.to_table("sign").select("feature", F.posexplode("sign").alias("place", "sign"))
+        leaders = signs.where("sign != 0").groupBy("place").agg(F.min_by("sign", "feature"))
+        signs = [sign for _, sign in sorted(leaders.collect())]
         sheet = sheet.assign(weights=lambda s: s.weights * signs)
 
         rows = self.moments.rows

@@ -92,7 +92,7 @@ class SpreadComparison:
 
     @classmethod
     def measure(cls, df: DataFrame, categoricals: Sequence[str], features: Sequence[str]) -> "SpreadComparison":
-        """Scan ``df`` once. In the same aggregate as the categories, each feature's values are a group without a column."""
+        """Scan ``df`` once. Beside the categories, each feature's values are aggregated as a group without a column."""
         rows, no_text, no_number = F.col("rows"), F.lit(None).cast("string"), F.lit(None).cast("double")
         cells = [(F.lit(name), F.col(name).cast("string"), no_number) for name in categoricals]
         cells += [(no_text, F.lit(name), F.col(name).cast("double")) for name in features]
@@ -203,7 +203,7 @@ class Encoder:
         return self.codes.attach(encoded, codes, key).withColumns(seen).drop(*codes.values())
 
     def match_by_name(self, encoded: DataFrame, other: "Encoder") -> DataFrame:
-        """Give rows from another encoder these features. A mean that they lack is its fitted mean; an indicator is 0."""
+        """Give rows from another encoder these features. An absent mean is the fitted one, an absent indicator 0."""
         absent_means = {column: F.lit(self.means[column]) for column in self.sources if column in other.one_hot}
         absent_levels = {column: F.lit(None).cast("string") for column in self.one_hot if column in other.sources}
         return encoded.withColumns(absent_means | absent_levels)

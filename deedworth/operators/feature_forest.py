@@ -49,7 +49,8 @@ class FeatureForest:
         trees = checkpoint(self.forest.trees(names.union(indicators.select(F.col("value") + len(dense), "feature"))))
         tested = trees.select(F.explode("nodes.feature").alias("feature")).dropna().distinct()
         space = self.encoder.space({*dense, *(row.feature for row in tested.collect())})
-        explained = explain_with_trees(space.index(prepared).withColumn(FEATURES, space.vector()), key, space.names, trees)
+        vectors = space.index(prepared).withColumn(FEATURES, space.vector())
+        explained = explain_with_trees(vectors, key, space.names, trees)
         if len(space.names) == self.encoder.width:
             return explained
 

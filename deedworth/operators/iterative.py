@@ -47,7 +47,9 @@ def solve_ridge(sheet: Sheet, penalties: Rule) -> Sheet:
         sheet = _with_product(sheet, "pull", lambda s: s.direction)
         sheet = sheet.assign(pull=lambda s: s.pull + s.penalty * s.direction)
         step = _ratio(size, sheet.total(lambda s: (s.direction * s.pull).sum(axis=0)), going)
-        sheet = sheet.assign(weights=lambda s: s.weights + step * s.direction, residual=lambda s: s.residual - step * s.pull)
+        sheet = sheet.assign(
+            weights=lambda s: s.weights + step * s.direction, residual=lambda s: s.residual - step * s.pull
+        )
     raise ArithmeticError("Ridge regression did not converge")
 
 
@@ -76,8 +78,8 @@ def find_components(sheet: Sheet, count: int) -> tuple[Sheet, np.ndarray]:
             pull=lambda s: s.images[:, :count],
             fresh=lambda s: (s.images - s.basis * values)[:, :block],
         )
-        open_ = np.sqrt(sheet.total(lambda s: (s.fresh**2).sum(axis=0))) > _RESIDUAL * values[0]
-        sheet = sheet.assign(fresh=lambda s: s.fresh * (open_ & open_[:count].any()))
+        unsettled = np.sqrt(sheet.total(lambda s: (s.fresh**2).sum(axis=0))) > _RESIDUAL * values[0]
+        sheet = sheet.assign(fresh=lambda s: s.fresh * (unsettled & unsettled[:count].any()))
     raise ArithmeticError("The principal components did not converge")
 
 

@@ -32,7 +32,9 @@ class LinearMap:
             content = sum(len(level.encode()) + 8 * len(functions) for level in levels)
             sizes[column] = CategoryLookup.size_of(len(levels), content)
         table = local_table(spark, entries, "column_name string, category string, value array<double>")
-        numeric = [Linear({name: each.weights.get(name, 0.0) for name in space.numeric}, each.intercept) for each in functions]
+        numeric = [
+            Linear({name: each.weights.get(name, 0.0) for name in space.numeric}, each.intercept) for each in functions
+        ]
         return cls(numeric, CategoryLookup(table, sizes))
 
     def apply(self, prepared: DataFrame, key: str, name: str) -> DataFrame:
@@ -59,7 +61,8 @@ class LinearMap:
     def save(self, folder: str) -> None:
         """Write the map to an unused folder."""
         self.levels.save(f"{folder}/levels")
-        write_json(self.levels.table.sparkSession, f"{folder}/numeric.json", {"functions": list(map(vars, self.numeric))})
+        functions = [vars(function) for function in self.numeric]
+        write_json(self.levels.table.sparkSession, f"{folder}/numeric.json", {"functions": functions})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearMap":

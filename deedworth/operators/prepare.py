@@ -51,7 +51,8 @@ class Cleaner:
         column, group = recipe.group_filled, recipe.fill_group
         # One scan counts the values of each mode-filled column, and those of the group-filled one per group.
         sets = [*([name] for name in recipe.mode_filled), [group, "_value"]]
-        grouped = typed.withColumn("_value", F.col(column).cast("double")).groupingSets(sets, *dict.fromkeys(chain(*sets)))
+        cells = typed.withColumn("_value", F.col(column).cast("double"))
+        grouped = cells.groupingSets(sets, *dict.fromkeys(chain(*sets)))
         counts = checkpoint(grouped.agg(F.count("*").alias("_rows"), (F.grouping("_value") == 0).alias("_per_group")))
         modes = fit_modes(counts.where("NOT _per_group"), recipe.mode_filled, weight="_rows")
         tally = counts.where("_per_group").select(group, "_value", "_rows")

@@ -55,7 +55,13 @@ class RidgeModel:
 
     @classmethod
     def _solve(
-        cls, df: DataFrame, numeric: Sequence[str], sizes: Mapping[str, int], levels: DataFrame, alpha: float, width: int
+        cls,
+        df: DataFrame,
+        numeric: Sequence[str],
+        sizes: Mapping[str, int],
+        levels: DataFrame,
+        alpha: float,
+        width: int,
     ) -> tuple["RidgeModel", float | None]:
         """Take the cheapest way that the columns' sizes allow. All three reach the same weights."""
         narrow, wide = [], []

@@ -28,9 +28,10 @@ _NAMES = ("feature", "column_name", "category")
 
 
 def sheet_of(moments: SparseMoments) -> "Sheet":
-    """A sheet with the one-column blocks ``mean``, ``share``, ``scale``, ``label_covariance`` and ``seed``.
+    """A sheet whose first blocks have one column each.
 
-    ``scale`` is the deviation, or 1 for a constant feature, and ``seed`` a number from 0 to 1 that only the name decides.
+    Besides the moments, they are ``square``, a feature's product with itself; ``scale``, its deviation or else 1;
+    ``varies``, which is 0 for a constant; and ``seed``, a number from 0 to 1 that only its name decides.
     """
     varies = F.col("variance") > 0
     blocks = {
@@ -104,7 +105,8 @@ class _TableSheet:
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 blocks = _assigned(_blocks_of(batch), rules)
-                yield pa.record_batch({key: batch[key] for key in _NAMES} | {key: to_lists(blocks[key]) for key in names})
+                arrays = {name: to_lists(blocks[name]) for name in names}
+                yield pa.record_batch({name: batch[name] for name in _NAMES} | arrays)
 
         schema = [f"{name} string" for name in _NAMES] + [f"{name} array<double>" for name in names]
         return replace(self, table=self.table.mapInArrow(apply, ", ".join(schema)))

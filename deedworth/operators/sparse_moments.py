@@ -56,8 +56,8 @@ class SparseMoments:
 
         sums = F.array(*(F.sum(F.col(name) - mean) / rows for name, mean in zip(dense.names, dense.mean.tolist())))
         stacked = stack_categories(df, categoricals, keep=dense.names).dropna(subset="category")
-        levels = stacked.groupBy("column_name", "category").agg((F.count("*") / rows).alias("share"), sums.alias("sums"))
-        levels, share = checkpoint(levels), F.col("share")
+        figures, share = ((F.count("*") / rows).alias("share"), sums.alias("sums")), F.col("share")
+        levels = checkpoint(stacked.groupBy("column_name", "category").agg(*figures))
         features = local_table(spark, described, _FEATURE_SCHEMA).union(
             levels.select(
                 indicator_name(), "column_name", "category", share, share, share * (1 - share), F.element_at("sums", -1)
@@ -92,4 +92,5 @@ class SparseMoments:
 
 
 def _correlation(covariance: Column, one_variance: Column, other_variance: Column) -> Column:
-    return clamp(F.try_divide(covariance, F.sqrt(one_variance) * F.sqrt(other_variance)), -1.0, 1.0).alias("correlation")
+    ratio = F.try_divide(covariance, F.sqrt(one_variance) * F.sqrt(other_variance))
+    return clamp(ratio, -1.0, 1.0).alias("correlation")

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,10 +97,10 @@ def pair_in_blocks(left: DataFrame, right: DataFrame, block_rows: int = 1024) ->
     def blocks(side: str, other: str) -> DataFrame:
         number = F.pmod(F.xxhash64(*tables[side].columns), F.lit(counts[side])).alias(side)
         grouped = tables[side].groupBy(number).agg(F.collect_list(F.struct("*")).alias(f"{side}_rows"))
-        return grouped.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1).cast("bigint"))))
+        copies = grouped.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1).cast("bigint"))))
+        return copies.repartition(shuffle_partitions(left.sparkSession), *tables)
 
-    sides = (blocks(*names).repartition(shuffle_partitions(left.sparkSession), *tables) for names in permutations(tables))
-    paired = next(sides).join(next(sides).hint("merge"), list(tables))
+    paired = blocks("_left", "_right").join(blocks("_right", "_left").hint("merge"), list(tables))
     return paired.select(F.inline("_left_rows"), "_right_rows").select(*left.columns, F.inline("_right_rows"))
 
 

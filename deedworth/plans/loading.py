@@ -44,7 +44,8 @@ def csv_load_deeds(spark: SparkSession, data_dir: str, output_dir: str | None =
     checked = checkpoint(check_lines(deed_lines(spark, data_dir), LAYOUTS))
     accepted = checked.where(F.col("status") == ACCEPTED).select("line_id", "dataset", "line_text")
     ordered, _ = concurrently(
-        lambda: checkpoint(accepted.orderBy("line_id")), lambda: (output / "rejected_lines").write(rejected_lines(checked))
+        lambda: checkpoint(accepted.orderBy("line_id")),
+        lambda: (output / "rejected_lines").write(rejected_lines(checked)),
     )
 
     def load(dataset: str) -> DataFrame:

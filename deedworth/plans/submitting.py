@@ -164,7 +164,8 @@ def export_ordered_submissions(spark: SparkSession, data_dir: str, output_dir: s
     latest = latest_per_key(valuations, ["valuer", ROW_ID], ["issued_at", "valuation_id"])
     ordered = number_rows(latest.select("valuer", ROW_ID, "estimate"), ["valuer", ROW_ID], FILE_ROW)
     name = submission_name(F.col("valuer"))
-    starts = Lookup.build(ordered.groupBy("valuer").agg(F.min(FILE_ROW).alias("start"), name.alias(SUBMISSION)), "valuer")
+    valuers = ordered.groupBy("valuer").agg(F.min(FILE_ROW).alias("start"), name.alias(SUBMISSION))
+    starts = Lookup.build(valuers, "valuer")
     numbered = starts.attach(ordered, spread_by=FILE_ROW).withColumn(FILE_ROW, F.col(FILE_ROW) - F.col("start"))
     owners = Lookup(starts.table.drop("start"), SUBMISSION, starts.size_bytes)
 

@@ -31,7 +31,7 @@ def check_by_own_header(lines: DataFrame) -> DataFrame:
     text, bare = F.col("line_text"), without_byte_order_mark(F.col("line_text"))
     headers = lines.where("line_no = 0").select("file_name", bare.alias("header"), split_fields(bare).alias("names"))
     usable = headers.where((F.col("header") != "") & (F.size(F.array_distinct("names")) == F.size("names")))
-    named = Lookup.build(usable, "file_name").attach(lines, spread_by="line_id").withColumn("fields", split_fields(text))
+    named = Lookup.build(usable, "file_name").attach(lines, spread_by="line_id")
     status = (
         F.when((F.col("line_no") <= 0) | (bare == F.col("header")), HEADER_LINE)
         .when(text == "", EMPTY)
@@ -39,7 +39,7 @@ def check_by_own_header(lines: DataFrame) -> DataFrame:
         .when(F.array_size("fields") == F.array_size("names"), ACCEPTED)
         .otherwise("shape")
     )
-    return named.withColumn("status", status).drop("header")
+    return named.withColumn("fields", split_fields(text)).withColumn("status", status).drop("header")
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,8 @@ class InferredTable:
             .agg(F.count(to_integer(text)), F.count_if((text != "") & F.isnull(to_number(text))))
         )
         counts = {(dataset, name): figures for dataset, name, *figures in counts.collect()}
-        columns = checked.where("line_no = 0").select("dataset", "line_id", F.posexplode("names").alias("place", "name"))
+        headers = checked.where("line_no = 0")
+        columns = headers.select("dataset", "line_id", F.posexplode("names").alias("place", "name"))
         columns = columns.groupBy("dataset", "name").agg(F.min(F.struct("line_id", "place")).alias("first"))
 
         types = {}

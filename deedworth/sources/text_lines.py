@@ -18,15 +18,16 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines from :func:`with_origin` a ``line_id`` across all files by name, and a ``line_no`` from 0 in their own.
+    """Give lines from :func:`with_origin` a ``line_id`` across all files, and a ``line_no`` from 0 in their own.
 
     A large file is read in splits by many tasks, and each split's lines lie in order. So the lines need no sort: a
     running total over one row per split says where its numbers start.
     """
     split = F.concat_ws(":", "split_start", "file_name").alias("_split")
     pinned = checkpoint(lines.withColumn("_serial", F.monotonically_increasing_id()))
-    splits = pinned.groupBy("file_name", "split_start").agg(F.min("_serial").alias("first"), F.count("*").alias("lines"))
-    splits = total_before(splits, ["file_name", "split_start"], "lines", "before")
+    origin = ["file_name", "split_start"]
+    splits = pinned.groupBy(*origin).agg(F.min("_serial").alias("first"), F.count("*").alias("lines"))
+    splits = total_before(splits, origin, "lines", "before")
     shifts = splits.select(
         split,
         (F.col("before") - F.col("first")).alias("_shift"),

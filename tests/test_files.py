@@ -173,7 +173,8 @@ def test_every_file_of_a_folder_is_loaded_or_rejected(spark, tmp_path):
 def test_files_of_any_layout_load_by_their_own_headers(spark, tmp_path):
     data = tmp_path / "data"
     data.mkdir()
-    write_lines(data / "1.csv", ['\ufeffid,"a,b",size', '1," x ",2.5', 'id,"a,b",size', "", "2,0,", "3,cut", '4,"o"k,1'])
+    header = 'id,"a,b",size'
+    write_lines(data / "1.csv", ["\ufeff" + header, '1," x ",2.5', header, "", "2,0,", "3,cut", '4,"o"k,1'])
     write_lines(data / "2.txt", ["size,ID,id", " 7 ,8,+9"])
     write_lines(data / "3.csv", ["id,id", "5,6"])
     output = Output(spark, str(tmp_path / "out"))

@@ -108,8 +108,10 @@ def test_a_saved_forest_prices_later_deeds_without_the_training_table(spark, med
 
 def test_the_best_model_is_refitted_on_all_deeds(spark, tmp_path):
     """The made-up prices are exactly linear in the floor area, so least squares must win and find that line."""
-    deeds = awkward_tables.make_deeds(random.Random(5), 300)
-    deeds = [deed | {"gross_sqft": str(500 + size), "sale_price": str(9000 * size + 7)} for size, deed in enumerate(deeds)]
+    deeds = [
+        deed | {"gross_sqft": str(500 + size), "sale_price": str(9000 * size + 7)}
+        for size, deed in enumerate(awkward_tables.make_deeds(random.Random(5), 300))
+    ]
     awkward_tables.write_table(tmp_path, "deeds_train", awkward_tables.deed_table(deeds))
     awkward_tables.write_table(tmp_path, "deeds_test", awkward_tables.deed_table(deeds[:40], "test"))
     output = Output(spark, str(tmp_path / "output"))

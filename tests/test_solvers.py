@@ -46,7 +46,8 @@ def test_moments_equal_those_of_the_full_indicator_matrix(spark, levels):
         "int(id % 3) AS b",
     )
     indicators = {"a": [f"a{level}" for level in range(1, levels + 1)], "b": ["b1", "b2"]}
-    unflagged, flagged = (gather_moments(table.where(side), ["far", "flat"], indicators) for side in ("NOT flag", "flag"))
+    flagged = gather_moments(table.where("flag"), ["far", "flat"], indicators)
+    unflagged = gather_moments(table.where("NOT flag"), ["far", "flat"], indicators)
     local = frame(table)
     ones = {name: local[column] == level for column in "ab" for level, name in enumerate(indicators[column], start=1)}
     matrix = pd.DataFrame({"far": local.far, "flat": local.flat, **ones}).astype(float)

@@ -85,12 +85,14 @@ def test_penalty_sweep(spark, wide_dir, wide):
     for alpha, found in frame(evaluation.ridge_penalty_sweep(spark, wide_dir), "alpha").iterrows():
         weights = ridge_weights(wide.features[~held], wide.label[~held], alpha)
         error = brute_force.scores(brute_force.predict(weights, wide.features[held]), wide.label[held]).rmse
-        assert (found.holdout_rmse, found.weight_norm) == pytest.approx((error, np.linalg.norm(weights.drop("(intercept)"))))
+        assert found.holdout_rmse == pytest.approx(error)
+        assert found.weight_norm == pytest.approx(np.linalg.norm(weights.drop("(intercept)")))
 
 
 def test_outlier_rules(spark, wide_dir, wide):
     found = frame(evaluation.outlier_rule_comparison(spark, wide_dir), "outlier_rule")
-    for rule, label in {"keep": wide.label, "filter": wide.label[wide.label >= 100], "clip": wide.label.clip(100)}.items():
+    labels = {"keep": wide.label, "filter": wide.label[wide.label >= 100], "clip": wide.label.clip(100)}
+    for rule, label in labels.items():
         prices = brute_force.predict(ridge_weights(wide.features.loc[label.index], label), wide.features)
         expected = len(label), brute_force.scores(prices, wide.label).rmse
         assert (found.fit_rows[rule], found.rmse[rule]) == pytest.approx(expected, rel=1e-9)
@@ -110,7 +112,8 @@ def test_lasso_meets_the_conditions_of_a_minimum(spark, wide_dir, wide):
 def test_principal_components(spark, wide_dir, pca):
     loadings, shares, scores = pca
     assert_close(frame(reduction.pca_loadings(spark, wide_dir), "feature", "component").loading.unstack(), loadings)
-    assert_close(frame(reduction.pca_explained_variance(spark, wide_dir), "component").variance_share, shares, atol=1e-12)
+    explained = frame(reduction.pca_explained_variance(spark, wide_dir), "component")
+    assert_close(explained.variance_share, shares, atol=1e-12)
     projected = frame(reduction.pca_project(spark, wide_dir), "dataset", "row_id")
     assert_close(projected.loc["train"], scores.add_prefix("pc"))
     ranked = frame(reduction.pca_feature_contribution(spark, wide_dir), "feature")
@@ -120,7 +123,8 @@ def test_principal_components(spark, wide_dir, pca):
 
 def test_models_on_components_and_on_selected_features(spark, wide_dir, wide, pca):
     def error_of(features: pd.DataFrame) -> float:
-        return brute_force.scores(brute_force.predict(brute_force.ridge(features, wide.label), features), wide.label).rmse
+        prices = brute_force.predict(brute_force.ridge(features, wide.label), features)
+        return brute_force.scores(prices, wide.label).rmse
 
     on_components = frame(evaluation.ridge_on_components(spark, wide_dir), "components").rmse
     np.testing.assert_allclose(on_components, [error_of(pca[2].iloc[:, :count]) for count in range(1, 11)])
@@ -143,7 +147,8 @@ def test_correlations_of_all_pairs(spark, wide_dir, wide):
     some = table.drop(columns=table.filter(like="address_").columns[20:]).corr().stack(future_stack=True)
     names = list(some.index.levels[0])
     listed = F.when(F.col("feature_a").isin(names) & F.col("feature_b").isin(names), F.struct("*"))
-    count, found = associations.correlation_after_cleaning(spark, wide_dir).agg(F.count("*"), F.collect_list(listed)).first()
+    pairs = associations.correlation_after_cleaning(spark, wide_dir)
+    count, found = pairs.agg(F.count("*"), F.collect_list(listed)).first()
     assert count == len(table.columns) * (len(table.columns) - 1) // 2
     assert_close(pd.Series({(a, b): value for a, b, value in found}), some[[a < b for a, b in some.index]], atol=1e-9)
 
@@ -181,7 +186,8 @@ def test_solvers_give_the_same_results_when_their_vectors_are_tables(spark, no_b
         return frame(weights, "feature").weights.str[0]
 
     assert_close(first(design.ridge().weights()), brute_force.ridge(features, local.label).drop("(intercept)"))
-    assert_close(first(design.lasso([10]).weights), brute_force.lasso(standardised, local.label, 10).drop("(intercept)"))
+    shrunk = brute_force.lasso(standardised, local.label, 10).drop("(intercept)")
+    assert_close(first(design.lasso([10]).weights), shrunk)
     assert_close(first(design.components(1, False).loadings), brute_force.components(features - features.mean())[0][1])
 
 

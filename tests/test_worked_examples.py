@@ -23,8 +23,9 @@ DEEDS = [
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("worked")
+    train = [dict(zip(COLUMNS, row)) for row in DEEDS]
     test = [{"row_id": 0, "gross_sqft": "119.9"}, {"row_id": 1, "gross_sqft": "380"}, {"row_id": 2, "gross_sqft": "0"}]
-    awkward_tables.write_table(folder, "deeds_train", awkward_tables.deed_table(dict(zip(COLUMNS, row)) for row in DEEDS))
+    awkward_tables.write_table(folder, "deeds_train", awkward_tables.deed_table(train))
     awkward_tables.write_table(folder, "deeds_test", awkward_tables.deed_table(test, "test"))
     texts = ["\ufeffwhole,gap,marked,void", "1,2,0,", '"-3",, -  ,""', "", "cut,off", '1,2"x,3,4']
     places = {"line_id": range(6), "dataset": ["train"] * 6, "file_name": ["f"] * 6, "line_no": range(6)}
@@ -71,7 +72,8 @@ def test_compare_histograms(spark, folder):
     """Areas run from 100 to 400 in bins of 20. An edge belongs to the bin above it, and the maximum to the last."""
     found = by_key(profiling.compare_histograms(spark, folder), 2)
     filled = {0: (2, 1), 1: (1, 0), 7: (1, 0), 14: (1, 1)}
-    assert [found["gross_sqft", no] for no in range(15)] == [(100 + 20 * no, *filled.get(no, (0, 0))) for no in range(15)]
+    for number in range(15):
+        assert found["gross_sqft", number] == (100 + 20 * number, *filled.get(number, (0, 0)))
     assert found["year_built", 0] == (1900, 4, 0)
     assert {name for name, _ in found} == {"district", "gross_sqft", "year_built"}
 
