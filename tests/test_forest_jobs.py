@@ -120,7 +120,7 @@ def test_the_best_model_is_refitted_on_all_deeds(spark, tmp_path):
     assert set(result.model) == {report["model"]} == {"linear"}
     assert set(result.holdout_rmse) == {min(report["holdout_rmse"].values())}
     assert result.file_row.tolist() == list(range(40))
-    np.testing.assert_allclose(result.prediction, 9000 * np.arange(40) + 7, atol=0.01)
+    assert_close(result.prediction, pd.Series({deed["row_id"]: deed["sale_price"] for deed in deeds[:40]}), atol=0.01)
     assert report["r2"] == pytest.approx(1)
 
 
