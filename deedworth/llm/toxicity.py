@@ -174,7 +174,7 @@ def _explaining_terms(uses: pa.Table) -> list[str]:
     """Choose terms greedily until the toxic texts are explained.
 
     That leaves out the innocent words that merely recur in the near copies of a toxic text. Of equally good terms the
-    most specific is taken.
+    most specific is taken, and no word counts under two terms.
     """
     names = sorted(uses["term"].unique().to_pylist(), key=lambda term: (term.endswith("*"), -len(term), term))
     terms = pc.index_in(uses["term"], pa.array(names, pa.string())).to_numpy()
@@ -189,10 +189,15 @@ def _explaining_terms(uses: pa.Table) -> list[str]:
         chosen.append(names[gains.argmax()])
         own = terms == gains.argmax()
         wanted[texts[own]] -= helps[own]
-        counts = np.where(own, 0, counts)
+        nested = np.array([_covers(name, chosen[-1]) or _covers(chosen[-1], name) for name in names])
+        counts = np.where(nested[terms], 0, counts)
     return chosen
 
 
+def _covers(term: str, other: str) -> bool:
+    return other.startswith(term[:-1]) if term.endswith("*") else other == term
+
+
 def _evidence(total: np.ndarray, worst: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The inputs of the curve. Twenty more words keep the density of a very short text moderate."""
     return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(worst), np.sqrt(total / (words + 20))])
