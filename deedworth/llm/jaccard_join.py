@@ -73,10 +73,10 @@ class JaccardJoin:
         """The rows of ``docs``, unchanged, with exactly one left of each component: that with the smallest id."""
         grouped = self._groups(docs, count_links=False).where("first_key IS NOT NULL")
         stays = (F.col("row_key") == F.col("first_key")).alias("stays")
-        verdicts = settle(grouped.groupBy("row_key", stays).count(), "verdicts")
+        decisions = settle(grouped.groupBy("row_key", stays).count(), "decisions")
         rows = docs.select(F.struct("*").alias("row"), "doc_id", row_key().alias("row_key"))
-        rows = Lookup.measure(verdicts.drop("count"), "row_key").attach(rows, spread_by="doc_id")
-        if verdicts.where("stays AND count > 1").count() == 0:
+        rows = Lookup.measure(decisions.drop("count"), "row_key").attach(rows, spread_by="doc_id")
+        if decisions.where("stays AND count > 1").count() == 0:
             return rows.where("stays IS NOT FALSE").select("row.*")
         # Some first row is repeated. Only the first rows are shuffled to leave one of each.
         firsts = rows.where("stays").groupBy("row_key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))

@@ -5,6 +5,8 @@ per language in every slot, so the AND of an n-gram's slots is the mask of all l
 the language whose bit is set most often, after taking off the hits that the filter's false positives explain.
 """
 
+import base64
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -12,13 +14,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedworth.llm.arrays import Ragged, mix
 from deedworth.llm.columns import bound_batches, map_text, slices, struct_array, valid_text
 from deedworth.llm.tables import settle
 from deedworth.llm.text import GAP, character_grams, code_points, is_word_character, spaced, translate
+from deedworth.sources.files import read_json, write_json
 from deedworth.sources.local import local_table
 
 UNDETERMINED = "und"
@@ -76,6 +79,20 @@ class LanguageFilters:
         found = self.identify("text")
         return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the filters to a new JSON file."""
+        rates = dict(zip(self.languages, self.false_positive_rates.tolist(), strict=True))
+        bits = base64.b64encode(zlib.compress(self.planes.tobytes())).decode()
+        write_json(spark, path, {"false_positive_rates": rates, "shape": self.planes.shape, "bits": bits})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageFilters":
+        """Read saved filters."""
+        saved = read_json(spark, path)
+        planes = np.frombuffer(zlib.decompress(base64.b64decode(saved["bits"])), np.uint8).reshape(saved["shape"])
+        rates = saved["false_positive_rates"]
+        return cls(tuple(rates), planes, np.array(list(rates.values())))
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.languages, UNDETERMINED])
         shares = np.vstack([self._shares(texts), np.zeros(len(texts))])

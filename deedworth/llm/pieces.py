@@ -17,6 +17,8 @@ from deedworth.llm.text import code_points, from_utf8, utf8
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_SIGN = "▁"
+# A text on which other normalisations and other kinds of model show.
+_PROBE = "Uncharacteristically  ﬁbrous\tzqxwv thereinbefore"
 
 
 class PieceTokenizer:
@@ -32,8 +34,7 @@ class PieceTokenizer:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self._unknown = model.unk_id()
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        probe = "A  ﬁ\t"
-        if self._unknown in self._byte_ids or model.normalize(probe) != f" {probe}".replace(" ", _SPACE_SIGN):
+        if self._unknown in self._byte_ids or model.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_SIGN):
             raise ValueError(f"{path} must fall back to bytes, put a space before a text and change nothing else")
 
         spellings, pieces = [], {}
@@ -51,6 +52,8 @@ class PieceTokenizer:
         characters = {ord(text): number for text, (number, _) in pieces.items() if len(text) == 1}
         self._character_ids = np.full(max(characters) + 2, self._unknown)
         self._character_ids[list(characters)] = list(characters.values())
+        if self._encode(pa.array([_PROBE]), np.zeros(1, np.uint64), 0).values.tolist() != model.encode(_PROBE):
+            raise ValueError(f"{path} does not cut text by merges")
 
     def encode(self, docs: DataFrame, dropout: float = 0.1, seed: int = 0) -> DataFrame:
         """Add or replace ``token_ids``, ``n_tokens`` and ``lossless``, which says that the ids decode to the text.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deedworth.llm.columns import in_fold
 from deedworth.llm.decontamination import Decontaminator
+from deedworth.llm.fingerprints import Fingerprinter
 from deedworth.llm.jaccard_join import JaccardJoin
 from deedworth.llm.language import LanguageFilters
 from deedworth.llm.packing import PackedCorpus, load_encoding
@@ -78,6 +79,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint, by which it can later be compared without its text."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", Fingerprinter().fingerprint("text").alias("fingerprint"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that contain a benchmark item, with the item and the share of it that they hold."""
     return Decontaminator().find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.llm.abuse_grammar import ENGLISH, Tag, clause_grammar
@@ -20,6 +20,7 @@ from deedworth.llm.columns import map_text, struct_array
 from deedworth.llm.tables import labelled_sample, settle
 from deedworth.llm.text import GAP, code_points, from_utf8, is_word_character, spaced, translate
 from deedworth.llm.transducers import ArcTable
+from deedworth.sources.files import read_json, write_json
 
 # Punctuation by its part in a clause. A quotation mark that no word follows closes a quotation, and ends the clause.
 _STOPS, _QUOTES, _APOSTROPHES = ".!?;\n。！？", '"“”„«»', "'’"
@@ -91,6 +92,18 @@ class ToxicityScorer:
         predicted = (found["score"] >= threshold).cast("int")
         return docs.withColumns({"score": found["score"], "predicted": predicted, "clauses": found["clauses"]})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon and the curve to a new JSON file, where they can be read and edited."""
+        lexicon = {word: tag.name for word, tag in self.lexicon.items()}
+        write_json(spark, path, {"lexicon": lexicon, "insult_stems": self.insult_stems, "curve": self.curve})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityScorer":
+        """Read a saved scorer."""
+        saved = read_json(spark, path)
+        lexicon = {word: Tag[name] for word, name in saved["lexicon"].items()}
+        return cls(lexicon, tuple(saved["insult_stems"]), tuple(saved["curve"]))
+
     def _tag(self, tokens: pa.Array) -> np.ndarray:
         known = {**self.lexicon, chr(_STOP): Tag.STOP, chr(_QUOTE): Tag.QUOTE}
         distinct = tokens.dictionary_encode()

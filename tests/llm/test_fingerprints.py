@@ -5,7 +5,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from deedworth.llm.__main__ import main
 from deedworth.llm.fingerprints import Fingerprinter, parse
+from deedworth.sources.outputs import Output
+from tests import brute_force
 from tests.compare import frame, rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, texts_of
 
@@ -55,3 +58,10 @@ def test_odd_rows(spark):
     assert found["print"].factorize()[0].tolist() == found.text.fillna("").factorize()[0].tolist()
     assert (found.near == 1).tolist() == found.near.notna().tolist() == found.text.notna().tolist()
     assert rows(documents(spark, []).select(fingerprinter.compare("text", "text"))) == []
+
+
+def test_the_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["document_fingerprints", "--data", small_dir, "--output", str(tmp_path)])
+    found = frame((Output(spark, str(tmp_path)) / "result").read(), "doc_id").fingerprint
+    texts = brute_force.read(small_dir, "documents").sort_values("doc_id").text
+    assert found.factorize()[0].tolist() == texts.factorize()[0].tolist()

@@ -45,8 +45,11 @@ def test_false_positives_are_taken_off_the_score(spark, filters):
     assert filters.transform(foreign).first().score < uncorrected.transform(foreign).first().score / 3
 
 
-def test_odd_rows(spark, filters):
-    found = frame(filters.transform(documents(spark, ODD_ROWS)))
+def test_odd_rows_and_saved_filters(spark, filters, tmp_path):
+    docs, path = documents(spark, ODD_ROWS), str(tmp_path / "filters.json")
+    filters.save(spark, path)
+    found = frame(filters.transform(docs))
+    assert frame(LanguageFilters.load(spark, path).transform(docs)).equals(found)
     without_letters = [text is None or not any(map(str.isalpha, text)) for _, text in ODD_ROWS]
     assert (found.lang_pred == "und").tolist() == without_letters
     assert found.score.between(0, 1).all()

@@ -44,13 +44,15 @@ def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
     assert (found.score >= 0.7).to_dict() == {text: weight > 2 for text, weight in WEIGHTS.items()}
 
 
-def test_insults_are_learned_but_not_the_other_words_of_near_copies(spark):
+def test_insults_are_learned_but_not_the_other_words_of_near_copies(spark, tmp_path):
     toxic = [f"{prose(seed)} zorg{ending} {prose(seed + 50)} zorgo" for seed, ending in enumerate("aeiuy" * 4, start=3)]
     toxic += [f"quux {prose(seed)} zorga zorgi" for seed in range(200, 215)]
     texts = list(enumerate([*toxic, *(prose(seed) for seed in range(300, 500))], start=100))
     labels = [(doc_id, int("zorg" in text)) for doc_id, text in texts]
     labels += [(0, 1), (1, 0), (3, None), (None, 1), (100, 1)]
     scorer = ToxicityScorer.fit(documents(spark, [*texts, *ODD_ROWS]), local_table(spark, labels, LABELS))
+    scorer.save(spark, str(tmp_path / "scorer.json"))
+    scorer = ToxicityScorer.load(spark, str(tmp_path / "scorer.json"))
     assert scorer.insult_stems == ("zorg",)
 
     scored = frame(scorer.transform(documents(spark, [*ODD_ROWS, (50, "quux ba quux"), (51, "Zorgle ba zorgat")])))
