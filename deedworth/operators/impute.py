@@ -45,13 +45,21 @@ def find_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None)
     return modes
 
 
-def fit_modes(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, Value]:
+def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Value]:
     """Each column's mode as its fill value. A column without any known value is an error."""
-    modes = find_modes(df, columns, weight)
-    empty = [name for name, mode in modes.items() if mode.value is None]
-    if empty:
+    return _all_known({name: mode.value for name, mode in find_modes(df, columns).items()})
+
+
+def modes_from_counts(counts: DataFrame, columns: Sequence[str], rows: str) -> dict[str, Value]:
+    """As :func:`fit_modes`, from a table that lists each value of each column once, with its number of ``rows``."""
+    leaders = (F.min(F.when(F.isnotnull(name), F.struct(-F.col(rows), name)))[name] for name in columns)
+    return _all_known(dict(zip(columns, counts.agg(*leaders).first(), strict=True)))
+
+
+def _all_known(fills: dict[str, Value | None]) -> dict[str, Value]:
+    if empty := [name for name, value in fills.items() if value is None]:
         raise ValueError(f"No known value to fill these columns with: {', '.join(empty)}")
-    return {name: mode.value for name, mode in modes.items()}
+    return fills
 
 
 def fit_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

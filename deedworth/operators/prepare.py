@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedworth.operators.clean import LABEL, mark_missing, split_label
 from deedworth.operators.encode import Encoder
-from deedworth.operators.impute import GroupFill, Value, fill_values, fit_modes
+from deedworth.operators.impute import GroupFill, Value, fill_values, modes_from_counts
 from deedworth.operators.tables import drop_columns, require_columns
 from deedworth.sources.files import read_json, write_json
 from deedworth.sources.scratch import checkpoint
@@ -54,7 +54,7 @@ class Cleaner:
         cells = typed.withColumn("_value", F.col(column).cast("double"))
         grouped = cells.groupingSets(sets, *dict.fromkeys(chain(*sets)))
         counts = checkpoint(grouped.agg(F.count("*").alias("_rows"), (F.grouping("_value") == 0).alias("_per_group")))
-        modes = fit_modes(counts.where("NOT _per_group"), recipe.mode_filled, weight="_rows")
+        modes = modes_from_counts(counts.where("NOT _per_group"), recipe.mode_filled, "_rows")
         tally = counts.where("_per_group").select(group, "_value", "_rows")
         if group in modes:
             tally = fill_values(tally, {group: modes[group]})
