@@ -4,9 +4,11 @@ After a failure Spark repeats the last micro-batch under the same number. Everyt
 so the repeat takes the place of the first attempt, and no row is lost or counted twice.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +40,18 @@ def run_stream(
     query.awaitTermination()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Run the result in ``update`` mode.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``, in the batch in which it first arrives. Rows with equal keys must be copies.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before the shuffle. Only
-    the rows that a batch touches are emitted, so one whose first batch is also its latest is new. There is no
-    watermark, because a copy may come at any time.
+    The state holds only the keys. There is no watermark, because a copy may come at any time. Copies that lie close
+    together are merged before the shuffle, so that a row that is sent very often does not swamp one task.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+    def without_near_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(without_near_repeats, stream.schema).dropDuplicates([key])
 
 
 def read_appended(output: Output, schema: str) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_closing_price_upsert(
         labels.upsert(_merge_labels(matched), batch_id)
 
     feed = stream_table(spark, data_dir, "closing_prices", files_per_batch)
-    run_stream(first_arrivals(feed), output, handle_batch, "update")
+    run_stream(first_arrivals(feed, "notice_id"), output, handle_batch)
     return labels.read().drop("recorded_at")
 
 
@@ -72,7 +72,7 @@ def stream_valuation_errors(
         errors.upsert(_merge_errors(pairs.withColumns(of_one_pair)), batch_id)
 
     feed = usable_valuations(stream_table(spark, data_dir, "valuations", files_per_batch))
-    run_stream(first_arrivals(feed), output, handle_batch, "update")
+    run_stream(first_arrivals(feed, "valuation_id"), output, handle_batch)
     return errors.read()
 
 

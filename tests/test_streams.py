@@ -14,7 +14,7 @@ from deedworth.plans import closings, evaluation, loading_sql
 from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.streaming import feeds, feeds_sql, ingest, ingest_sql, pricing, statistics, statistics_sql
-from deedworth.streaming.batches import UpsertTable
+from deedworth.streaming.batches import UpsertTable, first_arrivals, run_stream
 from tests import awkward_tables, brute_force
 from tests.compare import assert_close, assert_same_table, frame, rows, run_sql
 
@@ -69,6 +69,18 @@ def test_labels_resume_and_notices_without_a_row_id_are_set_aside_once(spark, aw
     )
 
 
+def test_a_row_arrives_once_however_often_it_is_sent_and_only_its_key_is_remembered(spark, tmp_path):
+    output, arrived = Output(spark, str(tmp_path / "output")), []
+    for number, ids in enumerate([[1] * 25_000 + [2, None, None], [3, 2, 1, None, 3]]):
+        feed = pa.table({"id": ids, "note": [f"note {id_}" for id_ in ids]})
+        awkward_tables.write_table(tmp_path, "feed", feed, first_file=number)
+        stream = spark.readStream.schema("id bigint, note string").parquet(str(tmp_path / "feed.parquet"))
+        run_stream(first_arrivals(stream, "id"), output, lambda batch, _: arrived.append(rows(batch.select("note"))))
+    assert arrived == [[("note 1",), ("note 2",), ("note None",)], [("note 3",)]]
+    state = spark.read.format("statestore").load(f"{output.path}/checkpoint").select("key.*")
+    assert (state.columns, state.count()) == (["id"], 4)
+
+
 def test_ingest_resumes_and_its_tables_agree_with_the_batch_load(spark, awkward_dir, tmp_path):
     ledger = run_with_a_crash(spark, ingest.stream_csv_ingest, awkward_dir, "deed_csv_lines", tmp_path)
     output = Output(spark, str(tmp_path / "output"))
