@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.operators.clean import LABEL, mark_missing, split_label
@@ -45,20 +45,31 @@ class Cleaner:
     @classmethod
     def fit(cls, raw: DataFrame, recipe: Recipe) -> "Cleaner":
         """Learn the fill values from all rows: one without a label still says what is typical."""
+        return cls.fit_and_count(raw, recipe, {})[0]
+
+    @classmethod
+    def fit_and_count(
+        cls, raw: DataFrame, recipe: Recipe, conditions: Mapping[str, Column]
+    ) -> tuple["Cleaner", dict[str, int]]:
+        """As :meth:`fit`, and count in the same scan how many raw rows meet each of the named ``conditions``."""
         require_columns(raw, [recipe.key, *recipe.mode_filled, recipe.group_filled, recipe.fill_group, *recipe.dropped])
         features = drop_columns(raw, recipe.dropped).drop(recipe.key, recipe.target).columns
-        typed = _typed(raw, recipe, features)
+        flags = {f"_meets_{name}": condition for name, condition in conditions.items()}
+        typed = _typed(raw.withColumns(flags), recipe, features)
         column, group = recipe.group_filled, recipe.fill_group
         # One scan counts the values of each mode-filled column, and those of the group-filled one per group.
         sets = [*([name] for name in recipe.mode_filled), [group, "_value"]]
         cells = typed.withColumn("_value", F.col(column).cast("double"))
         grouped = cells.groupingSets(sets, *dict.fromkeys(chain(*sets)))
-        counts = checkpoint(grouped.agg(F.count("*").alias("_rows"), (F.grouping("_value") == 0).alias("_per_group")))
+        figures = [F.count("*").alias("_rows"), *(F.count_if(flag).alias(flag) for flag in flags)]
+        counts = checkpoint(grouped.agg(*figures, (F.grouping("_value") == 0).alias("_per_group")))
         modes = modes_from_counts(counts.where("NOT _per_group"), recipe.mode_filled, "_rows")
         tally = counts.where("_per_group").select(group, "_value", "_rows")
         if group in modes:
             tally = fill_values(tally, {group: modes[group]})
-        return cls(recipe, features, modes, GroupFill.from_tally(tally, column, group))
+        cleaner = cls(recipe, features, modes, GroupFill.from_tally(tally, column, group))
+        met = counts.where("_per_group").agg(*map(F.sum, flags)).first() if flags else ()
+        return cleaner, dict(zip(conditions, met, strict=True))
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """The rows with nulls for missing cells and numbers for number text, not yet filled."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.deeds import LAYOUTS, MODE_FILLED, NUMBER_TEXT, NUMERIC_FEATURES, PRICE, PRICE_RANGE, ROW_ID
-from deedworth.functions.cells import clamp, to_number
+from deedworth.functions.cells import clamp, is_malformed, to_number
 from deedworth.operators.clean import LABEL, count_malformed, malformed_cells, require_numbers, split_label
 from deedworth.operators.impute import GroupFill, fill_numbers, fill_values, fit_means, fit_modes
 from deedworth.operators.ordering import number_in_place, number_rows
@@ -95,6 +95,7 @@ def fill_with_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the raw training deeds into a typed, filled table of labelled rows, and report the malformed cells."""
     deeds = raw_deeds(spark, data_dir)
-    cleaner = Cleaner.fit(deeds, DEED_RECIPE)
-    Output.at(spark, output_dir).report(malformed_cells=count_malformed(deeds, NUMBER_TEXT), modes=cleaner.modes)
+    malformed = {name: is_malformed(F.col(name)) for name in NUMBER_TEXT}
+    cleaner, counts = Cleaner.fit_and_count(deeds, DEED_RECIPE, malformed)
+    Output.at(spark, output_dir).report(malformed_cells=counts, modes=cleaner.modes)
     return cleaner.labelled(deeds).select(ROW_ID, LABEL, *cleaner.features)

@@ -1,13 +1,18 @@
 """What the physical plans must look like for the jobs to stay cheap on large tables."""
 
 import re
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
 
+from deedworth.deeds import NUMBER_TEXT
+from deedworth.operators.clean import count_malformed
 from deedworth.operators.prepare import Preparation
 from deedworth.plans import associations, cleaning, evaluation, preparing, profiling
 from deedworth.plans.inputs import DEED_RECIPE, raw_deeds
 from deedworth.session import concurrently
+from deedworth.sources.outputs import Output
 from tests.compare import plan_of
 
 
@@ -39,16 +44,33 @@ def test_both_stages_of_the_missing_report_share_one_scan(spark, small_dir):
     assert len(scanned_columns(plan_of(profiling.missing_report(spark, small_dir)))) == 1
 
 
-def test_fitting_the_preparation_scans_the_deeds_twice(spark, small_dir):
-    deeds, rows_read = raw_deeds(spark, small_dir), spark.sparkContext.accumulator(0)
+def scans_by(step: Callable[[DataFrame], object], table: DataFrame) -> float:
+    """How many times a step reads the rows of its table."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             rows_read.add(batch.num_rows)
             yield batch
 
-    Preparation.fit(deeds.mapInArrow(counted, deeds.schema), DEED_RECIPE)
-    assert rows_read.value == 2 * deeds.count()
+    step(table.mapInArrow(counted, table.schema))
+    return rows_read.value / table.count()
+
+
+def test_fitting_the_preparation_scans_the_deeds_twice(spark, small_dir):
+    assert scans_by(lambda deeds: Preparation.fit(deeds, DEED_RECIPE), raw_deeds(spark, small_dir)) == 2
+
+
+def test_one_scan_finds_the_fills_and_counts_the_malformed_cells(spark, awkward_dir, tmp_path, monkeypatch):
+    def clean(deeds: DataFrame) -> None:
+        monkeypatch.setattr(cleaning, "raw_deeds", lambda *_: deeds)
+        cleaning.clean_train(spark, awkward_dir, str(tmp_path))
+
+    deeds = raw_deeds(spark, awkward_dir)
+    assert scans_by(clean, deeds) == 1
+    expected = count_malformed(deeds, NUMBER_TEXT)
+    assert any(expected.values())
+    assert Output(spark, str(tmp_path)).read_report()["malformed_cells"] == expected
 
 
 def test_concurrent_steps_stay_in_the_job_group_and_pass_errors_on(spark):
