@@ -15,7 +15,7 @@ from deedworth.llm.transducers import ArcTable, Transducer
 
 
 class Tag(IntEnum):
-    """The classes of tokens. ``MENACE`` is violence that someone intends."""
+    """The classes of tokens. ``MENACE`` is violence that someone intends, and ``PAUSE`` a comma or the like."""
 
     OTHER = 0
     STOP = 1
@@ -29,6 +29,9 @@ class Tag(IntEnum):
     TARGET = 9
     NEGATION = 10
     REPORTING = 11
+    SPEAKER = 12
+    CONTRAST = 13
+    PAUSE = 14
 
 
 # A starter vocabulary of English. A slight is a harmless word that insults only when it is aimed at someone.
@@ -42,6 +45,8 @@ ENGLISH = {
     Tag.TARGET: "u y'all you you're your yourself yourselves",
     Tag.NEGATION: "ain't aren't can't didn't don't isn't never no nobody not wasn't won't wouldn't",
     Tag.REPORTING: "alleged called claimed quoted reported said says shouted testified told wrote yelled",
+    Tag.SPEAKER: "i i'd i'm i've we we'd we're we've",
+    Tag.CONTRAST: "but however",
 }
 
 _INSULT_WEIGHT = 1.0
@@ -49,7 +54,7 @@ _INTENSIFIER_WEIGHT = 0.5
 _AIMED_WEIGHTS = {Tag.INSULT: 2.5, Tag.VIOLENCE: 2.5, Tag.MENACE: 4.0}
 _NEGATED_SHARE = 0.1
 _REPORTED_SHARE = 0.1
-# How many of the following tokens an intent, a target and a negation bear on.
+# How many of the following words an intent, a target and a negation bear on.
 _INTENT_REACH, _TARGET_REACH, _NEGATION_REACH = 3, 4, 4
 
 
@@ -58,6 +63,10 @@ class _Token(NamedTuple):
     weight: float = 0.0
 
 
+def _reach_after(reach: int, token: _Token) -> int:
+    return reach if token.tag == Tag.PAUSE else max(reach - 1, 0)
+
+
 def _insults(intensified: bool, token: _Token) -> tuple[bool, _Token, float]:
     if token.tag == Tag.INSULT:
         weight = _INSULT_WEIGHT + _INTENSIFIER_WEIGHT * intensified
@@ -68,7 +77,7 @@ def _insults(intensified: bool, token: _Token) -> tuple[bool, _Token, float]:
 def _threats(reach: int, token: _Token) -> tuple[int, _Token, float]:
     if token.tag == Tag.VIOLENCE and reach:
         return 0, _Token(Tag.MENACE), 0.0
-    return _INTENT_REACH if token.tag == Tag.INTENT else max(reach - 1, 0), token, 0.0
+    return _INTENT_REACH if token.tag == Tag.INTENT else _reach_after(reach, token), token, 0.0
 
 
 def _targets(state: tuple[int, Tag | None], token: _Token) -> tuple[tuple[int, Tag | None], _Token, float]:
@@ -77,20 +86,32 @@ def _targets(state: tuple[int, Tag | None], token: _Token) -> tuple[tuple[int, T
     if token.tag == Tag.TARGET:
         state, added = (_TARGET_REACH, None), _AIMED_WEIGHTS.get(verb, 0.0)
     else:
-        state = max(reach - 1, 0), token.tag if token.tag in (Tag.VIOLENCE, Tag.MENACE) else None
+        state = _reach_after(reach, token), token.tag if token.tag in (Tag.VIOLENCE, Tag.MENACE) else None
         added = _AIMED_WEIGHTS[Tag.INSULT] if token.tag == Tag.INSULT and reach else 0.0
     return state, _Token(token.tag, token.weight + added), added
 
 
-def _negation(reach: int, token: _Token) -> tuple[int, _Token, float]:
+def _negation(state: tuple[int, bool], token: _Token) -> tuple[tuple[int, bool], _Token, float]:
+    """After a pause or a contrast, a negation ends where a new statement starts."""
+    reach, interrupted = state
+    is_subject = token.tag in (Tag.SPEAKER, Tag.TARGET) and not token.weight
+    if interrupted and (is_subject or token.tag in (Tag.INTENT, Tag.INSULT)):
+        reach = 0
     kept = token.weight * _NEGATED_SHARE if reach else token.weight
-    reach = _NEGATION_REACH if token.tag == Tag.NEGATION else max(reach - 1, 0)
-    return reach, _Token(token.tag, kept), kept - token.weight
+    if token.tag == Tag.NEGATION:
+        state = _NEGATION_REACH, False
+    else:
+        reach = _reach_after(reach, token)
+        state = reach, reach > 0 and (interrupted or token.tag in (Tag.PAUSE, Tag.CONTRAST))
+    return state, _Token(token.tag, kept), kept - token.weight
 
 
-def _reported_speech(reported: bool, token: _Token) -> tuple[bool, _Token, float]:
+def _reported_speech(state: tuple[bool, bool], token: _Token) -> tuple[tuple[bool, bool], _Token, float]:
+    """The rest of a clause is reported after a quotation mark or a verb of saying, unless the speaker said it."""
+    reported, after_speaker = state
     kept = token.weight * _REPORTED_SHARE if reported else token.weight
-    return reported or token.tag in (Tag.REPORTING, Tag.QUOTE), _Token(token.tag, kept), kept - token.weight
+    reported = reported or token.tag == Tag.QUOTE or (token.tag == Tag.REPORTING and not after_speaker)
+    return (reported, token.tag == Tag.SPEAKER), _Token(token.tag, kept), kept - token.weight
 
 
 def clause_grammar() -> ArcTable:
@@ -99,7 +120,7 @@ def clause_grammar() -> ArcTable:
         Transducer(False, _insults),
         Transducer(0, _threats),
         Transducer((0, None), _targets),
-        Transducer(0, _negation),
-        Transducer(False, _reported_speech),
+        Transducer((0, False), _negation),
+        Transducer((False, False), _reported_speech),
     ]
     return reduce(Transducer.compose, cascade).tabulate([_Token(tag) for tag in Tag])

@@ -23,8 +23,9 @@ from deedworth.llm.transducers import ArcTable
 from deedworth.sources.files import read_json, write_json
 
 # Punctuation by its part in a clause. A quotation mark that no word follows closes a quotation, and ends the clause.
-_STOPS, _QUOTES, _APOSTROPHES = ".!?;\n。！？", '"“”„«»', "'’"
-_STOP, _QUOTE, _APOSTROPHE = map(ord, ".\"'")
+_STOPS, _PAUSES, _QUOTES, _APOSTROPHES = ".!?;\n。！？", ",:–—，：", '"“”„«»', "'’"
+_STOP, _PAUSE, _QUOTE, _APOSTROPHE = map(ord, ".,\"'")
+_PUNCTUATION = {chr(_STOP): Tag.STOP, chr(_PAUSE): Tag.PAUSE, chr(_QUOTE): Tag.QUOTE}
 
 _STEM_LENGTHS = range(4, 10)
 # A term is considered if this share of its uses is in toxic texts, with this log-likelihood ratio against chance.
@@ -105,7 +106,7 @@ class ToxicityScorer:
         return cls(lexicon, tuple(saved["insult_stems"]), tuple(saved["curve"]))
 
     def _tag(self, tokens: pa.Array) -> np.ndarray:
-        known = {**self.lexicon, chr(_STOP): Tag.STOP, chr(_QUOTE): Tag.QUOTE}
+        known = {**self.lexicon, **_PUNCTUATION}
         distinct = tokens.dictionary_encode()
         places = pc.index_in(distinct.dictionary, pa.array(known, tokens.type)).fill_null(-1).to_numpy()
         tags = np.array([*known.values(), Tag.OTHER], np.int8)[places]
@@ -129,7 +130,7 @@ class ToxicityScorer:
         by_text = Ragged(weights, np.searchsorted(clauses.offsets[chosen], tags.offsets)).where(weights > 0)
         total, worst = by_text.sums(), np.zeros(len(texts))
         np.maximum.at(worst, by_text.owners, by_text.values)
-        words = tags.where((tags.values != Tag.STOP) & (tags.values != Tag.QUOTE)).lengths
+        words = tags.where(~np.isin(tags.values, list(_PUNCTUATION.values()))).lengths
         score = _logistic(_evidence(total, worst, words) @ self.curve)
         return struct_array(score=score, clauses=by_text.lengths, weight=total, worst_weight=worst, words=words)
 
@@ -137,12 +138,12 @@ class ToxicityScorer:
 def _symbol(character: str) -> int:
     if is_word_character(character):
         return ord(character.lower()[0])
-    signs = {_STOPS: _STOP, _QUOTES: _QUOTE, _APOSTROPHES: _APOSTROPHE}
+    signs = {_STOPS: _STOP, _PAUSES: _PAUSE, _QUOTES: _QUOTE, _APOSTROPHES: _APOSTROPHE}
     return next((symbol for group, symbol in signs.items() if character in group), GAP)
 
 
 def _token_lists(texts: pa.Array) -> pa.ListArray:
-    """The tokens of each text: words in lower case, ``.`` at the end of a clause and ``"`` for an opening quote."""
+    """Each text's words in lower case, with ``.`` after a clause, ``,`` for a pause and ``"`` before a quotation."""
     points = code_points(spaced(texts))
     symbols = translate(points.values, _symbol)
     signs = np.flatnonzero((symbols == _QUOTE) | (symbols == _APOSTROPHE))

@@ -27,6 +27,17 @@ WEIGHTS = {
     "We will kill the process.": 0.0,
     "I will kill you.": 4.0,
     "I will never hurt you.": 0.4,
+    "I would never, ever hurt you.": 0.25,
+    "No, you are an idiot": 3.5,
+    "No, I will kill you": 4.0,
+    "I don't care—you moron": 3.5,
+    "It is not clever but stupid": 1.0,
+    "If it starts to hurt, you should rest.": 0.0,
+    "You, sir, are an idiot": 3.5,
+    "They said, you are an idiot.": 0.35,
+    "I told you that you are an idiot": 3.5,
+    "I said I will kill you": 4.0,
+    "They said I said you are an idiot": 0.35,
 }
 
 
