@@ -7,6 +7,9 @@ import numpy as np
 
 from deedworth.llm.arrays import Ragged
 
+# For this few rows, a step over arrays costs more than reading each of them on its own.
+_FEW_ROWS = 32
+
 
 @dataclass(frozen=True)
 class Transducer:
@@ -47,12 +50,20 @@ class ArcTable:
     weights: np.ndarray
 
     def path_weights(self, inputs: Ragged) -> np.ndarray:
-        """The weight of each row of symbols. All rows are read side by side."""
+        """The weight of each row of symbols. The rows are read side by side until only the longest few are left."""
         totals, rows = np.zeros(len(inputs)), np.flatnonzero(inputs.lengths)
         places, states = inputs.offsets[rows], np.zeros(len(rows), np.int64)
-        while len(rows):
+        while len(rows) > _FEW_ROWS:
             symbols = inputs.values[places]
             totals[rows] += self.weights[states, symbols]
             more = places + 1 < inputs.offsets[rows + 1]
             rows, places, states = rows[more], places[more] + 1, self.targets[states, symbols][more]
+        for row, place, state in zip(rows.tolist(), places.tolist(), states.tolist()):
+            totals[row] = self._read_on(state, totals.item(row), inputs.values[place : inputs.offsets[row + 1]])
         return totals
+
+    def _read_on(self, state: int, total: float, symbols: np.ndarray) -> float:
+        for symbol in symbols.tolist():
+            total += self.weights.item(state, symbol)
+            state = self.targets.item(state, symbol)
+        return total

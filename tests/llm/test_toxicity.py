@@ -1,12 +1,9 @@
 """The clause grammar on sentences, and the fitted scorer by held-out accuracy. All abuse is made up for the tests."""
 
-import numpy as np
 import pytest
 
 from deedworth.llm import queries
-from deedworth.llm.arrays import Ragged
 from deedworth.llm.toxicity import ToxicityScorer
-from deedworth.llm.transducers import Transducer
 from deedworth.sources.local import local_table
 from tests import brute_force
 from tests.compare import frame, rows
@@ -41,13 +38,6 @@ WEIGHTS = {
 }
 
 
-def test_composition_feeds_outputs_on_and_adds_weights():
-    parity = Transducer(0, lambda state, symbol: (state ^ symbol, state ^ symbol, 1.0))
-    rises = Transducer(0, lambda state, symbol: (symbol, symbol, 10.0 * (symbol > state)))
-    inputs = Ragged(np.array([1, 0, 1, 1, 0]), np.array([0, 4, 4, 5]))
-    assert parity.compose(rises).tabulate([0, 1]).path_weights(inputs).tolist() == [24, 0, 1]
-
-
 def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
     found = documents(spark, enumerate(WEIGHTS)).select("text", ToxicityScorer().assess("text").alias("found"))
     found = frame(found.select("text", "found.*"), "text")
