@@ -9,18 +9,29 @@ import pyarrow as pa
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads neighbouring values over the high bits.
 GOLDEN = 0x9E3779B97F4A7C15
+# The multipliers in the finaliser of SplitMix64.
+_FIRST_MIXER, _SECOND_MIXER = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_ALL_BITS = 2**64 - 1
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
     values = values ^ (values >> 30)
-    values *= 0xBF58476D1CE4E5B9
+    values *= _FIRST_MIXER
     values ^= values >> 27
-    values *= 0x94D049BB133111EB
+    values *= _SECOND_MIXER
     values ^= values >> 31
     return values
 
 
+def mix_one(value: int) -> int:
+    """What ``mix`` makes of the low 64 bits of a plain integer."""
+    value &= _ALL_BITS
+    value = (value ^ value >> 30) * _FIRST_MIXER & _ALL_BITS
+    value = (value ^ value >> 27) * _SECOND_MIXER & _ALL_BITS
+    return value ^ value >> 31
+
+
 def to_slots(keys: np.ndarray, bits: int) -> np.ndarray:
     """Hash unsigned 64-bit keys to places in a table of ``2 ** bits`` entries."""
     slots = keys * GOLDEN

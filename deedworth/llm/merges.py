@@ -11,11 +11,12 @@ each, and all agendas of a batch advance together, one candidate per step.
 
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from deedworth.llm.arrays import GOLDEN, KeyIndex, mix
+from deedworth.llm.arrays import GOLDEN, KeyIndex, mix, mix_one
 
 # In place of a symbol that has merged into its left neighbour.
 ABSORBED = -1
@@ -47,6 +48,12 @@ class MergeTable:
         """The rule for each pair of symbols, or -1."""
         return self._index.find((left << 32 | right).view(np.uint64))
 
+    @cached_property
+    def by_code(self) -> dict[int, tuple[int, int]]:
+        """The rank and the result of each pair that merges, to look up one pair at a time."""
+        rules = zip(self.codes.tolist(), self.ranks.tolist(), self.results.tolist())
+        return {code: (rank, result) for code, rank, result in rules if rank != _NO_RANK}
+
 
 class Agenda:
     """Merges a batch's symbols in place. ``keys`` holds the dropout key of each place."""
@@ -67,10 +74,10 @@ class Agenda:
             group = np.flatnonzero((lengths > shorter) & (lengths <= longest))
             if len(group):
                 self._run_together(ends[group] - lengths[group], ends[group])
-        if len(long := np.flatnonzero(lengths > _RUN_LENGTHS[-1])):
-            rule_of = {code: rule for rule, code in enumerate(self.table.codes.tolist())}
-            for end, length in zip(ends[long].tolist(), lengths[long].tolist()):
-                self._run_alone(end - length, end, rule_of)
+        long = lengths > _RUN_LENGTHS[-1]
+        for end, length in zip(ends[long].tolist(), lengths[long].tolist()):
+            run = slice(end - length, end)
+            self.symbols[run] = self._run_alone(self.symbols[run].tolist(), self.keys[run].tolist())
 
     def _is_kept(self, places: np.ndarray, rules: np.ndarray) -> np.ndarray:
         return mix(self.keys[places] + self.table.codes[rules] * GOLDEN) >> 11 >= self.threshold
@@ -101,27 +108,32 @@ class Agenda:
             inner = np.flatnonzero(row)
             propose(runs[inner], self.before[left[inner]], left[inner])
 
-    def _run_alone(self, start: int, end: int, rule_of: Mapping[int, int]) -> None:
-        heap = []
+    def _run_alone(self, symbols: list[int], keys: list[int]) -> list[int]:
+        """Work off one agenda with a heap, on plain lists, whose single elements are far cheaper to reach."""
+        merges, count, heap = self.table.by_code, len(symbols), []
+        after, before = list(range(1, count + 1)), list(range(-1, count))
 
         def propose(left: int, right: int) -> None:
-            self.rules[left] = rule = rule_of.get(int(self.symbols[left] << 32 | self.symbols[right]), -1)
-            if self.table.ranks[rule] != _NO_RANK:
-                heapq.heappush(heap, (int(self.table.ranks[rule]), int(left), rule))
+            if (code := symbols[left] << 32 | symbols[right]) in merges:
+                heapq.heappush(heap, (merges[code][0], left, right, code))
 
-        for place in range(start, end - 1):
+        for place in range(count - 1):
             propose(place, place + 1)
         while heap:
-            _, left, rule = heapq.heappop(heap)
-            stale = self.symbols[left] == ABSORBED or self.rules[left] != rule
-            if not stale and self._is_kept(np.array([left]), np.array([rule]))[0]:
-                following = self._merge(left, self.after[left])
-                if following < end:
-                    propose(left, following)
-                if left > start:
-                    propose(self.before[left], left)
-
-    def _merge(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
+            _, left, right, code = heapq.heappop(heap)
+            stale = (symbols[left] << 32 | symbols[right]) != code
+            if stale or mix_one(keys[left] + code * GOLDEN) >> 11 < self.threshold:
+                continue
+            symbols[left], symbols[right] = merges[code][1], ABSORBED
+            after[left] = following = after[right]
+            before[following] = left
+            if following < count:
+                propose(left, following)
+            if left:
+                propose(before[left], left)
+        return symbols
+
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Join symbols with their right neighbours, and return the places that now follow them."""
         self.symbols[left] = self.table.results[self.rules[left]]
         self.symbols[right] = ABSORBED
