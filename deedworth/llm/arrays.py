@@ -1,6 +1,6 @@
 """NumPy building blocks that let a task treat a whole batch of texts as a few flat arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,6 +12,8 @@ GOLDEN = 0x9E3779B97F4A7C15
 # The multipliers in the finaliser of SplitMix64.
 _FIRST_MIXER, _SECOND_MIXER = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 _ALL_BITS = 2**64 - 1
+# Kernels with many arrays per character take a very long text in stretches of this length.
+STRETCH = 2**18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -65,6 +67,11 @@ class Ragged:
         lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
         return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
+    @classmethod
+    def rejoin(cls, stretches: Sequence["Ragged"]) -> "Ragged":
+        """Put consecutive stretches of the same rows together again."""
+        return cls(np.concatenate([part.values for part in stretches]), sum(part.offsets for part in stretches))
+
     def to_arrow(self) -> pa.ListArray:
         """An Arrow list column. Hashes become signed, since Spark has no unsigned type."""
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values
@@ -109,6 +116,14 @@ class Ragged:
         lengths = self.offsets[1:][rows] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def between(self, start: int, end: int) -> "Ragged":
+        """The same rows with only the values at the places from ``start`` up to ``end``."""
+        return Ragged(self.values[start:end], np.clip(self.offsets, start, end) - start)
+
+    def cuts(self) -> list[int]:
+        """The places that cut long rows into stretches. They count from each row's start, whatever lies before it."""
+        return [cut for start, end in pairwise(self.offsets.tolist()) for cut in range(start + STRETCH, end, STRETCH)]
+
     def sums(self, dtype: type = np.float64) -> np.ndarray:
         """The sum of each row."""
         totals = np.zeros(len(self), dtype)

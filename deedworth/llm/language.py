@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ UNDETERMINED = "und"
 _ORDERS = (3, 4, 5)
 _HASHES = 2
 _SLOTS_PER_GRAM = 8
+# A task counts the n-grams of this many slices or stretches of text together before it passes the counts on.
+_COUNTED_TOGETHER = 32
 
 
 @dataclass(frozen=True)
@@ -133,11 +136,12 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            hashes = np.concatenate([grams.values for part in slices(texts) for grams in _grams(texts[part])])
-            hashes.sort()
-            starts = np.flatnonzero(Ragged(hashes, np.array([0, len(hashes)])).run_starts())
-            counted = {"gram": hashes[starts].view(np.int64), "count": np.diff(starts, append=len(hashes))}
-            yield pa.record_batch({"lang": pa.repeat(language, len(starts)), **counted})
+            found = (grams.values for part in slices(texts) for grams in _grams(texts[part]))
+            for hashes in map(np.concatenate, batched(found, _COUNTED_TOGETHER * len(_ORDERS))):
+                hashes.sort()
+                starts = np.flatnonzero(Ragged(hashes, np.array([0, len(hashes)])).run_starts())
+                counted = {"gram": hashes[starts].view(np.int64), "count": np.diff(starts, append=len(hashes))}
+                yield pa.record_batch({"lang": pa.repeat(language, len(starts)), **counted})
 
 
 def _fill_planes(members: DataFrame, plane_count: int, slots: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding. Both are one pass without a shuffle."""
 
 import os
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,8 +94,21 @@ class PieceTokenizer:
     def _encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> Ragged:
         texts = texts.fill_null("").cast(pa.string())
         points = code_points(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " ")))
+        parts = []
+        for start, end in pairwise([0, *self._free_cuts(points), len(points.values)]):
+            passed = np.maximum(start - points.offsets[:-1], 0)
+            parts.append(self._encode_stretch(points.between(start, end), keys.view(np.int64) + passed, dropout))
+        return Ragged.rejoin(parts)
+
+    def _free_cuts(self, points: Ragged) -> Iterator[int]:
+        """Move the cuts in long texts on to the next places that no merge crosses, so that they change no id."""
+        for start, end in pairwise([*points.cuts(), len(points.values)]):
+            symbols = self._character_ids.take(points.values[start:end], mode="clip")
+            yield from start + 1 + np.flatnonzero(self._merges.find(symbols[:-1], symbols[1:]) < 0)[:1]
+
+    def _encode_stretch(self, points: Ragged, first_keys: np.ndarray, dropout: float) -> Ragged:
         symbols = self._character_ids.take(points.values, mode="clip")
-        place_keys = mix(ranges(keys.view(np.int64), points.lengths).view(np.uint64))
+        place_keys = mix(ranges(first_keys, points.lengths).view(np.uint64))
         Agenda(self._merges, symbols, place_keys, dropout).run(points.firsts)
 
         ids = points.with_values(symbols.astype(np.int32)).where(symbols != ABSORBED)
@@ -104,9 +119,13 @@ class PieceTokenizer:
         spelled[spelled == self._unknown] = self._byte_ids[list(strange.tobytes().decode("utf-32-le").encode())]
         return Ragged(spelled, offsets_of(counts)[ids.offsets])
 
-    def _decode(self, ids: Ragged) -> pa.Array:
+    def _spell(self, ids: Ragged) -> Ragged:
         spelled = self._spellings.take(ids.values)
-        data = Ragged(spelled.values, spelled.offsets[ids.offsets])
+        return Ragged(spelled.values, spelled.offsets[ids.offsets])
+
+    def _decode(self, ids: Ragged) -> pa.Array:
+        stretches = pairwise([0, *ids.cuts(), len(ids.values)])
+        data = Ragged.rejoin([self._spell(ids.between(start, end)) for start, end in stretches])
         added_spaces = data.firsts[data.values[data.firsts] == ord(" ")]
         offsets = data.offsets - np.searchsorted(added_spaces, data.offsets)
         return from_utf8(Ragged(np.delete(data.values, added_spaces), offsets))

@@ -70,9 +70,11 @@ class QualityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        kinds = list(_features(texts))
-        total = sum(kind.with_values(self.log_odds[kind.values]).sums() for kind in kinds)
-        log_odds = self.bias + total / np.maximum(sum(kind.lengths for kind in kinds), 1)
+        total, count = np.zeros(len(texts)), np.zeros(len(texts))
+        for buckets in _features(texts):
+            total += buckets.with_values(self.log_odds[buckets.values]).sums()
+            count += buckets.lengths
+        log_odds = self.bias + total / np.maximum(count, 1)
         return pa.array(0.5 + 0.5 * np.tanh(log_odds / 2))
 
     def save(self, spark: SparkSession, path: str) -> None:

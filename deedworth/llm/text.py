@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -96,18 +97,19 @@ def shingles(words: Ragged, width: int) -> Ragged:
 def character_grams(symbols: Ragged, orders: Sequence[int]) -> Iterator[Ragged]:
     """For each order from 3 up, a code for each n-gram within a word and the gaps on its two sides.
 
-    Every row of ``symbols`` must start and end with a gap.
+    Every row of ``symbols`` must start and end with a gap. The n-grams of a very long row come a stretch at a time.
     """
     if min(orders) < 3:
         raise ValueError("Character n-grams have at least three symbols")
-    count = len(symbols.values)
-    padded = np.concatenate([symbols.values, np.zeros(max(orders), np.uint32)]).astype(np.uint64)
-    filled = padded != GAP
-    codes, within = padded[:count].copy(), np.ones(count, bool)
-    for order in range(2, max(orders) + 1):
-        codes += 1
-        codes *= GOLDEN
-        codes += padded[order - 1 : order - 1 + count]
-        if order in orders:
-            yield symbols.with_values(codes).where(within)
-        within &= filled[order - 1 : order - 1 + count]
+    for start, end in pairwise([0, *symbols.cuts(), len(symbols.values)]):
+        stretch, count = symbols.between(start, end), end - start
+        padded = np.pad(symbols.values[start : end + max(orders)], (0, max(orders))).astype(np.uint64)
+        filled = padded != GAP
+        codes, within = padded[:count].copy(), np.ones(count, bool)
+        for order in range(2, max(orders) + 1):
+            codes += 1
+            codes *= GOLDEN
+            codes += padded[order - 1 : order - 1 + count]
+            if order in orders:
+                yield stretch.with_values(codes).where(within)
+            within &= filled[order - 1 : order - 1 + count]
