@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.llm.abuse_grammar import ENGLISH, Tag, clause_grammar
-from deedworth.llm.arrays import Ragged
+from deedworth.llm.arrays import Ragged, offsets_of, ranges
 from deedworth.llm.columns import map_text, struct_array
 from deedworth.llm.tables import labelled_sample, settle
 from deedworth.llm.text import GAP, code_points, from_utf8, is_word_character, spaced, translate
@@ -87,6 +87,13 @@ class ToxicityScorer:
         """
         return map_text(self._assess, _FINDINGS, text, size=2**18)
 
+    def matches(self, text: Column | str) -> Column:
+        """The matched clauses behind a score, in text order: each one's tokens as ``clause``, and its ``weight``.
+
+        The list is empty for a text that is null or matches nothing.
+        """
+        return map_text(self._matches, "array<struct<clause string, weight double>>", text, size=2**18)
+
     def transform(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add or replace ``score``, ``predicted`` (1 from the threshold up) and ``clauses``. Every row stays."""
         found = self.assess("text")
@@ -116,8 +123,8 @@ class ToxicityScorer:
             tags[(places < 0) & np.asarray(pc.and_(listed, pc.not_equal(stems, distinct.dictionary)))] = Tag.INSULT
         return tags[distinct.indices.to_numpy()]
 
-    def _assess(self, texts: pa.Array) -> pa.Array:
-        tokens = _token_lists(texts)
+    def _weigh(self, tokens: pa.ListArray) -> tuple[Ragged, Ragged, Ragged]:
+        """The tags of each text, the weights of its matched clauses, and the places of each such clause's tokens."""
         tags = Ragged(self._tag(tokens.values), tokens.offsets.to_numpy().astype(np.int64))
         starts = np.append(True, tags.values == Tag.STOP)
         starts[tags.offsets] = True
@@ -127,7 +134,19 @@ class ToxicityScorer:
         chosen = np.unique(np.searchsorted(clauses.offsets, telling, side="right") - 1)
         weights = self.grammar.path_weights(clauses.take(chosen))
 
-        by_text = Ragged(weights, np.searchsorted(clauses.offsets[chosen], tags.offsets)).where(weights > 0)
+        firsts, lengths = clauses.offsets[chosen[weights > 0]], clauses.lengths[chosen[weights > 0]]
+        by_text = Ragged(weights[weights > 0], np.searchsorted(firsts, tags.offsets))
+        return tags, by_text, Ragged(ranges(firsts, lengths), offsets_of(lengths))
+
+    def _matches(self, texts: pa.Array) -> pa.Array:
+        tokens = _token_lists(texts)
+        _, by_text, places = self._weigh(tokens)
+        clauses = pa.ListArray.from_arrays(places.offsets.astype(np.int32), tokens.values.take(places.values))
+        found = struct_array(clause=pc.binary_join(clauses, " "), weight=by_text.values)
+        return pa.ListArray.from_arrays(by_text.offsets.astype(np.int32), found)
+
+    def _assess(self, texts: pa.Array) -> pa.Array:
+        tags, by_text, _ = self._weigh(_token_lists(texts))
         total, worst = by_text.sums(), np.zeros(len(texts))
         np.maximum.at(worst, by_text.owners, by_text.values)
         words = tags.where(~np.isin(tags.values, list(_PUNCTUATION.values()))).lengths

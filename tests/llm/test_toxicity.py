@@ -45,6 +45,14 @@ def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
     assert (found.score >= 0.7).to_dict() == {text: weight > 2 for text, weight in WEIGHTS.items()}
 
 
+def test_the_matched_clauses_explain_a_score(spark):
+    text = "Fine day. You are an IDIOT! We will kill the process. I will kill you"
+    docs = documents(spark, [*ODD_ROWS, (50, text)])
+    *odd, abusive = (found for (found,) in docs.select(ToxicityScorer().matches("text")).collect())
+    assert odd == [[]] * len(ODD_ROWS)
+    assert abusive == [("you are an idiot .", 3.5), ("i will kill you", 4.0)]
+
+
 def test_insults_are_learned_but_not_the_other_words_of_near_copies(spark, tmp_path):
     toxic = [f"{prose(seed)} zorg{ending} {prose(seed + 50)} zorgo" for seed, ending in enumerate("aeiuy" * 4, start=3)]
     toxic += [f"quux {prose(seed)} zorga zorgi" for seed in range(200, 215)]
