@@ -150,9 +150,9 @@ def _write_shard(
 
 def _read_shards(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in (name for batch in batches for name in batch["shard"].to_pylist()):
-        with storage.open_file(folder, f"{shard}.ids.npy") as file:
+        with storage.open_file(f"{folder}/{shard}.ids.npy") as file:
             ids = np.load(file)
-        with storage.open_file(folder, f"{shard}.layout.npz") as file:
+        with storage.open_file(f"{folder}/{shard}.layout.npz") as file:
             layout = dict(np.load(io.BytesIO(file.read())))
         bounds = np.searchsorted(layout["row"], np.arange(len(ids) + 1)).astype(np.int32)
         from_zero = np.insert(layout["end"], bounds[:-1], 0).astype(np.int32)

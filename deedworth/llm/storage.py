@@ -4,7 +4,9 @@ Every attempt of a task writes under names of its own and reports them in its ou
 attempt only. So a lost executor can leave an unlisted file behind, but never a listed one that is incomplete.
 """
 
+import string
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -23,11 +25,12 @@ def create(folder_uri: str, name: str) -> pa.NativeFile:
     return file_system.open_output_stream(f"{folder}/{name}", compression=None)
 
 
-def open_file(folder_uri: str, name: str) -> pa.NativeFile:
+def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    file_system, folder = _locate(folder_uri)
-    return file_system.open_input_file(f"{folder}/{name}")
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    """Spark's URIs may hold letters beyond ASCII, and have a name of their own for S3."""
+    return FileSystem.from_uri(quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1))

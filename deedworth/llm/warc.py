@@ -1,10 +1,12 @@
 """WARC archives that are read through their index.
 
 Writing leaves ``.warc.gz`` files and a Parquet index with the file, offset, length, URL and digest of every record.
-A reader selects from the index with ordinary filters and joins. The selected records are sorted by place, and those
-that lie close together are fetched in one byte-range read, so no archive is ever scanned for a few records.
+Files from another crawler get the same index by one scan. A reader selects from the index with ordinary filters and
+joins. The selected records are sorted by place, and those that lie close together are fetched in one byte-range read,
+so no archive is ever scanned for a few records.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -20,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from deedworth.llm import storage
 from deedworth.llm.columns import bound_batches, valid_text
 from deedworth.llm.tables import settle
-from deedworth.llm.warc_records import format_record, parse_record
+from deedworth.llm.warc_records import format_record, parse_record, scan_records
 from deedworth.operators.lookup import Lookup
 from deedworth.operators.partitions import shuffle_partitions
 from deedworth.sources.files import full_uri
@@ -82,17 +84,30 @@ class WarcArchive:
         rows.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
         return cls(spark, folder)
 
+    @classmethod
+    def index_files(cls, spark: SparkSession, files: str, folder: str) -> "WarcArchive":
+        """Index the responses and revisits of existing archives, which stay where they are, in an unused folder.
+
+        ``files`` is a file, a folder or a pattern. Each record must be a gzip member of its own, and any other file is
+        an error that names it. Records without page ids get null ones. Payloads are read as the server sent them.
+        """
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files)
+        paths, scan = listed.select("_metadata.file_path"), partial(_scan_files, cls.read_bytes)
+        paths.mapInArrow(scan, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+        return cls(spark, folder)
+
     def index(self) -> DataFrame:
         """One row per record: ``page_id, record_type, refers_to, digest, url, file, offset, length``."""
         return self.spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{self.folder}/index")
 
     def read(self, selection: DataFrame) -> DataFrame:
-        """The records for some rows of the index, with verified payloads. A revisit gets that of its response."""
+        """The records for some rows of the index. A revisit gets the payload of its response, if that is indexed."""
         is_response = F.col("record_type") == "response"
         revisits = selection.where(~is_response)
         originals = self.index().where(is_response).join(revisits.select("digest").distinct(), "digest", "semi")
         payloads = settle(self.fetch(originals.dropDuplicates(["digest"])).select("digest", "payload"), "payloads")
-        resolved = Lookup.measure(payloads, "digest").attach(self.fetch(revisits).drop("payload"), "page_id", revisits)
+        stubs = self.fetch(revisits).drop("payload").withColumn("page", F.xxhash64("page_id", "target_uri"))
+        resolved = Lookup.measure(payloads, "digest").attach(stubs, "page", revisits).drop("page")
         return self.fetch(selection.where(is_response)).unionByName(resolved)
 
     def fetch(self, selection: DataFrame) -> DataFrame:
@@ -142,11 +157,23 @@ def _write_files(
     return _batches(entries(_rows(batches)), _INDEX)
 
 
+def _scan_files(read_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in map(itemgetter("file_path"), _rows(batches)):
+        with pa.BufferedInputStream(storage.open_file(uri), read_bytes) as file:
+            pages = (page for page in scan_records(file) if page["record_type"] in ("response", "revisit"))
+            entries = (page | {"payload": None, "url": page["target_uri"], "file": uri} for page in pages)
+            try:
+                yield from _batches(entries, _INDEX)
+            except (ValueError, zlib.error) as error:
+                raise ValueError(f"{uri} is no sound archive: {error}") from error
+
+
 def _read_ranges(
     folder: str, gap_bytes: int, read_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for name, entries in groupby(_rows(batches), itemgetter("file")):
-        with storage.open_file(folder, name) as file:
+        # The archive's own files are listed by name, so that it can be moved, and all others by URI.
+        with storage.open_file(name if "/" in name else f"{folder}/{name}") as file:
             wanted = ((entry["offset"], entry["offset"] + entry["length"]) for entry in entries)
             for group in coalesce_ranges(wanted, gap_bytes, read_bytes):
                 base = group[0][0]

@@ -1,9 +1,11 @@
-"""Single WARC 1.1 records of the types ``response`` and ``revisit``, each in a gzip member of its own."""
+"""Single WARC records, each in a gzip member of its own. Responses and revisits are written, and all types are read."""
 
 import hashlib
+import re
 import uuid
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 from urllib.parse import quote
 
 # The profile by which the standard marks a revisit whose payload equals that of an earlier record.
@@ -11,6 +13,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_HEX_SHA256 = re.compile("sha256:([0-9a-f]{64})")
+_INFLATE_BYTES = 2**14
 
 
 def format_record(page: Mapping, date: str) -> bytes:
@@ -40,20 +44,52 @@ def format_record(page: Mapping, date: str) -> bytes:
 
 
 def parse_record(member: bytes | memoryview) -> dict:
-    """The page that a compressed record holds. Raises if the record is damaged or its payload fails its digest."""
-    fields, rest = _split_header(zlib.decompress(member, _GZIP))
-    block_length = int(fields["Content-Length"])
+    """The page that a compressed record holds. Raises if the record is damaged or its payload fails its SHA-256.
+
+    ``digest`` is that SHA-256 in bare hex, also for a response that states no digest. Any other kind keeps its label.
+    """
+    return _parse(zlib.decompress(member, _GZIP))
+
+
+def scan_records(file: BinaryIO) -> Iterator[dict]:
+    """Every record of a file as ``parse_record`` gives it, with its ``offset`` and ``length``."""
+    offset, data = 0, b""
+    while data := data or file.read(_INFLATE_BYTES):
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            if not (data := data or file.read(_INFLATE_BYTES)):
+                raise ValueError(f"The record at byte {offset} is cut off")
+            parts.append(inflater.decompress(data))
+            length += len(data) - len(inflater.unused_data)
+            data = inflater.unused_data
+        yield _parse(b"".join(parts)) | {"offset": offset, "length": length}
+        offset += length
+
+
+def _parse(record: bytes) -> dict:
+    fields, rest = _split_header(record)
+    if not {"warc-type", "warc-record-id", "content-length"} <= fields.keys():
+        raise ValueError("A record lacks its type, its id or its length")
+    block_length = int(fields["content-length"])
     if rest[block_length:] != _BLANK_LINE:
-        raise ValueError(f"The record {fields['WARC-Record-ID']} does not end where its length says")
-    _, payload = _split_header(rest[:block_length])
-    digest, is_response = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "response"
-    if is_response and hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        raise ValueError(f"The record {fields['warc-record-id']} does not end where its length says")
+    payload = rest[:block_length]
+    if fields.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(_BLANK_LINE)[2]
+
+    digest, is_response = fields.get("warc-payload-digest"), fields["warc-type"] == "response"
+    if stated := _HEX_SHA256.fullmatch(digest or ""):
+        digest = stated[1]
+        if is_response and hashlib.sha256(payload).hexdigest() != digest:
+            raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest")
+    elif is_response and not digest:
+        digest = hashlib.sha256(payload).hexdigest()
+    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
     return {
         "page_id": page_id,
-        "target_uri": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
+        # Version 1.0 of the standard put this URI in angle brackets.
+        "target_uri": fields.get("warc-target-uri", "").strip("<>") or None,
+        "record_type": fields["warc-type"],
         "refers_to": refers_to,
         "digest": digest,
         "payload": payload if is_response else None,
@@ -75,5 +111,7 @@ def _header(first_line: str, fields: Mapping) -> bytes:
 
 
 def _split_header(data: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a header by their names in lower case, and what follows it."""
     header, _, rest = data.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:]), rest
+    fields = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in fields}, rest

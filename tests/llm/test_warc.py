@@ -1,6 +1,7 @@
 """WARC archives by exact round trips, and as a reader without the index sees them. The pages are made up."""
 
 import gzip
+import hashlib
 import re
 from dataclasses import replace
 from pathlib import Path
@@ -17,6 +18,7 @@ from tests.llm.corpus import prose
 
 SCHEMA = "page_id bigint, url string, html string, digest string, refers_to bigint"
 LARGE, SMALL = "é" * 50, "s" * 99
+END = b"\r\n\r\n"
 # The last field is the page that each one must revisit.
 PAGES = [
     (7, "http://example.com/copy", LARGE, "extra", 3),
@@ -73,6 +75,46 @@ def test_the_files_are_valid_archives_and_damage_is_noticed(archive):
         archive.fetch(archive.index()).collect()
 
 
+def test_scanning_the_files_gives_the_index_again(spark, archive, tmp_path):
+    scanned = WarcArchive.index_files(spark, f"{archive.folder}/records", str(tmp_path / "scanned"))
+    assert rows(scanned.index().drop("file", "url")) == rows(archive.index().drop("file", "url"))
+
+
+def crawled(record_type: str, site: str, block: bytes, *fields: str) -> bytes:
+    """A made-up record in the manner of other crawlers."""
+    header = ["WARC/1.0", f"warc-type:{record_type}", "WARC-Record-ID: <urn:x>", f"WARC-Target-URI: <http://{site}>"]
+    return gzip.compress("\r\n".join([*header, *fields, f"Content-Length: {len(block)}"]).encode() + END + block + END)
+
+
+def test_archives_of_other_crawlers_are_indexed_and_read(spark, tmp_path):
+    http, head = "Content-Type: application/http", b"HTTP/1.1 200 OK\r\nServer: \xff" + END
+    long, sha1 = prose(0, 50_000).encode(), "WARC-Payload-Digest: sha1:MADEUP"
+    first = [crawled("warcinfo", "", b"format: WARC"), crawled("response", "a.example", head + b"same", http, sha1)]
+    second = [
+        crawled("request", "b.example", b"GET / HTTP/1.1" + END, http),
+        crawled("response", "b.example", head + long, http),
+        crawled("revisit", "c.example", head, http, sha1),
+        crawled("revisit", "d.example", b"", "WARC-Payload-Digest: sha1:ELSEWHERE"),
+    ]
+    crawl = tmp_path / "a 100% crawl"
+    (crawl / "later").mkdir(parents=True)
+    (crawl / "first.warc.gz").write_bytes(b"".join(first))
+    (crawl / "later" / "sécond").write_bytes(b"".join(second))
+
+    archive = WarcArchive.index_files(spark, str(crawl), str(tmp_path / "indexed"))
+    assert rows(archive.read(archive.index()).select("target_uri", "digest", "payload")) == [
+        ("http://a.example", "sha1:MADEUP", b"same"),
+        ("http://b.example", hashlib.sha256(long).hexdigest(), long),
+        ("http://c.example", "sha1:MADEUP", b"same"),
+        ("http://d.example", "sha1:ELSEWHERE", None),
+    ]
+
+    # Deliberate damage, made up for this test.
+    (crawl / "short.warc.gz").write_bytes(b"".join(first)[:-5])
+    with pytest.raises(PythonException, match=r"short\.warc\.gz is no sound archive: .* cut off"):
+        WarcArchive.index_files(spark, str(crawl), str(tmp_path / "damaged"))
+
+
 def test_ranges_are_joined_over_small_gaps_up_to_a_size():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (36, 40), (40, 200), (200, 210)]
     assert list(coalesce_ranges(ranges, 5, 100)) == [ranges[:3], ranges[3:5], ranges[5:6], ranges[6:]]
