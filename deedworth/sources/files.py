@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(folder)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. It is an error if one exists."""
     file_system, file = _locate(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deedworth.operators.tables import latest_per_key
 from deedworth.session import temporary_settings
+from deedworth.sources.files import list_names, size_of
 from deedworth.sources.outputs import Output
 
 # A backlog is worked off in batches of this many files, so that a failure loses little work.
@@ -54,16 +55,50 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(without_near_repeats, stream.schema).dropDuplicates([key])
 
 
-def read_appended(output: Output, schema: str) -> DataFrame:
-    """All rows of a table to which each batch adds its own with ``output.write(rows, batch_id)``."""
-    return _read(output.spark, output.versions().values(), schema)
-
-
 def read_replaced(output: Output, schema: str) -> DataFrame:
     """A table that each batch writes whole with ``output.write(rows, batch_id)``."""
     return _read(output.spark, list(output.versions().values())[-1:], schema)
 
 
+@dataclass(frozen=True)
+class AppendTable:
+    """A table to which each batch adds its own rows.
+
+    Every ``fan_in`` batches are merged into one file, and every ``fan_in`` of those again, as long as that file stays
+    within ``merge_bytes``. So the folders that a reader opens follow the size of the table, not the age of the stream,
+    and large batches are written only once.
+    """
+
+    output: Output
+    schema: str
+    fan_in: int = 16
+    merge_bytes: int = 256 * 2**20
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's rows. Only earlier batches are merged, because this one may still be repeated."""
+        spark, span = self.output.spark, self.fan_in
+        self.output.write(rows, batch_id)
+        while batch_id and batch_id % span == 0:
+            folders = [folder for first, folder in self._folders().items() if batch_id - span <= first < batch_id]
+            if sum(size_of(spark, folder) for folder in folders) > self.merge_bytes:
+                break
+            merged = _read(spark, folders, self.schema).coalesce(1)
+            (self.output / "merged" / str(span)).write(merged, batch_id - span)
+            span *= self.fan_in
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return _read(self.output.spark, self._folders().values(), self.schema)
+
+    def _folders(self) -> dict[int, str]:
+        """The fewest folders that hold every batch once, by the first batch in each."""
+        folders, levels = self.output.versions(), self.output / "merged"
+        for span in sorted(map(int, list_names(levels.spark, levels.path))):
+            merged = (levels / str(span)).versions()
+            folders = {first: path for first, path in folders.items() if first - first % span not in merged} | merged
+        return folders
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table too large to rewrite in every batch.

@@ -14,7 +14,7 @@ from deedworth.plans.inputs import NOTICE_ORDER, usable_valuations
 from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint, scratch_table
 from deedworth.sources.tables import STREAM_SCHEMAS, stream_table
-from deedworth.streaming.batches import FILES_PER_BATCH, UpsertTable, first_arrivals, read_appended, run_stream
+from deedworth.streaming.batches import FILES_PER_BATCH, AppendTable, UpsertTable, first_arrivals, run_stream
 
 _LABEL_SCHEMA = f"{ROW_ID} bigint, recorded_at timestamp_ntz, notice_id bigint, {LABEL} double, notices bigint"
 _ERROR_SCHEMA = "valuer string, issue_month string, pairs bigint, mean_error double, mae double, rmse double"
@@ -33,7 +33,7 @@ def stream_closing_price_upsert(
 
     def handle_batch(notices: DataFrame, batch_id: int) -> None:
         notices = checkpoint(notices)
-        (output / "unmatched_notices").write(notices.where(F.isnull(ROW_ID)), batch_id)
+        _unmatched(output).append(notices.where(F.isnull(ROW_ID)), batch_id)
         label = unmarked_number(to_number(F.col(PRICE)))
         matched = notices.dropna(subset=ROW_ID).withColumns({LABEL: label, "notices": F.lit(1)})
         labels.upsert(_merge_labels(matched), batch_id)
@@ -45,7 +45,11 @@ def stream_closing_price_upsert(
 
 def unmatched_notices(output: Output) -> DataFrame:
     """The notices that were set aside because they name no row id."""
-    return read_appended(output / "unmatched_notices", STREAM_SCHEMAS["closing_prices"])
+    return _unmatched(output).read()
+
+
+def _unmatched(output: Output) -> AppendTable:
+    return AppendTable(output / "unmatched_notices", STREAM_SCHEMAS["closing_prices"])
 
 
 def _merge_labels(rows: DataFrame) -> DataFrame:

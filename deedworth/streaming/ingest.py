@@ -9,7 +9,7 @@ from deedworth.sources.outputs import Output
 from deedworth.sources.scratch import checkpoint
 from deedworth.sources.tables import deed_schema, has_table, stream_reader, stream_table
 from deedworth.sources.text_lines import number_lines
-from deedworth.streaming.batches import FILES_PER_BATCH, read_appended, run_stream
+from deedworth.streaming.batches import FILES_PER_BATCH, AppendTable, run_stream
 
 _LEDGER_SCHEMA = (
     "file_name string, total_lines bigint, empty_lines bigint, accepted_lines bigint, rejected_lines bigint"
@@ -33,17 +33,29 @@ def stream_csv_ingest(
     else:
         text = csv_records.beside_tables(stream_reader(spark, files_per_batch or FILES_PER_BATCH).text(data_dir))
         run_stream(text, output, lambda batch, batch_id: _ingest(_as_lines(batch), batch_id, output))
-    return read_appended(output / "ledger", _LEDGER_SCHEMA)
+    return _ledger(output).read()
 
 
 def ingested_deeds(output: Output, dataset: str) -> DataFrame:
     """The ``train`` or ``test`` deeds loaded so far, each with the file and line that it came from."""
-    return read_appended(output / f"deeds_{dataset}", f"file_name string, line_no bigint, {deed_schema(dataset)}")
+    return _deeds(output, dataset).read()
 
 
 def quarantined_lines(output: Output) -> DataFrame:
     """The lines rejected so far, each with its reason."""
-    return read_appended(output / "quarantine", _QUARANTINE_SCHEMA)
+    return _quarantine(output).read()
+
+
+def _deeds(output: Output, dataset: str) -> AppendTable:
+    return AppendTable(output / f"deeds_{dataset}", f"file_name string, line_no bigint, {deed_schema(dataset)}")
+
+
+def _quarantine(output: Output) -> AppendTable:
+    return AppendTable(output / "quarantine", _QUARANTINE_SCHEMA)
+
+
+def _ledger(output: Output) -> AppendTable:
+    return AppendTable(output / "ledger", _LEDGER_SCHEMA)
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -54,8 +66,8 @@ def _ingest(lines: DataFrame, batch_id: int, output: Output) -> None:
     checked = checkpoint(csv_records.check_lines(lines, LAYOUTS))
     for dataset, layout in LAYOUTS.items():
         records = csv_records.to_records(csv_records.accepted_lines(checked, dataset), layout, ["file_name", "line_no"])
-        (output / f"deeds_{dataset}").write(records, batch_id)
-    (output / "quarantine").write(csv_records.rejected_lines(checked).drop("line_id"), batch_id)
+        _deeds(output, dataset).append(records, batch_id)
+    _quarantine(output).append(csv_records.rejected_lines(checked).drop("line_id"), batch_id)
 
     status = F.col("status")
     ledger = checked.groupBy("file_name").agg(
@@ -65,4 +77,4 @@ def _ingest(lines: DataFrame, batch_id: int, output: Output) -> None:
         F.count_if(status.isin(*csv_records.REASONS)).alias("rejected_lines"),
     )
     # The ledger comes last, so a file that it lists is complete in the other tables.
-    (output / "ledger").write(ledger, batch_id)
+    _ledger(output).append(ledger, batch_id)

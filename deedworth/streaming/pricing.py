@@ -13,7 +13,7 @@ from deedworth.sources.files import read_json, write_json
 from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.sources.tables import stream_table
-from deedworth.streaming.batches import FILES_PER_BATCH, read_appended, read_replaced, run_stream
+from deedworth.streaming.batches import FILES_PER_BATCH, AppendTable, read_replaced, run_stream
 
 _UNSEEN = "unseen_categories"
 _PREDICTION_SCHEMA = f"{ROW_ID} bigint, {PREDICTION} double, {_UNSEEN} int"
@@ -32,13 +32,14 @@ def stream_score_deeds(
     if not (output / "model").versions():
         PriceModel.fit(raw_deeds(spark, data_dir)).save(output / "model")
     model = PriceModel.load(output / "model")
+    predictions = AppendTable(output / "predictions", _PREDICTION_SCHEMA)
 
     def handle_batch(deeds: DataFrame, batch_id: int) -> None:
         priced = model.ridge.predict(model.preparation.transform_counting_unseen(deeds, _UNSEEN), ROW_ID)
-        (output / "predictions").write(priced.select(ROW_ID, PREDICTION, _UNSEEN), batch_id)
+        predictions.append(priced.select(ROW_ID, PREDICTION, _UNSEEN), batch_id)
 
     run_stream(stream_table(spark, data_dir, "deeds_test", files_per_batch), output, handle_batch)
-    return read_appended(output / "predictions", _PREDICTION_SCHEMA)
+    return predictions.read()
 
 
 def stream_ridge_refit(

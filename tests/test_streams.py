@@ -14,7 +14,7 @@ from deedworth.plans import closings, evaluation, loading_sql
 from deedworth.sources.local import local_table
 from deedworth.sources.outputs import Output
 from deedworth.streaming import feeds, feeds_sql, ingest, ingest_sql, pricing, statistics, statistics_sql
-from deedworth.streaming.batches import UpsertTable, first_arrivals, run_stream
+from deedworth.streaming.batches import AppendTable, UpsertTable, first_arrivals, run_stream
 from tests import awkward_tables, brute_force
 from tests.compare import assert_close, assert_same_table, frame, rows, run_sql
 
@@ -133,6 +133,16 @@ def test_deeds_without_any_value_give_an_empty_table(spark, tmp_path, job):
     assert rows(job(spark, str(tmp_path))) == []
 
 
+@pytest.mark.parametrize(("merge_bytes", "folders"), [(2**20, 2), (0, 5)], ids=["small", "large"])
+def test_small_appends_are_merged_and_every_batch_counts_once(spark, tmp_path, merge_bytes, folders):
+    table = AppendTable(Output(spark, str(tmp_path)), "id bigint", fan_in=2, merge_bytes=merge_bytes)
+    assert rows(table.read()) == []
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert rows(table.read()) == [(earlier,) for earlier in range(batch_id + 1)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders
+
+
 def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
     schema = "id int, total bigint"
     table = UpsertTable(Output(spark, str(tmp_path)), schema, add_totals, snapshot_every=2)
