@@ -16,6 +16,8 @@ from deedworth.llm.pieces import PieceTokenizer
 from deedworth.llm.quality import QualityClassifier
 from tests.llm.corpus import prose, texts_of
 
+TEXTS = st.lists(st.none() | st.text("the an  é新\U0001f3e0\n", max_size=60), min_size=1, max_size=4)
+
 
 @pytest.fixture(scope="module", params=["quality", "language", "pieces"])
 def kernel(request: pytest.FixtureRequest) -> Callable[[pa.Array], pa.Array]:
@@ -36,7 +38,7 @@ def kernel(request: pytest.FixtureRequest) -> Callable[[pa.Array], pa.Array]:
 
 
 @settings(deadline=None, max_examples=50)
-@given(st.lists(st.none() | st.text("the an  é新\U0001f3e0\n", max_size=60), min_size=1, max_size=4), st.integers(1, 20))
+@given(TEXTS, st.integers(1, 20))
 def test_stretches_of_any_length_give_the_same_result(kernel, texts, length):
     whole = kernel(texts_of(texts))
     with patch.object(arrays, "STRETCH", length):
