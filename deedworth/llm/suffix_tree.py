@@ -9,27 +9,27 @@ suffix, or those of a longer context do. A token is predicted by the longest sta
 where ``backoff(s)`` is the mass that the discount frees. In logarithms this is a sum along the path to the state: one
 term per state, and one gain per ``(state, word)`` entry that exists. So all lookups are independent of each other.
 
-The states are few and are broadcast. The entries hold every word, and every word that follows a state more than once.
-They grow with the corpus and stay in a table. Tasks look up the frequent entries themselves and join only the rare
-ones, so no key in that join is hot.
+Every context that occurs more than once is tested. The entries hold every word, and every word that follows a state
+more than once. States and entries both grow with the corpus and stay in tables. Tasks look up the frequent ones
+themselves and join only the rare ones, so no key in that join is hot.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.llm.arrays import KeyIndex, Ragged, mix
-from deedworth.llm.columns import map_text, struct_array
-from deedworth.llm.tables import settle
+from deedworth.llm.columns import map_text, slices, struct_array, valid_text
+from deedworth.llm.tables import interim_tables, settle
 from deedworth.llm.text import word_hashes
+from deedworth.operators.partitions import shuffle_partitions
 from deedworth.sources.files import read_json, write_json
 from deedworth.sources.local import local_table
 
@@ -37,11 +37,19 @@ from deedworth.sources.local import local_table
 _END, _OUTSIDE = mix(np.array([2**63, 2**63 + 1], np.uint64))
 # The key of the empty context. It mixes to 0, so the entry of a word at the root has that word as its key.
 _ROOT = 0
+# The largest shuffles take the keys in this many parts, one after the other, so that only one part is on disk.
+_PARTS = 2
+# Followers are counted in ranges of their keys, with so many ranges that each holds about this many tokens at most.
+_TOKENS_PER_RANGE = 2**20
+# The Bloom filter of the rare keys has at most this many blocks of 64 bits. A fuller one lets more keys into the join.
+_FILTER_BLOCKS = 2**21
+# The low bits of a key choose its block, and six bits from each of these places choose a bit in it.
+_FILTER_SHIFTS = (46, 52, 58)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``states`` has ``key, depth, log_backoff``, and ``entries`` has ``key, depth, count, gain``.
+    """``states`` has ``key, depth, count, log_backoff``, and ``entries`` has ``key, depth, count, gain``.
 
     Words are what lies between ASCII white space, with A to Z in lower case. Every text, also a null or empty one, has
     one more token at its end.
@@ -53,62 +61,74 @@ class SuffixTreeModel:
     entries: DataFrame
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, *, max_depth: int = 3, min_share: float = 1e-4, min_divergence: float = 0.02
-    ) -> "SuffixTreeModel":
-        """Grow the tree on all rows, with one pass for the words and one per depth.
-
-        A context is tested if it makes up ``min_share`` of the tokens, so there are at most ``1 / min_share`` per
-        depth. It passes if its Kullback-Leibler divergence from its suffix is at least ``min_divergence`` nats. That is
-        estimated by leaving each token out in turn, so that mere sparsity does not look like divergence.
+    def fit(cls, docs: DataFrame, *, max_depth: int = 3, min_divergence: float = 0.02) -> "SuffixTreeModel":
+        """Grow the tree on all rows, with one pass for the words and two per depth.
+
+        A context passes if its Kullback-Leibler divergence from its suffix is at least ``min_divergence`` nats. That is
+        estimated by leaving each token out in turn, so that mere sparsity does not look like divergence. It takes two
+        occurrences of the context, however large the corpus is.
         """
         spark = docs.sparkSession
         tokens = map_text(lambda texts: _tokens(texts).to_arrow(), "array<bigint>", "text")
         words = settle(docs.select(F.explode(tokens).alias("key")).groupBy("key").count(), "words")
         total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         at_root = (F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))
-        shorter = words.withColumns({"probability": at_root, "suffix": F.lit(_ROOT)})
-
-        levels = []
-        while len(levels) < max_depth:
-            frequent = shorter.where(F.col("count") >= max(min_share * total, 2))
-            contexts = frequent.select("key", "count", "suffix").toArrow()
-            if not contexts.num_rows:
-                break
-            levels.append(_Level.count(docs, len(levels) + 1, contexts.to_pandas().astype("int64"), shorter))
-            shorter = levels[-1].entries
-
+        root = F.lit(_ROOT).cast("bigint")
+        shorter = words.withColumns({"probability": at_root, **dict.fromkeys(("state", "suffix"), root)})
+
+        # Unless some word follows it three times, a context has no divergence above 0, and nor has any longer one.
+        repeats = 3 if min_divergence > 0 else 2
+        key_ranges = max(total // (_PARTS * _TOKENS_PER_RANGE) + 1, 4 * shuffle_partitions(spark))
+        smoothed = (F.col("count") - 1 + F.col("words") * F.col("inherited")) / F.col("seen")
+        gain = F.log10(1 + (F.col("count") - 1) / (F.col("words") * F.col("inherited"))).alias("gain")
         entries = [words.select("key", F.lit(0).alias("depth"), "count", F.log10(2 * F.col("count") + 1).alias("gain"))]
-        states, needed = [local_table(spark, [], "key bigint, depth int, log_backoff double")], []
-        for level in reversed(levels):
-            kept = level.contexts[(level.contexts.divergence >= min_divergence) | level.contexts.key.isin(needed)]
-            needed = kept.suffix
-            state = {"key": kept.key, "depth": np.int32(level.depth), "log_backoff": np.log10(kept.backoff)}
-            states.append(_local(spark, pd.DataFrame(state)))
-            entries.append(level.gains(kept))
-        return cls(total, distinct, reduce(DataFrame.union, states), reduce(DataFrame.union, entries))
+        states = [local_table(spark, [], "key bigint, depth int, count bigint, log_backoff double")]
+        levels, needed = {}, local_table(spark, [], "state bigint")
+        with interim_tables(spark) as hold:
+            for depth in range(1, max_depth + 1):
+                with interim_tables(spark) as hold_briefly:
+                    parts = (_count_followers(docs, depth, part, key_ranges) for part in range(_PARTS))
+                    followers = reduce(DataFrame.union, (hold_briefly(part, "followers") for part in parts))
+                    contexts = hold_briefly(_contexts(followers, shorter, repeats), "contexts")
+                    levels[depth] = hold(_with_suffixes(followers, contexts, shorter), f"depth-{depth}")
+                shorter = levels[depth].withColumn("probability", smoothed)
+
+            for depth, level in reversed(levels.items()):
+                kept = settle(_kept_contexts(level, needed, min_divergence), f"states-{depth}")
+                needed, at_depth = kept.select(F.col("parent").alias("state")), F.lit(depth).alias("depth")
+                states.append(kept.select("state", at_depth, "seen", F.log10(F.col("words") / F.col("seen"))))
+                entries.append(level.join(kept.hint("merge"), "state", "semi").select("key", at_depth, "count", gain))
+            gains = settle(reduce(DataFrame.union, entries), "gains")
+        return cls(total, distinct, reduce(DataFrame.union, states), gains)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), local_share: float = 5e-7) -> DataFrame:
         """One row per row: the ``keep`` columns, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         The scores are the text's log10 probability under the root alone and under the tree. ``n_known`` counts the
-        tokens that were seen in training. Entries that make up ``local_share`` of the training tokens, at most
-        ``1 / local_share`` per depth, are looked up without a shuffle. That setting does not change the result.
+        tokens that were seen in training. States and entries that make up ``local_share`` of the training tokens, at
+        most ``1 / local_share`` per depth, are looked up without a shuffle. That setting does not change the result.
         """
-        frequent = self.entries.where(F.col("count") >= local_share * self.train_tokens).select("key", "gain")
-        head = _LocalScorer(self.states.toArrow(), frequent.toArrow())
+        # A run of words has the same key and count as a state and as an entry, so one lookup finds both of its terms.
+        terms = self.entries.select("key", "count", (F.col("depth") == 0).alias("is_word"), "gain")
+        terms = terms.union(self.states.select("key", "count", F.lit(False), "log_backoff"))
+        is_word, is_frequent = F.col("is_word"), F.col("count") >= local_share * self.train_tokens
+        word_gain = F.sum(F.when(is_word, F.col("gain")).otherwise(0.0))
+        frequent = terms.where(is_frequent).groupBy("key").agg(word_gain.alias("word"), F.sum("gain").alias("gain"))
+        rare, depth = terms.where(~is_frequent), self.states.agg(F.max("depth")).first()[0] or 0
+        head = _LocalScorer(depth, frequent.toArrow(), _KeyFilter(rare))
         partial = "n_tokens bigint, n_known bigint, word_gain double, gain double, unresolved array<bigint>"
         begun = docs.select(F.struct(*keep).alias("kept"), map_text(head.score, partial, "text").alias("sums"))
         begun = settle(begun.select(F.monotonically_increasing_id().alias("row"), "kept", "sums.*"), "partial-scores")
 
-        is_word = F.col("depth") == 0
-        rare = self.entries.where(F.col("count") < local_share * self.train_tokens)
-        found = begun.select("row", F.explode("unresolved").alias("key")).join(rare.hint("merge"), "key")
-        rest = found.groupBy("row").agg(
-            F.count_if(is_word).alias("more_known"),
-            F.sum(F.when(is_word, F.col("gain"))).alias("more_word_gain"),
-            F.sum("gain").alias("more_gain"),
-        )
+        def rare_sums(part: int) -> DataFrame:
+            in_part = F.pmod("key", F.lit(_PARTS)) == part
+            wanted = begun.select("row", F.explode("unresolved").alias("key")).where(in_part)
+            found = wanted.join(rare.where(in_part).hint("merge"), "key")
+            return found.groupBy("row").agg(*(total.alias(name) for name, total in sums.items()))
+
+        sums = {"more_known": F.count_if(is_word), "more_word_gain": word_gain, "more_gain": F.sum("gain")}
+        parts = reduce(DataFrame.union, (settle(rare_sums(part), "rare-scores") for part in range(_PARTS)))
+        rest = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in sums))
         unseen = F.col("n_tokens") * math.log10(0.5 / (self.train_tokens + 0.5 * (self.vocabulary_size + 1)))
         return begun.join(rest, "row", "left").select(
             "kept.*",
@@ -147,94 +167,122 @@ def _histories(tokens: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         contexts[tokens.firsts] = _OUTSIDE
 
 
-def _local(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+def _add_up(states: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Each key once and in order, with its state and the sum of its counts."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(Ragged(keys[order], np.array([0, len(keys)])).run_starts())
+    firsts = order[starts]
+    return {"state": states[firsts], "key": keys[firsts], "count": np.add.reduceat(counts[order], starts)}
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The tested contexts of one length, and the words that follow each of them more than once."""
+def _count_followers(docs: DataFrame, depth: int, part: int, key_ranges: int) -> DataFrame:
+    """``state, key, count`` of this part of the words that follow a context of this length more than once.
 
-    depth: int
-    contexts: pd.DataFrame
-    entries: DataFrame
+    Most pairs occur only once, so they are shuffled as arrays, one per batch and range of keys, and never become rows.
+    """
 
-    @classmethod
-    def count(cls, docs: DataFrame, depth: int, contexts: pd.DataFrame, shorter: DataFrame) -> "_Level":
-        """Count what follows the ``contexts`` (key, count, suffix), and smooth it with the ``shorter`` entries."""
-        spark, count = docs.sparkSession, F.col("count")
-        own_keys, suffix_keys = (contexts[name].to_numpy().view(np.uint64) for name in ("key", "suffix"))
-        # An entry's key is its word XOR its mixed context, so one more XOR swaps the context for its suffix.
-        to_suffix = (mix(own_keys) ^ mix(suffix_keys)).view(np.int64)
-        contexts = contexts.assign(state=np.arange(len(contexts)), seen=contexts["count"], to_suffix=to_suffix)
-        index = KeyIndex(own_keys)
-
-        def followers(texts: pa.Array) -> pa.Array:
-            tokens = _tokens(texts)
-            before, keys = next(islice(_histories(tokens), depth - 1, None))
-            states = index.find(before)
-            keys = tokens.with_values(keys.view(np.int64)).where(states >= 0)
-            pairs = struct_array(state=states[states >= 0], key=keys.values)
-            return pa.ListArray.from_arrays(keys.offsets.astype(np.int32), pairs)
-
-        def with_context(entries: DataFrame, *names: str) -> DataFrame:
-            return entries.join(F.broadcast(_local(spark, contexts[["state", *names]])), "state")
-
-        pairs = docs.select(F.inline(map_text(followers, "array<struct<state bigint, key bigint>>", "text")))
-        repeated = with_context(pairs.groupBy("state", "key").count().where(count > 1), "to_suffix")
-        repeated = repeated.select("state", "key", count, F.col("key").bitwiseXOR(F.col("to_suffix")).alias("suffix"))
-        inherited = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
-        entries = settle(repeated.join(inherited.hint("merge"), "suffix"), f"depth-{depth}")
-
-        sums = _by_state(entries, len(contexts), tokens=F.sum(count), words=F.count("*"))
-        contexts["backoff"] = 1 - (sums.tokens - sums.words) / contexts.seen
-        entries = with_context(entries, "seen", "backoff")
-        backed_off = F.col("backoff") * F.col("inherited")
-        left_out = (count - 2) / (F.col("seen") - 1) + backed_off
-        ratio = _by_state(entries, len(contexts), ratio=F.sum(count * F.log(left_out / F.col("inherited")))).ratio
-        contexts["divergence"] = (ratio + (contexts.seen - sums.tokens) * np.log(contexts.backoff)) / contexts.seen
-        return cls(depth, contexts, entries.withColumn("probability", (count - 1) / F.col("seen") + backed_off))
-
-    def gains(self, kept: pd.DataFrame) -> DataFrame:
-        """The entries of the kept contexts, with the log10 factor by which each exceeds backing off."""
-        entries = self.entries.join(F.broadcast(_local(self.entries.sparkSession, kept[["state"]])), "state", "semi")
-        gain = F.log10(F.col("probability") / F.col("backoff") / F.col("inherited"))
-        return entries.select("key", F.lit(self.depth).alias("depth"), "count", gain.alias("gain"))
-
-
-def _by_state(entries: DataFrame, states: int, **sums) -> pd.DataFrame:
-    totals = entries.groupBy("state").agg(*(total.alias(name) for name, total in sums.items())).toArrow().to_pandas()
-    return totals.set_index("state").reindex(range(states), fill_value=0)
+    def pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens = _tokens(texts)
+        contexts, keys = next(islice(_histories(tokens), depth - 1, None))
+        within = np.arange(len(keys)) - np.repeat(tokens.firsts, tokens.lengths) >= depth - 1
+        within &= keys % _PARTS == part
+        return contexts[within], keys[within]
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches):
+            states, keys = map(np.concatenate, zip(*(pairs(texts[part]) for part in slices(texts))))
+            counted = _add_up(states, keys, np.ones(len(keys), np.int64))
+            places, starts = np.unique((counted["key"] >> 32) * key_ranges >> 32, return_index=True)
+            lists = {name: Ragged(found, np.append(starts, len(found))).to_arrow() for name, found in counted.items()}
+            yield pa.record_batch({"range": places.view(np.int64), **lists})
+
+    def merge(parts: pa.Table) -> pa.Table:
+        counted = _add_up(*(Ragged.from_arrow(parts[name]).values for name in ("state", "key", "count")))
+        return pa.table(counted).filter(counted["count"] > 1)
+
+    dealt = "range bigint, state array<bigint>, key array<bigint>, count array<bigint>"
+    parts = docs.select(valid_text("text").alias("text")).mapInArrow(deal, dealt)
+    return parts.groupBy("range").applyInArrow(merge, "state bigint, key bigint, count bigint")
+
+
+def _to_suffix(states: pa.Array, parents: pa.Array) -> pa.Array:
+    """An entry's key is its word XOR its mixed context, so one more XOR with this swaps the context for its suffix."""
+    own, shorter = (mix(keys.to_numpy().view(np.uint64)) for keys in (states, parents))
+    return pa.array((own ^ shorter).view(np.int64))
+
+
+def _contexts(followers: DataFrame, shorter: DataFrame, repeats: int) -> DataFrame:
+    """Each context that some word follows ``repeats`` times: how often it was ``seen``, before how many ``words``."""
+    count, seen = F.col("count"), F.col("seen")
+    sums = followers.groupBy("state").agg(F.sum(count - 1).alias("again"), F.max(count).alias("most"))
+    known = shorter.select(F.col("key").alias("state"), count.alias("seen"), F.col("suffix").alias("parent"))
+    contexts = sums.where(F.col("most") >= repeats).join(known.where(seen >= repeats).hint("merge"), "state")
+    to_suffix = F.arrow_udf(_to_suffix, "bigint")("state", "parent")
+    return contexts.select("state", seen, (seen - F.col("again")).alias("words"), to_suffix.alias("to_suffix"))
+
+
+def _with_suffixes(followers: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The ``followers`` of the ``contexts``, with what it takes to smooth them.
+
+    A context's ``parent`` is its suffix. The same word after the parent is the entry ``suffix`` of ``shorter``, whose
+    probability is ``inherited``.
+    """
+    entries = followers.join(contexts.hint("merge"), "state")
+    entries = entries.withColumn("suffix", F.col("key").bitwiseXOR(F.col("to_suffix"))).drop("to_suffix")
+    inherited = shorter.select("key", "state", "probability").toDF("suffix", "parent", "inherited")
+    return entries.join(inherited.hint("merge"), "suffix")
+
+
+def _kept_contexts(entries: DataFrame, needed: DataFrame, min_divergence: float) -> DataFrame:
+    """``state, parent, seen, words`` of the contexts that diverge, or are ``needed`` on the way to one that does."""
+    count, seen, backoff = F.col("count"), F.col("seen"), F.col("words") / F.col("seen")
+    left_out = F.sum(count * F.log1p((count - 2) / (seen - 1) / (backoff * F.col("inherited"))))
+    contexts = entries.groupBy("state", "parent", "seen", "words").agg(left_out.alias("left_out"))
+    contexts = contexts.join(needed.distinct().withColumn("needed", F.lit(True)).hint("merge"), "state", "left")
+    divergence = F.log(backoff) + F.col("left_out") / seen
+    return contexts.where((divergence >= min_divergence) | F.col("needed")).drop("left_out", "needed")
+
+
+class _KeyFilter:
+    """A Bloom filter of a table's keys. It misses none of them, and spares the join most keys that match nothing."""
+
+    def __init__(self, table: DataFrame):
+        self.blocks = np.zeros(min(2 ** (table.count() // 4).bit_length(), _FILTER_BLOCKS), np.uint64)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+        block = F.col("key").bitwiseAND(len(self.blocks) - 1).cast("int").alias("block")
+        filled = table.groupBy(block).agg(F.bit_or(bits).alias("bits")).toArrow()
+        self.blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """False for each key that is certainly not in the table."""
+        bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
+        return self.blocks[(keys & len(self.blocks) - 1).view(np.int64)] & bits == bits
 
 
 class _LocalScorer:
-    """Walks the tree for every token and adds up the frequent entries. It hands back the keys of the others."""
+    """Adds up the terms of the frequent runs of words in each text. It hands back the keys of the rare ones.
+
+    Each run is the context of the token after it. Of the runs that end a text, only the end token can be a state, and
+    that is the context of the text's first token.
+    """
 
-    def __init__(self, states: pa.Table, entries: pa.Table):
-        self.depth = int(states["depth"].to_numpy().max(initial=0))
-        self.states, self.entries = (KeyIndex(table["key"].to_numpy().view(np.uint64)) for table in (states, entries))
+    def __init__(self, depth: int, frequent: pa.Table, rare: _KeyFilter):
+        self.depth, self.rare = depth, rare
+        self.frequent = KeyIndex(frequent["key"].to_numpy().view(np.uint64))
         # The last value answers for -1, the place of a key that is not there.
-        self.log_backoffs = np.append(states["log_backoff"].to_numpy(), 0.0)
-        self.gains = np.append(entries["gain"].to_numpy(), 0.0)
+        self.word_gains, self.gains = (np.append(frequent[name].to_numpy(), 0.0) for name in ("word", "gain"))
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's sums so far, and the keys that are still to be looked up."""
         tokens = _tokens(texts)
-        keys, applies, backoff = [tokens.values], [np.ones(len(tokens.values), bool)], np.zeros(len(texts))
-        for contexts, longer in islice(_histories(tokens), self.depth):
-            states = self.states.find(contexts)
-            backoff += tokens.with_values(self.log_backoffs[states]).sums()
-            keys.append(longer)
-            applies.append(states >= 0)
-
-        wanted = np.flatnonzero(np.column_stack(applies))
-        lookups = Ragged(np.column_stack(keys).ravel()[wanted], np.searchsorted(wanted, tokens.offsets * len(keys)))
-        places, is_word = self.entries.find(lookups.values), wanted % len(keys) == 0
-        gains = lookups.with_values(self.gains[places])
+        keys = [tokens.values, *(longer for _, longer in islice(_histories(tokens), self.depth))]
+        lookups = Ragged(np.column_stack(keys).ravel(), tokens.offsets * len(keys))
+        places = self.frequent.find(lookups.values)
+        words, others = places[:: len(keys)], lookups.where(places < 0)
         return struct_array(
             n_tokens=tokens.lengths,
-            n_known=lookups.with_values(is_word & (places >= 0)).sums(np.int64),
-            word_gain=gains.where(is_word).sums(),
-            gain=gains.sums() + backoff,
-            unresolved=lookups.where(places < 0).to_arrow(),
+            n_known=tokens.with_values(words >= 0).sums(np.int64),
+            word_gain=tokens.with_values(self.word_gains[words]).sums(),
+            gain=lookups.with_values(self.gains[places]).sums(),
+            unresolved=others.where(self.rare.may_hold(others.values)).to_arrow(),
         )

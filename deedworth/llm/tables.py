@@ -1,12 +1,15 @@
 """Intermediate tables and bounded training samples."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.llm.columns import valid_text
 from deedworth.session import temporary_settings
 from deedworth.sources.local import local_table
-from deedworth.sources.scratch import scratch_table
+from deedworth.sources.scratch import scratch_path, scratch_table
 
 
 def settle(df: DataFrame, purpose: str) -> DataFrame:
@@ -15,6 +18,17 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
         return scratch_table(df, purpose)
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``settle`` for tables that only this block reads. They go to a new folder, which is removed at its end."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "interim"))
+    try:
+        yield lambda df, purpose: settle(df, f"{folder.getName()}/{purpose}")
+    finally:
+        recursive = True
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, recursive)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int) -> DataFrame:
     """Whole texts with a ``label`` of 0 or 1 to fit a classifier on: ``(draw, text, label)``.
 

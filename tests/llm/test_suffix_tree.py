@@ -19,14 +19,13 @@ FIGURES = ["n_tokens", "n_known", "base_score", "score"]
 
 
 class PlainTree:
-    def __init__(self, texts, min_share: float = 1e-4):
+    def __init__(self, texts):
         self.followers = defaultdict(Counter)
         for history, token in (event for text in texts for event in self.events(text)):
             for start in range(len(history) + 1):
                 self.followers[history[start:]][token] += 1
         self.seen = {context: counts.total() for context, counts in self.followers.items()}
-        least = max(min_share * self.seen[()], 2)
-        tested = [context for context, seen in self.seen.items() if context and seen >= least]
+        tested = [context for context, seen in self.seen.items() if context and seen >= 2]
         passed = [context for context in tested if self.divergence(context) >= 0.02]
         self.states = {(), *(context[start:] for context in passed for start in range(len(context)))}
 
@@ -65,12 +64,12 @@ def phrases(seed: int) -> str:
 
 def test_scores_of_odd_rows_wherever_the_entries_are_looked_up(spark, tmp_path):
     train = [*ODD_ROWS, *((seed, phrases(seed)) for seed in range(100, 140))]
-    plain = PlainTree([text for _, text in train], min_share=1e-3)
+    plain = PlainTree([text for _, text in train])
     assert (b"x", b"b", b"c") in plain.states
     for state in plain.states:
         assert sum(plain.probability(state, token) for token in [*plain.followers[()], b"unseen"]) == pytest.approx(1)
 
-    SuffixTreeModel.fit(documents(spark, train), min_share=1e-3).save(str(tmp_path))
+    SuffixTreeModel.fit(documents(spark, train)).save(str(tmp_path))
     model, scored = SuffixTreeModel.load(spark, str(tmp_path)), [*ODD_ROWS, (50, f"{phrases(0)} a b c unseen")]
     assert model.states.count() == len(plain.states) - 1
     expected = sorted(plain.figures(text) for _, text in scored)
@@ -79,6 +78,17 @@ def test_scores_of_odd_rows_wherever_the_entries_are_looked_up(spark, tmp_path):
         np.testing.assert_allclose(rows(found.select(FIGURES)), expected, rtol=1e-10)
 
 
+def test_a_rare_context_is_a_state_however_much_other_text_there_is(spark):
+    texts = [*["a b c d", "x b c y"] * 4, "filler " * 100_000]
+    plain, model = PlainTree(texts), SuffixTreeModel.fit(documents(spark, enumerate(texts)))
+    assert (b"x", b"b", b"c") in plain.states
+    assert model.states.count() == len(plain.states) - 1
+    scored = ["x b c y", "x b c d"]
+    for local_share in (0, 1e-3):
+        found = frame(model.score(documents(spark, enumerate(scored)), local_share=local_share), "doc_id")
+        np.testing.assert_allclose(found[FIGURES], list(map(plain.figures, scored)), rtol=1e-10)
+
+
 def test_empty_tables(spark):
     model = SuffixTreeModel.fit(documents(spark, []))
     assert rows(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
