@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 _ORDERS = (3, 4, 5)
 _HASHES = 2
 _SLOTS_PER_GRAM = 8
+# Tasks fill the filters in blocks of 2 to this power of slots.
+_BLOCK_BITS = 16
 # A task counts the n-grams of this many slices or stretches of text together before it passes the counts on.
 _COUNTED_TOGETHER = 32
 
@@ -43,12 +45,12 @@ class LanguageFilters:
     false_positive_rates: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, *, min_share: float = 1e-6, max_ratio: float = 4.0) -> "LanguageFilters":
+    def fit(cls, docs: DataFrame, *, min_slots: int = 2**23, max_ratio: float = 4.0) -> "LanguageFilters":
         """Count the n-grams of every text whose ``lang`` is not null.
 
-        An n-gram belongs to a language if it makes up ``min_share`` of that language's n-grams, and is nowhere more
-        than ``max_ratio`` times as common. So quotations from other languages stay out, and a filter holds at most
-        ``1 / min_share`` n-grams however large the corpus is.
+        An n-gram belongs to a language if it occurs in it, however rarely, and is nowhere more than ``max_ratio`` times
+        as common. So quotations from other languages stay out. The filters have at least ``min_slots`` slots, and grow
+        with the language that has the most n-grams, so that false positives stay rare.
         """
         spark = docs.sparkSession
         bound_batches(spark)
@@ -59,12 +61,11 @@ class LanguageFilters:
         totals = sorted(counts.groupBy("lang").sum("count").collect())
         numbered = local_table(spark, [(*row, i) for i, row in enumerate(totals)], "lang string, total bigint, bit int")
         shares = counts.join(F.broadcast(numbered), "lang").withColumn("share", F.col("count") / F.col("total"))
-        members = (
-            shares.where(F.col("share") >= min_share)
-            .withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
-            .where(F.col("share") * max_ratio >= F.col("highest"))
-        )
-        slots = 2 ** int(_SLOTS_PER_GRAM / min_share).bit_length()
+        shares = shares.withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
+        members = shares.where(F.col("share") * max_ratio >= F.col("highest"))
+        members = settle(members.select("gram", "bit"), "language-members")
+        most = max((row["count"] for row in members.groupBy("bit").count().collect()), default=0)
+        slots = 2 ** (max(_SLOTS_PER_GRAM * most, min_slots) - 1).bit_length()
         planes = _fill_planes(members, (len(totals) + 7) // 8, slots)
         filled = [np.count_nonzero(planes[bit // 8] & 1 << bit % 8) / slots for bit in range(len(totals))]
         return cls(tuple(row.lang for row in totals), planes, np.array(filled) ** _HASHES)
@@ -147,12 +148,20 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fill_planes(members: DataFrame, plane_count: int, slots: int) -> np.ndarray:
     """Set the bit of each ``(gram, bit)`` in all of the n-gram's slots."""
     halves = [F.shiftrightunsigned("gram", 32 * half).bitwiseAND(slots - 1) for half in range(_HASHES)]
-    masks = (
+    size = min(2**_BLOCK_BITS, slots)
+
+    def fill(marks: pa.Table) -> pa.Table:
+        masks = np.zeros(size, np.uint8)
+        np.bitwise_or.at(masks, marks["slot"].to_numpy() % size, (1 << marks["bit"].to_numpy() % 8).astype(np.uint8))
+        return marks.select(["plane", "block"]).slice(0, 1).append_column("masks", pa.array([masks.tobytes()]))
+
+    blocks = (
         members.select("bit", F.explode(F.array(*halves)).alias("slot"))
-        .groupBy(F.shiftright("bit", 3).alias("plane"), "slot")
-        .agg(F.bit_or(F.expr("shiftleft(1, bit % 8)")).alias("mask"))
-        .toArrow()
+        .withColumns({"plane": F.shiftright("bit", 3), "block": F.shiftright("slot", _BLOCK_BITS)})
+        .groupBy("plane", "block")
+        .applyInArrow(fill, "plane int, block bigint, masks binary")
     )
     planes = np.zeros((plane_count, slots), np.uint8)
-    planes[masks["plane"].to_numpy(), masks["slot"].to_numpy()] = masks["mask"].to_numpy()
+    for plane, block, masks in blocks.collect():
+        planes[plane, block * size : (block + 1) * size] = np.frombuffer(masks, np.uint8)
     return planes

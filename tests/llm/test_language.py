@@ -1,10 +1,12 @@
 """Language identification, by its held-out accuracy and on invented languages."""
 
+import random
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from deedworth.llm import queries
 from deedworth.llm.language import LanguageFilters
 from tests import brute_force
@@ -24,7 +26,7 @@ def filters(spark) -> LanguageFilters:
     """Filters so small that their false positives matter."""
     docs = documents(spark, [*ODD_ROWS, *((100, speak(consonant, 0)) for consonant in CONSONANTS), (100, None)])
     lang = F.when(F.col("doc_id") == 100, F.coalesce(F.substring("text", 1, 1), F.lit("b")))
-    return LanguageFilters.fit(docs.withColumn("lang", lang), min_share=0.005)
+    return LanguageFilters.fit(docs.withColumn("lang", lang), min_slots=2**11)
 
 
 def test_held_out_accuracy(spark, medium_dir):
@@ -56,6 +58,15 @@ def test_odd_rows_and_saved_filters(spark, filters, tmp_path):
     assert not found.score[without_letters].any()
 
 
+def test_a_language_with_millions_of_rare_n_grams_keeps_its_texts(spark):
+    # Made-up texts in a large alphabet without spaces, where nearly every n-gram occurs once.
+    alphabet = [chr(0x4E00 + place) for place in range(3_000)]
+    texts = ("".join(random.Random(seed).choices(alphabet, k=7_000)) for seed in range(100))
+    docs = documents(spark, enumerate(texts)).withColumn("lang", F.lit("xx"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 100
+    assert LanguageFilters.fit(docs).false_positive_rates.max() < 0.05
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = LanguageFilters.fit(documents(spark, []))
     assert rows(nothing.transform(documents(spark, [(1, "text")])).select("lang_pred", "score")) == [("und", 0.0)]
