@@ -36,7 +36,6 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How byte-level vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_STRETCH_CHARACTERS = 2**13
 _TOKENS_PER_BATCH = 2**19
 _MANIFEST = "shard string, sequences bigint, documents bigint, tokens bigint"
 _SEQUENCES = (
@@ -88,15 +87,13 @@ class PackedCorpus:
         return shards.mapInArrow(partial(_read_shards, full_uri(self.spark, f"{self.folder}/shards")), _SEQUENCES)
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """Cut a long text at the ends of words, which changes no token. A giant word is cut too: merging it would stall."""
-    start = 0
-    while len(text) - start > _STRETCH_CHARACTERS:
-        window = text[start : start + _STRETCH_CHARACTERS]
-        stretch = window[: max(window.rfind(" "), window.rfind("\n"), 0)].rstrip() or window
-        yield stretch
-        start += len(stretch)
-    yield text[start:]
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of the whole text, however long it or any of its words is."""
+    try:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        # A giant run of white space overflows the stack of the native pattern matcher. This splits in Python instead.
+        return np.array(encoding._encode_only_native_bpe(text), np.uint32)
 
 
 def _write_shards(
@@ -106,9 +103,8 @@ def _write_shards(
     doc_ids, documents, held = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].fill_null("").to_pylist()):
-            parts = [encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in _stretches(text)]
             doc_ids.append(doc_id)
-            documents.append(np.concatenate([*parts, end], dtype=end.dtype))
+            documents.append(np.concatenate([_encode(encoding, text), end], dtype=end.dtype))
             held += len(documents[-1])
             if held >= shard_tokens:
                 yield _write_shard(folder, doc_ids, documents, length, end[0])

@@ -59,6 +59,21 @@ def test_odd_rows_survive_several_shards(spark, tmp_path, encoding):
     assert (matrix.shape, matrix.dtype) == ((manifest.sequences[0], 100), np.uint16)
 
 
+def test_long_texts_get_the_ids_of_the_whole_text(spark, tmp_path, encoding):
+    # Made-up minified JSON, tab-separated words, an unspaced script and one giant word.
+    texts = ['{"address":"street","price":12345},' * 900, "property\tvalue\t" * 2_000, "これは、ゲーム。あ" * 3_000]
+    texts.append("international" * 2_000)
+    expected = [encoding.encode_ordinary(text) for text in texts]
+    texts.append("a" + "\n" * 1_200_001 + "b")
+    expected.append([*map(encoding.encode_single_token, ["a", *["\n\n"] * 600_000, "\n", "b"])])
+
+    corpus = PackedCorpus.write(documents(spark, enumerate(texts)), str(tmp_path), encoding)
+    found = [[] for _ in texts]
+    for doc_id, _, ids in sorted(segments(corpus.sequences(), encoding.eot_token)):
+        found[doc_id].extend(ids)
+    assert [ids == [*whole, encoding.eot_token] for ids, whole in zip(found, expected)] == [True] * len(texts)
+
+
 def test_an_empty_table_gives_no_shard(spark, tmp_path, encoding):
     assert rows(PackedCorpus.write(documents(spark, []), str(tmp_path), encoding).sequences()) == []
 
