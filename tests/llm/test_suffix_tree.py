@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ import pytest
 
 from deedworth.llm import queries
 from deedworth.llm.suffix_tree import SuffixTreeModel
+from deedworth.sources.scratch import shared_folder
 from tests import brute_force
 from tests.compare import frame, rows
 from tests.llm.corpus import ODD_ROWS, documents, split_words
@@ -89,6 +91,16 @@ def test_a_rare_context_is_a_state_however_much_other_text_there_is(spark):
         np.testing.assert_allclose(found[FIGURES], list(map(plain.figures, scored)), rtol=1e-10)
 
 
+def test_scoring_keeps_less_on_disk_than_the_texts_take(spark):
+    texts = [" ".join(f"w{text}.{place}" for place in range(5_000)) for text in range(4)] * 3
+    docs, folder = documents(spark, enumerate(texts)), Path(shared_folder(spark).removeprefix("file:"))
+    model = SuffixTreeModel.fit(docs)
+    before = set(folder.rglob("*.parquet"))
+    found = frame(model.score(docs, local_share=1), "doc_id")
+    assert sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts))
+    np.testing.assert_allclose(found[FIGURES], list(map(PlainTree(texts).figures, texts)), rtol=1e-10)
+
+
 def test_empty_tables(spark):
     model = SuffixTreeModel.fit(documents(spark, []))
     assert rows(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
