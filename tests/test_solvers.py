@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from deedworth.operators.components import Components
 from deedworth.operators.forest import Forest, ForestSettings
@@ -207,3 +209,15 @@ def test_the_seed_fixes_the_forest_on_any_cluster(spark):
             forest = Forest.fit(table.repartition(cores), "id", ForestSettings(trees=4, max_depth=3))
         predictions.append(frame(forest.predict(table).drop("features"), "id").prediction.tolist())
     assert predictions[0] == predictions[1]
+
+
+def test_a_task_caches_a_bounded_part_of_a_large_training_table(spark):
+    table = as_vectors(spark.range(3_000_000).selectExpr("id", "array(sin(id)) AS features", "id % 9 AS label"))
+    with patch.object(RandomForestRegressor, "fit", autospec=True) as fit:
+        fit.return_value.toDebugString = ""
+        Forest.fit(table, "id", ForestSettings())
+    regressor, rows = fit.call_args.args
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000_000
+    assert max(sizes) < 260_000
+    assert not regressor.getCacheNodeIds()
