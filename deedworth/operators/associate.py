@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from deedworth.functions.aggregates import correlation, varies
 from deedworth.operators.moments import pairwise_moments
 from deedworth.operators.tables import stack_categories, with_row_for_each
+from deedworth.session import temporary_settings
 from deedworth.sources.local import local_table
 
 _RANKING_DECIMALS = 9
+# A task counts its values and pairs of values in a hash table, at some 100 bytes each if all of them differ.
+_CELLS_PER_TASK = 4_000_000
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -91,7 +94,7 @@ def uncertainty_coefficients(df: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def _entropies(df: DataFrame, columns: Sequence[str]) -> dict[frozenset[str], tuple[int, float]]:
-    """The number of distinct values and the entropy of each column and each pair of columns, from one scan."""
+    """The number of distinct values and the entropy of each column and each pair of columns, counted together."""
     subsets = [*((name,) for name in columns), *combinations(columns, 2)]
     text = {name: F.col(name).cast("string") for name in columns}
     cells = []
@@ -106,4 +109,9 @@ def _entropies(df: DataFrame, columns: Sequence[str]) -> dict[frozenset[str], tu
     covered = F.col("rows") * F.col("values")
     entropy = F.log(F.sum(covered)) - F.sum(covered * F.log("rows")) / F.sum(covered)
     summary = by_frequency.groupBy("subset").agg(F.sum("values"), entropy)
-    return {frozenset(subsets[number]): (values, value) for number, values, value in summary.collect()}
+    # Spark would size the tasks by the shuffled rows, not by the cells that each row then turns into.
+    spark = df.sparkSession
+    tasks = max(math.ceil(df.count() * len(subsets) / _CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+    sized = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, sized):
+        return {frozenset(subsets[number]): (values, value) for number, values, value in summary.collect()}

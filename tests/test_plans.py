@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from deedworth.deeds import NUMBER_TEXT
+from deedworth.operators.associate import uncertainty_coefficients
 from deedworth.operators.clean import count_malformed
 from deedworth.operators.prepare import Preparation
 from deedworth.plans import associations, cleaning, evaluation, preparing, profiling
@@ -84,3 +85,19 @@ def test_concurrent_steps_stay_in_the_job_group_and_pass_errors_on(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):
         concurrently(spark.range(3).count, lambda: 1 / 0)
+
+
+def test_pairs_of_categories_are_counted_in_more_tasks_as_the_table_grows(spark):
+    context, tracker, tasks = spark.sparkContext, spark.sparkContext.statusTracker(), []
+    for size in (1_000_000, 2_000_000):
+        table = spark.range(0, size, 1, 2).selectExpr(*(f"id % {2**bits} AS c{bits}" for bits in range(7)))
+        context.setLocalProperty("spark.jobGroup.id", f"pairs-{size}")
+        try:
+            found = uncertainty_coefficients(table, table.columns)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert found.where("column_a = 'c2' AND column_b = 'c1'").first()[2:] == (4, pytest.approx(0.5))
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"pairs-{size}"))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        tasks.append(max(stage.numTasks for stage in stages if stage))
+    assert tasks[1] == 2 * tasks[0]
