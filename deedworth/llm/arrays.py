@@ -41,6 +41,23 @@ def to_slots(keys: np.ndarray, bits: int) -> np.ndarray:
     return slots.view(np.int64)
 
 
+def hash_order(keys: np.ndarray) -> np.ndarray:
+    """The places that sort unsigned 64-bit hashes.
+
+    Sorting values is several times faster than ``argsort``, so each place rides in the low bits of its key. That
+    leaves out of order only the few keys that differ in those bits alone, which a second sort then mends.
+    """
+    low = 2 ** len(keys).bit_length() - 1
+    tagged = keys & _ALL_BITS - low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    alike = np.flatnonzero(tagged[1:] ^ tagged[:-1] <= low)
+    if (keys[order[alike]] > keys[order[alike + 1]]).any():
+        return order[np.argsort(keys[order], kind="stable")]
+    return order
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

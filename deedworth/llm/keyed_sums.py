@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from deedworth.llm.arrays import KeyIndex, Ragged
 from deedworth.llm.text import utf8
-from deedworth.operators.partitions import shuffle_partitions
 
 REQUESTS = "range int, block bigint, records binary"
 
 _RECORDS_PER_RANGE = 2**20
+# Starting a Python task costs about as much as streaming a million records through it.
+_RECORDS_PER_SCAN = 2**23
 # A request names its row by a place in a block of this many rows. The block stands only once in a cell.
 _BLOCK_ROWS = 2**12
 _REQUEST = np.dtype([("key", "<u8"), ("place", "<u2")])
@@ -41,7 +42,13 @@ def as_records(layout: np.dtype, fields: Mapping[str, np.ndarray]) -> np.ndarray
 
 def range_count(spark: SparkSession, records: int) -> int:
     """Enough ranges of keys to keep the cluster busy, and each range small."""
-    return max(records // _RECORDS_PER_RANGE + 1, shuffle_partitions(spark))
+    return max(records // _RECORDS_PER_RANGE + 1, spark.sparkContext.defaultParallelism)
+
+
+def in_long_scans(stored: DataFrame, records: int) -> DataFrame:
+    """Read a table of this many records in tasks that are worth starting, equally many for each core."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(cores * (records // (cores * _RECORDS_PER_SCAN) + 1))
 
 
 def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ import pytest
 
 from deedworth.llm import queries
 from deedworth.llm.suffix_tree import SuffixTreeModel
-from deedworth.sources.scratch import shared_folder
+from deedworth.sources.scratch import scratch_table, shared_folder
 from tests import brute_force
 from tests.compare import frame, rows
 from tests.llm.corpus import ODD_ROWS, documents, split_words
@@ -101,6 +102,20 @@ def test_scoring_keeps_less_on_disk_than_the_texts_take(spark):
     np.testing.assert_allclose(found[FIGURES], list(map(PlainTree(texts).figures, texts)), rtol=1e-10)
 
 
+def test_only_the_finished_terms_of_the_tree_become_rows(spark):
+    texts, written = [" ".join(f"w{place}" for place in range(3_000))] * 4, []
+
+    def counting(df, purpose):
+        table = scratch_table(df, purpose)
+        written.append(table.count())
+        return table
+
+    with patch("deedworth.llm.tables.scratch_table", counting):
+        model = SuffixTreeModel.fit(documents(spark, enumerate(texts)), max_depth=1)
+    assert (model.states.count(), model.entries.count()) == (3_001, 6_002)
+    assert sum(written) < 9_100
+
+
 def test_empty_tables(spark):
     model = SuffixTreeModel.fit(documents(spark, []))
     assert rows(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
