@@ -2,15 +2,17 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from deedworth.deeds import NUMERIC_FEATURES
 from deedworth.operators.forest import ForestSettings
 from deedworth.plans import evaluation, explanations, forests, submitting
-from deedworth.plans.inputs import raw_deeds
+from deedworth.plans.inputs import TrainingSet, raw_deeds
 from deedworth.sources.outputs import Output
 from tests import awkward_tables, brute_force
 from tests.compare import assert_close, frame
@@ -30,6 +32,14 @@ def test_forest_fits_the_training_deeds(spark, medium_dir, tmp_path):
     assert_close(pd.Series(Output(spark, str(tmp_path)).read_report()), scores.drop("correlation"))
 
 
+def test_a_task_reads_a_bounded_part_of_many_pinned_deeds(spark):
+    preparation = SimpleNamespace(encoder=SimpleNamespace(rows=1_500_000))
+    pinned = TrainingSet(preparation, spark.range(0, 1_500_000, 1, 2).toDF("row_id")).pinned().rows
+    sizes = [size for _, size in pinned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_500_000
+    assert max(sizes) < 260_000
+
+
 def test_holdout_evaluation(spark, medium_dir, tmp_path):
     train = brute_force.Prepared(brute_force.read_deeds(medium_dir))
     result = frame(forests.holdout_evaluation(spark, medium_dir, str(tmp_path)), "row_id")
