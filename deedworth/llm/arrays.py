@@ -42,20 +42,28 @@ def to_slots(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 def hash_order(keys: np.ndarray) -> np.ndarray:
-    """The places that sort unsigned 64-bit hashes.
+    """The places that sort unsigned 64-bit hashes."""
+    return sort_hashes(keys)[1]
+
+
+def sort_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in order, and the places that they came from.
 
     Sorting values is several times faster than ``argsort``, so each place rides in the low bits of its key. That
-    leaves out of order only the few keys that differ in those bits alone, which a second sort then mends.
+    leaves out of order only the few keys that differ in those bits alone, and only their runs are sorted again.
     """
     low = 2 ** len(keys).bit_length() - 1
     tagged = keys & _ALL_BITS - low
     tagged |= np.arange(len(keys), dtype=np.uint64)
     tagged.sort()
     order = (tagged & low).view(np.int64)
-    alike = np.flatnonzero(tagged[1:] ^ tagged[:-1] <= low)
-    if (keys[order[alike]] > keys[order[alike + 1]]).any():
-        return order[np.argsort(keys[order], kind="stable")]
-    return order
+    ordered = keys.take(order)
+    heads = np.unique(ordered[np.flatnonzero(ordered[1:] < ordered[:-1])] & _ALL_BITS - low)
+    starts = np.searchsorted(tagged, heads)
+    mixed = ranges(starts, np.searchsorted(tagged, heads | low, side="right") - starts)
+    mended = mixed[np.argsort(ordered[mixed], kind="stable")]
+    ordered[mixed], order[mixed] = ordered[mended], order[mended]
+    return ordered, order
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

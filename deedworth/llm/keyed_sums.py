@@ -3,7 +3,7 @@
 As Spark rows, such records cost several times their size. So tasks pack them into one binary cell per range of keys.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworth.llm.arrays import KeyIndex, Ragged
+from deedworth.llm.columns import map_batches
 from deedworth.llm.text import utf8
+from deedworth.operators.batches import in_chunks
 
-REQUESTS = "range int, block bigint, records binary"
+REQUESTS = "range int, block bigint, keys binary, payload binary"
 
 _RECORDS_PER_RANGE = 2**20
 # Starting a Python task costs about as much as streaming a million records through it.
 _RECORDS_PER_SCAN = 2**23
-# A request names its row by a place in a block of this many rows. The block stands only once in a cell.
-_BLOCK_ROWS = 2**12
-_REQUEST = np.dtype([("key", "<u8"), ("place", "<u2")])
+# A request names its row by a place of this many bits in a block of rows. The block stands only once in a cell.
+_PLACE_BITS = 12
+# A table is dealt this many rows at a time, since one of Spark's batches would leave only a few in each cell.
+_DEALT_ROWS = 2**17
 
 
 def pack(rows: Ragged) -> pa.Array:
@@ -35,11 +38,6 @@ def unpack(cells: pa.Array | pa.ChunkedArray, layout: np.dtype | type) -> Ragged
     return Ragged(data.values.view(layout), data.offsets // np.dtype(layout).itemsize)
 
 
-def as_records(layout: np.dtype, fields: Mapping[str, np.ndarray]) -> np.ndarray:
-    """Parallel arrays as one array of records."""
-    return np.asarray(np.rec.fromarrays([fields[name] for name in layout.names], dtype=layout))
-
-
 def range_count(spark: SparkSession, records: int) -> int:
     """Enough ranges of keys to keep the cluster busy, and each range small."""
     return max(records // _RECORDS_PER_RANGE + 1, spark.sparkContext.defaultParallelism)
@@ -58,8 +56,7 @@ def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 def requests(rows: np.ndarray, keys: np.ndarray, ranges: int) -> pa.RecordBatch:
     """Pairs of a row number and a key, packed as ``REQUESTS``. They pack best if the row numbers ascend."""
-    blocks, places = np.divmod(rows, _BLOCK_ROWS)
-    return _in_ranges(as_records(_REQUEST, {"key": keys, "place": places}), blocks, ranges)
+    return _in_ranges(keys, rows.astype(np.uint16) & 2**_PLACE_BITS - 1, rows >> _PLACE_BITS, ranges)
 
 
 def sum_matches(wanted: DataFrame, table: DataFrame, ranges: int) -> DataFrame:
@@ -69,56 +66,61 @@ def sum_matches(wanted: DataFrame, table: DataFrame, ranges: int) -> DataFrame:
     and lets the requests stream past it, however many of them ask for the same key.
     """
     names = [name for name in table.columns if name != "key"]
-    values = [(name, "<f8") for name in names]
-    entry, answer = np.dtype([("key", "<u8"), *values]), np.dtype([("place", "<u2"), *values])
+    # The doubles of one entry, which move together.
+    entry = np.dtype(f"V{8 * len(names)}")
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = as_records(entry, {name: batch[name].to_numpy() for name in entry.names})
-            yield _in_ranges(records, np.full(len(records), -1), ranges)
+        for batch in in_chunks(batches, _DEALT_ROWS):
+            values = np.column_stack([batch[name].to_numpy() for name in names]).astype(np.float64, copy=False)
+            keys = batch["key"].to_numpy().astype(np.uint64)
+            yield _in_ranges(keys, values.view(entry).ravel(), np.full(len(keys), -1), ranges)
+
+    def sums_by(groups: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        coded, columns = pa.array(groups).dictionary_encode(), entries.view(np.float64).reshape(-1, len(names)).T
+        places = coded.indices.to_numpy().astype(np.int64)
+        return coded.dictionary.to_numpy(), [np.bincount(places, column).astype(np.float64) for column in columns]
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, index = [], None
         for batch in batches:
-            is_request = batch["block"].to_numpy() >= 0
+            first_request = np.count_nonzero(batch["block"].to_numpy() < 0)
             if index is None:
-                held.append(unpack(batch["records"].filter(~is_request), entry).values)
-                if not is_request.any():
+                held.append(batch[:first_request])
+                if first_request == len(batch):
                     continue
-                entries = np.concatenate(held)
-                keys, totals = _sums_by(entries["key"], entries, names)
-                index = KeyIndex(keys)
-            asked = unpack(batch["records"].filter(is_request), _REQUEST)
-            found = index.find(asked.values["key"].copy())
-            places, found = asked.with_values(asked.values["place"]).where(found >= 0), found[found >= 0]
-            answers = as_records(answer, {"place": places.values, **{name: totals[name][found] for name in names}})
-            cells = pack(places.with_values(answers))
-            yield pa.record_batch({"block": batch["block"].filter(is_request), "records": cells})
+                cells = pa.Table.from_batches(held)
+                keys, sums = sums_by(unpack(cells["keys"], np.uint64).values, unpack(cells["payload"], entry).values)
+                index, totals = KeyIndex(keys), np.column_stack(sums).view(entry).ravel()
+            asked = batch[first_request:]
+            found = index.find(unpack(asked["keys"], np.uint64).values)
+            places = unpack(asked["payload"], np.uint16).where(found >= 0)
+            answers = places.with_values(totals.take(found.compress(found >= 0)))
+            # Without a copy, the answers would keep the whole batch of requests in memory.
+            blocks = asked["block"].to_numpy().copy()
+            yield pa.record_batch({"block": blocks, "places": pack(places), "answers": pack(answers)})
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = unpack(batch["records"], answer)
-            rows = np.repeat(batch["block"].to_numpy() * _BLOCK_ROWS, answers.lengths) + answers.values["place"]
-            rows, totals = _sums_by(rows, answers.values, names)
-            yield pa.record_batch({"row": rows, **totals})
+            places = unpack(batch["places"], np.uint16)
+            rows = np.repeat(batch["block"].to_numpy() << _PLACE_BITS, places.lengths) + places.values
+            rows, sums = sums_by(rows, unpack(batch["answers"], entry).values)
+            yield pa.record_batch([rows, *sums], ["row", *names])
 
     # The table's cells have the block -1, which sorts them ahead of all requests.
-    both = table.mapInArrow(deal, REQUESTS).union(wanted).repartitionById(ranges, F.col("range"))
-    answered = both.sortWithinPartitions("block").mapInArrow(look_up, "block bigint, records binary")
+    both = map_batches(table, deal, REQUESTS).union(wanted).repartitionById(ranges, F.col("range"))
+    answered = map_batches(both.sortWithinPartitions("block"), look_up, "block bigint, places binary, answers binary")
     schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
-    return answered.repartition("block").mapInArrow(add_up, schema)
+    return map_batches(answered.repartition("block"), add_up, schema)
 
 
-def _in_ranges(records: np.ndarray, blocks: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One cell for each run of records with the same range and block."""
-    places = range_of(records["key"], ranges)
+def _in_ranges(keys: np.ndarray, payload: np.ndarray, blocks: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """One row of cells for each run of records with the same range and block."""
+    places = range_of(keys, ranges)
     order = np.argsort(places, kind="stable")
-    places, blocks = places[order].astype(np.int32), blocks[order]
-    starts = np.flatnonzero(np.diff(places, prepend=-1) | np.diff(blocks, prepend=0))
-    cells = pack(Ragged(records.take(order), np.append(starts, len(order))))
-    return pa.record_batch({"range": places[starts], "block": blocks[starts], "records": cells})
-
-
-def _sums_by(groups: np.ndarray, records: np.ndarray, names: Sequence[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    distinct, places = np.unique(groups, return_inverse=True)
-    return distinct, {name: np.bincount(places, records[name]).astype(np.float64, copy=False) for name in names}
+    places, blocks = places.take(order), blocks.take(order)
+    is_start = np.ones(len(order), bool)
+    is_start[1:] = (places[1:] != places[:-1]) | (blocks[1:] != blocks[:-1])
+    starts = np.flatnonzero(is_start)
+    keys, payload = (pack(Ragged(values.take(order), np.append(starts, len(order)))) for values in (keys, payload))
+    heads = {"range": places[starts].astype(np.int32), "block": blocks[starts]}
+    return pa.record_batch({**heads, "keys": keys, "payload": payload})

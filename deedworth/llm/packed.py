@@ -3,14 +3,15 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedworth.llm.arrays import Ragged, hash_order, offsets_of
+from deedworth.llm.arrays import Ragged, offsets_of, sort_hashes
+from deedworth.llm.columns import map_batches
 from deedworth.llm.keyed_sums import in_long_scans, pack, range_of, unpack
 
 # Records as parallel arrays, and the types of those arrays. The first field is a hash, by which the records are dealt.
@@ -41,7 +42,7 @@ class Packed:
         """The rows that ``kernel`` makes of each batch of records."""
         layout = self.layout
         cells = self.cells.select(*layout)
-        return cells.mapInArrow(lambda batches: (kernel(from_cells(batch, layout)) for batch in batches), schema)
+        return map_batches(cells, lambda batches: (kernel(from_cells(batch, layout)) for batch in batches), schema)
 
     def deal(self, layout: Layout, ranges: int, kernel: Callable[[Fields], Fields] = dict) -> "Packed":
         """The records that ``kernel`` makes of each batch, ready for a shuffle."""
@@ -64,14 +65,15 @@ class Packed:
                     break
             if ahead:
                 cells = pa.Table.from_batches(ahead)
-                *held, first = (cells.filter(cells["side"].to_numpy() == side) for side in range(len(layouts) + 1))
+                starts = np.searchsorted(cells["side"].to_numpy(), np.arange(len(layouts) + 2))
+                *held, first = (cells[start:end] for start, end in pairwise(starts))
                 streamed = (from_cells(batch, own) for batch in chain([first], batches))
                 yield from kernel(streamed, *map(from_cells, held, layouts))
 
         sides = (side.cells.withColumn("side", F.lit(number)) for number, side in enumerate([*tables, self]))
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
         shuffled = together.repartitionById(ranges, F.col("range"))
-        return shuffled.sortWithinPartitions("side").mapInArrow(in_range, schema)
+        return map_batches(shuffled.sortWithinPartitions("side"), in_range, schema)
 
 
 def cell_schema(layout: Layout) -> str:
@@ -97,18 +99,33 @@ def from_cells(cells: pa.RecordBatch | pa.Table, layout: Layout) -> Fields:
 
 def pick(fields: Fields, places: np.ndarray) -> Fields:
     """The records at these places."""
-    return {name: values[places] for name, values in fields.items()}
+    return {name: values.take(places) for name, values in fields.items()}
 
 
 def add_up(fields: Fields, by: str, summed: Sequence[str]) -> Fields:
     """One record per value of the hash ``by``, in order. Fields that are not ``summed`` must follow from that hash."""
-    order = hash_order(fields[by])
-    starts = _run_starts(keys := fields[by][order])
+    keys, order = sort_hashes(fields[by])
+    starts = _run_starts(keys)
     sums = {name: _run_sums(fields[name][order], starts) for name in summed}
     others = {name: values for name, values in fields.items() if name != by and name not in summed}
     return {by: keys[starts], **pick(others, order[starts]), **sums}
 
 
+def count_up(fields: Fields, by: str, least: int = 1) -> Fields:
+    """As :func:`add_up` for the field ``count``, but only the records whose sum is at ``least`` so large.
+
+    Without that field, every record counts once.
+    """
+    keys, order = sort_hashes(fields[by])
+    starts = _run_starts(keys)
+    counts = _run_sums(fields["count"].take(order), starts) if "count" in fields else np.diff(starts, append=len(keys))
+    if least > 1:
+        enough = np.flatnonzero(counts >= least)
+        starts, counts = starts[enough], counts[enough]
+    others = {name: values for name, values in fields.items() if name not in (by, "count")}
+    return {by: keys.take(starts), **pick(others, order.take(starts)), "count": counts}
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(Ragged(values, np.array([0, len(values)])).run_starts())
 

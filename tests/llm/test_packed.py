@@ -1,12 +1,14 @@
 """Sums and joins of packed records against the same on dictionaries."""
 
+import gc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from deedworth.llm.arrays import KeyIndex, hash_order, mix
-from deedworth.llm.packed import Packed, add_up, cell_schema, to_cells
+from deedworth.llm.columns import _in_bursts, map_batches
+from deedworth.llm.packed import Packed, add_up, cell_schema, count_up, to_cells
 from deedworth.session import temporary_settings
 
 
@@ -18,6 +20,36 @@ def test_hashes_that_differ_only_in_their_low_bits_are_sorted_and_summed():
     assert list(zip(sums["key"].tolist(), sums["count"].tolist())) == sorted(Counter(keys.tolist()).items())
 
 
+def test_counts_of_batches_are_merged_before_the_rare_keys_are_left_out():
+    numbers = np.random.default_rng(0).integers(3_000, size=5_000, dtype=np.uint64)
+    halves = [count_up({"key": mix(half), "number": half}, "key") for half in np.split(numbers, 2)]
+    merged = count_up({name: np.concatenate([half[name] for half in halves]) for name in halves[0]}, "key", least=2)
+    expected = {number: count for number, count in Counter(numbers.tolist()).items() if count >= 2}
+    assert sorted(zip(merged["number"].tolist(), merged["count"].tolist())) == sorted(expected.items())
+
+
+def test_a_worker_does_not_search_its_libraries_for_garbage_after_every_task(spark):
+    def searched_objects(batches):
+        for _ in batches:
+            yield pa.record_batch({"objects": [len(gc.get_objects())]})
+
+    tasks = map_batches(spark.range(0, 60, 1, 60), searched_objects, "objects bigint").collect()
+    assert np.median([task.objects for task in tasks]) < 25_000
+
+
+def test_only_a_bounded_part_of_the_results_is_held_back():
+    megabyte, made = pa.record_batch({"byte": np.zeros(2**20, np.uint8)}), []
+
+    def results():
+        for number in range(500):
+            made.append(number)
+            yield megabyte
+
+    waiting = [len(made) - sent for sent, _ in enumerate(_in_bursts(results()))]
+    assert len(waiting) == 500
+    assert 50 < max(waiting) < 100
+
+
 def test_the_records_of_a_hot_key_stream_past_the_table(spark):
     layout = {"key": np.uint64, "number": np.int64}
 

@@ -12,6 +12,7 @@ import pytest
 
 from deedworth.llm import queries
 from deedworth.llm.suffix_tree import SuffixTreeModel
+from deedworth.session import temporary_settings
 from deedworth.sources.scratch import scratch_table, shared_folder
 from tests import brute_force
 from tests.compare import frame, rows
@@ -116,6 +117,20 @@ def test_only_the_finished_terms_of_the_tree_become_rows(spark):
     assert sum(written) < 9_100
 
 
+def test_counting_starts_no_tasks_beyond_its_ranges_of_keys(spark):
+    tasks = []
+
+    def counting(df, purpose):
+        tasks.append(df.rdd.getNumPartitions())
+        return scratch_table(df, purpose)
+
+    many_partitions = temporary_settings(spark, {"spark.sql.shuffle.partitions": "50"})
+    with many_partitions, patch("deedworth.llm.tables.scratch_table", counting):
+        model = SuffixTreeModel.fit(documents(spark, [(1, "a b a")]), max_depth=0)
+    assert (model.train_tokens, model.vocabulary_size) == (4, 3)
+    assert max(tasks) <= spark.sparkContext.defaultParallelism
+
+
 def test_empty_tables(spark):
     model = SuffixTreeModel.fit(documents(spark, []))
     assert rows(model.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
