@@ -6,7 +6,7 @@ left if its value is at most the threshold. ``cover`` counts the training rows t
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,8 +26,9 @@ from deedworth.sources.scratch import checkpoint
 
 _NODE_BYTES = 48
 # A task works on this many feature values at a time.
-_CHUNK_VALUES = 400_000
-_LEAVES_PER_STEP = 32
+_CHUNK_VALUES = 1_600_000
+# Rows are grouped by the way they take through a branch with at most this many splits.
+_BRANCH_SPLITS = 15
 # Up to this many features on a path, a leaf's Shapley values are tabulated for every way a row can agree with it.
 _TABULATED_FEATURES = 12
 # Gauss-Legendre rules by number of points, enough for the 63 path features that a bit pattern can hold.
@@ -47,6 +48,8 @@ class Tree(NamedTuple):
 
 # Takes a tree, the feature values and the running state, both with one column per row, and updates the state.
 Update = Callable[[Tree, np.ndarray, np.ndarray], None]
+# One number per row for each feature, or for some features.
+ByFeature = np.ndarray | dict[int, np.ndarray]
 
 
 def predict_with_trees(df: DataFrame, key: str, names: Sequence[str], trees: DataFrame) -> DataFrame:
@@ -151,53 +154,91 @@ def _add_prediction(tree: Tree, values: np.ndarray, state: np.ndarray) -> None:
     squares += step * (predicted - mean)
 
 
-class _Leaf(NamedTuple):
-    """A leaf with the distinct features on its path, and the share of the cover that each of them lets through.
+class _Node(NamedTuple):
+    """A node with the distinct features on its path, and the share of the cover that each of them lets through.
 
     ``misses`` holds a bit pattern per row: bit ``j`` is set if the row leaves the path at a split on feature ``j``.
     """
 
+    place: int
     value: float
     shares: dict[int, float]
     misses: np.ndarray
 
 
-def _leaves(tree: Tree, values: np.ndarray) -> Iterator[_Leaf]:
-    feature, threshold, left_child, right_child, node_value, cover = (column.tolist() for column in tree)
-    pending = [(0, {}, np.zeros(values.shape[1], dtype=np.int64))]
+def _descend(tree: Tree, values: ByFeature, start: _Node, stops: Container[int] = ()) -> Iterator[_Node]:
+    """Follow every path from ``start`` down to a leaf or to one of the ``stops``."""
+    pending = [start]
     while pending:
-        node, shares, misses = pending.pop()
-        tested = feature[node]
-        if tested < 0:
-            yield _Leaf(node_value[node], shares, misses)
+        node, _, shares, misses = reached = pending.pop()
+        tested = tree.feature[node]
+        if tested < 0 or node in stops:
+            yield reached
             continue
         bit = np.int64(1 << [*shares, tested].index(tested))
-        misses_left = (values[tested] > threshold[node]) * bit
-        for child, missed in ((left_child[node], misses_left), (right_child[node], misses_left ^ bit)):
-            share = shares.get(tested, 1.0) * cover[child] / cover[node]
-            pending.append((child, {**shares, tested: share}, misses | missed))
+        misses_left = (values[tested] > tree.threshold[node]) * bit
+        for child, missed in ((tree.left_child[node], misses_left), (tree.right_child[node], misses_left ^ bit)):
+            share = shares.get(tested, 1.0) * tree.cover[child] / tree.cover[node]
+            pending.append(_Node(child, tree.node_value[child], {**shares, tested: share}, misses | missed))
+
+
+def _small_branches(tree: Tree) -> dict[int, list[int]]:
+    """The splits from each node downwards, where they are few and fit a bit pattern together with those above it."""
+    depths, splits = [(0, 0)], {}
+    for node, depth in depths:
+        if tree.feature[node] >= 0:
+            depths += [(tree.left_child[node], depth + 1), (tree.right_child[node], depth + 1)]
+    for node, depth in reversed(depths):
+        left, right = splits.get(tree.left_child[node]), splits.get(tree.right_child[node])
+        if tree.feature[node] < 0:
+            splits[node] = []
+        elif left is not None and right is not None and len(left) + len(right) < min(_BRANCH_SPLITS, 63 - depth):
+            splits[node] = [node, *left, *right]
+    return splits
 
 
 def _add_attributions(tree: Tree, values: np.ndarray, state: np.ndarray) -> None:
     """Add a tree's Shapley values, followed by 1, its base value and its prediction.
 
-    Shapley values are additive over the leaves. Leaves with equally many path features are worked out together.
+    Shapley values are additive over the leaves, and so over the branches.
     """
     seen, base_value, prediction = state[-3:]
     seen += 1
     base_value += np.average(tree.node_value, weights=tree.cover * (tree.feature < 0))
     prediction += _leaf_values(tree, values)
-    waiting: dict[int, list[_Leaf]] = {}
-    for leaf in _leaves(tree, values):
+    tree = Tree(*(column.tolist() for column in tree))
+    splits, root = _small_branches(tree), _Node(0, tree.node_value[0], {}, np.zeros(values.shape[1], np.int64))
+    for branch in _descend(tree, values, root, splits):
+        _credit_branch(tree, values, branch, splits[branch.place], state)
+
+
+def _credit_branch(tree: Tree, values: np.ndarray, branch: _Node, splits: Sequence[int], state: np.ndarray) -> None:
+    """Rows that are alike on the way to a branch and at all its splits get the same from it, so one stands for all."""
+    sides = np.zeros(values.shape[1], np.min_scalar_type(2**_BRANCH_SPLITS - 1))
+    for feature, threshold in {(tree.feature[node], tree.threshold[node]) for node in splits}:
+        sides += sides + (values[feature] > threshold)
+    coded = pa.array(branch.misses << len(splits) | sides).dictionary_encode()
+    groups, examples = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
+    examples[groups] = np.arange(len(groups))
+
+    tested = {feature: values[feature].take(examples) for feature in {tree.feature[node] for node in splits}}
+    credits = {feature: np.zeros(len(examples)) for feature in (*branch.shares, *tested)}
+    for leaves in _of_equal_width(_descend(tree, tested, branch._replace(misses=branch.misses.take(examples)))):
+        _credit_leaves(leaves, credits)
+    for feature, credit in credits.items():
+        state[feature] += credit.take(groups, mode="wrap")
+
+
+def _of_equal_width(leaves: Iterable[_Node]) -> Iterable[list[_Node]]:
+    """Leaves with equally many path features are worked out together. One without any credits nothing."""
+    by_width: dict[int, list[_Node]] = {}
+    for leaf in leaves:
         if leaf.shares:
-            waiting.setdefault(len(leaf.shares), []).append(leaf)
-            if len(waiting[len(leaf.shares)]) == _LEAVES_PER_STEP:
-                _credit_leaves(waiting.pop(len(leaf.shares)), state)
-    for leaves in waiting.values():
-        _credit_leaves(leaves, state)
+            by_width.setdefault(len(leaf.shares), []).append(leaf)
+    return by_width.values()
 
 
-def _credit_leaves(leaves: Sequence[_Leaf], attributions: np.ndarray) -> None:
+def _credit_leaves(leaves: Sequence[_Node], attributions: ByFeature) -> None:
     """What a leaf adds for a row depends only on the row's pattern, so it is computed per pattern and looked up."""
     width = len(leaves[0].shares)
     if width <= _TABULATED_FEATURES:
@@ -210,7 +251,7 @@ def _credit_leaves(leaves: Sequence[_Leaf], attributions: np.ndarray) -> None:
             attributions[feature] += credit.take(places, mode="wrap")
 
 
-def _shapley_tables(leaves: Sequence[_Leaf], patterns: np.ndarray) -> np.ndarray:
+def _shapley_tables(leaves: Sequence[_Node], patterns: np.ndarray) -> np.ndarray:
     """The Shapley values by leaf, path feature and pattern.
 
     With ``z`` the shares, and ``a`` 1 where a row agrees with the path and 0 where it misses, feature ``i`` gets

@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from deedworth.operators import trees as tree_kernels
 from deedworth.operators.components import Components
-from deedworth.operators.forest import Forest, ForestSettings
+from deedworth.operators.forest import Forest, ForestSettings, sparse_vector
 from deedworth.operators.linear import lasso, ridge
 from deedworth.operators.lookup import BROADCAST_LIMIT_SETTING
 from deedworth.operators.moments import Moments, gather_moments
@@ -155,6 +156,22 @@ def test_attributions_on_a_path_with_too_many_features_to_tabulate(spark):
     )
 
 
+def test_rows_that_a_branch_cannot_tell_apart_are_explained_once():
+    rng, names = np.random.default_rng(0), ["a", "b", "c", "d"]
+    nodes = [{"node_value": rng.normal(), "cover": int(rng.integers(1, 9))} for _ in range(127)]
+    for place in reversed(range(63)):
+        left, right = 2 * place + 1, 2 * place + 2
+        split = {"feature": names[rng.integers(4)], "threshold": rng.random(), "left_child": left, "right_child": right}
+        nodes[place] |= {**split, "cover": nodes[left]["cover"] + nodes[right]["cover"]}
+    numbered = [node | {"feature": names.index(node["feature"])} if "feature" in node else node for node in nodes]
+    fields = (np.array([node.get(field, -1) for node in numbered]) for field in tree_kernels.Tree._fields)
+    inputs, state = pd.DataFrame(rng.random((5_000, 4)), columns=names), np.zeros((7, 5_000))
+    with patch.object(tree_kernels, "_credit_leaves", wraps=tree_kernels._credit_leaves) as credit:
+        tree_kernels._add_attributions(tree_kernels.Tree(*fields), inputs.to_numpy().T, state)
+    np.testing.assert_allclose(state[:4].T, brute_force.shapley_values([nodes], inputs)[0], atol=1e-12)
+    assert max(len(leaf.misses) for call in credit.call_args_list for leaf in call.args[0]) < 1_000
+
+
 def test_a_forest_too_large_to_broadcast_is_applied_in_parts(spark):
     rng = random.Random(0)
     trees = [awkward_tables.make_tree(rng, {"a": (0.3, 0.6), "b": (0.5,)}, 3) for _ in range(6)]
