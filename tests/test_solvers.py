@@ -238,3 +238,15 @@ def test_a_task_caches_a_bounded_part_of_a_large_training_table(spark):
     assert sum(sizes) == 3_000_000
     assert max(sizes) < 260_000
     assert not regressor.getCacheNodeIds()
+
+
+@pytest.mark.parametrize(("width", "trees"), [(20_000, 110), (1, 20_000)])
+def test_a_task_caches_fewer_rows_the_more_features_and_trees_there_are(spark, width, trees):
+    vector = sparse_vector(width, F.array(F.col("id") % width), F.array(F.lit(1.0)))
+    table = spark.range(60_000).withColumns({"features": vector, "label": F.col("id") % 9})
+    with patch.object(RandomForestRegressor, "fit", autospec=True) as fit:
+        fit.return_value.toDebugString = ""
+        Forest.fit(table, "id", ForestSettings(trees=trees))
+    sizes = [size for _, size in fit.call_args.args[1].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) * 4 * (width + trees) < 300e6
