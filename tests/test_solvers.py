@@ -250,3 +250,14 @@ def test_a_task_caches_fewer_rows_the_more_features_and_trees_there_are(spark, w
     sizes = [size for _, size in fit.call_args.args[1].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) * 4 * (width + trees) < 300e6
+
+
+def test_a_deep_level_is_split_in_several_passes_that_give_the_same_trees(spark):
+    features = F.array(*(F.sin(F.col("id") * step) for step in range(1, 11)))
+    table = as_vectors(spark.range(900).withColumns({"features": features, "label": F.col("id") % 97}))
+    with patch.object(RandomForestRegressor, "fit", autospec=True, side_effect=RandomForestRegressor.fit) as fit:
+        (model,) = Forest.fit(table, "id", ForestSettings()).models
+    regressor, rows = fit.call_args.args
+    assert regressor.getMaxMemoryInMB() <= 32
+    by_whole_levels = regressor.setMaxMemoryInMB(1024).fit(rows)
+    assert model.toDebugString.splitlines()[1:] == by_whole_levels.toDebugString.splitlines()[1:]
